@@ -23,8 +23,9 @@ def rules(settings: Settings) -> dict[str, str]:
     zones = f"BETWEEN 1 AND {settings.last_zone}"
     return {
         "invalid_zone": f"pulocationid NOT {zones} OR dolocationid NOT {zones}",
-        "negative_fare": "fare_amount < 0",
-        "negative_distance": "trip_distance < 0",
+        # Parquet statistics ignore NaN, so a bare comparison would let the scan skip row groups that hold one.
+        "negative_fare": "fare_amount < 0 AND NOT isnan(fare_amount)",
+        "negative_distance": "trip_distance < 0 AND NOT isnan(trip_distance)",
         "dropoff_before_pickup": f"{DROPOFF} < {PICKUP}",
         "bad_timestamp": f"{PICKUP} < {midnight(settings.start)} OR {PICKUP} >= {midnight(settings.end)}",
     }
@@ -36,7 +37,7 @@ def is_clean(settings: Settings) -> Column:
 
 
 def keep_clean(trips: DataFrame, settings: Settings) -> DataFrame:
-    """The trips that pass every rule. The filter is pushed into the Parquet scan."""
+    """The trips that pass every rule. The bounds on zones and pickup time are pushed into the Parquet scan."""
     return trips.where(f"NOT {_breaks_any(settings)}")
 
 

@@ -12,15 +12,22 @@ from flagfall.storage import materialize
 # A slight ridge penalty keeps rare terms, such as snow on a holiday, from taking wild coefficients.
 _RIDGE = 1e-4
 
+# The label that a linear predictor of 0 stands for in each family.
+_NEUTRAL_LABELS = {"gaussian": 0, "poisson": 1}
+
 
 def fit_and_save(rows: DataFrame, label: str, terms: Sequence[str], family: str, path: str, offset: str = "0") -> None:
-    """Regress the SQL expression ``label`` on SQL ``terms`` and replace the model at ``path``."""
+    """Regress the SQL expression ``label`` on SQL ``terms`` and replace the model at ``path``.
+
+    One neutral example is added as a prior, so that with nothing else to learn from, the model corrects nothing.
+    """
     design = rows.selectExpr(
         f"double({label}) AS label",
         f"double({offset}) AS offset",
         f"array({', '.join(f'double({term})' for term in terms)}) AS features",
     )
-    examples = materialize(design).withColumn("features", array_to_vector("features"))
+    neutral = rows.sparkSession.sql(f"SELECT {_NEUTRAL_LABELS[family]}D, 0D, array_repeat(0D, {len(terms)})")
+    examples = materialize(design.union(neutral)).withColumn("features", array_to_vector("features"))
     estimator = GeneralizedLinearRegression(family=family, offsetCol="offset", regParam=_RIDGE, tol=1e-4)
     estimator.fit(examples).write().overwrite().save(path)
 

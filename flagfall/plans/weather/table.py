@@ -56,9 +56,10 @@ def merge_responses(responses: DataFrame, out_dir: str) -> DataFrame:
     """
     path = f"{out_dir}/current_weather"
     readings = hourly_readings(responses).where("weather_datetime IS NOT NULL")
-    upsert(readings.selectExpr("*", "year(weather_datetime) AS year"), path, ["weather_datetime"], RECENCY, "year")
-    schema = readings.select("weather_datetime", *MEASURES, "response_id").schema
-    return storage.read_or_empty(responses.sparkSession, path, schema.toDDL())
+    changes = readings.withColumn("year", F.year("weather_datetime"))
+    upsert(changes, path, ["weather_datetime"], RECENCY, "year")
+    stored = storage.read_or_empty(responses.sparkSession, path, changes.schema.toNullable().toDDL())
+    return stored.select("weather_datetime", *MEASURES, "response_id")
 
 
 def weather_year_chunks(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:

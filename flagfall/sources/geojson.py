@@ -1,7 +1,6 @@
 """Polygons from GeoJSON."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from flagfall.functions.json_text import parse_document
 
@@ -28,10 +27,12 @@ def feature_rings(features: DataFrame) -> DataFrame:
             END,
             'array<array<array<array<double>>>>')
     """
+    complete = "forall(flatten(flatten(polygons)), p -> abs(get(p, 0) + get(p, 1)) < double('Infinity'))"
     return (
         features.withColumn("geometry", parse_document("geometry_json", "type: string, coordinates: string"))
-        .selectExpr("feature_id", f"posexplode({polygons}) AS (polygon_index, polygon)")
-        .withColumn("polygon_id", F.xxhash64("polygon"))
+        .selectExpr("feature_id", f"{polygons} AS polygons")
+        .selectExpr("feature_id", f"posexplode(IF({complete}, polygons, NULL)) AS (polygon_index, polygon)")
+        .selectExpr("*", "xxhash64(polygon) AS polygon_id")
         .selectExpr("feature_id", "polygon_index", "polygon_id", "posexplode(polygon) AS (ring_index, ring)")
         .selectExpr(
             "feature_id",

@@ -1,5 +1,6 @@
 """Shared storage: output locations, lineage cuts and marker files, on any file system that Spark can reach."""
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Callable, Mapping, Sequence
@@ -9,6 +10,8 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+log = logging.getLogger(__name__)
+
 T = TypeVar("T")
 
 _CONCURRENT_JOBS = 8
@@ -29,7 +32,10 @@ def shared_folder(spark: SparkSession) -> str:
 
 def output_folder(spark: SparkSession, out_dir: str | None) -> str:
     """``out_dir``, or a new folder in shared storage if the caller named none."""
-    return out_dir or f"{shared_folder(spark)}/flagfall-{uuid.uuid4().hex}"
+    if out_dir is None:
+        out_dir = _scratch_folder(spark)
+        log.info("No output folder was given; writing to %s", out_dir)
+    return out_dir
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -40,7 +46,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def scratch_table(rows: DataFrame) -> DataFrame:
     """Like ``materialize``, but as Parquet: dearer to start, and far cheaper to read if there are many rows."""
-    return replace_table(rows, output_folder(rows.sparkSession, None))
+    return replace_table(rows, _scratch_folder(rows.sparkSession))
 
 
 def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -111,6 +117,10 @@ class OwnedFolder:
         file_system.delete(location, True)
 
 
+def _scratch_folder(spark: SparkSession) -> str:
+    return f"{shared_folder(spark)}/flagfall-{uuid.uuid4().hex}"
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
