@@ -5,7 +5,9 @@ moves times around clock changes. Subtracting two ``timestamp_ntz`` values does
 that. Hours are numbered from 1970-01-01 00:00 with 24 to every day, which makes lags and ranges plain integers.
 """
 
-from datetime import date
+from collections.abc import Iterator
+from datetime import date, datetime, timedelta
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -41,6 +43,32 @@ def elapsed_micros(start: str, end: str) -> Column:
     return F.expr(f"({end} - {start}) div INTERVAL '0.000001' SECOND")
 
 
+def utc_time(time: str, time_zone: str, start: date, end: date) -> Column:
+    """A local time column on the UTC clock. A skipped or repeated time takes the offset from before the change.
+
+    ``convert_timezone`` looks both zones up by name for every row, which costs more than reading the row. It is only
+    used outside [``start``, ``end``); inside, the few offsets are part of the expression.
+    """
+    offsets = " ".join(
+        f"WHEN {time} < TIMESTAMP_NTZ '{until}' THEN INTERVAL '{offset.total_seconds():.0f}' SECOND"
+        for until, offset in _offset_periods(ZoneInfo(time_zone), start, end)
+    )
+    known_offset = f"CASE WHEN {time} < {midnight(start)} THEN NULL {offsets} END"
+    return F.expr(f"coalesce({time} - {known_offset}, convert_timezone('{time_zone}', 'UTC', {time}))")
+
+
+def _offset_periods(zone: ZoneInfo, start: date, end: date) -> Iterator[tuple[datetime, timedelta]]:
+    """Each offset from UTC that applies between two dates, with the local time at which it stops applying."""
+    for ordinal in range(start.toordinal(), end.toordinal()):
+        day = datetime.fromordinal(ordinal)
+        offset = zone.utcoffset(day)
+        if zone.utcoffset(day + timedelta(days=1)) != offset:
+            minutes = (day + timedelta(minutes=minute) for minute in range(24 * 60 + 1))
+            yield next(time for time in minutes if zone.utcoffset(time) != offset), offset
+    last = datetime.fromordinal(end.toordinal())
+    yield last, zone.utcoffset(last)
+
+
 def is_weekend(time: str) -> Column:
     """Whether a date or time column falls on a Sunday or Saturday."""
     return F.expr(f"dayofweek({time}) IN (1, 7)")

@@ -2,7 +2,7 @@
 
 A rule is true where it is broken, and null where a value that it tests is missing. A trip is clean only if every rule
 is false, so a missing zone, fare, distance or time drops it without counting as a violation. Zeros, NaN, outliers and
-repeated rows are not judged here.
+repeated rows all pass.
 """
 
 import logging

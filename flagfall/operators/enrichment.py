@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flagfall.functions.clock import MICROS_PER_MINUTE, elapsed_micros, hour_number, is_weekend, midnight
+from flagfall.functions.clock import MICROS_PER_MINUTE, elapsed_micros, hour_number, is_weekend, midnight, utc_time
 from flagfall.operators.joins import join_zones
 from flagfall.schemas import DROPOFF, PICKUP, PROCESSED_TYPES
 from flagfall.settings import Settings
@@ -46,9 +46,9 @@ def with_calendar(trips: DataFrame, settings: Settings) -> DataFrame:
 
 
 def with_utc_times(trips: DataFrame, settings: Settings) -> DataFrame:
-    """Add both times on the UTC clock. A skipped or repeated local time takes the offset from before the change."""
-    return trips.selectExpr(
-        "*", *(f"convert_timezone('{settings.time_zone}', 'UTC', {time}) AS {time}_utc" for time in (PICKUP, DROPOFF))
+    """Add both times on the UTC clock."""
+    return trips.withColumns(
+        {f"{time}_utc": utc_time(time, settings.time_zone, settings.start, settings.end) for time in (PICKUP, DROPOFF)}
     )
 
 

@@ -9,6 +9,7 @@ the shuffle. Each piece is then measured by a short numpy sweep, and Spark adds
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -38,7 +39,8 @@ def covered_areas(rings: DataFrame, key: str, cover: DataFrame, strip_width: flo
 
 def _rings_by_strip(rings: DataFrame, keys: list[str], width: float, is_cover: bool) -> DataFrame:
     """The rings that reach into each strip, and how far north and south. A shape without points gets a null strip."""
-    placed = rings.selectExpr(
+    usable_points = F.expr("filter(points, p -> abs(p.x + p.y) < double('Infinity'))")
+    placed = rings.withColumn("points", usable_points).selectExpr(
         *keys,
         f"struct({is_cover} AS is_cover, polygon_id, is_hole, points.x AS x, points.y AS y) AS ring",
         f"explode_outer(sequence(floor(array_min(points.x) / {width}D), floor(array_max(points.x) / {width}D))) strip",
@@ -69,45 +71,73 @@ def _measure(pieces: DataFrame, key: str, width: float) -> DataFrame:
 def strip_areas(rings: Sequence[dict], west: float, east: float) -> tuple[float, float]:
     """Area of a shape between two x positions, and the part of that area which the cover's rings enclose.
 
-    The strip is cut at every vertex and wherever two edges cross. No edges meet inside the resulting slabs, so the
-    space between two neighboring edges is a trapezoid that is wholly inside or wholly outside. Running sums over the
-    edges from south to north tell which. Rings are closed, so the sums return to zero at the top of each slab.
+    In a slab where no edges end or cross, the space between two neighboring edges is a trapezoid that is wholly inside
+    or wholly outside. Running sums over the edges from south to north tell which. Rings are closed, so the sums return
+    to zero at the top of each slab, and one pass serves all slabs.
     """
-    x0, y0, x1, y1, step, polygon, is_cover = _edges(rings)
-    tolerance = _CROSSING_TOLERANCE * np.abs(np.r_[y0, y1]).max(initial=0)
-    cuts = np.unique(np.clip(np.r_[x0, x1], west, east))
+    edges = _Edges.of(rings, west, east)
+    if len(rings) == 1 and not rings[0]["is_hole"]:
+        middle = edges.height(slice(None), (edges.west + edges.east) / 2)
+        return float(-(edges.step * (edges.east - edges.west)) @ middle), 0.0
+
+    edge, trapezoids = _stacked_in_slabs(edges)
+    by_polygon = np.argsort(edges.polygon[edge], kind="stable")
+    enters_polygon = np.empty(len(edge), int)
+    enters_polygon[by_polygon] = np.diff((np.cumsum(edges.step[edge][by_polygon]) > 0).astype(int), prepend=0)
+    in_shape = np.cumsum(enters_polygon * ~edges.is_cover[edge])[:-1] > 0
+    in_cover = np.cumsum(enters_polygon * edges.is_cover[edge])[:-1] > 0
+    return float(trapezoids[in_shape].sum()), float(trapezoids[in_shape & in_cover].sum())
+
+
+class _Edges(NamedTuple):
+    """The edges that pass through a strip, clipped to it, as parallel arrays. Vertical edges enclose no area.
+
+    ``step`` is +1 where crossing the edge northwards enters an outline or leaves a hole, and -1 otherwise.
+    """
+
+    west: np.ndarray
+    east: np.ndarray
+    west_y: np.ndarray
+    slope: np.ndarray
+    step: np.ndarray
+    polygon: np.ndarray
+    is_cover: np.ndarray
+
+    @classmethod
+    def of(cls, rings: Sequence[dict], west: float, east: float) -> "_Edges":
+        parts = []
+        for ring in rings:
+            x, y = ring["x"], ring["y"] - rings[0]["y"][0]
+            dx, dy, clipped = x[1:] - x[:-1], y[1:] - y[:-1], x.clip(west, east)
+            turn = -np.sign(dx @ (y[1:] + y[:-1])) * (-1 if ring["is_hole"] else 1)
+            kept = np.flatnonzero(clipped[1:] != clipped[:-1])
+            low, high = np.minimum(clipped[kept], clipped[kept + 1]), np.maximum(clipped[kept], clipped[kept + 1])
+            slope, step = dy[kept] / dx[kept], turn * np.sign(dx[kept])
+            labels = (np.full(len(kept), ring[field]) for field in ("polygon_id", "is_cover"))
+            parts.append((low, high, y[kept] + slope * (low - x[kept]), slope, step, *labels))
+        return cls(*map(np.concatenate, zip(*parts)))
+
+    def height(self, edge: np.ndarray | slice, x: np.ndarray) -> np.ndarray:
+        return self.west_y[edge] + self.slope[edge] * (x - self.west[edge])
+
+
+def _stacked_in_slabs(edges: _Edges) -> tuple[np.ndarray, np.ndarray]:
+    """The edges' numbers slab by slab from south to north, and the area between each entry and the next.
+
+    The first cuts are at the edges' ends. Where two neighbors in a slab change places, their crossing becomes another.
+    """
+    tolerance = _CROSSING_TOLERANCE * np.abs(edges.west_y).max(initial=0)
+    cuts = np.union1d(edges.west, edges.east)
     while True:
-        first, last = (np.searchsorted(cuts, np.clip(x, west, east)) for x in (x0, x1))
-        edge = np.repeat(np.arange(len(x0)), last - first)
+        first, last = np.searchsorted(cuts, edges.west), np.searchsorted(cuts, edges.east)
+        edge = np.repeat(np.arange(len(first)), last - first)
         slab = np.arange(len(edge)) - (np.cumsum(last - first) - last)[edge]
-        left, right = (y0[edge] + ((y1 - y0) / (x1 - x0))[edge] * (cuts[side] - x0[edge]) for side in (slab, slab + 1))
+        left, right = edges.height(edge, cuts[slab]), edges.height(edge, cuts[slab + 1])
         northwards = np.lexsort((left + right, slab))
-        edge, slab, left, right = edge[northwards], slab[northwards], left[northwards], right[northwards]
-        width, left_gap, right_gap = np.diff(cuts)[slab[:-1]], np.diff(left), np.diff(right)
+        slab, left_gap, right_gap = slab[northwards], np.diff(left[northwards]), np.diff(right[northwards])
+        start, width = cuts[slab[:-1]], np.diff(cuts)[slab[:-1]]
         crossed = (np.diff(slab) == 0) & (np.minimum(left_gap, right_gap) < -tolerance)
-        crossings = cuts[slab[:-1]][crossed] + (width * left_gap)[crossed] / (left_gap - right_gap)[crossed]
+        crossings = start[crossed] + (width * left_gap)[crossed] / (left_gap - right_gap)[crossed]
         if np.isin(crossings, cuts).all():
-            break
+            return edge[northwards], width * (left_gap + right_gap) / 2
         cuts = np.union1d(cuts, crossings)
-
-    by_polygon = np.argsort(polygon[edge], kind="stable")
-    enters_polygon = np.empty(len(edge), int)
-    enters_polygon[by_polygon] = np.diff((np.cumsum(step[edge][by_polygon]) > 0).astype(int), prepend=0)
-    in_shape, in_cover = (np.cumsum(enters_polygon * (is_cover[edge] == layer))[:-1] > 0 for layer in (False, True))
-    trapezoids = width * (left_gap + right_gap) / 2
-    return float(trapezoids[in_shape].sum()), float(trapezoids[in_shape & in_cover].sum())
-
-
-def _edges(rings: Sequence[dict]) -> tuple[np.ndarray, ...]:
-    """All edges that are not vertical, from west to east. ``step`` is +1 where an outline starts or a hole ends."""
-    ring = np.repeat(np.arange(len(rings)), [len(each["x"]) for each in rings])
-    ax, ay = (np.concatenate([each[axis] for each in rings]) for axis in "xy")
-    bx, by = (np.concatenate([part for each in rings for part in (each[axis][1:], each[axis][:1])]) for axis in "xy")
-    ay, by = ay - ay[0], by - ay[0]
-    is_hole, polygon, is_cover = (
-        np.array([each[field] for each in rings])[ring] for field in ("is_hole", "polygon_id", "is_cover")
-    )
-    counterclockwise = np.sign(np.bincount(ring, (ax - bx) * (ay + by)))[ring]
-    step = (counterclockwise * np.sign(bx - ax) * np.where(is_hole, -1, 1)).astype(int)
-    ends = np.where(ax < bx, (ax, ay, bx, by), (bx, by, ax, ay))
-    return tuple(values[ax != bx] for values in (*ends, step, polygon, is_cover))

@@ -3,7 +3,7 @@
 import logging
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from flagfall import storage
 from flagfall.dataset import Dataset
@@ -38,17 +38,19 @@ def build_processed_trips(
 
 
 def write_processed(data: Dataset, path: str) -> Dataset:
-    """Replace the processed table at ``path``, and return a dataset that reads it over the window of its files."""
+    """Replace the processed table at ``path``, and return a dataset that reads it over the window of its files.
+
+    The cleaning report is counted during the write, so the raw trips are read once. Tasks that are run again after a
+    lost executor count their rows twice; if the report does not match the written table, it is counted afresh.
+    """
     files = study_files(data.inputs.listing(), data.settings)
     written = data.with_settings(replace(files.settings, trips_path=path))
-    raw = data.inputs.raw_trips(files.names)
-    outcomes, table = storage.side_by_side(
-        data.spark,
-        lambda: raw.agg(*outcome_counts(files.settings)).first(),
-        lambda: storage.replace_table(written.process_for_writing(raw), path, MONTH),
-    )
-    log_outcomes(outcomes.asDict())
-    log.info("%s holds %d trips from %d files", path, table.count(), len(files.names))
+    raw, counters, observation = data.inputs.raw_trips(files.names), outcome_counts(files.settings), Observation()
+    table = storage.replace_table(written.process_for_writing(raw.observe(observation, *counters)), path, MONTH)
+    stored_rows = table.count()
+    is_exact = stored_rows > 0 and observation.get["kept"] == stored_rows
+    log_outcomes(observation.get if is_exact else raw.agg(*counters).first().asDict())
+    log.info("%s holds %d trips from %d files", path, stored_rows, len(files.names))
     return written
 
 

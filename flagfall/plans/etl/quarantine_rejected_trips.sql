@@ -1,3 +1,3 @@
 SELECT * EXCLUDE (is_clean)
-FROM $judged_trips
+FROM $screened_trips
 WHERE NOT is_clean

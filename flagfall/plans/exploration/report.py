@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from flagfall import storage
 from flagfall.dataset import Dataset
-from flagfall.functions.clock import hour_start
-from flagfall.operators.enrichment import with_calendar, with_zone_names
+from flagfall.operators.context import with_clock
+from flagfall.operators.enrichment import with_zone_names
 from flagfall.operators.grids import literal_table, union_all
-from flagfall.operators.volumes import tally
+from flagfall.operators.volumes import totals
 from flagfall.plans.exploration import demand, places, toll
 from flagfall.plans.weather import demand as weather
-from flagfall.schemas import PICKUP
+from flagfall.schemas import MONTH
 from flagfall.settings import DEFAULTS, Settings
 
 
@@ -22,7 +22,7 @@ def exploration_report(
     tables = exploration_tables(Dataset(spark, data_dir, settings))
     saved = storage.replace_tables(tables, f"{storage.output_folder(spark, out_dir)}/exploration")
     rows = [
-        table.selectExpr(f"'{name}' AS table_name", "1 AS is_row", *({"trips"} & set(table.columns)))
+        table.selectExpr(f"'{name}' AS table_name", "1 AS is_row", "trips" if "trips" in table.columns else "NULL trips")
         for name, table in saved.items()
     ]
     names = literal_table(spark, [(name,) for name in saved], "table_name string")
@@ -34,25 +34,32 @@ def exploration_report(
 
 
 def exploration_tables(data: Dataset) -> dict[str, DataFrame]:
-    """The study's tables by name, all derived from one table of volumes whose size the settings bound."""
+    """The study's tables by name."""
     settings = data.settings
-    data = data.materialize_zone_flags()
-    finest = tally(data.with_toll_flag(data.trips, "dropoff"), "pulocationid", "hour_no", "dropoff_is_crz_zone")
-    volumes = with_calendar(storage.scratch_table(finest).withColumn(PICKUP, hour_start()), settings)
-    named, flagged = with_zone_names(volumes, data.zone_lookup, settings), data.with_toll_flag(volumes)
-    demeaned = weather.demean_with_weather(weather.count_by_clock_hour(flagged), data.weather)
+    by_hour, by_zone = _volumes_at_two_grains(data.materialize_zone_flags())
+    demeaned = weather.demean_with_weather(weather.count_by_clock_hour(by_hour), data.weather)
     return {
-        "trips_by_hour": demand.count_by_hour(volumes),
-        "trips_by_weekday": demand.count_by_weekday(volumes),
-        "top_zones_by_trips": places.rank_zones(named, "trips"),
-        "top_zones_by_revenue": places.rank_zones(named, "revenue"),
-        "borough_revenue": places.revenue_by_borough(named),
-        "average_distance": places.distance_by_borough(named),
-        "monthly_trend": demand.count_by_month(volumes),
-        "airport_pivot": places.airports_side_by_side(named),
-        "crz_baseline_index": toll.index_both_sides(flagged, settings),
-        "boundary_index": toll.index_edge(volumes, data.zone_flags, settings),
-        "crz_substitution": toll.compare_related_trips(flagged),
-        "outer_borough_pivot": places.outer_boroughs_side_by_side(named, settings),
         "weather_correlation": weather.correlate_with_weather(demeaned),
+        "trips_by_hour": demand.count_by_hour(by_hour),
+        "trips_by_weekday": demand.count_by_weekday(by_hour),
+        "monthly_trend": demand.count_by_month(by_zone),
+        "top_zones_by_trips": places.rank_zones(by_zone, "trips"),
+        "top_zones_by_revenue": places.rank_zones(by_zone, "revenue"),
+        "borough_revenue": places.revenue_by_borough(by_zone),
+        "average_distance": places.distance_by_borough(by_zone),
+        "airport_pivot": places.airports_side_by_side(by_zone),
+        "outer_borough_pivot": places.outer_boroughs_side_by_side(by_zone, settings),
+        "crz_baseline_index": toll.index_both_sides(by_zone, settings),
+        "boundary_index": toll.index_edge(by_zone, data.zone_flags, settings),
+        "crz_substitution": toll.compare_related_trips(by_zone),
     }
+
+
+def _volumes_at_two_grains(data: Dataset) -> tuple[DataFrame, DataFrame]:
+    """Volumes by hour and by zone and month, from one scan. Both are far smaller than volumes by zone and hour."""
+    hour_keys = ["hour_no", "pickup_is_crz_zone"]
+    zone_keys = ["pulocationid", *MONTH, "post_congestion_pricing", "pickup_is_crz_zone", "dropoff_is_crz_zone"]
+    grains = data.with_both_toll_flags(data.trips).groupingSets([hour_keys, zone_keys], "hour_no", *zone_keys)
+    volumes = storage.materialize(with_zone_names(grains.agg(*totals()), data.zone_lookup, data.settings))
+    by_hour = with_clock(volumes.where("hour_no IS NOT NULL")).withColumnRenamed("hour_of_day", "pickup_hour")
+    return by_hour, volumes.where("hour_no IS NULL")

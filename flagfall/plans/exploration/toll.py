@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from flagfall.dataset import Dataset
 from flagfall.functions.clock import year_month
 from flagfall.functions.numeric import money_sum, percent
+from flagfall.operators.cleaning import is_plausible
 from flagfall.operators.graphs import hops_from_seeds
 from flagfall.operators.joins import join_zones
 from flagfall.operators.volumes import add_up
@@ -89,6 +90,22 @@ def crz_flow_monthly(spark: SparkSession, data_dir: str, *, settings: Settings =
     )
 
 
+def toll_area_speed(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
+    """Show whether traffic got faster with the toll: miles per hour wholly inside and wholly outside, by hour of day."""
+    data = Dataset(spark, data_dir, settings)
+    rides = data.with_both_toll_flags(data.trips.where(is_plausible()).where("trip_micros > 0"))
+    speeds = [
+        F.expr(f"60 * sum(trip_distance) FILTER (WHERE {period}) / sum(trip_minutes) FILTER (WHERE {period}) AS {name}")
+        for name, period in (("mph_before", "NOT post_congestion_pricing"), ("mph_after", "post_congestion_pricing"))
+    ]
+    return (
+        rides.where("pickup_is_crz_zone = dropoff_is_crz_zone")
+        .groupBy(F.expr("pickup_is_crz_zone AS in_toll_area"), "pickup_hour")
+        .agg(F.expr("count(*) AS trips"), *speeds)
+        .withColumn("change_percent", percent("mph_after - mph_before", "mph_before"))
+    )
+
+
 def displacement_by_ring(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Show how daily pickups changed with the toll, by the number of borders between a zone and the toll area.
 

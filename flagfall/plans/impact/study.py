@@ -41,10 +41,10 @@ _OUTCOMES = (
 def toll_impact_study(
     spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS, out_dir: str | None = None
 ) -> DataFrame:
-    """Judge the toll's effect on demand, revenue and trip patterns, and save the verdict and evidence in ``impact``."""
+    """Assess the toll's effect on demand, revenue and trip patterns, and save the verdict and evidence in ``impact``."""
     folder = f"{storage.output_folder(spark, out_dir)}/impact"
     evidence = storage.replace_tables(gather_evidence(Dataset(spark, data_dir, settings)), folder)
-    verdicts = storage.replace_table(judge(_headline_estimates(evidence, settings)), f"{folder}/verdicts")
+    verdicts = storage.replace_table(weigh_evidence(_headline_estimates(evidence, settings)), f"{folder}/verdicts")
     for row in verdicts.collect():
         log.info("Toll effect on %s: %s (%s %s)", row.outcome, row.verdict, row.effect, row.unit)
     return verdicts
@@ -84,49 +84,44 @@ def gather_evidence(data: Dataset) -> dict[str, DataFrame]:
     }
 
 
-def judge(estimates: DataFrame) -> DataFrame:
+def weigh_evidence(estimates: DataFrame) -> DataFrame:
     """One verdict per outcome, from rows of ``outcome``, ``role``, ``effect`` and ``std_error``.
 
     The roles are ``main``, ``placebo``, ``adjusted`` (for trend, weather and holidays) and any number of
-    ``cross_check``. A finding needs a significant main estimate whose sign all others but the placebo share. If the
-    placebo is significant as well, the adjusted estimate must be significant too.
+    ``cross_check``. The main estimate stands if its placebo finds nothing; otherwise the adjusted one takes its place,
+    as ``basis`` says. A finding needs that estimate to be significant, and all but the placebo to share its sign.
     """
-    roles = {"main": "", "placebo": "placebo_", "adjusted": "adjusted_"}
     figures = [
-        F.expr(f"max({name}) FILTER (WHERE role = '{role}') AS {prefix}{name}")
-        for role, prefix in roles.items()
+        F.expr(f"max({name}) FILTER (WHERE role = '{role}') AS {role}_{name}")
+        for role in ("main", "placebo", "adjusted")
         for name in ("effect", "std_error")
     ]
     signs = "(signum(effect)) FILTER (WHERE role != 'placebo')"
     outcomes = literal_table(estimates.sparkSession, _OUTCOMES, "outcome string, topic string, unit string")
-    return (
+    summary = (
         outcomes.join(estimates, "outcome", "left")
         .groupBy(*outcomes.columns)
         .agg(*figures, F.expr(f"min{signs} = max{signs} AS estimators_agree"))
-        .selectExpr(
-            *outcomes.columns,
-            "effect",
-            "std_error",
-            f"effect - {_Z_95} * std_error AS ci_low",
-            f"effect + {_Z_95} * std_error AS ci_high",
-            "IF(unit = 'log points', 100 * expm1(effect), NULL) AS percent_change",
-            "placebo_effect",
-            f"abs(placebo_effect) <= {_Z_95} * placebo_std_error AS placebo_passed",
-            "adjusted_effect",
-            "adjusted_std_error",
-            "estimators_agree",
-        )
-        .selectExpr(
-            "*",
-            f"""CASE WHEN std_error IS NULL THEN 'not estimable'
-                     WHEN 0 BETWEEN ci_low AND ci_high THEN 'no detectable effect'
-                     WHEN NOT estimators_agree THEN 'estimators disagree'
-                     WHEN (placebo_passed OR abs(adjusted_effect) > {_Z_95} * adjusted_std_error) IS NOT TRUE
-                         THEN 'confounded by an earlier trend'
-                     WHEN effect < 0 THEN 'decrease'
-                     ELSE 'increase'
-                END AS verdict""",
-        )
+        .selectExpr("*", f"(abs(placebo_effect) <= {_Z_95} * placebo_std_error) IS TRUE AS placebo_passed")
+    )
+    chosen = summary.selectExpr(
+        "*", *(f"IF(placebo_passed, main_{name}, adjusted_{name}) AS {name}" for name in ("effect", "std_error"))
+    )
+    return chosen.selectExpr(
+        *outcomes.columns,
+        f"""CASE WHEN std_error IS NULL THEN 'not estimable'
+                 WHEN abs(effect) <= {_Z_95} * std_error THEN IF(
+                     abs(main_effect) > {_Z_95} * main_std_error, 'confounded by an earlier trend', 'no detectable effect')
+                 WHEN NOT estimators_agree THEN 'estimators disagree'
+                 WHEN effect < 0 THEN 'decrease'
+                 ELSE 'increase'
+            END AS verdict""",
+        "IF(placebo_passed, 'difference in differences', 'controlled time series') AS basis",
+        "effect",
+        f"effect - {_Z_95} * std_error AS ci_low",
+        f"effect + {_Z_95} * std_error AS ci_high",
+        "IF(unit = 'log points', 100 * expm1(effect), NULL) AS percent_change",
+        *summary.drop(*outcomes.columns).columns,
     )
 
 

@@ -1,5 +1,5 @@
 WITH flags AS MATERIALIZED $crz_zone_flags, staged AS (
-    SELECT unnest(if(is_clean, ['raw', 'clean'], ['raw'])) AS stage, pulocationid FROM $judged_trips
+    SELECT unnest(if(is_clean, ['raw', 'clean'], ['raw'])) AS stage, pulocationid FROM $screened_trips
 )
 SELECT stage, count(*) AS trips, count(*) - count(borough) AS without_borough,
        count(*) - count(is_crz_zone) AS without_flag,

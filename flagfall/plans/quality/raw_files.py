@@ -2,11 +2,13 @@
 
 import logging
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flagfall.operators.expectations import Check, check_files, describe_failure
+from flagfall.operators.grids import literal_table
 from flagfall.plans.quality.suites import schema_checks, validity_checks
 from flagfall.settings import DEFAULTS, Settings
 from flagfall.sources.inputs import Inputs, open_inputs
@@ -55,15 +57,10 @@ def schema_changes(files: DataFrame) -> DataFrame:
     Every footer is laid out twice, as the new side of its own file and as the old side of the next, and grouping then
     brings the two sides of each column together. If a footer has a name twice, its first entry counts.
     """
-    in_order = files.agg(F.expr("sort_array(collect_list(file_name))")).scalar()
-    sides = (
-        files.select("footer", in_order.alias("names"), F.array_position(in_order, F.col("file_name")).alias("place"))
-        .selectExpr(
-            "footer",
-            "stack(2, true, IF(place > 1, get(names, int(place) - 1), NULL), false, get(names, int(place)))"
-            " AS (is_new, file_name)",
-        )
-        .where("file_name IS NOT NULL")
+    in_order = sorted(row.file_name for row in files.select("file_name").collect())
+    roles = [(name, later, name == later) for earlier, later in pairwise(in_order) for name in (earlier, later)]
+    sides = files.withColumnRenamed("file_name", "footer_of").join(
+        literal_table(files.sparkSession, roles, "footer_of string, file_name string, is_new boolean"), "footer_of"
     )
     columns = (
         sides.selectExpr("file_name", "is_new", "posexplode(footer) AS (position, entry)")

@@ -1,5 +1,5 @@
 WITH trips AS MATERIALIZED (
-    SELECT source_file, if(is_clean, strftime(tpep_pickup_datetime, '%Y-%m'), NULL) AS destination FROM $judged_trips
+    SELECT source_file, if(is_clean, strftime(tpep_pickup_datetime, '%Y-%m'), NULL) AS destination FROM $screened_trips
 ), months AS (
     SELECT year_month, 'yellow_tripdata_' || year_month || '.parquet' AS name FROM $study_months
 ), accounts AS (

@@ -31,6 +31,19 @@ TRIP_TYPES = {
     "cbd_congestion_fee": "double",
 }
 
+# The amounts that should add up to ``total_amount``.
+CHARGES = (
+    "fare_amount",
+    "extra",
+    "mta_tax",
+    "tip_amount",
+    "tolls_amount",
+    "improvement_surcharge",
+    "congestion_surcharge",
+    "airport_fee",
+    "cbd_congestion_fee",
+)
+
 PROCESSED_TYPES = TRIP_TYPES | {
     "pickup_hour": "int",
     "pickup_weekday": "int",

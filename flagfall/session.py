@@ -12,6 +12,7 @@ def session_builder(app_name: str) -> SparkSession.Builder:
         SparkSession.builder.appName(app_name)
         .config("spark.ui.enabled", "false")
         .config("spark.sql.adaptive.enabled", "true")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.sql.parquet.compression.codec", "zstd")
         # Quantile sketches per zone need a few hundred groups; above this threshold Spark sorts every input row.
         .config("spark.sql.objectHashAggregate.sortBased.fallbackThreshold", "4096")

@@ -6,5 +6,5 @@ SELECT source_file, count(*) AS row_count,
        count(*) FILTER (dropoff_before_pickup) AS dropoff_before_pickup,
        count(*) FILTER (bad_timestamp) AS bad_timestamp,
        count(*) FILTER (is_clean) AS kept
-FROM $judged_trips
+FROM $screened_trips
 GROUP BY source_file

@@ -7,7 +7,7 @@ import pytest
 
 from flagfall.operators.grids import literal_table
 from flagfall.plans.impact.differences import toll_effect_bootstrap
-from flagfall.plans.impact.study import judge, toll_impact_study
+from flagfall.plans.impact.study import toll_impact_study, weigh_evidence
 from flagfall.plans.impact.time_series import toll_interrupted_series
 from flagfall.plans.impact.trip_patterns import toll_trip_pattern_effect
 from flagfall.settings import Settings
@@ -98,5 +98,5 @@ def test_the_study_finds_planted_effects_and_is_not_fooled_by_a_trend(spark, tmp
 def test_estimators_that_point_in_opposite_directions_give_no_finding(spark):
     estimates = [("main", -1.0), ("placebo", 0.0), ("adjusted", -1.0), ("cross_check", 0.5)]
     table = literal_table(spark, estimates, "role string, effect double").selectExpr("*", "'trips' outcome", ".1D std_error")
-    verdicts = dict(rows(judge(table), "outcome", "verdict"))
+    verdicts = dict(rows(weigh_evidence(table), "outcome", "verdict"))
     assert (verdicts["trips"], verdicts["fares"]) == ("estimators disagree", "not estimable")
