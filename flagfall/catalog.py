@@ -1,4 +1,7 @@
-"""All jobs by name. A job is a public function ``(spark, data_dir, ...) -> DataFrame`` in ``plans`` or ``streaming``."""
+"""All jobs by name.
+
+A job is a public function ``(spark, data_dir, ...) -> DataFrame`` in ``plans`` or ``streaming``.
+"""
 
 import importlib
 import inspect

@@ -65,7 +65,8 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(metavar="JOB", required=True)
     for name, job in jobs().items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
+        summary = description.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=description)
         command.set_defaults(job=job)
         _add_options(command, job)
     return parser
@@ -77,7 +78,7 @@ def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
     command.add_argument("--show", type=int, default=50, metavar="ROWS", help="result rows to print (default: 50)")
     command.add_argument("--save", metavar="PATH", help="write the whole result as Parquet to this new path")
     if "out_dir" in accepted:
-        command.add_argument("--out", dest="out_dir", help="folder for the job's tables (default: a new scratch folder)")
+        command.add_argument("--out", dest="out_dir", help="folder for the job's tables (default: a scratch folder)")
     if "settings" in accepted:
         day = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
         command.add_argument("--trips", metavar="PATH", help="read this processed table instead of the raw trips")

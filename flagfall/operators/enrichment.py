@@ -67,7 +67,9 @@ def with_timing(trips: DataFrame) -> DataFrame:
 
 def with_zone_names(rows: DataFrame, lookup: DataFrame, settings: Settings) -> DataFrame:
     """Add ``pickup_borough`` and ``pickup_zone_name``, null where the lookup lacks the zone."""
-    names = lookup.selectExpr("locationid AS pulocationid", "borough AS pickup_borough", "zone_name AS pickup_zone_name")
+    names = lookup.selectExpr(
+        "locationid AS pulocationid", "borough AS pickup_borough", "zone_name AS pickup_zone_name"
+    )
     return join_zones(rows, names, settings)
 
 

@@ -18,7 +18,7 @@ def hops_from_seeds(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     empty. Each node carries its neighbors, so a hop is one shuffle and no join.
     """
     neighbors = edges.groupBy(F.expr("source AS node")).agg(F.expr("collect_set(target) AS neighbors"))
-    state = materialize(nodes.join(neighbors, "node", "left").selectExpr("node", "neighbors", "IF(is_seed, 0, NULL) hops"))
+    state = materialize(nodes.selectExpr("node", "IF(is_seed, 0, NULL) AS hops").join(neighbors, "node", "left"))
     depth = 0
     while not state.where(f"hops = {depth}").isEmpty():
         for _ in range(_HOPS_PER_CHECKPOINT):

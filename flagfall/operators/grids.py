@@ -1,27 +1,10 @@
-"""Constant rows and complete grids of zones and periods, for results in which an empty cell counts as zero."""
+"""Complete grids of zones and periods, for results in which an empty cell counts as zero."""
 
-from collections.abc import Iterable
-from functools import reduce
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from flagfall.settings import Settings
 
 
-def literal_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
-    """A few constant rows as part of the plan. From a plain list, Spark would start Python workers to produce them."""
-    fields = to_arrow_schema(StructType.fromDDL(schema))
-    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], fields))
-
-
-def union_all(*tables: DataFrame) -> DataFrame:
-    """All rows of all tables, matching columns by name. A column that a table lacks is null in its rows."""
-    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), tables)
-
-
 def zone_ids(spark: SparkSession, settings: Settings) -> DataFrame:
     """One row for every real zone, as ``pulocationid``."""
     return spark.range(1, settings.last_zone + 1, numPartitions=1).toDF("pulocationid")

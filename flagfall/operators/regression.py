@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flagfall.frames import literal_table
 from flagfall.operators.joins import broadcast_within
 
 _PERIODS_PER_TASK = 256
@@ -100,10 +101,12 @@ class TwoWayFit:
         if None in self.effects:
             return [None] * len(self.outcomes)
         values = {"treatment": "double(treated)"} | {name: f"{name} / weight" for name in self.outcomes}
-        by_unit = pa.table(
-            [np.arange(len(self.unit_effects)) + 1, *self.unit_effects.T], ["unit", *(f"unit_{name}" for name in values)]
+        by_unit = literal_table(
+            self.cells.sparkSession,
+            [(unit, *effects) for unit, effects in enumerate(self.unit_effects, 1)],
+            "unit bigint, " + ", ".join(f"unit_{name} double" for name in values),
         )
-        cells = self.cells.join(broadcast_within(self.cells.sparkSession.createDataFrame(by_unit), len(by_unit)), "unit")
+        cells = self.cells.join(broadcast_within(by_unit, len(self.unit_effects)), "unit")
         net_of_units = cells.withColumns({name: F.expr(f"{value} - unit_{name}") for name, value in values.items()})
         period = "OVER (PARTITION BY period)"
         net_of_both = net_of_units.withColumns(

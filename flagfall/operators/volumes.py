@@ -13,7 +13,7 @@ _SUMMED = {"revenue": "total_amount", "fares": "fare_amount", "miles": "trip_dis
 
 
 def totals() -> list[Column]:
-    """Aggregates: ``trips``, ``revenue``, ``fares``, ``miles`` and ``minutes``. Unused ones are pruned from the scan."""
+    """Aggregates: ``trips``, ``revenue``, ``fares``, ``miles`` and ``minutes``. Spark prunes the unused ones."""
     return [F.expr("count(*) AS trips"), *(F.expr(f"sum({column}) AS {name}") for name, column in _SUMMED.items())]
 
 

@@ -26,7 +26,8 @@ def toll_area_flags(rings: DataFrame, boundary: DataFrame, plane: Plane) -> Data
     areas = covered_areas(rings, "locationid", boundary, _STRIP_METRES / plane.metres_per_unit)
     share = "try_divide(covered_area, area)"
     return areas.selectExpr(
-        "locationid AS pulocationid", f"IF({share} < {_SMALLEST_OVERLAP}, 0, round({share}, 12)) AS crz_overlap_fraction"
+        "locationid AS pulocationid",
+        f"IF({share} < {_SMALLEST_OVERLAP}, 0, round({share}, 12)) AS crz_overlap_fraction",
     ).selectExpr("*", f"(crz_overlap_fraction > {MAJORITY}) IS TRUE AS is_crz_zone")
 
 

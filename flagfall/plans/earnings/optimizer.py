@@ -9,58 +9,33 @@ ranked by a blend of the first two, so of two equally promising zones the more d
 """
 
 import logging
-from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flagfall import storage
 from flagfall.dataset import Dataset
+from flagfall.frames import union_all
 from flagfall.functions.clock import first_hour, midnight
-from flagfall.operators.cleaning import is_plausible
-from flagfall.operators.context import join_hours
-from flagfall.operators.grids import repeat_for, union_all, zone_ids
+from flagfall.functions.numeric import finite
 from flagfall.operators.joins import broadcast_within, join_zones
 from flagfall.operators.ranking import top_per_group
+from flagfall.plans.earnings.market import Economics, possible_moves, typical_rides
 from flagfall.plans.earnings.reposition import travel_times
 from flagfall.plans.earnings.zones import RECOMMENDED_ZONES
 from flagfall.plans.forecast import demand, fares
 from flagfall.plans.forecast.history import History, day_part
-from flagfall.schemas import DROPOFF, PICKUP
+from flagfall.schemas import PICKUP
 from flagfall.settings import DEFAULTS, Settings
 
 log = logging.getLogger(__name__)
 
-# A zone's typical ride starts from this many rides at the city's mean for the same part of the day.
-_PRIOR_RIDES = 10
-
 # The pickups and fares at which a move is valued. The actual ones serve only the backtest.
 _CASES = ("predicted", "lower", "upper", "actual")
 
 _VALUATION_TASKS = 24
 
 
-@dataclass(frozen=True)
-class Economics:
-    """What the trip records cannot tell: a cab's costs and its owner's preferences.
-
-    Attributes:
-        cost_per_mile: Fuel and wear in dollars, with or without a rider.
-        empty_speed_mph: Converts the minutes of an empty drive into miles.
-        toll_entry_cost: What the cab itself pays to enter the toll area empty. Riders pay the toll on their trips.
-        reach_minutes: How far beyond the bordering zones a cab is willing to drive empty.
-        border_minutes: The drive into a bordering zone, where no chain of observed routes gives a time.
-        caution: The weight, from 0 to 1, of the pessimistic valuation in the ranking.
-    """
-
-    cost_per_mile: float = 0.6
-    empty_speed_mph: float = 12.0
-    toll_entry_cost: float = 0.0
-    reach_minutes: float = 15.0
-    border_minutes: float = 10.0
-    caution: float = 0.3
-
-
 def driver_earnings_optimizer(
     spark: SparkSession,
     data_dir: str,
@@ -75,132 +50,75 @@ def driver_earnings_optimizer(
     saved as ``advice``. ``advice_backtest`` values its first choices, and staying put, at what then really happened.
     """
     data, folder = Dataset(spark, data_dir, settings), storage.output_folder(spark, out_dir)
-    history = History.of(data)
     earlier_trips = data.trips.where(f"{PICKUP} < {midnight(settings.last_month)}")
-    pickups, mean_fares, rides, moves = storage.side_by_side(
+    offers, moves = storage.side_by_side(
         spark,
-        lambda: demand.forecast_with_intervals(history, folder),
-        lambda: fares.forecast_with_intervals(history.with_empty_cells(first_hour(settings.last_month)), folder),
-        lambda: storage.materialize(typical_rides(earlier_trips, history.before(settings.last_month))),
+        lambda: storage.scratch_table(forecast_offers(History.of(data), earlier_trips, folder)),
         lambda: storage.materialize(possible_moves(data, travel_times(earlier_trips, settings), economics)),
     )
-    fare_columns = mean_fares.select("pulocationid", "hour_no", *(f"{case}_fare" for case in _CASES))
-    forecasts = pickups.join(fare_columns, ["pulocationid", "hour_no"])
-    offers = join_hours(forecasts, history.hours.select("hour_no", "day_part"), settings).join(
-        broadcast_within(rides, 48 * settings.last_zone), ["pulocationid", "day_part"]
-    )
-    valued = value_moves(storage.scratch_table(offers), broadcast_within(moves, settings.last_zone**2), economics)
+    valued = value_moves(offers, broadcast_within(moves, settings.last_zone**2), economics)
     best = storage.scratch_table(rank_moves(valued))
 
-    backtest = storage.replace_table(_backtest(valued, best), f"{folder}/advice_backtest")
-    for row in backtest.collect():
-        log.info("Policy '%s' would have netted $%.2f per hour", row.policy, row.realized_net_per_hour)
-    names = data.zone_lookup.selectExpr("locationid target_zone", "zone_name target_zone_name", "borough target_borough")
-    advice = join_zones(best, names, settings, on="target_zone").select(
-        "current_zone",
-        "hr",
-        "zone_rank",
-        *names.columns,
-        "enters_toll_area",
-        "drive_minutes",
-        "predicted_trips",
-        "predicted_fare",
-        *(f"{case}_net_per_hour" for case in ("predicted", "lower", "upper", "cautious")),
-    )
-    return storage.replace_table(advice, f"{folder}/advice")
-
-
-def typical_rides(trips: DataFrame, history: History) -> DataFrame:
-    """Per zone and part of the day: a ride's ``ride_minutes``, ``ride_miles`` and ``tip_rate``, and the ``rivals``.
-
-    Rivals are the cabs per hour that become free in the zone beyond those that are hired there.
-    """
-    totals = {"minutes": "trip_minutes", "miles": "trip_distance", "fares": "fare_amount", "tips": "tip"}
-    ends = trips.where(is_plausible()).selectExpr(
-        "*",
-        "IF(tip_amount BETWEEN 0 AND 1000, tip_amount, 0) AS tip",
-        f"stack(2, 1, pulocationid, {PICKUP}, 0, dolocationid, {DROPOFF}) AS (hired, zone, time)",
-    )
-    sums = ends.groupBy(F.expr("zone AS pulocationid"), day_part("time")).agg(
-        F.expr("sum(hired) AS hired"),
-        F.expr("sum(1 - hired) AS freed"),
-        *(F.expr(f"sum(hired * {column}) AS {name}") for name, column in totals.items()),
+    names = data.zone_lookup.toDF("target_zone", "target_borough", "target_zone_name")
+    named = join_zones(best, names, settings, on="target_zone").drop("hour_no", "actual_net_per_hour")
+    advice = named.selectExpr("current_zone", "hr", "zone_rank", "* EXCEPT (current_zone, hr, zone_rank)")
+    saved = storage.replace_tables({"advice": advice, "advice_backtest": _backtest(valued, best)}, folder)
+    for row in saved["advice_backtest"].collect():
+        log.info("The policy '%s' would have netted $%.2f per hour", row.policy, row.realized_net_per_hour)
+    return saved["advice"]
+
+
+def forecast_offers(history: History, earlier_trips: DataFrame, out_dir: str) -> DataFrame:
+    """What each zone offers in each hour of the last month: pickups and fares in every case, and the typical ride."""
+    settings = history.settings
+    pickups, mean_fares, rides = storage.side_by_side(
+        earlier_trips.sparkSession,
+        lambda: demand.forecast_with_intervals(history, out_dir),
+        lambda: fares.forecast_with_intervals(history.with_empty_cells(first_hour(settings.last_month)), out_dir),
+        lambda: storage.materialize(typical_rides(earlier_trips, history.before(settings.last_month))),
     )
-    slots = history.hours.groupBy("day_part").agg(F.expr("count(*) AS occurrences"))
-    grid = repeat_for(slots, "pulocationid", range(1, history.settings.last_zone + 1))
-
-    def per_ride(total: str) -> str:
-        city = f"sum({total}) OVER (PARTITION BY day_part) / greatest(sum(hired) OVER (PARTITION BY day_part), 1)"
-        return f"({total} + {_PRIOR_RIDES} * {city}) / (hired + {_PRIOR_RIDES})"
-
+    cell = ["pulocationid", "hour_no"]
     return (
-        grid.join(sums, ["pulocationid", "day_part"], "left")
-        .fillna(0)
-        .selectExpr(
-            "pulocationid",
-            "day_part",
-            f"{per_ride('minutes')} AS ride_minutes",
-            f"{per_ride('miles')} AS ride_miles",
-            f"coalesce(try_divide({per_ride('tips')}, {per_ride('fares')}), 0) AS tip_rate",
-            "greatest(freed - hired, 0) / occurrences AS rivals",
-        )
-    )
-
-
-def possible_moves(data: Dataset, times: DataFrame, economics: Economics) -> DataFrame:
-    """From each zone: staying, crossing into a bordering zone, and driving to any other zone within reach."""
-    settings, pair = data.settings, ["current_zone", "target_zone"]
-    borders = data.adjacency.selectExpr("locationid AS current_zone", "neighbor_id AS target_zone", "true AS borders")
-    drives = (
-        times.selectExpr("from_zone AS current_zone", "to_zone AS target_zone", "travel_seconds / 60 AS minutes")
-        .join(borders.where(" AND ".join(f"{zone} BETWEEN 1 AND {settings.last_zone}" for zone in pair)), pair, "full")
-        .where(f"borders OR minutes <= {economics.reach_minutes}")
-        .selectExpr(*pair, f"coalesce(minutes, {economics.border_minutes}) AS drive_minutes")
-    )
-    moves = drives.union(zone_ids(data.spark, settings).selectExpr("pulocationid", "pulocationid", "0D"))
-    flagged = data.with_both_toll_flags(moves.selectExpr("*", "current_zone pulocationid", "target_zone dolocationid"))
-    return flagged.selectExpr(
-        *moves.columns, "dropoff_is_crz_zone IS TRUE AND pickup_is_crz_zone IS NOT TRUE AS enters_toll_area"
+        pickups.join(mean_fares.select(*cell, *(f"{case}_fare" for case in _CASES)), cell)
+        .select("*", day_part("hr"))
+        .join(broadcast_within(rides, 48 * settings.last_zone), ["pulocationid", "day_part"])
     )
 
 
 def value_moves(offers: DataFrame, moves: DataFrame, economics: Economics) -> DataFrame:
     """Each move in each hour, with its net earnings per hour in every case and their ``cautious`` blend."""
-    costs = (
-        f"{economics.cost_per_mile} * (ride_miles + drive_minutes * {economics.empty_speed_mph} / 60)"
-        f" + IF(enters_toll_area, {economics.toll_entry_cost}, 0)"
-    )
-
-    def net_per_hour(case: str) -> str:
-        wait_minutes = f"try_divide(60 * (1 + rivals), {case}_trips)"
-        rate = f"60 * ({case}_fare * (1 + tip_rate) - ({costs})) / (drive_minutes + {wait_minutes} + ride_minutes)"
-        return f"coalesce({rate}, 0) AS {case}_net_per_hour"
-
     # Sharing out the hours first lets the ranking run without a shuffle of the many more rows that the join makes.
     by_hour = offers.withColumnRenamed("pulocationid", "target_zone").repartition(_VALUATION_TASKS, "hour_no")
-    blend = f"{1 - economics.caution} * predicted_net_per_hour + {economics.caution} * lower_net_per_hour"
-    valued = by_hour.join(moves, "target_zone").selectExpr("*", *map(net_per_hour, _CASES))
-    cases = "predicted_net_per_hour, lower_net_per_hour, upper_net_per_hour"
-    # A ride that loses money loses it faster when riders are plenty, which swaps the two ends.
-    ends = {"lower_net_per_hour": F.expr(f"least({cases})"), "upper_net_per_hour": F.expr(f"greatest({cases})")}
-    return valued.withColumns(ends).selectExpr("*", f"{blend} AS cautious_net_per_hour")
-
-
-def rank_moves(valued: DataFrame) -> DataFrame:
-    """The best moves from each zone in each hour. Ties go to the shorter drive."""
-    kept = valued.select(
-        "current_zone",
+    rates = by_hour.join(moves, "target_zone").withColumns({case: _net_per_hour(case, economics) for case in _CASES})
+    # A ride that loses money loses it faster when riders are plenty, so the lower forecast is not always the worse.
+    worst, best = (f"{end}(predicted, lower, upper)" for end in ("least", "greatest"))
+    return rates.selectExpr(
         "hour_no",
         "hr",
-        "target_zone",
-        "enters_toll_area",
-        "drive_minutes",
+        *moves.columns,
         "predicted_trips",
         "predicted_fare",
-        *(f"{case}_net_per_hour" for case in (*_CASES, "cautious")),
+        "predicted AS predicted_net_per_hour",
+        f"{worst} AS lower_net_per_hour",
+        f"{best} AS upper_net_per_hour",
+        f"{worst} + {1 - economics.caution} * (predicted - {worst}) AS cautious_net_per_hour",
+        "actual AS actual_net_per_hour",
     )
+
+
+def rank_moves(valued: DataFrame) -> DataFrame:
+    """The best moves from each zone in each hour. Ties go to the shorter drive."""
     preference = "cautious_net_per_hour DESC, drive_minutes, target_zone"
-    return top_per_group(kept, ("hour_no", "current_zone"), preference, RECOMMENDED_ZONES, "zone_rank")
+    return top_per_group(valued, ("hour_no", "current_zone"), preference, RECOMMENDED_ZONES, "zone_rank")
+
+
+def _net_per_hour(case: str, economics: Economics) -> Column:
+    """Where no rider comes, the wait is endless and the rate is 0."""
+    miles = f"(ride_miles + drive_minutes * {economics.empty_speed_mph} / 60)"
+    costs = f"{economics.cost_per_mile} * {miles} + IF(enters_toll_area, {economics.toll_entry_cost}, 0)"
+    wait_minutes = f"try_divide(60 * (1 + rivals), {case}_trips)"
+    net, minutes = f"{case}_fare * (1 + tip_rate) - ({costs})", f"drive_minutes + {wait_minutes} + ride_minutes"
+    return F.expr(f"coalesce(60 * ({net}) / ({minutes}), 0)")
 
 
 def _backtest(valued: DataFrame, best: DataFrame) -> DataFrame:
@@ -209,6 +127,6 @@ def _backtest(valued: DataFrame, best: DataFrame) -> DataFrame:
         valued.where("target_zone = current_zone").withColumn("policy", F.lit("stay put")),
     )
     return policies.groupBy("policy").agg(
-        F.expr("avg(predicted_net_per_hour) AS predicted_net_per_hour"),
-        F.expr("avg(nanvl(actual_net_per_hour, NULL)) AS realized_net_per_hour"),
+        F.avg("predicted_net_per_hour").alias("predicted_net_per_hour"),
+        F.avg(finite("actual_net_per_hour")).alias("realized_net_per_hour"),
     )

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from flagfall import storage
 from flagfall.dataset import Dataset
-from flagfall.operators.grids import literal_table
+from flagfall.frames import literal_table
 from flagfall.schemas import MONTH, PROCESSED_TYPES, ddl
 from flagfall.settings import DEFAULTS, Settings
 from flagfall.sources.inputs import TableFolder

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from flagfall import storage
 from flagfall.dataset import Dataset
+from flagfall.frames import literal_table, union_all
 from flagfall.operators.context import with_clock
 from flagfall.operators.enrichment import with_zone_names
-from flagfall.operators.grids import literal_table, union_all
 from flagfall.operators.volumes import totals
 from flagfall.plans.exploration import demand, places, toll
 from flagfall.plans.weather import demand as weather
@@ -21,10 +21,7 @@ def exploration_report(
     """Save the thirteen descriptive tables in ``exploration``, and list each with its rows and its total of trips."""
     tables = exploration_tables(Dataset(spark, data_dir, settings))
     saved = storage.replace_tables(tables, f"{storage.output_folder(spark, out_dir)}/exploration")
-    rows = [
-        table.selectExpr(f"'{name}' AS table_name", "1 AS is_row", "trips" if "trips" in table.columns else "NULL trips")
-        for name, table in saved.items()
-    ]
+    rows = [_rows_to_count(name, table) for name, table in saved.items()]
     names = literal_table(spark, [(name,) for name in saved], "table_name string")
     return (
         union_all(names, *rows)
@@ -55,6 +52,11 @@ def exploration_tables(data: Dataset) -> dict[str, DataFrame]:
     }
 
 
+def _rows_to_count(name: str, table: DataFrame) -> DataFrame:
+    trips = "trips" if "trips" in table.columns else "bigint(NULL) AS trips"
+    return table.selectExpr(f"'{name}' AS table_name", "true AS is_row", trips)
+
+
 def _volumes_at_two_grains(data: Dataset) -> tuple[DataFrame, DataFrame]:
     """Volumes by hour and by zone and month, from one scan. Both are far smaller than volumes by zone and hour."""
     hour_keys = ["hour_no", "pickup_is_crz_zone"]

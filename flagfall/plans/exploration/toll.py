@@ -91,7 +91,7 @@ def crz_flow_monthly(spark: SparkSession, data_dir: str, *, settings: Settings =
 
 
 def toll_area_speed(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
-    """Show whether traffic got faster with the toll: miles per hour wholly inside and wholly outside, by hour of day."""
+    """Show whether the toll sped traffic up: miles per hour wholly inside and wholly outside, by hour of day."""
     data = Dataset(spark, data_dir, settings)
     rides = data.with_both_toll_flags(data.trips.where(is_plausible()).where("trip_micros > 0"))
     speeds = [
@@ -165,6 +165,8 @@ def _monthly_by_side(volumes: DataFrame) -> DataFrame:
 def _index_to_baseline(monthly: DataFrame, series: str, measures: Sequence[str], settings: Settings) -> DataFrame:
     """Add each measure's mean over the series' months before the toll's year, and the measure in percent of that."""
     is_baseline = f"pickup_year < {settings.toll_start.year}"
-    baselines = [f"avg(IF({is_baseline}, {name}, NULL)) OVER (PARTITION BY {series}) {name}_baseline" for name in measures]
+    baselines = [
+        f"avg(IF({is_baseline}, {name}, NULL)) OVER (PARTITION BY {series}) AS {name}_baseline" for name in measures
+    ]
     indexes = {f"{name}_index": percent(name, f"{name}_baseline") for name in measures}
     return monthly.selectExpr("*", *baselines).withColumns(indexes)

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from flagfall import storage
 from flagfall.dataset import Dataset
+from flagfall.frames import union_all
 from flagfall.functions.clock import first_hour, hour_start
-from flagfall.operators.grids import repeat_for, union_all, zone_ids
+from flagfall.operators.grids import repeat_for, zone_ids
 from flagfall.schemas import MONTH
 from flagfall.settings import DEFAULTS, Settings
 

@@ -1,7 +1,9 @@
 WITH pickups AS MATERIALIZED (
     SELECT pulocationid, hr, count(*) AS trips FROM $timed_trips GROUP BY ALL
 ), dropoffs AS (
-    SELECT dolocationid, date_trunc('hour', tpep_dropoff_datetime) AS hr, count(*) AS trips FROM $clean_trips GROUP BY ALL
+    SELECT dolocationid, date_trunc('hour', tpep_dropoff_datetime) AS hr, count(*) AS trips
+    FROM $clean_trips
+    GROUP BY ALL
 )
 SELECT own.pulocationid, own.hr, own.trips, count(neighbor_id) AS neighbor_count,
        coalesce(sum(nearby.trips), 0)::BIGINT AS neighbor_trips_1h, coalesce(max(nearby.trips), 0) AS neighbor_peak_1h,

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flagfall.dataset import Dataset
+from flagfall.frames import union_all
 from flagfall.functions.clock import first_hour, hour_number, hour_start
 from flagfall.operators.context import join_hours
-from flagfall.operators.grids import union_all
 from flagfall.operators.joins import join_zones
 from flagfall.operators.trailing import trailing_sum
 from flagfall.schemas import DROPOFF
@@ -74,8 +74,8 @@ def zone_hour_spatial_features(spark: SparkSession, data_dir: str, *, settings:
     pickups = (
         join_zones(data.volumes("pulocationid", "hour_no"), borders, settings)
         .selectExpr("*", "explode(array(pulocationid) || coalesce(neighbors, array())) AS receiver")
-        .selectExpr("receiver = pulocationid AS is_own", "receiver AS pulocationid", "hour_no", "trips", "neighbor_count")
-        .withColumn("hour_no", F.expr("IF(is_own, hour_no, hour_no + 1)"))
+        .withColumn("is_own", F.expr("receiver = pulocationid"))
+        .withColumns({"pulocationid": F.col("receiver"), "hour_no": F.expr("IF(is_own, hour_no, hour_no + 1)")})
     )
     dropoffs = data.trips.groupBy(
         F.expr("dolocationid AS pulocationid"), (hour_number(DROPOFF) + 1).alias("hour_no")

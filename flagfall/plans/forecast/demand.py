@@ -44,9 +44,10 @@ def forecast_zone_demand(
 ) -> DataFrame:
     """Train the demand model on all but the last month, save it, and forecast that month one hour ahead."""
     history = History.of(Dataset(spark, data_dir, settings))
-    path = f"{storage.output_folder(spark, out_dir)}/models/demand"
-    train(history.before(settings.last_month), path)
-    forecasts = storage.materialize(predict(history, path, settings.last_month))
+    folder = storage.output_folder(spark, out_dir)
+    model = f"{folder}/models/demand"
+    train(history.before(settings.last_month), model)
+    forecasts = storage.replace_table(predict(history, model, settings.last_month), f"{folder}/forecasts/demand")
     errors = forecasts.selectExpr(
         *(f"sqrt(avg(pow({forecast}_trips - actual_trips, 2)))" for forecast in ("predicted", "baseline"))
     )

@@ -38,9 +38,10 @@ def forecast_zone_fares(
 ) -> DataFrame:
     """Train the fare model on all but the last month, save it, and forecast that month's zone-hours that have trips."""
     history = History.of(Dataset(spark, data_dir, settings))
-    path = f"{storage.output_folder(spark, out_dir)}/models/fares"
-    train(history.before(settings.last_month), path)
-    forecasts = storage.materialize(predict(history, path, settings.last_month))
+    folder = storage.output_folder(spark, out_dir)
+    model = f"{folder}/models/fares"
+    train(history.before(settings.last_month), model)
+    forecasts = storage.replace_table(predict(history, model, settings.last_month), f"{folder}/forecasts/fares")
     errors = forecasts.selectExpr(
         *(f"round(avg(abs({forecast}_fare - actual_fare)), 3)" for forecast in ("predicted", "baseline"))
     )
@@ -95,11 +96,12 @@ def forecast_with_intervals(history: History, out_dir: str) -> DataFrame:
     forecasts = storage.materialize(predict(history, path, calibrated_from))
     held_out = forecasts.where(f"hour_no < {first_hour(scored_from)}")
     bounds = held_out.agg(error_bounds("(level - predicted_level) / spread"))
-    ends = {
-        name: F.expr(f"greatest(expm1(predicted_level + spread * ({bound}D)), 0)")
-        for name, bound in zip(("lower_fare", "upper_fare"), storage.replace_table(bounds, f"{path}/calibration").first()[0])
-    }
-    return forecasts.where(f"hour_no >= {first_hour(scored_from)}").withColumns(ends)
+    low, high = storage.replace_table(bounds, f"{path}/calibration").first().bounds
+    return forecasts.where(f"hour_no >= {first_hour(scored_from)}").selectExpr(
+        "*",
+        f"greatest(expm1(predicted_level + spread * ({low}D)), 0) AS lower_fare",
+        f"greatest(expm1(predicted_level + spread * ({high}D)), 0) AS upper_fare",
+    )
 
 
 def _levels(history: History) -> DataFrame:

@@ -1,7 +1,7 @@
 WITH forecasts AS (
     SELECT hr, trips, (lag(trips, 1) OVER zone)::DOUBLE AS last_hour, (lag(trips, 168) OVER zone)::DOUBLE AS last_week,
-           (lag(trips, 168) OVER zone + lag(trips, 336) OVER zone + lag(trips, 504) OVER zone + lag(trips, 672) OVER zone)
-               / 4 AS four_week_mean
+           (lag(trips, 168) OVER zone + lag(trips, 336) OVER zone
+            + lag(trips, 504) OVER zone + lag(trips, 672) OVER zone) / 4 AS four_week_mean
     FROM $zone_hour_grid
     WINDOW zone AS (PARTITION BY pulocationid ORDER BY hr)
 ), errors AS (

@@ -15,11 +15,10 @@ from pyspark.sql import functions as F
 
 from flagfall import storage
 from flagfall.dataset import Dataset
+from flagfall.frames import literal_table, union_all
 from flagfall.operators.cleaning import is_plausible
 from flagfall.operators.enrichment import with_zone_names
-from flagfall.operators.grids import literal_table, union_all
 from flagfall.operators.ranking import best_per_key
-from flagfall.operators.volumes import tally
 from flagfall.plans.impact import differences, monthly, time_series
 from flagfall.plans.impact.design import monthly_levels, zone_groups
 from flagfall.plans.impact.trip_patterns import pattern_effects
@@ -41,7 +40,7 @@ _OUTCOMES = (
 def toll_impact_study(
     spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS, out_dir: str | None = None
 ) -> DataFrame:
-    """Assess the toll's effect on demand, revenue and trip patterns, and save the verdict and evidence in ``impact``."""
+    """Assess the toll's effect on demand, revenue and trip patterns, and save verdict and evidence in ``impact``."""
     folder = f"{storage.output_folder(spark, out_dir)}/impact"
     evidence = storage.replace_tables(gather_evidence(Dataset(spark, data_dir, settings)), folder)
     verdicts = storage.replace_table(weigh_evidence(_headline_estimates(evidence, settings)), f"{folder}/verdicts")
@@ -59,7 +58,7 @@ def gather_evidence(data: Dataset) -> dict[str, DataFrame]:
     settings = data.settings
     days, zones = storage.side_by_side(
         data.spark,
-        lambda: storage.materialize(tally(data.trips, "pulocationid", "pickup_date", is_plausible().alias("plausible"))),
+        lambda: storage.materialize(data.volumes("pulocationid", "pickup_date", is_plausible().alias("plausible"))),
         lambda: storage.materialize(with_zone_names(zone_groups(data), data.zone_lookup, settings)),
     )
     rides = days.where("plausible")
@@ -102,7 +101,7 @@ def weigh_evidence(estimates: DataFrame) -> DataFrame:
         outcomes.join(estimates, "outcome", "left")
         .groupBy(*outcomes.columns)
         .agg(*figures, F.expr(f"min{signs} = max{signs} AS estimators_agree"))
-        .selectExpr("*", f"(abs(placebo_effect) <= {_Z_95} * placebo_std_error) IS TRUE AS placebo_passed")
+        .selectExpr("*", f"{_significant('placebo_')} IS FALSE AS placebo_passed")
     )
     chosen = summary.selectExpr(
         "*", *(f"IF(placebo_passed, main_{name}, adjusted_{name}) AS {name}" for name in ("effect", "std_error"))
@@ -110,8 +109,8 @@ def weigh_evidence(estimates: DataFrame) -> DataFrame:
     return chosen.selectExpr(
         *outcomes.columns,
         f"""CASE WHEN std_error IS NULL THEN 'not estimable'
-                 WHEN abs(effect) <= {_Z_95} * std_error THEN IF(
-                     abs(main_effect) > {_Z_95} * main_std_error, 'confounded by an earlier trend', 'no detectable effect')
+                 WHEN {_significant("main_")} AND NOT {_significant()} THEN 'confounded by an earlier trend'
+                 WHEN NOT {_significant()} THEN 'no detectable effect'
                  WHEN NOT estimators_agree THEN 'estimators disagree'
                  WHEN effect < 0 THEN 'decrease'
                  ELSE 'increase'
@@ -125,6 +124,10 @@ def weigh_evidence(estimates: DataFrame) -> DataFrame:
     )
 
 
+def _significant(prefix: str = "") -> str:
+    return f"(abs({prefix}effect) > {_Z_95} * {prefix}std_error)"
+
+
 def _placebo_date(settings: Settings) -> date:
     return settings.start + timedelta(settings.days_before_toll // 2)
 
@@ -132,12 +135,11 @@ def _placebo_date(settings: Settings) -> date:
 def _headline_estimates(evidence: Mapping[str, DataFrame], settings: Settings) -> DataFrame:
     main = evidence["difference_in_differences"]
     closeness = f"-abs(datediff(placebo_date, DATE '{_placebo_date(settings)}')) AS closeness"
+    placebos = evidence["placebo_dates"].selectExpr("*", closeness)
+    middle_placebo = best_per_key(placebos, ["outcome"], ["closeness", "placebo_date"])
     by_role = {
         "main": [main.where("control_group = 'all'"), evidence["trip_patterns"]],
-        "placebo": [
-            best_per_key(evidence["placebo_dates"].selectExpr("*", closeness), ["outcome"], ["closeness", "placebo_date"]),
-            evidence["trip_pattern_placebos"],
-        ],
+        "placebo": [middle_placebo, evidence["trip_pattern_placebos"]],
         "adjusted": [evidence["controlled_breaks"]],
         "cross_check": [
             main.where("control_group != 'all'"),

@@ -7,7 +7,8 @@ WITH changes AS (
     FROM changes
     LEFT JOIN zone_lookup ON locationid = pulocationid
 )
-SELECT outcome, control_group, count(*) FILTER (treated) AS treated_zones, count(*) FILTER (NOT treated) AS control_zones,
+SELECT outcome, control_group,
+       count(*) FILTER (treated) AS treated_zones, count(*) FILTER (NOT treated) AS control_zones,
        avg(change) FILTER (treated) - avg(change) FILTER (NOT treated) AS effect,
        sqrt(var_samp(change) FILTER (treated) / treated_zones + var_samp(change) FILTER (NOT treated) / control_zones)
            AS std_error

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from flagfall.dataset import Dataset
-from flagfall.operators.grids import literal_table
+from flagfall.frames import literal_table
 from flagfall.operators.joins import join_zones
 from flagfall.operators.regression import TwoWayFit
 from flagfall.plans.impact.design import zone_days, zone_groups
@@ -24,7 +24,7 @@ def toll_trip_pattern_effect(spark: SparkSession, data_dir: str, *, settings: Se
 
 
 def fit_patterns(days: DataFrame, zones: DataFrame, start: date, settings: Settings) -> TwoWayFit:
-    """Fit all three outcomes. Trips from tolled zones are treated from ``start``; zones without a shape are left out."""
+    """Fit all three outcomes. Tolled zones are treated from ``start``, and zones without a shape are left out."""
     cells = join_zones(days, zones, settings).where("treated IS NOT NULL")
     design = cells.selectExpr(
         "pulocationid AS unit",

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flagfall.dataset import Dataset
+from flagfall.frames import literal_table
 from flagfall.functions.clock import year_month
 from flagfall.functions.numeric import percent
 from flagfall.operators.cleaning import is_clean, outcome_counts
 from flagfall.operators.enrichment import FILL_DEFAULTS
-from flagfall.operators.grids import literal_table, study_months
+from flagfall.operators.grids import study_months
 from flagfall.schemas import PICKUP
 from flagfall.settings import DEFAULTS, Settings
 from flagfall.sources.listing import file_month

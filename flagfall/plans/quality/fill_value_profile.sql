@@ -9,7 +9,8 @@ WITH cells AS (
 ), present AS (
     FROM cells WHERE text IS NOT NULL OR NOT isnan(number)
 ), modes AS (
-    SELECT column_name, number, text, count(*) AS copies, sum(count(*)) OVER (PARTITION BY column_name)::BIGINT AS filled
+    SELECT column_name, number, text, count(*) AS copies,
+           sum(count(*)) OVER (PARTITION BY column_name)::BIGINT AS filled
     FROM present
     GROUP BY column_name, number, text
     QUALIFY row_number() OVER (PARTITION BY column_name ORDER BY copies DESC, number, text) = 1

@@ -7,8 +7,8 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flagfall.frames import literal_table
 from flagfall.operators.expectations import Check, check_files, describe_failure
-from flagfall.operators.grids import literal_table
 from flagfall.plans.quality.suites import schema_checks, validity_checks
 from flagfall.settings import DEFAULTS, Settings
 from flagfall.sources.inputs import Inputs, open_inputs

@@ -1,7 +1,8 @@
 WITH verdicts AS (
     SELECT file_name, source_file,
            unnest(['between', 'between', 'between', 'between', 'pair_order']) AS check_name,
-           unnest(['pulocationid', 'dolocationid', 'fare_amount', 'trip_distance', 'tpep_dropoff_datetime']) column_name,
+           unnest(['pulocationid', 'dolocationid', 'fare_amount', 'trip_distance', 'tpep_dropoff_datetime'])
+               AS column_name,
            unnest([
                pulocationid BETWEEN 1 AND 265, dolocationid BETWEEN 1 AND 265, fare_amount >= 0, trip_distance >= 0,
                tpep_dropoff_datetime >= tpep_pickup_datetime

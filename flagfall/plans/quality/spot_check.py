@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from flagfall import storage
 from flagfall.dataset import Dataset
+from flagfall.frames import literal_table
 from flagfall.functions.numeric import percent
-from flagfall.operators.grids import literal_table, repeat_for_months
+from flagfall.operators.grids import repeat_for_months
 from flagfall.plans.etl.processed import existing_or_built
 from flagfall.schemas import MONTH, PROCESSED_TYPES, ddl
 from flagfall.settings import DEFAULTS, Settings
@@ -40,7 +41,10 @@ KNOWN_OUTSIDE = (
 def spot_check_processed(
     spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS, out_dir: str | None = None
 ) -> DataFrame:
-    """Verify the written table's row count, partitions and known zones. It is built first unless the settings name it."""
+    """Verify the written table's row count, partitions and known zones.
+
+    The table is built first, unless the settings name one.
+    """
     return run_spot_check(existing_or_built(Dataset(spark, data_dir, settings), out_dir))
 
 

@@ -2,7 +2,8 @@ WITH processed AS MATERIALIZED $build_processed_trips, figures AS (
     SELECT (SELECT count(*) FROM $raw_trips) AS raw_rows,
            coalesce(sum(size), 0)::BIGINT AS processed_rows,
            count(*) AS partition_count,
-           (SELECT date_diff('month', DATE '2023-01-01', max(file_month)) + 1 FROM $listed_months) AS expected_partitions,
+           (SELECT date_diff('month', DATE '2023-01-01', max(file_month)) + 1 FROM $listed_months)
+               AS expected_partitions,
            coalesce(min(size) < 1000000, false) AS small_partition_warning,
            (SELECT count(*) FROM (
                SELECT 1 FROM $known_zones JOIN processed USING (pickup_zone_name)

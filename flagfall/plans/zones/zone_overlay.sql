@@ -33,10 +33,12 @@ WITH zone_edges AS MATERIALIZED (
     FROM slabs JOIN edges ON edges.locationid = slabs.locationid AND low <= x AND next_x <= high
 ), ring_steps AS (
     SELECT *, if(ring_no = 1, 1, 2)
-              * (row_number() OVER (PARTITION BY locationid, x, is_toll, polygon, ring_no ORDER BY y) % 2 * 2 - 1) AS step
+              * (row_number() OVER (PARTITION BY locationid, x, is_toll, polygon, ring_no ORDER BY y) % 2 * 2 - 1)
+              AS step
     FROM crossings
 ), polygon_steps AS (
-    SELECT *, sum(step) OVER (PARTITION BY locationid, x, is_toll, polygon ORDER BY y ROWS UNBOUNDED PRECEDING) AS depth,
+    SELECT *,
+           sum(step) OVER (PARTITION BY locationid, x, is_toll, polygon ORDER BY y ROWS UNBOUNDED PRECEDING) AS depth,
            (depth = 1)::INT - (depth - step = 1)::INT AS entered
     FROM ring_steps
 ), pieces AS (

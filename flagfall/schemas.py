@@ -60,6 +60,11 @@ PROCESSED_TYPES = TRIP_TYPES | {
 
 MONTH = ("pickup_year", "pickup_month")
 
+# Trip times are nearly all different, so Parquet would build a dictionary for each of them only to discard it.
+PARQUET_OPTIONS = {
+    f"parquet.enable.dictionary#{name}": "false" for name, kind in PROCESSED_TYPES.items() if kind == "timestamp_ntz"
+}
+
 
 def ddl(types: Mapping[str, str]) -> str:
     """A schema string that Spark's readers accept."""

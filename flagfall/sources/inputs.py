@@ -27,7 +27,17 @@ LAYOUTS = {"trips_v1": _BEFORE_TOLL, "trips_v2": _BEFORE_TOLL | _RETYPED, "trips
 FIRST_LAYOUT = "trips_v1"
 CURRENT_LAYOUT = "trips_v3"
 
-_HOLIDAY_SCHEMA = "holiday_date date, holiday_name string"
+_SCHEMAS = {
+    "trip_files": LISTING_SCHEMA,
+    "zone_files": "file_name string, file_bytes binary",
+    "zone_lookup": "locationid bigint, borough string, zone_name string",
+    "zone_shapes": "objectid bigint, locationid bigint, polygons array<array<array<struct<x double, y double>>>>",
+    "crz_boundary": "feature_id bigint, geometry_json string",
+    "weather_responses": (
+        "response_id bigint, fetched_at timestamp_ntz, start_date date, end_date date, response_json string"
+    ),
+    "holiday_calendar": "holiday_date date, holiday_name string",
+}
 
 
 class Inputs(ABC):
@@ -85,17 +95,19 @@ class TableFolder(Inputs):
     """A folder of Parquet tables named ``<table>.parquet``, each a file or a folder of parts."""
 
     def listing(self) -> DataFrame:
-        return self._table("trip_files", LISTING_SCHEMA)
+        return self._table("trip_files")
 
     def raw_trips(self, files: Sequence[str] | None = None) -> DataFrame:
-        tables = [self._table(name, f"source_file string, {ddl(types)}") for name, types in LAYOUTS.items()]
+        # The later layouts differ only by an added column, which Parquet reads as null, so they can share a scan.
+        scans = {FIRST_LAYOUT: [FIRST_LAYOUT], CURRENT_LAYOUT: [name for name in LAYOUTS if name != FIRST_LAYOUT]}
+        tables = [self._read(_raw_schema(layout), *names) for layout, names in scans.items()]
         trips = reduce(DataFrame.union, (harmonize(table, "source_file") for table in tables))
         return trips if files is None else trips.where(F.col("source_file").isin(*files))
 
     def raw_trip_stream(self, layouts: Sequence[str], max_files_per_batch: int) -> DataFrame:
         """The named raw tables as one stream in the common layout, each read with its own schema."""
         streams = [
-            self.spark.readStream.schema(f"source_file string, {ddl(LAYOUTS[name])}")
+            self.spark.readStream.schema(_raw_schema(name))
             .option("maxFilesPerTrigger", max_files_per_batch)
             # Files keep their old modification time when they are copied in, and must not be skipped for it.
             .option("maxFileAge", "36500d")
@@ -107,21 +119,19 @@ class TableFolder(Inputs):
 
     def reissued_trips(self) -> DataFrame:
         """Corrected editions of whole files: ``source_file``, ``edition`` and the trip columns."""
-        table = self._table("trips_reissued", f"source_file string, edition int, {ddl(LAYOUTS[CURRENT_LAYOUT])}")
+        table = self._read(f"edition int, {_raw_schema(CURRENT_LAYOUT)}", "trips_reissued")
         return harmonize(table, "source_file", "edition")
 
     def zone_files(self) -> DataFrame:
-        return self._table("zone_files", "file_name string, file_bytes binary")
+        return self._table("zone_files")
 
     def zone_lookup(self) -> DataFrame:
-        return self._table("zone_lookup", "locationid bigint, borough string, zone_name string")
+        return self._table("zone_lookup")
 
     def zone_rings(self) -> DataFrame:
-        shapes = self._table(
-            "zone_shapes", "objectid bigint, locationid bigint, polygons array<array<array<struct<x double, y double>>>>"
-        )
         return (
-            shapes.selectExpr("locationid", "objectid AS record_id", "explode_outer(polygons) AS polygon")
+            self._table("zone_shapes")
+            .selectExpr("locationid", "objectid AS record_id", "explode_outer(polygons) AS polygon")
             .selectExpr("*", "xxhash64(polygon) AS polygon_id")
             .selectExpr("*", "posexplode_outer(polygon) AS (ring_index, points)")
             .selectExpr("locationid", "record_id", "polygon_id", "ring_index > 0 AS is_hole", "points")
@@ -131,23 +141,23 @@ class TableFolder(Inputs):
         return CITY_PLANE
 
     def boundary_features(self) -> DataFrame:
-        return self._table("crz_boundary", "feature_id bigint, geometry_json string")
+        return self._table("crz_boundary")
 
     def weather_responses(self) -> DataFrame:
-        return self._table(
-            "weather_responses",
-            "response_id bigint, fetched_at timestamp_ntz, start_date date, end_date date, response_json string",
-        )
+        return self._table("weather_responses")
 
     def holidays(self) -> DataFrame:
-        return self._table("holiday_calendar", _HOLIDAY_SCHEMA)
+        return self._table("holiday_calendar")
 
-    def _table(self, name: str, schema: str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet")
+    def _table(self, name: str) -> DataFrame:
+        return self._read(_SCHEMAS[name], name)
+
+    def _read(self, schema: str, *names: str) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*(f"{self.folder}/{name}.parquet" for name in names))
 
 
 class DownloadFolder(Inputs):
-    """A folder of files as they are published, with weather responses in ``weather/`` and ``holidays.csv``."""
+    """A folder of files as they are published, with the JSON files of ``weather_responses/`` and ``holidays.csv``."""
 
     # The names under which the files are published.
     TRIPS = "yellow_tripdata_*.parquet"
@@ -185,11 +195,11 @@ class DownloadFolder(Inputs):
         return geojson.read_features(self.spark, f"{self.folder}/{self.BOUNDARY}")
 
     def weather_responses(self) -> DataFrame:
-        return weather.read_response_files(self.spark, f"{self.folder}/weather")
+        return weather.read_response_files(self.spark, f"{self.folder}/weather_responses")
 
     def holidays(self) -> DataFrame:
         path = f"{self.folder}/holidays.csv"
-        return self.spark.read.csv(path, _HOLIDAY_SCHEMA, header=True, escape='"', mode="FAILFAST")
+        return self.spark.read.csv(path, _SCHEMAS["holiday_calendar"], header=True, escape='"', mode="FAILFAST")
 
     @cached_property
     def _listing(self) -> DataFrame:
@@ -210,3 +220,7 @@ def open_inputs(spark: SparkSession, folder: str) -> Inputs:
     published = (DownloadFolder.TRIPS, DownloadFolder.LOOKUP, f"{DownloadFolder.SHAPEFILE}.*", DownloadFolder.BOUNDARY)
     has_downloads = storage.list_names(spark, folder, f"{{{','.join(published)}}}")
     return DownloadFolder(spark, folder) if has_downloads else TableFolder(spark, folder)
+
+
+def _raw_schema(layout: str) -> str:
+    return f"source_file string, {ddl(LAYOUTS[layout])}"

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from flagfall import storage
+from flagfall.frames import literal_table
 from flagfall.schemas import TRIP_TYPES, ddl, harmonize
 from flagfall.sources.listing import LISTING_SCHEMA, TRIP_FILE_PATTERN
 
@@ -42,7 +43,7 @@ def list_folder(spark: SparkSession, folder: str) -> DataFrame:
             yield batch.append_column("footer", pa.array(footers, footer_type))
 
     location = storage.qualified(spark, folder)
-    names = spark.createDataFrame(pa.table({"file_name": pa.array(storage.list_names(spark, folder), pa.string())}))
+    names = literal_table(spark, [(name,) for name in storage.list_names(spark, folder)], "file_name string")
     return names.mapInArrow(read_footers, LISTING_SCHEMA)
 
 
@@ -60,7 +61,7 @@ def read_months(files: DataFrame, folder: str, skip_unreadable: bool = False) ->
             raise ValueError(f"Cannot read {', '.join(names)}: {problem}")
         scans.append(_scan(spark, [f"{folder}/{name}" for name in names], _trip_columns(footer)))
     if not scans:
-        return harmonize(spark.range(0).selectExpr("'' AS source_file"), "source_file")
+        return literal_table(spark, [], f"source_file string, {ddl(TRIP_TYPES)}")
     return reduce(DataFrame.unionByName, scans)
 
 

@@ -5,11 +5,15 @@ import tempfile
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from flagfall.frames import literal_table
+from flagfall.schemas import PARQUET_OPTIONS
+
 log = logging.getLogger(__name__)
 
 T = TypeVar("T")
@@ -51,25 +55,27 @@ def scratch_table(rows: DataFrame) -> DataFrame:
 
 def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the whole Parquet table at ``path``, and return it as read back."""
-    rows.write.option("partitionOverwriteMode", "static").parquet(path, "overwrite", list(partition_by))
+    _overwrite(rows, path, partition_by, "static")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def replace_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
     """Replace each table under its name in ``folder``, and return them as read back."""
     spark = next(iter(tables.values())).sparkSession
-    writes = [lambda name=name: replace_table(tables[name], f"{folder}/{name}") for name in tables]
+    writes = [partial(replace_table, rows, f"{folder}/{name}") for name, rows in tables.items()]
     return dict(zip(tables, side_by_side(spark, *writes)))
 
 
 def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Replace the partitions in which ``rows`` lie, and no others."""
-    rows.write.option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite", list(partition_by))
+    _overwrite(rows, path, partition_by, "dynamic")
 
 
 def read_or_empty(spark: SparkSession, path: str | None, schema: str) -> DataFrame:
     """The Parquet table at ``path``, or no rows if it has not been written yet."""
-    return spark.read.schema(schema).parquet(*([path] if path and exists(spark, path) else []))
+    if path is None or not exists(spark, path):
+        return literal_table(spark, [], schema)
+    return spark.read.schema(schema).parquet(path)
 
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
@@ -117,6 +123,10 @@ class OwnedFolder:
         file_system.delete(location, True)
 
 
+def _overwrite(rows: DataFrame, path: str, partition_by: Sequence[str], mode: str) -> None:
+    rows.write.options(partitionOverwriteMode=mode, **PARQUET_OPTIONS).parquet(path, "overwrite", list(partition_by))
+
+
 def _scratch_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/flagfall-{uuid.uuid4().hex}"
 

@@ -7,6 +7,7 @@ There is no watermark, because a row must count however late it is, and rows dat
 The state is bounded all the same: by the window's zone-hours in one job, and by the number of files in the other.
 """
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,8 @@ from flagfall.sources.listing import file_month
 from flagfall.sources.upsert import upsert
 from flagfall.streaming.runner import CATCH_UP, Pace, run_stream
 
+log = logging.getLogger(__name__)
+
 
 def stream_zone_hour_demand(
     spark: SparkSession,
@@ -40,7 +43,7 @@ def stream_zone_hour_demand(
         .select("pulocationid", hour_start().alias("hr"), "trips", "fare_total")
         .withColumn("period", year_month("year(hr)", "month(hr)"))
     )
-    return _maintain(totals, ("pulocationid", "hr"), "trips", storage.output_folder(spark, out_dir), "live_demand", pace)
+    return _maintain(totals, ("pulocationid", "hr"), "trips", out_dir, "live_demand", pace)
 
 
 def stream_violation_monitor(
@@ -59,12 +62,19 @@ def stream_violation_monitor(
         .selectExpr("source_file", "total AS row_count", *rules(settings), "kept")
         .withColumn("period", F.coalesce(F.year(file_month("source_file")), F.lit(0)))
     )
-    return _maintain(totals, ["source_file"], "row_count", storage.output_folder(spark, out_dir), "live_violations", pace)
+    return _maintain(totals, ["source_file"], "row_count", out_dir, "live_violations", pace)
 
 
-def _maintain(totals: DataFrame, keys: Sequence[str], count: str, folder: str, name: str, pace: Pace) -> DataFrame:
+def _maintain(
+    totals: DataFrame, keys: Sequence[str], count: str, out_dir: str | None, name: str, pace: Pace
+) -> DataFrame:
     """Merge each batch's changed totals into a table partitioned by ``period``. The greater ``count`` is the newer."""
+    folder = storage.output_folder(totals.sparkSession, out_dir)
     path = f"{folder}/{name}"
-    writer = totals.writeStream.outputMode("update")
-    run_stream(writer.foreachBatch(lambda changed, _: upsert(changed, path, keys, [count], "period")), folder, name, pace)
+
+    def merge(changed: DataFrame, batch_id: int) -> None:
+        upsert(changed, path, keys, precedence=[count], partition="period")
+        log.info("%s is up to date with batch %d", path, batch_id)
+
+    run_stream(totals.writeStream.outputMode("update").foreachBatch(merge), folder, name, pace)
     return storage.read_or_empty(totals.sparkSession, path, totals.schema.toNullable().toDDL()).drop("period")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flagfall import storage
 from flagfall.dataset import Dataset
-from flagfall.schemas import MONTH, PROCESSED_TYPES, ddl
+from flagfall.schemas import MONTH, PARQUET_OPTIONS, PROCESSED_TYPES, ddl
 from flagfall.settings import DEFAULTS, Settings
 from flagfall.sources.inputs import LAYOUTS, TableFolder
 from flagfall.streaming.runner import CATCH_UP, Pace, run_stream
@@ -26,6 +26,6 @@ def stream_processed_trips(
     folder, name = storage.output_folder(spark, out_dir), "streamed_trips"
     raw = TableFolder(spark, data_dir).raw_trip_stream(list(LAYOUTS), pace.max_files_per_batch)
     trips = Dataset(spark, data_dir, settings).materialize_zone_flags().process_for_writing(raw)
-    writer = trips.writeStream.format("parquet").partitionBy(*MONTH).option("path", f"{folder}/{name}")
+    writer = trips.writeStream.format("parquet").partitionBy(*MONTH).options(path=f"{folder}/{name}", **PARQUET_OPTIONS)
     run_stream(writer, folder, name, pace)
     return storage.read_or_empty(spark, f"{folder}/{name}", ddl(PROCESSED_TYPES))

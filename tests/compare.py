@@ -30,7 +30,8 @@ def rows(frame: DataFrame, *columns: str) -> list[tuple]:
 
 def assert_same(actual: pa.Table, expected: pa.Table, ordered: bool = False) -> None:
     """Equal names, types and rows. Doubles may differ by rounding errors, but null and NaN must match exactly."""
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert actual.schema.names == expected.schema.names
+    assert actual.schema.types == expected.schema.types
     assert actual.num_rows == expected.num_rows
     if not ordered:
         actual, expected = _sorted(actual), _sorted(expected)
@@ -43,8 +44,7 @@ def assert_same(actual: pa.Table, expected: pa.Table, ordered: bool = False) ->
 
 
 def _sorted(table: pa.Table) -> pa.Table:
-    exact_first = sorted(table.column_names, key=lambda name: pa.types.is_floating(table[name].type))
-    keys = {
-        name: pc.round(table[name], 6) if pa.types.is_floating(table[name].type) else table[name] for name in exact_first
-    }
+    doubles = [field.name for field in table.schema if pa.types.is_floating(field.type)]
+    keys = {name: table[name] for name in table.column_names if name not in doubles}
+    keys |= {name: pc.round(table[name], 6) for name in doubles}
     return table.take(pc.sort_indices(pa.table(keys), [(name, "ascending") for name in keys]))

@@ -109,15 +109,17 @@ def test_clock_changes_take_the_earlier_offset_in_any_session(spark, tmp_path, s
     expected = [(datetime.fromisoformat(local), datetime.fromisoformat(utc)) for local, utc in utc_of.items()]
     enriched = rows(enrich_trips(session, data_dir), PICKUP, f"{PICKUP}_utc", f"{DROPOFF}_utc")
     assert enriched == [(*times, datetime(2031, 7, 1, 4)) for times in expected]
-    assert rows(hourly_demand(session, data_dir), "hr") == [(local.replace(minute=0, second=0),) for local, _ in expected]
+    clock_hours = [(local.replace(minute=0, second=0),) for local, _ in expected]
+    assert rows(hourly_demand(session, data_dir), "hr") == clock_hours
 
 
 def test_the_toll_starts_at_local_midnight_and_unknown_zones_keep_their_trips(spark, tmp_path, caplog):
     data_dir = town.build(tmp_path, [trip("2025-01-04 23:59:59"), trip("2025-01-05 00:00", pulocationid=99)])
     with caplog.at_level(logging.INFO, "flagfall"):
         enriched = enrich_trips(spark, data_dir)
-    columns = ("post_congestion_pricing", "pickup_weekday", "pickup_is_weekend", "pickup_zone_name", "pickup_is_crz_zone")
-    assert rows(enriched, *columns) == [(False, 7, True, "SoHo", True), (True, 1, True, None, None)]
+    calendar = ("post_congestion_pricing", "pickup_weekday", "pickup_is_weekend")
+    found = rows(enriched, *calendar, "pickup_zone_name", "pickup_is_crz_zone")
+    assert found == [(False, 7, True, "SoHo", True), (True, 1, True, None, None)]
     assert "1 trips get no borough, and 1 no toll-area flag" in caplog.text
 
 

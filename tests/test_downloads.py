@@ -38,7 +38,8 @@ def shp(records: list[list | None]) -> bytes:
         if rings:
             starts = [sum(map(len, rings[:position])) for position in range(len(rings))]
             values = [value for ring in rings for point in ring for value in point]
-            content = struct.pack(f"<i32x2i{len(starts)}i{len(values)}d", 5, len(rings), len(values) // 2, *starts, *values)
+            content = struct.pack("<i32x2i", 5, len(rings), len(values) // 2)
+            content += struct.pack(f"<{len(starts)}i{len(values)}d", *starts, *values)
         body += struct.pack(">2i", number, len(content) // 2) + content
     return struct.pack(">i20xi72x", 9994, 50 + len(body) // 2) + body
 
@@ -52,9 +53,11 @@ def dbf(zone_ids: list) -> bytes:
 def test_shapefiles_round_trip(spark, tmp_path):
     outline, hole = box(0.1, 0, 4, 4)[::-1], box(1, 1, 2, 2)
     shapes, ids = shp([[outline, hole], None, [outline]]), dbf([7, 8, ""])
-    files = {"a/map.v1.shp": shapes, "a/map.v1.dbf": ids, "a/map.v1.prj": PRJ.encode(), "bare.shp": shapes, "bare.dbf": ids}
+    files = {"a/map.v1.shp": shapes, "a/map.v1.dbf": ids, "a/map.v1.prj": PRJ.encode()}
+    files |= {"bare.shp": shapes, "bare.dbf": ids}
     # Made-up damage: a shapefile without its table, one that is cut off, and one whose table is not a table.
-    files |= {"lone.shp": shapes, "cut.shp": shapes[:-9], "cut.dbf": ids, "text.shp": shapes, "text.dbf": b"no table" * 9}
+    files |= {"lone.shp": shapes, "cut.shp": shapes[:-9], "cut.dbf": ids}
+    files |= {"text.shp": shapes, "text.dbf": b"no table" * 9}
     assert rows(read_zone_shapefile(spark, town.build(tmp_path, zone_files=files.items()))) == [
         (stem, record_no, ring_no, point_no, zone, ring is hole, x, y, crs_name)
         for stem, crs_name in (("a/map.v1", "Town_Feet"), ("bare", None))
@@ -72,7 +75,7 @@ def test_only_known_projections_are_accepted():
 def test_each_csv_file_is_read_by_its_own_header(spark, tmp_path):
     files = {
         "a.csv": 'LocationID,Borough,Zone\n1,Bronx,"Pier, ""Old""\nEnd"\n1,,Café \n1.5,Bronx,x\ntbd,Bronx,""\n',
-        "b.csv": f"﻿Zone,LocationID,Borough\r\n{'long' * 50_000},1,Queens\r\n",
+        "b.csv": f"\ufeffZone,LocationID,Borough\r\n{'long' * 50_000},1,Queens\r\n",
         "c.txt": "LocationID\n1\n",
     }
     data_dir = town.build(tmp_path, zone_files=[(name, text.encode()) for name, text in files.items()])
@@ -89,8 +92,8 @@ def test_only_valid_polygons_give_boundary_points(spark, tmp_path):
     ring = [[0, 0, 9], [1.5, 0, 9], [0, 1, 9], [0, 0, 9]]
     polygon = json.dumps({"coordinates": [ring], "type": "Polygon"}, indent=2)
     # Made-up damage: text that is cut off or runs on, and coordinates of the wrong depth or kind.
-    others = [None, polygon[:-1], polygon + " x", polygon.replace("Polygon", "MultiPolygon"), polygon.replace("1.5", '"a"')]
-    others += [polygon.replace("Polygon", "MultiLineString"), polygon.replace("1.5", "null")]
+    swaps = [("Polygon", "MultiPolygon"), ("Polygon", "MultiLineString"), ("1.5", '"a"'), ("1.5", "null")]
+    others = [None, polygon[:-1], polygon + " x", *(polygon.replace(*swap) for swap in swaps)]
     points = read_boundary_geojson(spark, town.build(tmp_path, crz_boundary=enumerate([polygon, *others])))
     assert rows(points) == [(0, 1, 1, number, x, y) for number, (x, y, _) in enumerate(ring, 1)]
 
@@ -116,7 +119,8 @@ def downloads(tmp_path) -> Path:
     write_month(folder / file_of("2022-12"), "trips_v1", TRIPS[:1])
     write_month(folder / file_of("2023-01"), "trips_v1", TRIPS[:1])
     write_month(folder / file_of("2023-02"), "trips_v2", [])
-    write_month(folder / file_of("2024-03"), "trips_v2", TRIPS[1:2], **dict.fromkeys((PICKUP, DROPOFF), pa.timestamp("ns")))
+    nanoseconds = dict.fromkeys((PICKUP, DROPOFF), pa.timestamp("ns"))
+    write_month(folder / file_of("2024-03"), "trips_v2", TRIPS[1:2], **nanoseconds)
     write_month(folder / file_of("2025-03") / "part-0.parquet", "trips_v3", TRIPS[2:], extra=pa.null())
     write_month(folder / file_of("2025-03 (1)"), "trips_v3", TRIPS[2:])
     (folder / "notes.txt").write_text("not a table")
@@ -128,8 +132,9 @@ def downloads(tmp_path) -> Path:
     (folder / "taxi_zones.prj").write_text(PRJ)
     (folder / "mta_crz.geojson").write_text(json.dumps({"features": [{"geometry": town.TOLL_AREA}]}, indent=1))
     (folder / "holidays.csv").write_text("holiday_date,holiday_name\n2025-03-10,Founders' Day\n")
-    (folder / "weather").mkdir()
-    (folder / "weather" / "2025.json").write_text(town.response(1, ["2025-03-10T08:00"], snowfall=[2])["response_json"])
+    snowy_hour = town.response(1, ["2025-03-10T08:00"], snowfall=[2])
+    (folder / "weather_responses").mkdir()
+    (folder / "weather_responses" / "2025.json").write_text(snowy_hour["response_json"])
     return folder
 
 

@@ -42,7 +42,8 @@ FIXED_ROWS = {
 @pytest.fixture(scope="module")
 def nothing(tmp_path_factory):
     listing = [(town.file_of("2026-05"), None)]
-    return town.build(tmp_path_factory.mktemp("nothing"), trip_files=listing, zone_lookup=[], zone_shapes=[], crz_boundary=[])
+    folder = tmp_path_factory.mktemp("nothing")
+    return town.build(folder, trip_files=listing, zone_lookup=[], zone_shapes=[], crz_boundary=[])
 
 
 @pytest.mark.parametrize("name", sorted(jobs()))

@@ -6,6 +6,7 @@ from datetime import date, datetime, timedelta
 import numpy as np
 import pandas as pd
 import pytest
+from numpy.linalg import norm
 
 from flagfall.plans.earnings.optimizer import Economics, driver_earnings_optimizer
 from flagfall.plans.forecast.demand import forecast_demand_intervals, forecast_zone_demand
@@ -55,7 +56,7 @@ def test_the_demand_model_beats_the_hour_of_day_mean(spark, busy_trips, busy_tow
     counts = training_counts(busy_trips)
     baseline = counts.groupby(counts.index.hour).mean().to_numpy()[found.hr.dt.hour, found.pulocationid - 1]
     assert len(found) == 5 * 720 and np.isfinite(found.predicted_trips).all() and found.predicted_trips.min() >= 0
-    assert np.linalg.norm(found.predicted_trips - found.actual_trips) < 0.8 * np.linalg.norm(baseline - found.actual_trips)
+    assert norm(found.predicted_trips - found.actual_trips) < 0.8 * norm(baseline - found.actual_trips)
     assert found.predicted_trips.sum() == pytest.approx(found.actual_trips.sum(), rel=0.05)
 
 
@@ -66,12 +67,13 @@ def test_the_demand_model_does_no_harm_where_trips_are_very_few(spark, sample_ta
     means = np.bincount(24 * trips.pulocationid + trips.pickup_hour, minlength=24 * 264) / 1216
     baseline = means[24 * found.pulocationid + found.hr.dt.hour]
     assert len(found) == 263 * 744
-    assert np.linalg.norm(found.predicted_trips - found.actual_trips) < 1.01 * np.linalg.norm(baseline - found.actual_trips)
+    assert norm(found.predicted_trips - found.actual_trips) < 1.01 * norm(baseline - found.actual_trips)
 
 
 def test_demand_intervals_cover_and_beat_each_zones_percentiles(spark, busy_trips, busy_town):
     found = forecast_demand_intervals(spark, busy_town, settings=SETTINGS).toArrow().to_pandas()
-    lower, upper = np.quantile(training_counts(busy_trips), [0.05, 0.95], 0, method="inverted_cdf")[:, found.pulocationid - 1]
+    percentiles = np.quantile(training_counts(busy_trips), [0.05, 0.95], axis=0, method="inverted_cdf")
+    lower, upper = percentiles[:, found.pulocationid - 1]
     assert found.lower_trips.between(0, found.upper_trips).all()
     assert found.actual_trips.between(found.lower_trips, found.upper_trips).mean() >= 0.87
     actual = found.actual_trips
@@ -112,11 +114,11 @@ def test_trips_from_an_hour_on_do_not_affect_its_forecast(spark, busy_trips, bus
     surge = [trip(str(hour), pulocationid=zone, fare_amount=900.0) for hour in HOURS if hour >= cut for zone in (1, 5)]
     changed = town.build(tmp_path, busy_trips + surge, weather_responses=WEATHER)
     before, after = (
-        job(spark, data_dir, settings=SETTINGS).toArrow().to_pandas().set_index(["hr", "pulocationid"]).sort_index()[column]
+        job(spark, data_dir, settings=SETTINGS).toArrow().to_pandas().set_index(["hr", "pulocationid"])[column]
         for data_dir in (busy_town, changed)
     )
     assert np.isfinite(after).all()
-    known = before.loc[:cut]
+    known = before.sort_index().loc[:cut]
     np.testing.assert_allclose(after[known.index], known, rtol=1e-6)
 
 

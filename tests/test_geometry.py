@@ -51,7 +51,12 @@ TRIANGLES = st.lists(st.tuples(st.integers(0, 6), st.integers(0, 6)), min_size=3
 
 
 @settings(max_examples=300, deadline=None, database=None)
-@given(st.lists(TRIANGLES, min_size=1, max_size=3), st.lists(TRIANGLES, max_size=3), st.integers(0, 3), st.integers(4, 6))
+@given(
+    shape=st.lists(TRIANGLES, min_size=1, max_size=3),
+    cover=st.lists(TRIANGLES, max_size=3),
+    west=st.integers(0, 3),
+    east=st.integers(4, 6),
+)
 def test_the_sweep_agrees_with_exact_clipping(shape, cover, west, east):
     rings = [
         dict(zip("xy", np.array(corners + corners[:1], float).T + 1e6), polygon_id=number, is_hole=False)
@@ -96,7 +101,8 @@ def test_half_a_zone_is_on_the_edge_and_touching_is_nothing(spark, tmp_path):
 
 def test_neighbors_share_a_segment_and_not_just_a_point(spark, tmp_path):
     enclave = box(1, 1, 2, 2)
-    records = [(1, [box(0, 0, 3, 3), enclave]), (2, [enclave]), (2, [enclave]), (3, [box(3, 0, 5, 3)]), (4, [box(5, 3, 6, 4)])]
+    records = [(1, [box(0, 0, 3, 3), enclave]), (2, [enclave]), (2, [enclave])]
+    records += [(3, [box(3, 0, 5, 3)]), (4, [box(5, 3, 6, 4)])]
     shapes = [(number, zone, [rings]) for number, (zone, rings) in enumerate(records)]
     borders = zone_adjacency(spark, town.build(tmp_path, zone_shapes=shapes))
     assert rows(borders) == [(1, 2, 4.0), (1, 3, 3.0), (2, 1, 4.0), (3, 1, 3.0)]
@@ -114,4 +120,5 @@ def test_rings_count_borders_from_the_toll_area(spark, tmp_path):
 def test_the_projection_reproduces_the_worked_example_of_its_manual(spark):
     clarke_1866 = LambertConformalConic(6378206.4, 294.978698, 33, 45, 23, -96)
     ring = spark.sql("SELECT array(named_struct('x', -75D, 'y', 35D)) AS points")
-    assert tuple(ring.select(clarke_1866.project("points")).first()[0][0]) == pytest.approx((1894410.9, 1564649.5), abs=0.1)
+    (point,) = ring.select(clarke_1866.project("points")).first()[0]
+    assert tuple(point) == pytest.approx((1894410.9, 1564649.5), abs=0.1)

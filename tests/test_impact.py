@@ -5,7 +5,7 @@ from datetime import date, datetime, timedelta
 import numpy as np
 import pytest
 
-from flagfall.operators.grids import literal_table
+from flagfall.frames import literal_table
 from flagfall.plans.impact.differences import toll_effect_bootstrap
 from flagfall.plans.impact.study import toll_impact_study, weigh_evidence
 from flagfall.plans.impact.time_series import toll_interrupted_series
@@ -50,7 +50,8 @@ def test_the_bootstrap_is_repeatable_and_agrees_with_a_much_larger_one(spark, sa
         SELECT treated, avg(trips) FILTER (week >= 105) - avg(trips) FILTER (week < 105) AS change
         FROM $zone_weeks GROUP BY pulocationid, treated ORDER BY pulocationid
     """
-    controls, treated = (group.to_numpy() for _, group in query(data_dir, per_zone).to_pandas().groupby("treated").change)
+    changes = query(data_dir, per_zone).to_pandas()
+    controls, treated = (group.to_numpy() for _, group in changes.groupby("treated").change)
     dice = np.random.default_rng(0)
     replicates = np.subtract(*(dice.choice(group, (50_000, len(group))).mean(axis=1) for group in (treated, controls)))
 
@@ -82,7 +83,8 @@ def test_the_study_finds_planted_effects_and_is_not_fooled_by_a_trend(spark, tmp
         zone_lookup=[(zone, "Manhattan" if zone <= 18 else "Queens", f"Zone {zone}") for zone in range(1, 25)],
         zone_shapes=[(zone, zone, [[town.ZONE_RINGS[1 if zone <= 12 else 4]]]) for zone in range(1, 25)],
     )
-    found = {row.outcome: row for row in toll_impact_study(spark, data_dir, settings=settings, out_dir=out_dir).collect()}
+    verdicts = toll_impact_study(spark, data_dir, settings=settings, out_dir=out_dir)
+    found = {row.outcome: row for row in verdicts.collect()}
     assert {outcome: row.verdict for outcome, row in found.items()} == {
         "trips": "decrease",
         "fares": "decrease",
@@ -96,7 +98,8 @@ def test_the_study_finds_planted_effects_and_is_not_fooled_by_a_trend(spark, tmp
 
 
 def test_estimators_that_point_in_opposite_directions_give_no_finding(spark):
-    estimates = [("main", -1.0), ("placebo", 0.0), ("adjusted", -1.0), ("cross_check", 0.5)]
-    table = literal_table(spark, estimates, "role string, effect double").selectExpr("*", "'trips' outcome", ".1D std_error")
+    effects = {"main": -1.0, "placebo": 0.0, "adjusted": -1.0, "cross_check": 0.5}
+    estimates = [("trips", role, effect, 0.1) for role, effect in effects.items()]
+    table = literal_table(spark, estimates, "outcome string, role string, effect double, std_error double")
     verdicts = dict(rows(weigh_evidence(table), "outcome", "verdict"))
     assert (verdicts["trips"], verdicts["fares"]) == ("estimators disagree", "not estimable")

@@ -8,8 +8,8 @@ from itertools import product
 import numpy as np
 import pytest
 
+from flagfall.frames import literal_table
 from flagfall.operators.graphs import cheapest_paths, expected_rewards, hops_from_seeds
-from flagfall.operators.grids import literal_table
 from flagfall.operators.medians import middle_values
 from flagfall.operators.regression import TwoWayFit, fit_series
 from flagfall.operators.trailing import with_trailing_sums
@@ -52,7 +52,7 @@ def test_the_search_follows_a_long_chain_to_its_end(spark):
 
 
 def test_a_walk_earns_nothing_after_a_dead_end(spark):
-    moves = literal_table(spark, [(1, 1, 1, 10.0), (1, 2, 3, 6.0)], "source long, target long, weight long, fare double")
+    moves = literal_table(spark, [(1, 1, 1, 10.0), (1, 2, 3, 6.0)], "source int, target int, weight int, fare double")
     assert rows(expected_rewards(moves, ["fare"], steps=3, max_nodes=2)) == [(1, 4, 4 + 4 / 4 + 4 / 16)]
 
 

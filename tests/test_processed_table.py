@@ -59,7 +59,7 @@ def test_analyses_can_read_the_stored_table_and_skip_months_outside_their_window
 
 
 def test_only_exact_names_are_trip_files(spark, tmp_path):
-    strays = [file_of("2026-13"), file_of("2026-1"), file_of("2026-01") + "\n", file_of("2026-01").title(), file_of("２０２６-01")]
+    strays = [*map(file_of, ("2026-13", "2026-1", "２０２６-01")), file_of("2026-01") + "\n", file_of("2026-01").title()]
     listing = [(name, None) for name in (file_of("2022-12"), file_of("2024-12"), *strays)]
     files = study_window_files(spark, town.build(tmp_path, trip_files=listing))
     assert files.where("file_month IS NULL AND NOT in_window").count() == len(strays)
@@ -107,7 +107,8 @@ def test_a_known_zone_whose_trips_disagree_fails(spark, tmp_path):
     lookup = [(1, "Manhattan", "SoHo"), (2, "Manhattan", "SoHo"), (3, "Queens", "Astoria"), (9, "Queens", "Astoria")]
     trips = [trip(pulocationid=zone) for zone in (1, 2, 3, 4, 9)]
     data_dir = town.build(tmp_path, trips, zone_lookup=[*lookup, (4, "Queens", "JFK Airport")])
-    assert rows(known_zone_check(spark, data_dir).where("actual IS NOT NULL OR ok")) == [("JFK Airport", False, False, True)]
+    decided = known_zone_check(spark, data_dir).where("actual IS NOT NULL OR ok")
+    assert rows(decided) == [("JFK Airport", False, False, True)]
 
 
 def test_a_complete_table_passes_gate_and_spot_check(spark, tmp_path, out_dir):
@@ -116,7 +117,7 @@ def test_a_complete_table_passes_gate_and_spot_check(spark, tmp_path, out_dir):
         tmp_path,
         [trip("2023-01-09 08:00", pulocationid=zone) for zone in names],
         zone_lookup=[(zone, "Manhattan", name) for zone, name in names.items()],
-        zone_shapes=[(zone, zone, [[town.ZONE_RINGS[1 if name in KNOWN_INSIDE else 4]]]) for zone, name in names.items()],
+        zone_shapes=[(zone, zone, [[town.ZONE_RINGS[1 if names[zone] in KNOWN_INSIDE else 4]]]) for zone in names],
     )
     assert main(["publish_gated_trips", "--data", data_dir, "--out", out_dir]) == 0
     assert publishing.read_published(spark, out_dir).count() == len(names)

@@ -31,7 +31,7 @@ def test_late_rows_update_their_hour_across_a_stop(spark, tmp_path, out_dir, mon
     data_dir = town.build(tmp_path, [trip("2025-03-09 02:10"), trip("2026-05-31 23:30"), trip("2029-01-01 00:00")])
     merge = totals.upsert
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(totals, "upsert", lambda *args: town.stop(merge(*args)))
+        patch.setattr(totals, "upsert", lambda *args, **options: town.stop(merge(*args, **options)))
         stream_zone_hour_demand(spark, data_dir, out_dir=out_dir)
     town.deliver(data_dir, [trip("2025-03-09 02:50", fare_amount=5.0)])
     town.deliver(data_dir, [trip("2025-03-09 03:00"), trip(fare_amount=-1.0)])

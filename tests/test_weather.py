@@ -65,8 +65,8 @@ def test_a_stop_that_loses_a_partition_is_repaired_from_the_journal(responses, o
 def test_the_last_request_ends_with_the_latest_trip_file(spark, tmp_path):
     failed = response(2, []) | {"start_date": date(2026, 1, 1), "end_date": date(2026, 2, 28), "response_json": None}
     listing = [(file_of("2026-02"), None)]
-    chunks = weather_year_chunks(spark, town.build(tmp_path, trip_files=listing, weather_responses=[response(1, []), failed]))
-    assert rows(chunks, "chunk_end", "responses", "answered") == [
+    data_dir = town.build(tmp_path, trip_files=listing, weather_responses=[response(1, []), failed])
+    assert rows(weather_year_chunks(spark, data_dir), "chunk_end", "responses", "answered") == [
         (date(2023, 12, 31), 0, False),
         (date(2024, 12, 31), 0, False),
         (date(2025, 12, 31), 1, True),

@@ -1,7 +1,7 @@
 """A made-up town of five square zones, and builders for small input folders.
 
-Zones 1 to 4 lie in a row from west to east, and zone 5 is an island. The toll area covers zone 1 and exactly the western
-half of zone 2, whose middle lies on the projection's central meridian.
+Zones 1 to 4 lie in a row from west to east, and zone 5 is an island. The toll area covers zone 1 and exactly the
+western half of zone 2, whose middle lies on the projection's central meridian.
 """
 
 import json
