@@ -41,22 +41,26 @@ def cheapest_paths(edges: DataFrame, max_nodes: int) -> DataFrame:
 
     ``edges`` has one row per ordered pair, with a positive whole ``cost``. A best path of more than k legs starts
     with a best path of exactly k, so extending just those by the known paths doubles the length covered in each pass.
-    Cost and legs are packed into one number that adds and compares as the pair does.
     """
+    # Cost and legs are compared as one number, because the minimum of a struct would force a sort.
     base = 2 * max_nodes
-    paths = materialize(edges.selectExpr("source", "target", f"cost * {base} + 1 AS weight"))
-    length = 1
-    while not (heads := paths.where(f"weight % {base} = {length}")).isEmpty():
-        tails = broadcast_within(paths.toDF("via", "target", "tail_weight"), max_nodes**2)
+    best = f"min(cost * {base} + legs)"
+    paths, length = edges.selectExpr("source", "target", "cost", "1 AS legs"), 1
+    while not (heads := paths.where(f"legs = {length}")).isEmpty():
+        tails = broadcast_within(paths.toDF("via", "target", "tail_cost", "tail_legs"), max_nodes**2)
         extended = (
-            heads.toDF("source", "via", "head_weight")
+            heads.withColumnRenamed("target", "via")
             .join(tails, "via")
             .where("source != target")
-            .selectExpr("source", "target", "head_weight + tail_weight AS weight")
+            .selectExpr("source", "target", "cost + tail_cost", "legs + tail_legs")
+        )
+        paths = materialize(
+            paths.union(extended)
+            .groupBy("source", "target")
+            .agg(F.expr(f"{best} div {base} AS cost"), F.expr(f"int({best} % {base}) AS legs"))
         )
-        paths = materialize(paths.union(extended).groupBy("source", "target").agg(F.expr("min(weight) AS weight")))
         length *= 2
-    return paths.selectExpr("source", "target", f"weight div {base} AS cost", f"int(weight % {base}) AS legs")
+    return paths
 
 
 def expected_rewards(moves: DataFrame, rewards: Sequence[str], steps: int, max_nodes: int) -> DataFrame:
