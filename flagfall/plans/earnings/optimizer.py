@@ -24,7 +24,7 @@ from flagfall.plans.earnings.market import Economics, possible_moves, typical_ri
 from flagfall.plans.earnings.reposition import travel_times
 from flagfall.plans.earnings.zones import RECOMMENDED_ZONES
 from flagfall.plans.forecast import demand, fares
-from flagfall.plans.forecast.history import History, day_part
+from flagfall.plans.forecast.history import DAY_PARTS, History, day_part
 from flagfall.schemas import PICKUP
 from flagfall.settings import DEFAULTS, Settings
 
@@ -81,7 +81,7 @@ def forecast_offers(history: History, earlier_trips: DataFrame, out_dir: str) ->
     return (
         pickups.join(mean_fares.select(*cell, *(f"{case}_fare" for case in _CASES)), cell)
         .select("*", day_part("hr"))
-        .join(broadcast_within(rides, 48 * settings.last_zone), ["pulocationid", "day_part"])
+        .join(broadcast_within(rides, DAY_PARTS * settings.last_zone), ["pulocationid", "day_part"])
     )
 
 

@@ -63,7 +63,7 @@ def existing_or_built(data: Dataset, out_dir: str | None) -> Dataset:
 
 def trips_sql_preview(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Leave the processed trips in the session as the view ``trips``, and show ten of its rows with its row count."""
-    Dataset(spark, data_dir, settings).processed_trips.createOrReplaceTempView("trips")
+    Dataset(spark, data_dir, settings).materialize_zone_flags().processed_trips.createOrReplaceTempView("trips")
     return spark.sql("""
         SELECT pulocationid, pickup_borough, pickup_zone_name, pickup_is_crz_zone,
                pickup_hour, pickup_weekday, pickup_is_weekend, post_congestion_pricing,

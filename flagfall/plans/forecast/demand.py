@@ -1,16 +1,6 @@
-"""Next hour's pickups in every zone.
-
-Most zone-hours are empty, so a single zone says little about rain or holidays. The forecast is therefore made from the
-top down, as the product of three factors:
-
-1. The city's pickups, from a Poisson regression on the calendar, the weather and how the last hour, day, week and four
-   weeks compared with the usual.
-2. The zone's usual share of them at that hour of the week, shrunk towards its broader share where trips are few.
-3. The zone's drift: how its last four weeks compared with that share.
-"""
+"""Forecasts of next hour's pickups in every zone, scored on the window's last month."""
 
 import logging
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,26 +8,13 @@ from pyspark.sql import functions as F
 from flagfall import storage
 from flagfall.dataset import Dataset
 from flagfall.functions.clock import first_hour
-from flagfall.operators.context import join_hours
-from flagfall.operators.grids import repeat_for
-from flagfall.operators.joins import broadcast_within
-from flagfall.operators.trailing import with_trailing_sums
-from flagfall.plans.forecast.history import CONTEXT_TERMS, LOOKBACK_HOURS, History
+from flagfall.plans.forecast.demand_model import predict, train
+from flagfall.plans.forecast.history import History
 from flagfall.plans.forecast.intervals import NORMAL_BOUNDS, error_bounds, log_coverage
-from flagfall.plans.forecast.regression import fit_and_save, saved_predictor
 from flagfall.settings import DEFAULTS, Settings, add_months
 
 log = logging.getLogger(__name__)
 
-# Every ratio of observed to expected trips starts from this many trips on both sides, which pulls it towards 1.
-_PRIOR_TRIPS = 20
-
-_LAG_HOURS = (1, 6, 24, 168, LOOKBACK_HOURS)
-_TERMS = (
-    *CONTEXT_TERMS,
-    *(f"ln((city_trips_{span}h + {_PRIOR_TRIPS}) / (usual_city_{span}h + {_PRIOR_TRIPS}))" for span in _LAG_HOURS),
-)
-
 
 def forecast_zone_demand(
     spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS, out_dir: str | None = None
@@ -65,41 +42,6 @@ def forecast_demand_intervals(
     return intervals.select("pulocationid", "hr", "actual_trips", "lower_trips", "upper_trips")
 
 
-def train(history: History, path: str) -> None:
-    """Fit the model to all of ``history`` and save it under ``path``."""
-    profile = storage.replace_table(_weekly_profile(history), f"{path}/profile")
-    city = _city_series(history, profile)
-    fit_and_save(city, "city_trips", _TERMS, "poisson", f"{path}/regression", offset="ln(usual_city)")
-
-
-def predict(history: History, path: str, since: date) -> DataFrame:
-    """Forecast every zone and hour from ``since`` with the saved model, each from the trips of earlier hours only."""
-    settings, recent = history.settings, history.leading_up_to(since)
-    profile = history.cells.sparkSession.read.parquet(f"{path}/profile")
-    lift = F.exp(saved_predictor(f"{path}/regression", _TERMS))
-    city = _city_series(recent, profile).select(
-        "hour_no", "hr", "week_hour", "city_trips", (F.col("usual_city") * lift).alias("predicted_city")
-    )
-    cells = (
-        join_hours(recent.with_empty_cells(first_hour(since) - LOOKBACK_HOURS).cells, city, settings)
-        .join(broadcast_within(profile, 168 * settings.last_zone), ["pulocationid", "week_hour"])
-        .withColumn("expected", F.expr("share * city_trips"))
-    )
-    drift = f"(trips_{LOOKBACK_HOURS}h + {_PRIOR_TRIPS}) / (expected_{LOOKBACK_HOURS}h + {_PRIOR_TRIPS})"
-    return (
-        with_trailing_sums(cells, ["pulocationid"], ["trips", "expected"], [LOOKBACK_HOURS])
-        .where(f"hour_no >= {first_hour(since)}")
-        .selectExpr(
-            "pulocationid",
-            "hour_no",
-            "hr",
-            "trips AS actual_trips",
-            f"predicted_city * share * {drift} AS predicted_trips",
-            "baseline_trips",
-        )
-    )
-
-
 def forecast_with_intervals(history: History, out_dir: str) -> DataFrame:
     """The last month's forecasts with ``lower_trips`` and ``upper_trips``, calibrated on the month before it.
 
@@ -126,44 +68,3 @@ def forecast_with_intervals(history: History, out_dir: str) -> DataFrame:
     }
     scored = forecasts.where(f"hour_no >= {first_hour(scored_from)}").join(calibration, "size_class", "left")
     return scored.withColumns(ends).drop(*calibration.columns)
-
-
-def _weekly_profile(history: History) -> DataFrame:
-    """Per zone and hour of the week: its ``share`` of the city, the city's usual pickups, and the simple baseline."""
-    slots = history.hours.groupBy("week_hour", "day_part").agg(F.expr("count(*) AS occurrences"))
-    counts = history.cells_in_context().groupBy("pulocationid", "week_hour").agg(F.expr("sum(trips) AS trips"))
-    zones = history.settings.last_zone
-    # A small floor in every cell keeps a zone that has had no trips yet from being forecast as impossible.
-    grid = (
-        repeat_for(slots, "pulocationid", range(1, zones + 1))
-        .join(counts, ["pulocationid", "week_hour"], "left")
-        .selectExpr("*", "coalesce(trips, 0) + 0.5D / 168 AS n")
-        .selectExpr("*", "sum(n) OVER (PARTITION BY week_hour) AS city")
-    )
-    zone, part, hour = (f"OVER (PARTITION BY pulocationid{keys})" for keys in ("", ", day_part", ", week_hour % 24"))
-    levels = grid.selectExpr(
-        "*",
-        f"sum(n) {zone} / sum(city) {zone} AS zone_share",
-        f"sum(n) {part} AS part_n",
-        f"sum(city) {part} AS part_city",
-        f"coalesce(sum(trips) {hour}, 0) / sum(occurrences) {hour} AS baseline_trips",
-    )
-    return levels.selectExpr("*", f"{_shrunk('part_n', 'part_city', 'zone_share')} AS part_share").selectExpr(
-        "bigint(pulocationid) AS pulocationid",
-        "week_hour",
-        f"{_shrunk('n', 'city', 'part_share')} AS share",
-        "city / occurrences AS usual_city",
-        "baseline_trips",
-    )
-
-
-def _shrunk(trips: str, city_trips: str, broader_share: str) -> str:
-    return f"{broader_share} * ({trips} + {_PRIOR_TRIPS}) / ({broader_share} * {city_trips} + {_PRIOR_TRIPS})"
-
-
-def _city_series(history: History, profile: DataFrame) -> DataFrame:
-    """Every hour with the city's actual and usual pickups, and the trailing sums of both."""
-    actual = history.cells.groupBy("hour_no").agg(F.expr("sum(trips) AS city_trips"))
-    usual = profile.select("week_hour", "usual_city").distinct()
-    series = history.hours.join(actual, "hour_no", "left").join(broadcast_within(usual, 168), "week_hour")
-    return with_trailing_sums(series.fillna({"city_trips": 0}), [], ["city_trips", "usual_city"], _LAG_HOURS)

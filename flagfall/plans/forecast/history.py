@@ -16,8 +16,11 @@ from flagfall.operators.grids import repeat_for, zone_ids
 from flagfall.settings import Settings
 from flagfall.sources.weather import MEASURES
 
-# No lagged feature looks back further than four weeks.
-LOOKBACK_HOURS = 672
+WEEK_HOURS = 168
+DAY_PARTS = 48
+
+# No lagged feature looks back further than this.
+LOOKBACK_HOURS = 4 * WEEK_HOURS
 
 # The calendar and weather terms of both models, as SQL over the columns of ``History.hours``.
 CONTEXT_TERMS = (

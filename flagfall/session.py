@@ -16,5 +16,8 @@ def session_builder(app_name: str) -> SparkSession.Builder:
         .config("spark.sql.parquet.compression.codec", "zstd")
         # Quantile sketches per zone need a few hundred groups; above this threshold Spark sorts every input row.
         .config("spark.sql.objectHashAggregate.sortBased.fallbackThreshold", "4096")
+        # The composite jobs run many stages with the same generated code, and replan after each of them.
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.sql.ui.explainMode", "simple")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
     )

@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -31,6 +32,24 @@ def sample_tables() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="module")
+def ahead(request):
+    """Runs the job of every selected case of a parametrized test in the background, a few at a time.
+
+    A job on small tables leaves most cores idle. ``ahead(run)`` gives a function with the arguments of ``run``, which
+    waits for that case's outcome.
+    """
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(3)
+
+    def start(run):
+        running = {frozenset(case.items()): pool.submit(run, **case) for case in cases}
+        return lambda **case: running[frozenset(case.items())].result()
+
+    yield start
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture
 def out_dir(tmp_path) -> str:
     return str(tmp_path / "out")

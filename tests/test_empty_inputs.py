@@ -46,6 +46,11 @@ def nothing(tmp_path_factory):
     return town.build(folder, trip_files=listing, zone_lookup=[], zone_shapes=[], crz_boundary=[])
 
 
+@pytest.fixture(scope="module")
+def results(spark, nothing, ahead):
+    return ahead(lambda name: jobs()[name](spark, nothing).toArrow())
+
+
 @pytest.mark.parametrize("name", sorted(jobs()))
-def test_job_on_empty_tables(spark, nothing, name):
-    assert jobs()[name](spark, nothing).toArrow().num_rows == FIXED_ROWS.get(name, 0)
+def test_job_on_empty_tables(results, name):
+    assert results(name=name).num_rows == FIXED_ROWS.get(name, 0)

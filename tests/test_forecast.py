@@ -60,6 +60,15 @@ def test_the_demand_model_beats_the_hour_of_day_mean(spark, busy_trips, busy_tow
     assert found.predicted_trips.sum() == pytest.approx(found.actual_trips.sum(), rel=0.05)
 
 
+def test_a_burst_of_copies_hardly_moves_the_forecasts(spark, busy_trips, busy_town, tmp_path):
+    bursts = [trip("2025-04-08 09:00"), trip("2025-06-03 09:00")] * (len(busy_trips) // 4)
+    changed = town.build(tmp_path, busy_trips + bursts, weather_responses=WEATHER)
+    before, after = (
+        rows(forecast_zone_demand(spark, data_dir, settings=SETTINGS)) for data_dir in (busy_town, changed)
+    )
+    assert [row[-1] for row in after] == pytest.approx([row[-1] for row in before], rel=0.25)
+
+
 def test_the_demand_model_does_no_harm_where_trips_are_very_few(spark, sample_tables):
     data_dir = sample_tables / "sf0.001"
     found = forecast_zone_demand(spark, str(data_dir)).toArrow().to_pandas()
