@@ -81,7 +81,7 @@ def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
         command.add_argument("--out", dest="out_dir", help="folder for the job's tables (default: a scratch folder)")
     if "settings" in accepted:
         day = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
-        command.add_argument("--trips", metavar="PATH", help="read this processed table instead of the raw trips")
+        command.add_argument("--trips", metavar="PATH", help="the processed table for analyses and checks to read")
         command.add_argument("--start", default=DEFAULTS.start, help="first day of the study window", **day)
         end = command.add_mutually_exclusive_group()
         end.add_argument("--end", default=DEFAULTS.end, help="first day after the study window", **day)

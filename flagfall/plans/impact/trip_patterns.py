@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flagfall.dataset import Dataset
 from flagfall.frames import literal_table
+from flagfall.operators.fixed_effects import TwoWayFit
 from flagfall.operators.joins import join_zones
-from flagfall.operators.regression import TwoWayFit
 from flagfall.plans.impact.design import zone_days, zone_groups
 from flagfall.settings import DEFAULTS, Settings
 

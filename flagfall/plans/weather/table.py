@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from flagfall import storage
@@ -18,11 +18,11 @@ log = logging.getLogger(__name__)
 def ingest_weather(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Replace the table ``weather`` with the hours of all usable responses. Overlapping responses repeat an hour."""
     responses = open_inputs(spark, data_dir).weather_responses()
-    for failed in responses.where(~is_usable()).select("response_id", "start_date", "end_date").toLocalIterator():
-        log.warning("Weather response %d for %s to %s is not usable", *failed)
+    for failed in responses.where(~is_usable()).drop("response_json").toLocalIterator():
+        log.warning("A weather response is not usable: %s", _in_words(failed))
     readings = hourly_readings(responses).drop(*RECENCY)
     table = storage.replace_table(readings, f"{storage.output_folder(spark, out_dir)}/weather")
-    log.info("Weather table: %s", profile(table).first().asDict())
+    log.info("The weather table has %s", _in_words(profile(table).first()))
     return table
 
 
@@ -85,3 +85,7 @@ def weather_year_chunks(spark: SparkSession, data_dir: str, *, settings: Setting
     return chunks.join(answers, ["chunk_start", "chunk_end"], "left").selectExpr(
         *chunks.columns, "coalesce(responses, 0) AS responses", "answered IS TRUE AS answered"
     )
+
+
+def _in_words(row: Row) -> str:
+    return ", ".join(f"{name} {value}" for name, value in row.asDict().items() if value is not None)

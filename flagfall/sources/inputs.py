@@ -211,7 +211,10 @@ class DownloadFolder(Inputs):
         return shapefile.parse_plane(description.first().value)
 
     def _files(self, pattern: str) -> DataFrame:
-        files = self.spark.read.load(f"{self.folder}/{pattern}", "binaryFile")
+        names = storage.list_names(self.spark, self.folder, pattern)
+        if not names:
+            raise FileNotFoundError(f"{self.folder} has no {pattern}")
+        files = self.spark.read.load([f"{self.folder}/{name}" for name in names], "binaryFile")
         return files.selectExpr("substring_index(path, '/', -1) AS file_name", "content AS file_bytes")
 
 

@@ -5,6 +5,7 @@ So tasks read the footers, and all files with the same footer share one scan: th
 layouts, not with the number of months. A month may be a single file or a folder of parts with one layout.
 """
 
+import re
 from collections.abc import Iterator, Sequence
 from functools import reduce
 
@@ -34,12 +35,15 @@ _SCAN_TYPES = {
 
 
 def list_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per entry of ``folder``: its ``file_name``, and its columns as ``footer``, null if it has none."""
+    """One row per entry of ``folder``: its ``file_name`` and, for a readable trip file, its columns as ``footer``."""
 
     def read_footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         footer_type = pa.list_(pa.struct([("column_name", pa.string()), ("column_type", pa.string())]))
         for batch in batches:
-            footers = [_footer(f"{location}/{name}") for name in batch["file_name"].to_pylist()]
+            footers = [
+                _footer(f"{location}/{name}") if re.fullmatch(TRIP_FILE_PATTERN, name) else None
+                for name in batch["file_name"].to_pylist()
+            ]
             yield batch.append_column("footer", pa.array(footers, footer_type))
 
     location = storage.qualified(spark, folder)
@@ -59,7 +63,7 @@ def read_months(files: DataFrame, folder: str, skip_unreadable: bool = False) ->
             if skip_unreadable:
                 continue
             raise ValueError(f"Cannot read {', '.join(names)}: {problem}")
-        scans.append(_scan(spark, [f"{folder}/{name}" for name in names], _trip_columns(footer)))
+        scans.append(_scan(spark, folder, names, _trip_columns(footer)))
     if not scans:
         return literal_table(spark, [], f"source_file string, {ddl(TRIP_TYPES)}")
     return reduce(DataFrame.unionByName, scans)
@@ -77,14 +81,18 @@ def _problem(footer: Sequence[Row] | None) -> str | None:
     return ", ".join(unknown) or None
 
 
-def _scan(spark: SparkSession, paths: list[str], columns: dict[str, str]) -> DataFrame:
-    rows = spark.read.schema(ddl({name: _SCAN_TYPES[kind] for name, kind in columns.items()})).parquet(*paths)
+def _scan(spark: SparkSession, folder: str, names: list[str], columns: dict[str, str]) -> DataFrame:
+    schema = ddl({name: _SCAN_TYPES[kind] for name, kind in columns.items()})
+    rows = spark.read.schema(schema).parquet(*(f"{folder}/{name}" for name in names))
     derived = {
         name: F.expr(f"TIMESTAMP_NTZ '1970-01-01' + INTERVAL '0.000001' SECOND * (`{name}` div 1000)")
         for name, kind in columns.items()
         if kind == "timestamp[ns]"
     }
-    derived["source_file"] = F.regexp_extract("_metadata.file_path", f"/({TRIP_FILE_PATTERN})(/[^/]*)?$", 1)
+    # This is evaluated for every row, where a regular expression on the path would cost more than the scan.
+    own_name = F.col("_metadata.file_name")
+    parent_name = F.expr("substring_index(substring_index(_metadata.file_path, '/', -2), '/', 1)")
+    derived["source_file"] = F.when(own_name.isin(names), own_name).otherwise(parent_name)
     return harmonize(rows.withColumns(derived), "source_file")
 
 
@@ -95,6 +103,6 @@ def _footer(uri: str) -> list[tuple[str, str]] | None:
         file_system, path = fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
     try:
         schema = dataset.dataset(path, format="parquet", filesystem=file_system).schema
-    except pa.ArrowInvalid:
+    except (pa.ArrowInvalid, OSError):
         return None
     return [(field.name, str(field.type).removeprefix("large_")) for field in schema] or None

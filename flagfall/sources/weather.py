@@ -17,6 +17,7 @@ def read_response_files(spark: SparkSession, folder: str) -> DataFrame:
     A file's modification time stands for the time of the fetch, and its first and last hour for the days asked for.
     """
     files = spark.read.load(folder, "binaryFile", pathGlobFilter="*.json").selectExpr(
+        "substring_index(path, '/', -1) AS file_name",
         "xxhash64(substring_index(path, '/', -1)) AS response_id",
         "TIMESTAMP_NTZ '1970-01-01' + INTERVAL '0.001' SECOND * unix_millis(modificationTime) AS fetched_at",
         "string(content) AS response_json",

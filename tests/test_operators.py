@@ -9,9 +9,10 @@ import numpy as np
 import pytest
 
 from flagfall.frames import literal_table
+from flagfall.operators.fixed_effects import TwoWayFit
 from flagfall.operators.graphs import cheapest_paths, expected_rewards, hops_from_seeds
 from flagfall.operators.medians import middle_values
-from flagfall.operators.regression import TwoWayFit, fit_series
+from flagfall.operators.regression import fit_series
 from flagfall.operators.trailing import with_trailing_sums
 from flagfall.settings import Settings
 from tests.compare import rows

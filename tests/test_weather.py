@@ -27,6 +27,12 @@ def test_only_complete_responses_give_rows(spark, tmp_path, out_dir, caplog):
     assert caplog.text.count("is not usable") == len(failures)
 
 
+def test_a_measure_that_is_not_an_array_is_missing_and_spoils_nothing_else(spark, tmp_path, out_dir):
+    odd = response(1, HOURS[:1], temperature_2m=5, precipitation={"unit": ["mm"]}, snowfall=[0.5])
+    weather = ingest_weather(spark, town.build(tmp_path, weather_responses=[odd]), out_dir=out_dir)
+    assert rows(weather) == [(datetime(2025, 3, 9, 1), None, None, 0.5)]
+
+
 @pytest.fixture
 def responses(spark, tmp_path):
     overlapping = [
