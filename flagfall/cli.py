@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -89,6 +89,9 @@ def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
         command.add_argument("--toll-start", default=DEFAULTS.toll_start, help="first day of the toll", **day)
     if "file_name" in accepted:
         command.add_argument("--file", dest="file_name", help="check only this monthly file")
+    if "model_dir" in accepted:
+        command.add_argument("--models", dest="model_dir", required=True, help="the models folder of earlier training")
+        command.add_argument("--hour", type=datetime.fromisoformat, required=True, help="local time to forecast")
     if "pace" in accepted:
         command.add_argument(
             "--every",

@@ -23,28 +23,22 @@ def with_clock(rows: DataFrame) -> DataFrame:
     )
 
 
-def hourly_context(readings: DataFrame, holidays: DataFrame, settings: Settings) -> DataFrame:
-    """Exactly one row per ``hour_no`` of the window, whatever repeats or gaps the weather and the holidays have.
-
-    The weather is that of the most recent reading, and null for an hour without one.
-    """
+def hourly_weather(readings: DataFrame, settings: Settings) -> DataFrame:
+    """Exactly one row per ``hour_no`` of the window, with its most recent reading, or nulls if it has none."""
     numbers = readings.sparkSession.range(first_hour(settings.start), first_hour(settings.end), numPartitions=1)
-    hours = with_clock(numbers.toDF("hour_no"))
-    days_off = holidays.where(f"holiday_date >= DATE '{settings.start}' AND holiday_date < DATE '{settings.end}'")
-    current = best_per_key(readings, ["weather_datetime"], RECENCY)
-    return (
-        hours.join(current, F.expr("hr = weather_datetime"), "left")
-        .join(
-            broadcast_within(days_off.select("holiday_date").distinct(), settings.days),
-            F.expr("date(hr) = holiday_date"),
-            "left",
-        )
-        .selectExpr(
-            *hours.columns,
-            f"hr >= {midnight(settings.toll_start)} AS post_congestion_pricing",
-            "holiday_date IS NOT NULL AS is_holiday",
-            *MEASURES,
-        )
+    current = best_per_key(readings, ["weather_datetime"], RECENCY).selectExpr("weather_datetime AS hr", *MEASURES)
+    return with_clock(numbers.toDF("hour_no")).join(current, "hr", "left")
+
+
+def hourly_context(readings: DataFrame, holidays: DataFrame, settings: Settings) -> DataFrame:
+    """``hourly_weather`` with the toll period and ``is_holiday``. Repeated holidays repeat no hour."""
+    hours = hourly_weather(readings, settings)
+    in_window = holidays.where(f"holiday_date >= DATE '{settings.start}' AND holiday_date < DATE '{settings.end}'")
+    days_off = broadcast_within(in_window.select("holiday_date").distinct(), settings.days)
+    return hours.join(days_off, F.expr("date(hr) = holiday_date"), "left").selectExpr(
+        *hours.columns,
+        f"hr >= {midnight(settings.toll_start)} AS post_congestion_pricing",
+        "holiday_date IS NOT NULL AS is_holiday",
     )
 
 

@@ -65,6 +65,13 @@ def with_timing(trips: DataFrame) -> DataFrame:
     )
 
 
+def trip_ends(trips: DataFrame) -> DataFrame:
+    """Each trip twice, with ``is_pickup`` and the ``zone`` and ``time`` of that end, so one scan can count both."""
+    return trips.selectExpr("*", "explode(array(true, false)) AS is_pickup").selectExpr(
+        "*", "IF(is_pickup, pulocationid, dolocationid) AS zone", f"IF(is_pickup, {PICKUP}, {DROPOFF}) AS time"
+    )
+
+
 def with_zone_names(rows: DataFrame, lookup: DataFrame, settings: Settings) -> DataFrame:
     """Add ``pickup_borough`` and ``pickup_zone_name``, null where the lookup lacks the zone."""
     names = lookup.selectExpr(

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from flagfall.dataset import Dataset
 from flagfall.operators.cleaning import is_plausible
+from flagfall.operators.enrichment import trip_ends
 from flagfall.operators.grids import repeat_for, zone_ids
 from flagfall.plans.forecast.history import History, day_part
-from flagfall.schemas import DROPOFF, PICKUP
 
 # A zone's typical ride starts from this many rides at the city's mean for the same part of the day.
 _PRIOR_RIDES = 10
@@ -61,14 +61,13 @@ def typical_rides(trips: DataFrame, history: History) -> DataFrame:
     """
     totals = {"minutes": "trip_minutes", "miles": "trip_distance", "fares": "fare_amount", "tips": "tip"}
     sums = (
-        trips.where(is_plausible())
-        .selectExpr("*", "IF(tip_amount BETWEEN 0 AND 1000, tip_amount, 0) AS tip", "explode(array(1, 0)) AS hired")
-        .withColumn("time", F.expr(f"IF(hired = 1, {PICKUP}, {DROPOFF})"))
-        .groupBy(F.expr("IF(hired = 1, pulocationid, dolocationid) AS pulocationid"), day_part("time"))
+        trip_ends(trips.where(is_plausible()))
+        .withColumn("tip", F.expr("IF(tip_amount BETWEEN 0 AND 1000, tip_amount, 0)"))
+        .groupBy(F.expr("zone AS pulocationid"), day_part("time"))
         .agg(
-            F.expr("sum(hired) AS hired"),
-            F.expr("sum(1 - hired) AS freed"),
-            *(F.expr(f"sum(hired * {column}) AS {name}") for name, column in totals.items()),
+            F.expr("count_if(is_pickup) AS hired"),
+            F.expr("count_if(NOT is_pickup) AS freed"),
+            *(F.expr(f"sum({column}) FILTER (WHERE is_pickup) AS {name}") for name, column in totals.items()),
         )
     )
     slots = history.hours.groupBy("day_part").agg(F.expr("count(*) AS occurrences"))

@@ -8,12 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flagfall.dataset import Dataset
-from flagfall.frames import union_all
 from flagfall.functions.clock import first_hour, hour_number, hour_start
 from flagfall.operators.context import join_hours
+from flagfall.operators.enrichment import trip_ends
 from flagfall.operators.joins import join_zones
 from flagfall.operators.trailing import trailing_sum
-from flagfall.schemas import DROPOFF
 from flagfall.settings import DEFAULTS, Settings
 from flagfall.sources.weather import MEASURES
 
@@ -63,34 +62,35 @@ def zone_hour_context_features(spark: SparkSession, data_dir: str, *, settings:
 def zone_hour_spatial_features(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Add the previous hour's pickups in bordering zones, and the cabs that became free in the zone itself.
 
-    Each zone-hour sends its count to its neighbors' next hour, and dropoffs are sent to their own zone's next hour.
-    One aggregation then gathers all that arrives, so the large table is never joined to itself.
+    One scan counts both ends of the trips. Each zone-hour then sends its counts to the rows that need them: to itself,
+    to its own next hour, and to its neighbors' next hour. So the large table is never joined to itself.
     """
     data = Dataset(spark, data_dir, settings)
-    borders = data.adjacency.groupBy(F.expr("locationid AS pulocationid")).agg(
+    borders = data.adjacency.groupBy(F.expr("locationid AS zone")).agg(
         F.expr("count(*) AS neighbor_count"),
         F.expr(f"collect_list(neighbor_id) FILTER (WHERE neighbor_id BETWEEN 1 AND {settings.last_zone}) AS neighbors"),
     )
-    pickups = (
-        join_zones(data.volumes("pulocationid", "hour_no"), borders, settings)
-        .selectExpr("*", "explode(array(pulocationid) || coalesce(neighbors, array())) AS receiver")
-        .withColumn("is_own", F.expr("receiver = pulocationid"))
-        .withColumns({"pulocationid": F.col("receiver"), "hour_no": F.expr("IF(is_own, hour_no, hour_no + 1)")})
+    cells = (
+        trip_ends(data.trips)
+        .groupBy("zone", hour_number("time").alias("hour_no"))
+        .agg(F.expr("count_if(is_pickup) AS pickups"), F.expr("count_if(NOT is_pickup) AS dropoffs"))
+    )
+    messages = (
+        join_zones(cells, borders, settings, on="zone")
+        .selectExpr("*", "posexplode(array(zone, zone) || coalesce(neighbors, array())) AS (place, pulocationid)")
+        .selectExpr("*", "place = 0 AS to_self", "place = 1 AS to_next_hour", "place > 1 AS to_neighbor")
+        .where("IF(to_next_hour, dropoffs, pickups) > 0")
     )
-    dropoffs = data.trips.groupBy(
-        F.expr("dolocationid AS pulocationid"), (hour_number(DROPOFF) + 1).alias("hour_no")
-    ).agg(F.expr("count(*) AS dropoffs"))
     features = {
-        "trips": "sum(trips) FILTER (WHERE is_own)",
-        "neighbor_count": "max(neighbor_count) FILTER (WHERE is_own)",
-        "neighbor_trips_1h": "sum(trips) FILTER (WHERE NOT is_own)",
-        "neighbor_peak_1h": "max(trips) FILTER (WHERE NOT is_own)",
-        "dropoffs_1h": "sum(dropoffs)",
+        "trips": "sum(IF(to_self, pickups, 0))",
+        "neighbor_count": "max(IF(to_self, coalesce(neighbor_count, 0), 0))",
+        "neighbor_trips_1h": "sum(IF(to_neighbor, pickups, 0))",
+        "neighbor_peak_1h": "max(IF(to_neighbor, pickups, 0))",
+        "dropoffs_1h": "sum(IF(to_next_hour, dropoffs, 0))",
     }
     return (
-        union_all(pickups, dropoffs)
-        .groupBy("pulocationid", "hour_no")
-        .agg(*(F.expr(f"coalesce({value}, 0) AS {name}") for name, value in features.items()))
+        messages.groupBy("pulocationid", F.expr("IF(to_self, hour_no, hour_no + 1) AS hour_no"))
+        .agg(*(F.expr(f"{value} AS {name}") for name, value in features.items()))
         .where("trips > 0")
         .select("pulocationid", hour_start().alias("hr"), *features)
     )

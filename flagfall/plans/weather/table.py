@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from flagfall import storage
+from flagfall.operators.context import hourly_weather
 from flagfall.settings import DEFAULTS, Settings
 from flagfall.sources.inputs import open_inputs
 from flagfall.sources.listing import file_month
@@ -87,5 +88,27 @@ def weather_year_chunks(spark: SparkSession, data_dir: str, *, settings: Setting
     )
 
 
+def weather_gap_report(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
+    """List the runs of hours in the study window whose current reading is absent or incomplete, to request them again.
+
+    Within a run, an hour's number minus its rank among the missing hours is constant. Runs are found in each year
+    separately, as requests do not cross the turn of a year either.
+    """
+    readings = hourly_readings(open_inputs(spark, data_dir).weather_responses())
+    return (
+        hourly_weather(readings, settings)
+        .where(" OR ".join(f"{name} IS NULL" for name in MEASURES))
+        .selectExpr("*", "hour_no - row_number() OVER (PARTITION BY year(hr) ORDER BY hour_no) AS run")
+        .groupBy(F.year("hr").alias("year"), "run")
+        .agg(
+            F.expr("min(hr) AS first_hour"),
+            F.expr("max(hr) AS last_hour"),
+            F.expr("count(*) AS hour_count"),
+            *(F.expr(f"count_if({name} IS NULL) AS without_{name}") for name in MEASURES),
+        )
+        .drop("year", "run")
+    )
+
+
 def _in_words(row: Row) -> str:
     return ", ".join(f"{name} {value}" for name, value in row.asDict().items() if value is not None)

@@ -1,18 +1,24 @@
 """With no trips and no zones, jobs return their fixed rows or none, and do not fail."""
 
+from datetime import datetime
+
+import pyarrow as pa
 import pytest
 
 from flagfall.catalog import jobs
 from tests import town
 
+JOBS = jobs()
+
 FIXED_ROWS = {
     "average_distance": 1,
+    "driver_earnings_optimizer": 263 * 744,
     "exploration_report": 13,
     "fill_value_profile": 6,
     "forecast_baseline_backtest": 3 * 40,
     "forecast_demand_intervals": 263 * 744,
+    "forecast_next_hour": 263,
     "forecast_zone_demand": 263 * 744,
-    "driver_earnings_optimizer": 263 * 744,
     "gate_dry_run": 12,
     "join_coverage": 2,
     "known_zone_check": 13,
@@ -33,6 +39,7 @@ FIXED_ROWS = {
     "validate_processed_trips": 20,
     "validate_raw_months": 2,
     "violation_report": 9,
+    "weather_gap_report": 4,
     "weather_profile": 1,
     "weather_year_chunks": 4,
     "zone_hour_panel": 263 * 41,
@@ -48,9 +55,17 @@ def nothing(tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def results(spark, nothing, ahead):
-    return ahead(lambda name: jobs()[name](spark, nothing).toArrow())
+    def run(name: str) -> pa.Table:
+        options = {}
+        if name == "forecast_next_hour":
+            for training in ("forecast_zone_demand", "forecast_zone_fares"):
+                JOBS[training](spark, nothing, out_dir=f"{nothing}/out")
+            options = {"model_dir": f"{nothing}/out/models", "hour": datetime(2026, 6, 1)}
+        return JOBS[name](spark, nothing, **options).toArrow()
+
+    return ahead(run)
 
 
-@pytest.mark.parametrize("name", sorted(jobs()))
+@pytest.mark.parametrize("name", sorted(JOBS))
 def test_job_on_empty_tables(results, name):
     assert results(name=name).num_rows == FIXED_ROWS.get(name, 0)

@@ -1,17 +1,41 @@
-"""The descriptive jobs whose results SQL does not fix exactly."""
+"""Edge cases of the descriptive jobs, and the jobs whose results SQL does not fix exactly."""
 
 import math
 
 import numpy as np
 import pytest
 
+from flagfall.plans.exploration.places import airport_pivot, outer_borough_pivot, top_zones_by_revenue
 from flagfall.plans.exploration.report import exploration_report
 from flagfall.plans.exploration.routes import approx_service_coverage, approx_trip_quantiles
+from flagfall.plans.exploration.toll import boundary_index, crz_baseline_index
 from tests import town
 from tests.compare import assert_same, query, rows
 from tests.town import trip
 
 
+def test_zones_that_share_a_name_are_ranked_together_and_ties_go_by_name(spark, tmp_path):
+    lookup = [(1, "Bronx", "Pier"), (2, "Bronx", "Pier"), (3, "Bronx", "Étang"), (4, "Bronx", "Unpaid")]
+    totals = {1: 5.0, 2: 5.0, 3: 10.001, 4: None, 9: 10.0}
+    trips = [trip(pulocationid=zone, total_amount=total) for zone, total in totals.items()]
+    ranked = top_zones_by_revenue(spark, town.build(tmp_path, trips, zone_lookup=lookup)).drop("pickup_borough")
+    assert list(map(tuple, ranked.collect())) == [("Pier", 10), ("Étang", 10), (None, 10), ("Unpaid", None)]
+
+
+def test_pivots_show_null_where_there_are_no_trips(spark, tmp_path):
+    data_dir = town.build(tmp_path, [trip(pulocationid=3), trip("2025-04-01 08:00")])
+    assert rows(airport_pivot(spark, data_dir)) == [("2025-03", 1, None, None)]
+    assert rows(outer_borough_pivot(spark, data_dir)) == [("2025-03", None, None)]
+
+
+def test_an_index_needs_a_month_before_the_tolls_year(spark, tmp_path):
+    inside = [trip("2023-05-01 08:00")] + [trip("2024-12-31 08:00")] * 3 + [trip("2025-01-01 08:00")] * 4
+    data_dir = town.build(tmp_path, [*inside, trip(pulocationid=2)])
+    indexes = rows(crz_baseline_index(spark, data_dir), "pickup_is_crz_zone", "trips_index", "revenue_index")
+    assert indexes == [(True, 50, 50), (True, 150, 150), (True, 200, 200)]
+    assert rows(boundary_index(spark, data_dir), "year_month", "trips_index") == [("2025-03", None)]
+
+
 def test_the_report_saves_what_the_single_jobs_return(spark, sample_tables, out_dir):
     data_dir = sample_tables / "sf0.01"
     summary = rows(exploration_report(spark, str(data_dir), out_dir=out_dir))

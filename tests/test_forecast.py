@@ -11,6 +11,7 @@ from numpy.linalg import norm
 from flagfall.plans.earnings.optimizer import Economics, driver_earnings_optimizer
 from flagfall.plans.forecast.demand import forecast_demand_intervals, forecast_zone_demand
 from flagfall.plans.forecast.fares import forecast_fare_intervals, forecast_zone_fares
+from flagfall.plans.forecast.next_hour import forecast_next_hour
 from flagfall.schemas import PICKUP
 from flagfall.settings import Settings
 from tests import town
@@ -131,6 +132,20 @@ def test_trips_from_an_hour_on_do_not_affect_its_forecast(spark, busy_trips, bus
     np.testing.assert_allclose(after[known.index], known, rtol=1e-6)
 
 
+def test_saved_models_give_the_same_forecast_before_the_hour_has_happened(spark, busy_trips, busy_town, tmp_path):
+    hour, out_dir = datetime(2025, 6, 1, 8), str(tmp_path / "out")
+    demand, fares = (
+        job(spark, busy_town, settings=SETTINGS, out_dir=out_dir).where(f"hr = TIMESTAMP_NTZ '{hour}'")
+        for job in (forecast_zone_demand, forecast_zone_fares)
+    )
+    so_far = town.build(tmp_path, [record for record in busy_trips if record[PICKUP] < hour], weather_responses=WEATHER)
+    live = forecast_next_hour(spark, so_far, model_dir=f"{out_dir}/models", hour=hour, settings=SETTINGS).collect()
+    trips_by_zone, fares_by_zone = ({row.pulocationid: row[column] for row in live} for column in (-2, -1))
+    assert trips_by_zone == pytest.approx(dict(rows(demand, "pulocationid", "predicted_trips")))
+    scored_fares = dict(rows(fares, "pulocationid", "predicted_fare"))
+    assert scored_fares and {zone: fares_by_zone[zone] for zone in scored_fares} == pytest.approx(scored_fares)
+
+
 def test_the_advice_leads_to_the_zone_that_pays_and_beats_staying_put(spark, busy_town, out_dir):
     advice = driver_earnings_optimizer(spark, busy_town, settings=SETTINGS, out_dir=out_dir).toArrow().to_pandas()
     first = advice[advice.zone_rank == 1]

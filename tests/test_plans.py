@@ -66,6 +66,7 @@ def operators(plan: str) -> list[str]:
         "weather_correlation",
         "zone_hour_context_features",
         "zone_hour_lag_features",
+        "zone_hour_spatial_features",
     ],
 )
 def test_trips_are_read_once_and_nothing_is_paired_blindly(large, data_dir, plan_of, name):
