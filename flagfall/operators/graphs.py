@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flagfall.operators.joins import broadcast_within
+from flagfall.operators.joins import broadcast_within, spread
 from flagfall.storage import materialize
 
 _HOPS_PER_CHECKPOINT = 5
@@ -49,7 +49,8 @@ def cheapest_paths(edges: DataFrame, max_nodes: int) -> DataFrame:
     while not (heads := paths.where(f"legs = {length}")).isEmpty():
         tails = broadcast_within(paths.toDF("via", "target", "tail_cost", "tail_legs"), max_nodes**2)
         extended = (
-            heads.withColumnRenamed("target", "via")
+            spread(heads, "source", max_nodes)
+            .withColumnRenamed("target", "via")
             .join(tails, "via")
             .where("source != target")
             .selectExpr("source", "target", "cost + tail_cost", "legs + tail_legs")

@@ -13,6 +13,11 @@ def broadcast_within(rows: DataFrame, max_rows: int) -> DataFrame:
     return F.broadcast(rows) if max_rows <= BROADCAST_ROW_LIMIT else rows
 
 
+def spread(rows: DataFrame, key: str, max_keys: int) -> DataFrame:
+    """Share few rows out by ``key`` before a join that multiplies them. By their size, Spark would use one task."""
+    return rows.repartition(min(max_keys, 2 * rows.sparkSession.sparkContext.defaultParallelism), key)
+
+
 def join_zones(rows: DataFrame, zones: DataFrame, settings: Settings, on: str = "pulocationid") -> DataFrame:
     """Left-join a table with one row per zone id. Only real zones take part, which bounds the broadcast."""
     real_zones = zones.where(f"{on} BETWEEN 1 AND {settings.last_zone}")

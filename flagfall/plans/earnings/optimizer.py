@@ -18,7 +18,7 @@ from flagfall.dataset import Dataset
 from flagfall.frames import union_all
 from flagfall.functions.clock import first_hour, midnight
 from flagfall.functions.numeric import finite
-from flagfall.operators.joins import broadcast_within, join_zones
+from flagfall.operators.joins import broadcast_within, join_zones, spread
 from flagfall.operators.ranking import top_per_group
 from flagfall.plans.earnings.market import Economics, possible_moves, typical_rides
 from flagfall.plans.earnings.reposition import travel_times
@@ -33,8 +33,6 @@ log = logging.getLogger(__name__)
 # The pickups and fares at which a move is valued. The actual ones serve only the backtest.
 _CASES = ("predicted", "lower", "upper", "actual")
 
-_VALUATION_TASKS = 24
-
 
 def driver_earnings_optimizer(
     spark: SparkSession,
@@ -88,7 +86,7 @@ def forecast_offers(history: History, earlier_trips: DataFrame, out_dir: str) ->
 def value_moves(offers: DataFrame, moves: DataFrame, economics: Economics) -> DataFrame:
     """Each move in each hour, with its net earnings per hour in every case and their ``cautious`` blend."""
     # Sharing out the hours first lets the ranking run without a shuffle of the many more rows that the join makes.
-    by_hour = offers.withColumnRenamed("pulocationid", "target_zone").repartition(_VALUATION_TASKS, "hour_no")
+    by_hour = spread(offers, "hour_no", 31 * 24).withColumnRenamed("pulocationid", "target_zone")
     rates = by_hour.join(moves, "target_zone").withColumns({case: _net_per_hour(case, economics) for case in _CASES})
     # A ride that loses money loses it faster when riders are plenty, so the lower forecast is not always the worse.
     worst, best = (f"{end}(predicted, lower, upper)" for end in ("least", "greatest"))

@@ -1,3 +1,5 @@
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from pathlib import Path
 
@@ -51,3 +53,21 @@ def test_violation_counts_run_on_across_restarts(spark, tmp_path, out_dir):
         ("stray", 1, 0, 0, 0, 0, 1, 0),
         (march, 3, 1, 1, 0, 0, 0, 1),
     ]
+
+
+def test_a_running_stream_keeps_its_table_readable_between_batches(spark, tmp_path, out_dir):
+    data_dir, session = town.build(tmp_path, [trip()]), spark.newSession()
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(stream_violation_monitor, session, data_dir, out_dir=out_dir, pace=Pace(interval="1 second"))
+        while not (session.streams.active or job.done()):
+            time.sleep(0.1)
+        (stream,) = session.streams.active
+        try:
+            for delivered in (1, 2):
+                stream.processAllAvailable()
+                assert rows(spark.read.parquet(f"{out_dir}/live_violations"), "row_count") == [(delivered,)]
+                town.deliver(data_dir, [trip()])
+            stream.processAllAvailable()
+        finally:
+            stream.stop()
+        assert rows(job.result(), "row_count") == [(3,)]

@@ -94,9 +94,10 @@ def write_table(path: Path, name: str, records: Iterable[dict | tuple]) -> None:
 
 
 def deliver(data_dir: str, trips: Iterable[dict], layout: str = CURRENT_LAYOUT) -> None:
-    """Add one more part to a raw trip table."""
+    """Add one more part to a raw trip table. It appears whole, as a running stream requires."""
     table = Path(data_dir) / f"{layout}.parquet"
-    write_table(table / f"part-{len(list(table.glob('*')))}.parquet", layout, trips)
+    write_table(table / "_arriving", layout, trips)
+    (table / "_arriving").rename(table / f"part-{len(list(table.glob('part-*')))}.parquet")
 
 
 def build(folder: Path, trips: Iterable[dict] = (), **tables: Iterable[dict | tuple]) -> str:
