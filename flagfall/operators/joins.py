@@ -14,7 +14,7 @@ def broadcast_within(rows: DataFrame, max_rows: int) -> DataFrame:
 
 
 def spread(rows: DataFrame, key: str, max_keys: int) -> DataFrame:
-    """Share few rows out by ``key`` before a join that multiplies them. By their size, Spark would use one task."""
+    """Share a bounded table out by ``key`` before much work per row. By its size alone, it would get few tasks."""
     return rows.repartition(min(max_keys, 2 * rows.sparkSession.sparkContext.defaultParallelism), key)
 
 

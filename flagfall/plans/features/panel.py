@@ -43,6 +43,7 @@ def dense_panel(cells: DataFrame, settings: Settings) -> DataFrame:
         .repartition(settings.months, *MONTH)
         .groupBy(*MONTH, "pulocationid", "day_no")
         .agg(F.expr("map_from_entries(collect_list(entry)) AS occupied"))
+        .sortWithinPartitions(*MONTH, "pulocationid", "day_no")
     )
     return (
         days.selectExpr("*", "explode(sequence(24 * day_no, 24 * day_no + 23)) AS hour_no")

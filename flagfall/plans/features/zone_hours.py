@@ -11,7 +11,7 @@ from flagfall.dataset import Dataset
 from flagfall.functions.clock import first_hour, hour_number, hour_start
 from flagfall.operators.context import join_hours
 from flagfall.operators.enrichment import trip_ends
-from flagfall.operators.joins import join_zones
+from flagfall.operators.joins import join_zones, spread
 from flagfall.operators.trailing import trailing_sum
 from flagfall.settings import DEFAULTS, Settings
 from flagfall.sources.weather import MEASURES
@@ -30,7 +30,8 @@ def zone_hour_lag_features(spark: SparkSession, data_dir: str, *, settings: Sett
     # Fares are summed afresh for each row, so that one absurd or NaN fare affects only the week that follows it.
     weeks_fares = f"sum(fares) OVER ({zone} RANGE BETWEEN 168 PRECEDING AND 1 PRECEDING)"
     cells = Dataset(spark, data_dir, settings).volumes("pulocationid", "hour_no")
-    return cells.withColumn("hr", hour_start()).selectExpr(
+    by_zone = spread(cells, "pulocationid", settings.last_zone)
+    return by_zone.withColumn("hr", hour_start()).selectExpr(
         "pulocationid",
         "hr",
         "trips",

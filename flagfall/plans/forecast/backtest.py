@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from flagfall.dataset import Dataset
 from flagfall.functions.clock import hour_start, year_month
 from flagfall.operators.grids import study_months
+from flagfall.operators.joins import spread
 from flagfall.settings import DEFAULTS, Settings
 
 # Each forecast is the mean of the zone's pickups this many hours earlier.
@@ -24,7 +25,7 @@ def forecast_baseline_backtest(spark: SparkSession, data_dir: str, *, settings:
     errors = (
         Dataset(spark, data_dir, settings)
         .volumes("pulocationid", "hour_no")
-        .repartition("pulocationid")
+        .transform(spread, "pulocationid", settings.last_zone)
         .selectExpr("pulocationid", "hour_no", "trips", f"explode(array{tuple(lags)}) AS lag")
         .groupBy("pulocationid", F.expr("hour_no + lag AS hour_no"))
         .agg(*(F.sum(_error_share(used) * F.col("trips")).alias(name) for name, used in BASELINES.items()))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from flagfall.dataset import Dataset
 from flagfall.operators.enrichment import with_zone_names
 from flagfall.operators.grids import repeat_for
+from flagfall.operators.joins import spread
 from flagfall.operators.volumes import add_up
 from flagfall.plans.impact.design import contrast, zone_days, zone_groups
 from flagfall.settings import DEFAULTS, Settings
@@ -80,6 +81,7 @@ def bootstrap_effect(days: DataFrame, zones: DataFrame, settings: Settings) -> D
     ]
     return (
         repeat_for(groups, "replicate", range(REPLICATES))
+        .transform(spread, "replicate", REPLICATES)
         .selectExpr("treated", "replicate", "observed", f"{resampled} AS resampled")
         .groupBy("replicate")
         .agg(*differences)
