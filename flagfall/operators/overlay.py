@@ -40,10 +40,11 @@ def covered_areas(rings: DataFrame, key: str, cover: DataFrame, strip_width: flo
 def _rings_by_strip(rings: DataFrame, keys: list[str], width: float, is_cover: bool) -> DataFrame:
     """The rings that reach into each strip, and how far north and south. A shape without points gets a null strip."""
     usable_points = F.expr("filter(points, p -> abs(p.x + p.y) < double('Infinity'))")
+    first_strip, last_strip = (f"floor({extreme}(points.x) / {width}D)" for extreme in ("array_min", "array_max"))
     placed = rings.withColumn("points", usable_points).selectExpr(
         *keys,
         f"struct({is_cover} AS is_cover, polygon_id, is_hole, points.x AS x, points.y AS y) AS ring",
-        f"explode_outer(sequence(floor(array_min(points.x) / {width}D), floor(array_max(points.x) / {width}D))) strip",
+        f"explode_outer(sequence({first_strip}, {last_strip})) AS strip",
     )
     return placed.groupBy(*keys, "strip").agg(
         F.expr("collect_set(ring) FILTER (WHERE strip IS NOT NULL) AS rings"),

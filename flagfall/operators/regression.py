@@ -29,7 +29,8 @@ def fit_series(
         return result
 
     terms = {"intercept": "1", **regressors}
-    design = points.selectExpr(*keys, "t", "y", f"array({', '.join(f'double({term})' for term in terms.values())}) x")
+    values = ", ".join(f"double({term})" for term in terms.values())
+    design = points.selectExpr(*keys, "t", "y", f"array({values}) AS x")
     schema = f"{design.select(*keys).schema.toDDL()}, coefficient array<double>, std_error array<double>"
     names = F.lit(list(terms))
     fits = design.groupBy(*keys).applyInArrow(fit, schema)

@@ -27,7 +27,8 @@ def with_trailing_sums(rows: DataFrame, keys: Sequence[str], columns: Sequence[s
     one task, even if there are no keys.
     """
     block = max(_BLOCK_HOURS, *spans)
-    blocks = rows.selectExpr("*", f"explode(sequence(hour_no div {block}, (hour_no + {max(spans)}) div {block})) block")
+    own_block, last_block = f"hour_no div {block}", f"(hour_no + {max(spans)}) div {block}"
+    blocks = rows.selectExpr("*", f"explode(sequence({own_block}, {last_block})) AS block")
     window = f"PARTITION BY {', '.join([*keys, 'block'])} ORDER BY hour_no"
     sums = [f"{trailing_sum(name, window, span)} AS {name}_{span}h" for name in columns for span in spans]
-    return blocks.selectExpr("*", *sums).where(f"block = hour_no div {block}").drop("block")
+    return blocks.selectExpr("*", *sums).where(f"block = {own_block}").drop("block")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flagfall.dataset import Dataset
-from flagfall.operators.cleaning import is_plausible
+from flagfall.operators.cleaning import MAX_RIDE_DOLLARS, is_plausible
 from flagfall.operators.enrichment import trip_ends
 from flagfall.operators.grids import repeat_for, zone_ids
 from flagfall.plans.forecast.history import History, day_part
@@ -62,7 +62,7 @@ def typical_rides(trips: DataFrame, history: History) -> DataFrame:
     totals = {"minutes": "trip_minutes", "miles": "trip_distance", "fares": "fare_amount", "tips": "tip"}
     sums = (
         trip_ends(trips.where(is_plausible()))
-        .withColumn("tip", F.expr("IF(tip_amount BETWEEN 0 AND 1000, tip_amount, 0)"))
+        .withColumn("tip", F.expr(f"IF(tip_amount BETWEEN 0 AND {MAX_RIDE_DOLLARS}, tip_amount, 0)"))
         .groupBy(F.expr("zone AS pulocationid"), day_part("time"))
         .agg(
             F.expr("count_if(is_pickup) AS hired"),

@@ -114,6 +114,7 @@ def replace_reissued_files(
 
 
 def _highest_editions(rows: DataFrame) -> dict[str, int]:
+    """One entry per monthly file, however many rows it has."""
     return dict(rows.groupBy("source_file").agg(F.max("edition")).collect())
 
 

@@ -2,6 +2,7 @@
 
 import logging
 from dataclasses import replace
+from threading import Thread
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 
@@ -14,6 +15,8 @@ from flagfall.sources.listing import study_files
 
 log = logging.getLogger(__name__)
 
+_OBSERVATION_TIMEOUT_SECONDS = 60
+
 
 def enrich_trips(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Fill defaults and add the calendar, UTC, toll-period, zone-name and toll-area columns to the clean trips."""
@@ -48,8 +51,8 @@ def write_processed(data: Dataset, path: str) -> Dataset:
     raw, counters, observation = data.inputs.raw_trips(files.names), outcome_counts(files.settings), Observation()
     table = storage.replace_table(written.process_for_writing(raw.observe(observation, *counters)), path, MONTH)
     stored_rows = table.count()
-    is_exact = stored_rows > 0 and observation.get["kept"] == stored_rows
-    log_outcomes(observation.get if is_exact else raw.agg(*counters).first().asDict())
+    counts = _observed(observation) if stored_rows else {}
+    log_outcomes(counts if counts.get("kept") == stored_rows else raw.agg(*counters).first().asDict())
     log.info("%s holds %d trips from %d files", path, stored_rows, len(files.names))
     return written
 
@@ -71,3 +74,12 @@ def trips_sql_preview(spark: SparkSession, data_dir: str, *, settings: Settings
         FROM trips
         LIMIT 10
     """)
+
+
+def _observed(observation: Observation) -> dict[str, int]:
+    """The observed counts, or none. They come as a listener event, which Spark drops if it falls too far behind."""
+    counts = {}
+    waiter = Thread(target=lambda: counts.update(observation.get), daemon=True)
+    waiter.start()
+    waiter.join(_OBSERVATION_TIMEOUT_SECONDS)
+    return counts

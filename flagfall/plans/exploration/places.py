@@ -44,7 +44,7 @@ def airport_trend(spark: SparkSession, data_dir: str, *, settings: Settings = DE
 
 def airport_pivot(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Show the monthly pickups at the airports side by side."""
-    return airports_side_by_side(Dataset(spark, data_dir, settings).named_volumes(*MONTH))
+    return pivot_airports(Dataset(spark, data_dir, settings).named_volumes(*MONTH))
 
 
 def outer_borough_trend(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
@@ -55,7 +55,7 @@ def outer_borough_trend(spark: SparkSession, data_dir: str, *, settings: Setting
 
 def outer_borough_pivot(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Show the monthly pickups in the Bronx and Brooklyn side by side, to tell a long trend from a toll effect."""
-    return outer_boroughs_side_by_side(Dataset(spark, data_dir, settings).named_volumes(*MONTH), settings)
+    return pivot_outer_boroughs(Dataset(spark, data_dir, settings).named_volumes(*MONTH), settings)
 
 
 def rank_zones(volumes: DataFrame, measure: str) -> DataFrame:
@@ -85,12 +85,12 @@ def distance_by_borough(volumes: DataFrame) -> DataFrame:
     )
 
 
-def airports_side_by_side(volumes: DataFrame) -> DataFrame:
-    return _side_by_side(_at_airports(volumes), "pickup_zone_name", AIRPORTS)
+def pivot_airports(volumes: DataFrame) -> DataFrame:
+    return _pivot_months(_at_airports(volumes), "pickup_zone_name", AIRPORTS)
 
 
-def outer_boroughs_side_by_side(volumes: DataFrame, settings: Settings) -> DataFrame:
-    return _side_by_side(_in_outer_boroughs(volumes, settings), "pickup_borough", COMPARED_BOROUGHS)
+def pivot_outer_boroughs(volumes: DataFrame, settings: Settings) -> DataFrame:
+    return _pivot_months(_in_outer_boroughs(volumes, settings), "pickup_borough", COMPARED_BOROUGHS)
 
 
 def _at_airports(volumes: DataFrame) -> DataFrame:
@@ -101,7 +101,7 @@ def _in_outer_boroughs(volumes: DataFrame, settings: Settings) -> DataFrame:
     return volumes.where(F.col("pickup_borough") != settings.toll_borough)
 
 
-def _side_by_side(volumes: DataFrame, column: str, values: Iterable[str]) -> DataFrame:
+def _pivot_months(volumes: DataFrame, column: str, values: Iterable[str]) -> DataFrame:
     """One row per month and one column of trips per value. A cell without trips is null."""
     cells = [
         F.sum(F.when(F.col(column) == value, F.col("trips"))).alias(value.lower().replace(" ", "_")) for value in values

@@ -44,8 +44,8 @@ def exploration_tables(data: Dataset) -> dict[str, DataFrame]:
         "top_zones_by_revenue": places.rank_zones(by_zone, "revenue"),
         "borough_revenue": places.revenue_by_borough(by_zone),
         "average_distance": places.distance_by_borough(by_zone),
-        "airport_pivot": places.airports_side_by_side(by_zone),
-        "outer_borough_pivot": places.outer_boroughs_side_by_side(by_zone, settings),
+        "airport_pivot": places.pivot_airports(by_zone),
+        "outer_borough_pivot": places.pivot_outer_boroughs(by_zone, settings),
         "crz_baseline_index": toll.index_both_sides(by_zone, settings),
         "boundary_index": toll.index_edge(by_zone, data.zone_flags, settings),
         "crz_substitution": toll.compare_related_trips(by_zone),

@@ -39,7 +39,7 @@ def dense_panel(cells: DataFrame, settings: Settings) -> DataFrame:
     days = (
         union_all(occupied, placeholders)
         .withColumn("hr", hour_start())
-        .selectExpr("year(hr) pickup_year", "month(hr) pickup_month", "pulocationid", "hour_no div 24 day_no", "entry")
+        .selectExpr("*", "year(hr) AS pickup_year", "month(hr) AS pickup_month", "hour_no div 24 AS day_no")
         .repartition(settings.months, *MONTH)
         .groupBy(*MONTH, "pulocationid", "day_no")
         .agg(F.expr("map_from_entries(collect_list(entry)) AS occupied"))

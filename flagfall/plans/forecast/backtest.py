@@ -32,7 +32,11 @@ def forecast_baseline_backtest(spark: SparkSession, data_dir: str, *, settings:
     )
     totals = errors.groupBy(F.trunc(hour_start().cast("date"), "MM").alias("month_start")).agg(
         *(
-            F.expr(f"struct(sum(abs({name})) absolute, sum({name} * {name}) squared, sum({name}) signed) AS {name}")
+            F.struct(
+                F.expr(f"sum(abs({name})) AS absolute"),
+                F.expr(f"sum({name} * {name}) AS squared"),
+                F.expr(f"sum({name}) AS signed"),
+            ).alias(name)
             for name in BASELINES
         )
     )

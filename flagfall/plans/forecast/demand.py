@@ -57,7 +57,7 @@ def forecast_with_intervals(history: History, out_dir: str) -> DataFrame:
 
     # Real demand varies more than a Poisson count would, by a share of its size that the held-out month reveals.
     excess = "sum(pow(actual_trips - predicted_trips, 2) - actual_trips) / sum(pow(predicted_trips, 2))"
-    dispersion = max(held_out.selectExpr(excess).first()[0], 0.0)
+    dispersion = max(held_out.where("NOT is_freak").selectExpr(excess).first()[0], 0.0)
     spread = f"sqrt(predicted_trips + {dispersion}D * pow(predicted_trips, 2))"
     bounds = held_out.groupBy("size_class").agg(error_bounds(f"(actual_trips - predicted_trips) / {spread}"))
     calibration = storage.replace_table(bounds.withColumn("dispersion", F.lit(dispersion)), f"{path}/calibration")

@@ -71,6 +71,7 @@ def predict(history: History, path: str, since: date) -> DataFrame:
             "hour_no",
             "hr",
             "trips AS actual_trips",
+            "trips > observed AS is_freak",
             "predicted_city * weight / sum(weight) OVER (PARTITION BY hour_no) AS predicted_trips",
             "baseline_trips",
         )

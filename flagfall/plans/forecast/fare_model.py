@@ -25,6 +25,9 @@ _PRIOR_CELLS = 10
 # Parts of the day differ far less within a zone than zones differ, so they need more evidence.
 _PRIOR_PART_CELLS = 50
 
+# Keeps the spread above zero even if all fares so far were equal.
+_PRIOR_VARIANCE = 0.25
+
 _LAG_HOURS = (3, 24, LOOKBACK_HOURS)
 _TERMS = (*CONTEXT_TERMS, *(f"departure_{span}h / (observed_{span}h + {_PRIOR_CELLS})" for span in _LAG_HOURS))
 
@@ -80,7 +83,7 @@ def _daily_profile(history: History) -> DataFrame:
     cells = storage.materialize(grid.join(sums, ["pulocationid", "day_part"], "left").fillna(0))
     city_level, city_variance, baseline_fare = cells.selectExpr(
         "coalesce(try_divide(sum(n * mean), sum(n)), 0)",
-        "(sum(squares) + 0.25D) / (sum(freedom) + 1)",
+        f"(sum(squares) + {_PRIOR_VARIANCE}) / (sum(freedom) + 1)",
         "coalesce(try_divide(sum(fares), sum(n)), 0)",
     ).first()
 

@@ -43,7 +43,7 @@ def contrast(changes: DataFrame, *keys: str) -> DataFrame:
             "treated_zones",
             "control_zones",
             "treated_mean - control_mean AS effect",
-            "sqrt(try_divide(treated_variance, treated_zones) + try_divide(control_variance, control_zones)) std_error",
+            f"sqrt({' + '.join(f'try_divide({group}_variance, {group}_zones)' for group in groups)}) AS std_error",
         )
     )
 

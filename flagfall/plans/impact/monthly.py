@@ -51,7 +51,8 @@ def match_controls(levels: DataFrame) -> DataFrame:
         "collect_list(struct(pulocationid, profile, change))"
     )
     distance = "sqrt(aggregate(zip_with(profile, c.profile, (a, b) -> (a - b) * (a - b)), 0D, (total, x) -> total + x))"
-    compared = f"transform(candidates, c -> struct({distance} distance, c.pulocationid zone, change - c.change effect))"
+    match = f"struct({distance} AS distance, c.pulocationid AS zone, change - c.change AS effect)"
+    compared = f"transform(candidates, c -> {match})"
     ranked = f"sort_array(transform({compared}, m -> struct(round(m.distance, 9), m.zone, m AS match))).match"
     return (
         profiles.where("treated")

@@ -96,6 +96,9 @@ def fill_value_profile(spark: SparkSession, data_dir: str, *, settings: Settings
             F.expr(f"min(struct(-count AS rarity, number, text)) FILTER (WHERE {present}) AS mode"),
         )
         .selectExpr(
-            "* EXCEPT (mode)", "mode.number AS mode_number", "mode.text AS mode_text", "nvl(-mode.rarity, 0) mode_rows"
+            "* EXCEPT (mode)",
+            "mode.number AS mode_number",
+            "mode.text AS mode_text",
+            "coalesce(-mode.rarity, 0) AS mode_rows",
         )
     )

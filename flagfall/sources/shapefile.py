@@ -11,13 +11,28 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from flagfall.functions.geometry import LambertConformalConic, LongitudeLatitude, Plane, signed_area
 
+# The format's magic number, and its shape types for plain, three-dimensional and measured polygons.
 _FILE_CODE = 9994
 _POLYGON_TYPES = (5, 15, 25)
+
 _ID_FIELD = b"locationid"
 
+_DECODED = pa.schema(
+    {
+        "file_stem": pa.string(),
+        "crs_name": pa.string(),
+        "record_no": pa.int32(),
+        "zone_id": pa.string(),
+        "ring_no": pa.int32(),
+        "x": pa.list_(pa.float64()),
+        "y": pa.list_(pa.float64()),
+    }
+)
+
 
 def shapefile_rings(files: DataFrame) -> DataFrame:
     """One row per polygon ring of the shapefiles among ``files`` (``file_name``, ``file_bytes``).
@@ -38,11 +53,7 @@ def shapefile_rings(files: DataFrame) -> DataFrame:
     complete = shapefiles.where("shp IS NOT NULL AND dbf IS NOT NULL").selectExpr(
         "file_stem", "shp", "dbf", """get(regexp_extract_all(prj, '"([^"]*)"'), 0) AS crs_name"""
     )
-    rings = complete.mapInArrow(
-        _decode,
-        "file_stem string, crs_name string, record_no int, zone_id string, ring_no int, "
-        "x array<double>, y array<double>",
-    )
+    rings = complete.mapInArrow(_decode, from_arrow_schema(_DECODED))
     return rings.selectExpr(
         "file_stem",
         "crs_name",
@@ -75,11 +86,6 @@ def parse_plane(wkt: str) -> Plane:
 
 
 def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    text, number, axis = pa.string(), pa.int32(), pa.list_(pa.float64())
-    ring_type = pa.struct(
-        {"file_stem": text, "crs_name": text, "record_no": number, "zone_id": text, "ring_no": number}
-        | {"x": axis, "y": axis}
-    )
     for batch in batches:
         for file in batch.to_pylist():
             try:
@@ -92,7 +98,7 @@ def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 for record_no, rings in enumerate(records, 1)
                 for ring_no, (x, y) in enumerate(rings or [(None, None)], 1)
             ]
-            yield pa.RecordBatch.from_struct_array(pa.array(rows, ring_type))
+            yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(_DECODED)))
 
 
 def _records(shp: bytes) -> Iterator[list[np.ndarray]]:

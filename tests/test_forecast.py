@@ -80,8 +80,10 @@ def test_the_demand_model_does_no_harm_where_trips_are_very_few(spark, sample_ta
     assert norm(found.predicted_trips - found.actual_trips) < 1.01 * norm(baseline - found.actual_trips)
 
 
-def test_demand_intervals_cover_and_beat_each_zones_percentiles(spark, busy_trips, busy_town):
-    found = forecast_demand_intervals(spark, busy_town, settings=SETTINGS).toArrow().to_pandas()
+@pytest.mark.parametrize("copies", [0, 300_000], ids=["plain", "burst in the calibration month"])
+def test_demand_intervals_cover_and_beat_each_zones_percentiles(spark, busy_trips, tmp_path, copies):
+    data_dir = town.build(tmp_path, busy_trips + [trip("2025-05-06 09:00")] * copies, weather_responses=WEATHER)
+    found = forecast_demand_intervals(spark, data_dir, settings=SETTINGS).toArrow().to_pandas()
     percentiles = np.quantile(training_counts(busy_trips), [0.05, 0.95], axis=0, method="inverted_cdf")
     lower, upper = percentiles[:, found.pulocationid - 1]
     assert found.lower_trips.between(0, found.upper_trips).all()

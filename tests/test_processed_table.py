@@ -1,5 +1,6 @@
 """Building, checking and publishing the processed table."""
 
+import logging
 from datetime import date
 from pathlib import Path
 
@@ -53,6 +54,16 @@ def test_a_rebuild_replaces_all_months_whatever_the_overwrite_mode(spark, tmp_pa
     assert rows(rebuilt, *MONTH) == [(2025, 3)]
 
 
+@pytest.mark.parametrize("observed", [None, {}, {"kept": 2, "total": 4}], ids=["exact", "lost", "counted twice"])
+def test_the_cleaning_report_is_exact_whatever_was_observed(spark, tmp_path, caplog, monkeypatch, observed):
+    if observed is not None:
+        monkeypatch.setattr("flagfall.plans.etl.processed._observed", lambda observation: observed)
+    with caplog.at_level(logging.INFO, "flagfall"):
+        build_processed_trips(spark, town.build(tmp_path, [trip(), trip(pulocationid=264)]))
+    assert "2 trips before cleaning, 1 after" in caplog.text
+    assert "holds 1 trips from 1 files" in caplog.text
+
+
 def test_analyses_can_read_the_stored_table_and_skip_months_outside_their_window(spark, tmp_path, built):
     settings = Settings(start=date(2025, 1, 1), trips_path=str(built[1]))
     assert rows(monthly_trend(spark, town.build(tmp_path), settings=settings)) == [(2025, 3, "2025-03", 1)]
