@@ -89,6 +89,8 @@ def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
         command.add_argument("--toll-start", default=DEFAULTS.toll_start, help="first day of the toll", **day)
     if "file_name" in accepted:
         command.add_argument("--file", dest="file_name", help="check only this monthly file")
+    if "sql" in accepted:
+        command.add_argument("--sql", help="run this query on the view instead of the preview")
     if "model_dir" in accepted:
         command.add_argument("--models", dest="model_dir", required=True, help="the models folder of earlier training")
         command.add_argument("--hour", type=datetime.fromisoformat, required=True, help="local time to forecast")

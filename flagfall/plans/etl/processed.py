@@ -17,6 +17,14 @@ log = logging.getLogger(__name__)
 
 _OBSERVATION_TIMEOUT_SECONDS = 60
 
+_PREVIEW = """
+    SELECT pulocationid, pickup_borough, pickup_zone_name, pickup_is_crz_zone,
+           pickup_hour, pickup_weekday, pickup_is_weekend, post_congestion_pricing,
+           (SELECT count(*) FROM trips) AS row_count
+    FROM trips
+    LIMIT 10
+"""
+
 
 def enrich_trips(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Fill defaults and add the calendar, UTC, toll-period, zone-name and toll-area columns to the clean trips."""
@@ -64,16 +72,12 @@ def existing_or_built(data: Dataset, out_dir: str | None) -> Dataset:
     return data.with_settings(study_files(data.inputs.listing(), data.settings).settings)
 
 
-def trips_sql_preview(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
-    """Leave the processed trips in the session as the view ``trips``, and show ten of its rows with its row count."""
+def trips_sql_preview(
+    spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS, sql: str = _PREVIEW
+) -> DataFrame:
+    """Leave the processed trips in the session as the view ``trips``, and query it: by default for a preview."""
     Dataset(spark, data_dir, settings).materialize_zone_flags().processed_trips.createOrReplaceTempView("trips")
-    return spark.sql("""
-        SELECT pulocationid, pickup_borough, pickup_zone_name, pickup_is_crz_zone,
-               pickup_hour, pickup_weekday, pickup_is_weekend, post_congestion_pricing,
-               (SELECT count(*) FROM trips) AS row_count
-        FROM trips
-        LIMIT 10
-    """)
+    return spark.sql(sql)
 
 
 def _observed(observation: Observation) -> dict[str, int]:

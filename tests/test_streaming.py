@@ -63,11 +63,12 @@ def test_a_running_stream_keeps_its_table_readable_between_batches(spark, tmp_pa
             time.sleep(0.1)
         (stream,) = session.streams.active
         try:
-            for delivered in (1, 2):
+            for delivered in (2, 3):
+                town.deliver(data_dir, [trip()])
+                # The first wait can end with a look for new files that began before the delivery.
+                stream.processAllAvailable()
                 stream.processAllAvailable()
                 assert rows(spark.read.parquet(f"{out_dir}/live_violations"), "row_count") == [(delivered,)]
-                town.deliver(data_dir, [trip()])
-            stream.processAllAvailable()
         finally:
             stream.stop()
         assert rows(job.result(), "row_count") == [(3,)]
