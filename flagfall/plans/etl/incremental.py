@@ -9,19 +9,20 @@ loads the unrecorded files again, over whatever part of them had arrived. A tabl
 import logging
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from flagfall import storage
 from flagfall.dataset import Dataset
 from flagfall.frames import literal_table
-from flagfall.schemas import MONTH, PROCESSED_TYPES, ddl
+from flagfall.functions.clock import midnight
+from flagfall.schemas import LINEAGE_TYPES, MONTH, PICKUP, PROCESSED_TYPES, ddl
 from flagfall.settings import DEFAULTS, Settings
 from flagfall.sources.inputs import TableFolder
 
 log = logging.getLogger(__name__)
 
-_LINEAGE_TYPES = {"source_file": "string", "edition": "int", "run_no": "int"}
+_LOAD_SCHEMA = "source_file string, edition int, window_end date"
 _PARTITIONS = (*MONTH, "file_key")
 
 
@@ -39,33 +40,56 @@ class IncrementalTrips:
         self._ledger_path = f"{folder}/file_ledger"
 
     def read(self) -> DataFrame:
-        schema = ddl(PROCESSED_TYPES | _LINEAGE_TYPES | {"file_key": "string"})
-        return storage.read_or_empty(self._spark, self.path, schema)
+        return storage.read_or_empty(self._spark, self.path, ddl(PROCESSED_TYPES | LINEAGE_TYPES))
 
     def ledger(self) -> DataFrame:
-        """One row for each load of each file."""
-        return storage.read_or_empty(self._spark, self._ledger_path, ddl(_LINEAGE_TYPES))
+        """One row for each load of each file, with the end of the study window under which it was cleaned."""
+        return storage.read_or_empty(self._spark, self._ledger_path, f"{_LOAD_SCHEMA}, run_no int")
 
     def append(self, offered: DataFrame) -> None:
         """Add the files among the ``offered`` raw trips that were not added before, as their first edition."""
         self.merge(offered.withColumn("edition", F.lit(1)))
 
     def merge(self, offered: DataFrame) -> None:
-        """Store the highest ``edition`` of each offered file, unless that or a higher one is stored already."""
-        stored, highest = storage.side_by_side(
-            self._spark, lambda: _highest_editions(self.ledger()), lambda: _highest_editions(offered)
-        )
-        due = {name: edition for name, edition in highest.items() if name not in stored or edition > stored[name]}
+        """Store the highest ``edition`` of each offered file, unless that or a higher one is stored already.
+
+        When the study window has grown, the files that have trips in its new part are loaded again as well, so the
+        table stays equal to a full rebuild.
+        """
+        due = self._due_editions(offered)
         run_no = len(storage.list_names(self._spark, self._ledger_path, "run_no=*")) + 1
         if due:
-            raw = offered.where(_is_one_of(due)).selectExpr("*", f"{run_no} AS run_no")
-            trips = self._data.process_for_writing(raw, *_LINEAGE_TYPES)
-            storage.replace_partitions(trips.withColumn("file_key", F.md5("source_file")), self.path, _PARTITIONS)
+            trips = self._data.process_for_writing(offered.where(_is_one_of(due)), "source_file", "edition")
+            keyed = trips.selectExpr("*", f"{run_no} AS run_no", "md5(source_file) AS file_key")
+            storage.replace_partitions(keyed, self.path, _PARTITIONS)
         if reissued := {name: edition for name, edition in due.items() if edition > 1}:
             self._empty_outdated(reissued)
-        loaded = literal_table(self._spark, due.items(), "source_file string, edition int")
-        storage.replace_table(loaded, f"{self._ledger_path}/run_no={run_no}")
-        log.info("Run %d loaded %d of %d offered files", run_no, len(due), len(highest))
+        loads = [(name, edition, self._data.settings.end) for name, edition in due.items()]
+        storage.replace_table(literal_table(self._spark, loads, _LOAD_SCHEMA), f"{self._ledger_path}/run_no={run_no}")
+        log.info("Run %d loaded %d files", run_no, len(due))
+
+    def _due_editions(self, offered: DataFrame) -> dict[str, int]:
+        """The edition to load of each file that needs it. Only one row per file is collected, never its trips."""
+        loads, highest = storage.side_by_side(
+            self._spark, self.ledger().collect, offered.groupBy("source_file").agg(F.max("edition")).collect
+        )
+        stored = {load.source_file: load for load in sorted(loads, key=lambda load: load.run_no)}
+        newer = {name: edition for name, edition in highest if name not in stored or edition > stored[name].edition}
+        return self._cut_short(offered, stored) | newer
+
+    def _cut_short(self, offered: DataFrame, stored: Mapping[str, Row]) -> dict[str, int]:
+        """Stored editions with trips that lay beyond the study window when they were loaded, and lie inside it now."""
+        end = self._data.settings.end
+        earliest_end = min((load.window_end for load in stored.values()), default=end)
+        if earliest_end >= end:
+            return {}
+        gained = offered.where(f"{PICKUP} >= {midnight(earliest_end)} AND {PICKUP} < {midnight(end)}")
+        last_days = gained.groupBy("source_file", "edition").agg(F.expr(f"date(max({PICKUP}))"))
+        return {
+            name: edition
+            for name, edition, last_day in last_days.collect()
+            if name in stored and edition == stored[name].edition and last_day >= stored[name].window_end
+        }
 
     def _empty_outdated(self, editions: Mapping[str, int]) -> None:
         """Empty the divisions in which only an earlier edition had rows, since no new rows have replaced those."""
@@ -113,11 +137,6 @@ def replace_reissued_files(
     )
 
 
-def _highest_editions(rows: DataFrame) -> dict[str, int]:
-    """One entry per monthly file, however many rows it has."""
-    return dict(rows.groupBy("source_file").agg(F.max("edition")).collect())
-
-
 def _is_one_of(editions: Mapping[str, int]) -> Column:
     """Whether a row is of one of these editions, as a filter that lets Parquet skip the row groups of other files."""
     matches = F.lit(False)

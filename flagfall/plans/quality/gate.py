@@ -11,6 +11,7 @@ from flagfall.operators.enrichment import with_calendar
 from flagfall.operators.expectations import Check, check_table, describe_failure
 from flagfall.plans.etl.processed import existing_or_built
 from flagfall.plans.quality.suites import gate_checks, repair_checks
+from flagfall.schemas import LINEAGE_TYPES
 from flagfall.settings import DEFAULTS, Settings
 from flagfall.storage import materialize
 
@@ -52,9 +53,11 @@ def all_passed(report: DataFrame) -> bool:
 def _as_stored(data: Dataset) -> DataFrame:
     """The table with the columns that its files really have, since a declared schema would hide a missing one."""
     try:
-        return data.spark.read.parquet(data.settings.trips_path, mergeSchema=True)
+        stored = data.spark.read.parquet(data.settings.trips_path, mergeSchema=True)
     except AnalysisException as error:
         if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
             raise
         # A partitioned table without rows has no files, and so no columns of its own.
         return data.processed_trips
+    is_incremental = LINEAGE_TYPES.keys() <= set(stored.columns)
+    return stored.drop(*LINEAGE_TYPES) if is_incremental else stored

@@ -58,6 +58,9 @@ PROCESSED_TYPES = TRIP_TYPES | {
     "pickup_month": "int",
 }
 
+# What the incremental table adds: each trip's file, its edition, the load that stored it, and the file's partition.
+LINEAGE_TYPES = {"source_file": "string", "edition": "int", "run_no": "int", "file_key": "string"}
+
 MONTH = ("pickup_year", "pickup_month")
 
 # Trip times are nearly all different, so Parquet would build a dictionary for each of them only to discard it.

@@ -1,11 +1,14 @@
+from datetime import date
 from pathlib import Path
 
 import pytest
 
 from flagfall import storage
+from flagfall.cli import main
 from flagfall.dataset import Dataset
 from flagfall.plans.etl.incremental import IncrementalTrips, append_new_months, replace_reissued_files
 from flagfall.schemas import MONTH
+from flagfall.settings import Settings
 from tests import town
 from tests.compare import rows
 from tests.town import file_of, trip
@@ -20,7 +23,18 @@ def test_a_new_file_adds_late_rows_to_older_months_and_is_added_once(spark, tmp_
     expected = [(2025, 2, 1, 2, 1, 25.0), (2025, 2, 2, 1, 1, 12.5), (2025, 3, 2, 1, 1, 12.5)]
     assert rows(append_new_months(spark, data_dir, out_dir=out_dir)) == expected
     assert rows(append_new_months(spark, data_dir, out_dir=out_dir)) == expected
-    assert rows(IncrementalTrips(Dataset(spark, data_dir), out_dir).ledger()) == [(FEBRUARY, 1, 1), (MARCH, 1, 2)]
+    table = IncrementalTrips(Dataset(spark, data_dir), out_dir)
+    assert rows(table.ledger(), "source_file", "edition", "run_no") == [(FEBRUARY, 1, 1), (MARCH, 1, 2)]
+    assert main(["validate_processed_trips", "--data", data_dir, "--trips", table.path]) == 0
+
+
+def test_a_longer_window_brings_back_the_trips_that_lay_beyond_the_old_one(spark, tmp_path, out_dir):
+    early = trip("2025-04-01 00:01", source_file=MARCH)
+    data_dir = town.build(tmp_path, [trip("2025-02-01 08:00"), trip(), early, trip("2025-04-02 08:00")])
+    append_new_months(spark, data_dir, settings=Settings(end=date(2025, 4, 1)), out_dir=out_dir)
+    for _ in range(2):
+        additions = rows(append_new_months(spark, data_dir, out_dir=out_dir), "pickup_month", "run_no", "trips")
+        assert additions == [(2, 1, 1), (3, 2, 1), (4, 2, 2)]
 
 
 def test_a_stop_before_the_ledger_is_written_neither_loses_nor_doubles_rows(spark, tmp_path, out_dir, monkeypatch):
