@@ -3,10 +3,11 @@
 import logging
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import partial
-from typing import TypeVar
+from typing import Self, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -26,9 +27,9 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if context.master.split("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
-        folder = tempfile.mkdtemp(prefix="flagfall-")
+        folder = OwnedFolder(spark, tempfile.gettempdir()).remove_at_exit().path
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
@@ -37,11 +38,16 @@ def shared_folder(spark: SparkSession) -> str:
 def output_folder(spark: SparkSession, out_dir: str | None) -> str:
     """``out_dir``, or a new folder in shared storage if the caller named none."""
     if out_dir is None:
-        out_dir = _scratch_folder(spark)
+        out_dir = f"{shared_folder(spark)}/flagfall-{uuid.uuid4().hex}"
         log.info("No output folder was given; writing to %s", out_dir)
     return out_dir
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """A new folder in shared storage that is removed when the application ends."""
+    return OwnedFolder(spark, shared_folder(spark)).remove_at_exit().path
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into shared storage, where they survive the loss of any executor."""
     shared_folder(rows.sparkSession)
@@ -49,8 +55,21 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def scratch_table(rows: DataFrame) -> DataFrame:
-    """Like ``materialize``, but as Parquet: dearer to start, and far cheaper to read if there are many rows."""
-    return replace_table(rows, _scratch_folder(rows.sparkSession))
+    """Like ``materialize``, but as Parquet: dearer to start, and far cheaper to read if there are many rows.
+
+    Spark knows the size of such a table when it plans a join. The table is removed when the application ends.
+    """
+    return replace_table(rows, f"{scratch_folder(rows.sparkSession)}/rows")
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A ``scratch_table`` for the steps of one job: its tables are removed when the ``with`` block ends."""
+    folder = OwnedFolder(spark, shared_folder(spark))
+    try:
+        yield lambda rows: replace_table(rows, f"{folder.path}/{uuid.uuid4().hex}")
+    finally:
+        folder.remove()
 
 
 def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -90,12 +109,24 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files under a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The path with its scheme, as it is meant in this session, for readers other than Spark's."""
     file_system, location = _locate(spark, path)
     return file_system.makeQualified(location).toString()
 
 
+def uri(spark: SparkSession, path: str) -> str:
+    """Like ``qualified``, with the characters escaped that a URI may not hold."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
 def list_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
     """Sorted names of the entries of ``folder`` that match a glob pattern; none if the folder is missing."""
     file_system, location = _locate(spark, f"{folder}/{pattern}")
@@ -122,15 +153,17 @@ class OwnedFolder:
         file_system, location = _locate(self._spark, f"{self.path}/{child}")
         file_system.delete(location, True)
 
+    def remove_at_exit(self) -> Self:
+        """Have the folder deleted when the application ends, for contents that a lazy result may read until then."""
+        file_system, location = _locate(self._spark, self.path)
+        file_system.deleteOnExit(location)
+        return self
+
 
 def _overwrite(rows: DataFrame, path: str, partition_by: Sequence[str], mode: str) -> None:
     rows.write.options(partitionOverwriteMode=mode, **PARQUET_OPTIONS).parquet(path, "overwrite", list(partition_by))
 
 
-def _scratch_folder(spark: SparkSession) -> str:
-    return f"{shared_folder(spark)}/flagfall-{uuid.uuid4().hex}"
-
-
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
