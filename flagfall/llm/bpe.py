@@ -127,9 +127,7 @@ class BytePairCodec:
         self._word_by_word = works_word_by_word(spec)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        if self._word_by_word:
-            return self._cache.encode(texts)
-        return pa.array(self._encode_all(texts.to_pylist()), TOKEN_IDS)
+        return self._cache.encode(texts) if self._word_by_word else self._encode_all(texts.to_pylist())
 
     def decode(self, ids: pa.ListArray) -> pa.StringArray:
         blocks = slices(ids.value_lengths().to_numpy() + 1, BLOCK_BYTES // 4)
@@ -146,8 +144,8 @@ class BytePairCodec:
             return pa.array([text.decode(errors="replace") for text in joined.to_pylist()], pa.string())
         return joined.view(pa.string())
 
-    def _encode_all(self, texts: list[str]) -> list[list[int]]:
-        return [self._encode_text(text) for text in texts]
+    def _encode_all(self, texts: list[str]) -> pa.ListArray:
+        return pa.array([self._encode_text(text) for text in texts], TOKEN_IDS)
 
     def _encode_text(self, text: str) -> list[int]:
         ids = []

@@ -1,9 +1,12 @@
 """Reading tokenizer files in the JSON format of the ``tokenizers`` library."""
 
 import os
+import string
 from pathlib import Path
 
-# Split patterns that are known never to match across white space.
+from flagfall.llm.common.word_cache import WORD_END_MARKS
+
+# Split patterns that are known never to match beyond the end of a word.
 _WORD_PATTERNS = (r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+",)
 _COLLAPSE_SPACES = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
 
@@ -17,8 +20,11 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 
 
 def works_word_by_word(spec: dict) -> bool:
-    """Whether the tokenizer surely gives the same ids when a text is cut between each word and the space after it."""
-    if any(token["rstrip"] or " " in token["content"] for token in spec["added_tokens"]) or spec["model"].get("dropout"):
+    """Whether the tokenizer surely gives the same ids when a text is cut at the ends of its words."""
+    cuts = set(string.whitespace + WORD_END_MARKS)
+    if any(token["rstrip"] or token["single_word"] or cuts & set(token["content"]) for token in spec["added_tokens"]):
+        return False
+    if spec["model"].get("dropout"):
         return False
     normalizers = _steps(spec["normalizer"], "normalizers")
     if not all(step["type"] in ("NFC", "NFD", "Lowercase") or step == _COLLAPSE_SPACES for step in normalizers):
@@ -26,9 +32,12 @@ def works_word_by_word(spec: dict) -> bool:
     match _steps(spec["pre_tokenizer"], "pretokenizers"):
         case [{"type": "ByteLevel", "use_regex": True, "add_prefix_space": False}]:
             return True
-        case [{"type": "Whitespace" | "WhitespaceSplit"}]:
+        case [{"type": "Whitespace"}]:
             return True
-        case [{"pattern": {"Regex": pattern}, "behavior": "Removed", "invert": True}, {"type": "ByteLevel"}]:
+        case [
+            {"type": "Split", "pattern": {"Regex": pattern}, "behavior": "Removed", "invert": True},
+            {"type": "ByteLevel"},
+        ]:
             return pattern in _WORD_PATTERNS
     return False
 

@@ -1,5 +1,6 @@
-"""Tokenizing each distinct word once, for tokenizers whose tokens never reach from a word into the space after it."""
+"""Tokenizing each distinct word once, for tokenizers whose tokens never reach beyond the end of a word."""
 
+import string
 from collections.abc import Callable
 
 import numpy as np
@@ -12,13 +13,16 @@ from flagfall.llm.common.tasks import text_slices
 TOKEN_IDS = pa.list_(pa.int32())
 TOKENIZER_BLOCK_BYTES = 4 << 20
 
-_NEW_WORD_BYTES = 1 << 16
+# Texts are cut before white space that follows a word, and before these marks where they follow a letter.
+WORD_END_MARKS = '!"#$%&()*,.:;?'
+
+_NEW_WORD_BYTES = 1 << 13
 
 
 class WordCache:
     """The token ids of the words seen so far. Past ``capacity`` words, the later and so rarer half is forgotten."""
 
-    def __init__(self, encode_words: Callable[[list[str]], list[list[int]]], capacity: int = 800_000):
+    def __init__(self, encode_words: Callable[[list[str]], pa.ListArray], capacity: int = 800_000):
         self._encode_words = encode_words
         self._capacity = capacity
         self._words = pa.array([], pa.large_string())
@@ -32,27 +36,32 @@ class WordCache:
         known = len(self._words)
         coded = pc.dictionary_encode(pa.concat_arrays([self._words, words]))
         new = coded.dictionary[known:]
-        new_ids = [self._encode(new[rows]) for rows in text_slices(new, _NEW_WORD_BYTES)]
+        new_ids = [self._encode_words(new[rows].to_pylist()) for rows in text_slices(new, _NEW_WORD_BYTES)]
         self._words, self._ids = coded.dictionary, pa.concat_arrays([self._ids, *new_ids])
         per_word = self._ids.take(coded.indices[known:])
         return pa.ListArray.from_arrays(per_word.offsets.take(bounds), per_word.values)
 
-    def _encode(self, words: pa.Array) -> pa.ListArray:
-        return pa.array(self._encode_words(words.to_pylist()), TOKEN_IDS)
-
 
 def _cut_after_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut the texts before each space that surely follows no other white space; also say where each text begins."""
+    """The texts in pieces, cut only where a word surely ends, and the piece at which each text begins."""
     encoded = texts.cast(pa.large_binary()).to_pylist()
-    padding = b"   "
-    data = np.frombuffer(b"".join([padding, *encoded]), np.uint8)
+    padding = b"\0" * 3
+    joined = b"".join([padding, *encoded])
+    data = np.frombuffer(joined, np.uint8)
     text_starts = offsets([len(text) for text in encoded]) + len(padding)
-    spaces = np.flatnonzero(data == 0x20)[len(padding) :]
+
+    at = np.flatnonzero(np.frombuffer(joined.translate(_is_one_of(string.whitespace + WORD_END_MARKS)), bool))
+    last, second_last, third_last = data[at - 1], data[at - 2], data[at - 3]
     # White space beyond ASCII is encoded in two bytes from C2, or in three bytes from E1, E2 or E3.
-    third_last = data[spaces - 3]
-    doubtful = (data[spaces - 1] <= 0x20) | (data[spaces - 2] == 0xC2) | ((third_last >= 0xE1) & (third_last <= 0xE3))
+    may_follow_space = (last <= 0x20) | (second_last == 0xC2) | ((third_last >= 0xE1) & (third_last <= 0xE3))
+    ends_word = np.where(data[at] <= 0x20, ~may_follow_space, _is_one_of(string.ascii_letters)[last])
+
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[spaces[~doubtful]] = is_cut[text_starts] = True
+    is_cut[at[ends_word]] = is_cut[text_starts] = True
     cuts = np.flatnonzero(is_cut)
     words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
     return words, np.searchsorted(cuts, text_starts)
+
+
+def _is_one_of(characters: str) -> np.ndarray:
+    return np.isin(np.arange(256), list(characters.encode()))

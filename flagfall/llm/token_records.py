@@ -13,6 +13,7 @@ A lost executor can thus leave an unlisted file behind, but never a wrong or a d
 """
 
 import json
+import os
 import struct
 import uuid
 import zlib
@@ -175,12 +176,14 @@ class _SequenceEncoder:
         if not 0 <= end_id < 1 << 31:
             raise ValueError("end_id must be a non-negative 32-bit integer")
         source = Path(tokenizer_file).read_text(encoding="utf-8")
-        self._word_by_word = works_word_by_word(json.loads(source))
+        spec = json.loads(source)
+        self._word_by_word = works_word_by_word(spec)
         self._tokenizer = Tokenizer.from_str(source)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         largest_id = max(end_id, *self._tokenizer.get_vocab().values())
         self._end = np.array([end_id], "<u2" if largest_id < 1 << 16 else "<u4")
+        self._separator = next((token for token in spec["added_tokens"] if not token["lstrip"]), None)
 
     def frames(self, doc_ids: pa.Array, texts: pa.Array) -> tuple[list[bytes], np.ndarray]:
         """Each text's frame, and the number of ids in it."""
@@ -190,13 +193,24 @@ class _SequenceEncoder:
         return list(map(encode_record, doc_ids.to_pylist(), sequences)), counts.astype(np.int64) + 1
 
     def _encode_whole(self, texts: pa.Array) -> pa.ListArray:
-        blocks = (self._encode_all(texts[rows].to_pylist()) for rows in text_slices(texts))
-        return pa.concat_arrays([pa.array(ids, TOKEN_IDS) for ids in blocks])
-
-    def _encode_all(self, texts: list[str]) -> list[list[int]]:
-        # The batch methods would start a thread per core in every task.
-        return [self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+        return pa.concat_arrays([self._encode_each(texts[rows].to_pylist()) for rows in text_slices(texts)])
+
+    def _encode_words(self, words: list[str]) -> pa.ListArray:
+        """Many short texts in one call, which costs far less. A special token keeps them apart, unless they hold it."""
+        if self._separator:
+            ids = self._encode_each([self._separator["content"].join(words)]).values.to_numpy()
+            breaks = np.flatnonzero(ids == self._separator["id"])
+            if len(breaks) == len(words) - 1:
+                sizes = np.diff(breaks, prepend=-1, append=len(ids)) - 1
+                return pa.ListArray.from_arrays(offsets(sizes), np.delete(ids, breaks))
+        return self._encode_each(words)
+
+    def _encode_each(self, texts: list[str]) -> pa.ListArray:
+        # Spark already runs a task on every core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return pa.array([encoding.ids for encoding in encodings], TOKEN_IDS)
 
     @cached_property
     def _cache(self) -> WordCache:
-        return WordCache(self._encode_all)
+        return WordCache(self._encode_words)
