@@ -38,7 +38,7 @@ SITE_RULES = (
 def repeated_line_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the runs of three or more lines that occurred before, and the lines that it lost."""
     cut = remove_repeated_runs(read_table(spark, data_dir, "documents").select("doc_id", "text"))
-    return cut.select("doc_id", "n_lines", "n_removed", "removed_lines", "text")
+    return cut.select("doc_id", "n_lines", "n_removed", _comma_joined("removed_lines").alias("removed_lines"), "text")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +51,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page is allowed or blocked, by the site rules or else by the words in its address."""
     judged = judge_urls(read_table(spark, data_dir, "pages").select("page_id", "url"), SITE_RULES)
-    return judged.drop("url")
+    return judged.drop("url").withColumn("terms", _comma_joined("terms"))
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,12 +119,12 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds benchmark items with at most a fifth of their words changed, and which."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return with_leaks(docs, read_table(spark, data_dir, "benchmark")).selectExpr(
+    return with_leaks(docs, read_table(spark, data_dir, "benchmark")).select(
         "doc_id",
-        "size(leaks) > 0 AS contaminated",
-        "bigint(size(leaks)) AS n_items",
-        "array_min(leaks.distance) AS min_distance",
-        "concat_ws(',', CAST(leaks.item_id AS array<string>)) AS items",
+        F.expr("size(leaks) > 0 AS contaminated"),
+        F.expr("bigint(size(leaks)) AS n_items"),
+        F.expr("array_min(leaks.distance) AS min_distance"),
+        _comma_joined("leaks.item_id").alias("items"),
     )
 
 
@@ -136,3 +136,7 @@ def fit_on_training_fold(docs: DataFrame) -> LanguageModel:
 def _is_held_out() -> Column:
     """One document in five, by its id. A document without an id is never learned from."""
     return F.expr("coalesce(crc32(string(doc_id)) % 5 = 0, true)")
+
+
+def _comma_joined(array: str) -> Column:
+    return F.concat_ws(",", F.col(array).cast("array<string>"))
