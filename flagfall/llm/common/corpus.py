@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from flagfall.storage import size_in_bytes
 
+BROADCAST_ENTRY_LIMIT = 2_000_000
+
 _SMALL_TABLE_BYTES = 64 << 20
 _BYTES_WORTH_A_TASK = 1 << 20
 
@@ -42,7 +44,17 @@ class Corpus:
 
         The struct keeps the caller's columns, whatever their names, apart from the operator's.
         """
-        return self._docs.select(self._key, F.struct("*").alias("doc")).join(decisions, "key", "left")
+        return self._docs.select(self._key, F.struct("*").alias("doc")).join(broadcast_if_few(decisions), "key", "left")
+
+
+def broadcast_if_few(decisions: DataFrame) -> DataFrame:
+    """Mark a saved table for broadcast if it is counted to be small, so that the texts it is joined to stay in place.
+
+    A larger one is left to a shuffle join. Its columns must be of fixed size, or lists of fixed-size entries.
+    """
+    lists = [f"size({name})" for name, kind in decisions.dtypes if kind.startswith("array")]
+    entries = decisions.selectExpr(f"coalesce(sum({' + '.join(['1', *lists])}), 0)").first()[0]
+    return F.broadcast(decisions) if entries <= BROADCAST_ENTRY_LIMIT else decisions
 
 
 def unwrap(joined: DataFrame, **columns: Column) -> DataFrame:

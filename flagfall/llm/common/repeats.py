@@ -12,11 +12,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 
 from flagfall.llm.common.arrays import mix, run_bounds
 
-PACKET_SCHEMA = "bucket long, size long, places binary, hashes binary"
+PACKET_SCHEMA = "bucket int, size long, places binary, hashes binary"
 HASHES_PER_BUCKET = 1 << 20
 
 
@@ -68,7 +68,13 @@ def find_repeats(
         repeated[order[same]] = repeated[order[same + 1]] = True
         return pa.Table.from_batches([report(key[repeated], position[repeated], hashes[repeated])])
 
-    return rows.mapInArrow(scatter, PACKET_SCHEMA).groupBy("bucket").applyInArrow(count, schema)
+    return by_bucket(rows.mapInArrow(scatter, PACKET_SCHEMA), buckets).applyInArrow(count, schema)
+
+
+def by_bucket(packets: DataFrame, buckets: int) -> GroupedData:
+    """Buckets are dealt to tasks in turn. By a hash, some tasks would get several times their share."""
+    tasks = min(buckets, int(packets.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return packets.repartitionById(tasks, "bucket").groupBy("bucket")
 
 
 def bucket_of(values: np.ndarray, buckets: int) -> np.ndarray:
@@ -88,7 +94,7 @@ def pack(bucket: np.ndarray, places: tuple[np.ndarray, ...], hashes: np.ndarray
         packed_hashes.append(None if hashes is None else hashes[members].tobytes())
     return pa.record_batch(
         {
-            "bucket": bucket[order[bounds[:-1]]].astype(np.int64),
+            "bucket": bucket[order[bounds[:-1]]].astype(np.int32),
             "size": np.diff(bounds),
             "places": pa.array(packed_places, pa.binary()),
             "hashes": pa.array(packed_hashes, pa.binary()),

@@ -13,7 +13,16 @@ from pyspark.sql import functions as F
 
 from flagfall.llm.common.arrays import SECOND_BASE, RollingHash, enumerate_segments, run_bounds
 from flagfall.llm.common.corpus import Corpus, text_or_empty, unwrap
-from flagfall.llm.common.repeats import PACKET_SCHEMA, Occurrences, bucket_count, bucket_of, find_repeats, pack, unpack
+from flagfall.llm.common.repeats import (
+    PACKET_SCHEMA,
+    Occurrences,
+    bucket_count,
+    bucket_of,
+    by_bucket,
+    find_repeats,
+    pack,
+    unpack,
+)
 from flagfall.llm.common.tasks import text_blocks, text_slices
 from flagfall.llm.common.words import Words
 from flagfall.storage import scratch_table
@@ -72,7 +81,7 @@ def _removal_intervals(texts: DataFrame, window: int) -> DataFrame:
         return _merge_windows(*unpack(packets, 2), window)
 
     repeated = find_repeats(texts.select("key", "text"), buckets, windows_in, send_home, PACKET_SCHEMA)
-    return repeated.groupBy("bucket").applyInArrow(merge, "key long, removed array<struct<start: long, end: long>>")
+    return by_bucket(repeated, buckets).applyInArrow(merge, "key long, removed array<struct<start: long, end: long>>")
 
 
 def _merge_windows(key: np.ndarray, position: np.ndarray, window: int) -> pa.Table:
