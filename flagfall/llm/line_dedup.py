@@ -55,7 +55,8 @@ def remove_repeated_runs(docs: DataFrame, min_run: int = 3) -> DataFrame:
 
 def winnow(texts: DataFrame, window: int) -> DataFrame:
     """One row per selected line: its hash as ``fingerprint``, and the lines within a window of it as ``context``."""
-    hashed = rf"transform(split(text, '\n'), (line, i) -> struct(i AS number, xxhash64(btrim(line, {_PADDING})) AS hash))"
+    entry = f"struct(i AS number, xxhash64(btrim(line, {_PADDING})) AS hash)"
+    hashed = rf"transform(split(text, '\n'), (line, i) -> {entry})"
     lines = texts.selectExpr("key", "doc_id", f"filter({hashed}, line -> line.hash != xxhash64('')) AS lines")
     hashes = f"slice(lines, start, {window}).hash"
     minimum = f"start - 1 + int(array_position({hashes}, array_min({hashes})))"

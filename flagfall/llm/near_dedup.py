@@ -93,7 +93,8 @@ def _classify(corpus: Corpus, similarity: Similarity) -> DataFrame:
 
         rooted = nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
         if corpus.ids_are_unique:
-            keepers = rooted.where("copies > 1 OR root != node").selectExpr("*", "root AS first_id", "root AS first_key")
+            outranked = rooted.where("copies > 1 OR root != node")
+            keepers = outranked.selectExpr("*", "root AS first_id", "root AS first_key")
         else:
             components = SaltedGroups(rooted, "root", spread_by="node")
             keepers = components.with_summary("min(keeper).doc_id AS first_id", "min(keeper).key AS first_key")

@@ -54,9 +54,9 @@ def nearest_neighbors(vectors: DataFrame, queries: DataFrame, k: int = 5, target
     from the most common length. Of rows that share an id, the one with the greatest vector stands for it.
     """
     index = build_index(vectors)
-    calibration = index.calibrate(queries, k, target_recall)
-    log.info("Visiting %d of %d leaves gives recall %.3f", calibration.visits, index.tree.leaf_count, calibration.recall)
-    return index.search(queries, k, calibration.visits)
+    visits, recall = index.calibrate(queries, k, target_recall)
+    log.info("Visiting %d of %d leaves gives recall %.3f", visits, index.tree.leaf_count, recall)
+    return index.search(queries, k, visits)
 
 
 def build_index(
@@ -88,7 +88,7 @@ def build_index(
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """``rows`` has each ``vec_id`` and ``embedding`` with its ``leaf``; ``leaf_starts`` counts the rows before a leaf."""
+    """``rows`` has ``vec_id``, ``embedding`` and ``leaf``, and ``leaf_starts`` counts the rows before each leaf."""
 
     tree: KMeansTree
     rows: DataFrame

@@ -54,7 +54,7 @@ FORMAT_RULES = (
 
 
 def trigram_postings(docs: DataFrame, only: Collection[str] | None = None) -> DataFrame:
-    """The inverted index: a row per ``trigram`` and ``doc_id``, for all ASCII trigrams in lower case or ``only`` some."""
+    """The inverted index: a row per ``trigram`` and ``doc_id``, for all lower-cased ASCII trigrams or ``only`` some."""
     wanted = r"\p{ASCII}{3}" if only is None else _alternatives(sorted(only))
     found = F.array_distinct(F.regexp_extract_all(text_or_empty(), F.lit(f"(?i)(?=({wanted}))"), 1))
     trigrams = F.array_distinct(F.transform(found, lambda trigram: F.lower(trigram)))

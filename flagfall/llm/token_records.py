@@ -92,7 +92,7 @@ def write_token_records(docs: DataFrame, path: str, tokenizer_file: str, end_id:
 
 
 def read_index(spark: SparkSession, path: str) -> DataFrame:
-    """A row per record: ``doc_id``, ``file``, ``offset``, ``size``, ``n_tokens``, and the tokens before it as ``start``."""
+    """Each record's ``doc_id``, ``file``, ``offset``, ``size`` and ``n_tokens``, and all before it as ``start``."""
     files = spark.read.schema(_FILES_SCHEMA).parquet(f"{path}/files").select("file", "file_start")
     index = spark.read.schema(_INDEX_SCHEMA).parquet(f"{path}/index").join(files, "file")
     return index.selectExpr("doc_id", "file", "offset", "size", "n_tokens", "file_start + start_in_file AS start")

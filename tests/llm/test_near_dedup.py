@@ -42,7 +42,7 @@ def families() -> list[str]:
 
 
 @pytest.mark.parametrize("block_bytes, is_split", [(6 << 20, False), (16 << 10, True)], ids=["whole", "split"])
-def test_components_agree_with_brute_force_however_groups_are_tiled(spark, families, monkeypatch, block_bytes, is_split):
+def test_components_agree_with_brute_force_in_any_tiling(spark, families, monkeypatch, block_bytes, is_split):
     calls, pair_blocks = [], near_dedup._block_pairs
     monkeypatch.setattr(near_dedup, "_block_pairs", lambda *args: calls.append(args) or pair_blocks(*args))
     found = group_near_duplicates(documents(spark, enumerate(families)), Similarity(3, 85, block_bytes=block_bytes))

@@ -17,8 +17,8 @@ RULES = BASE_RULES + FORMAT_RULES
 # Every credential in this file is made up for the tests.
 ACCESS_KEY = "AKIA" + "X" * 16
 FRAGMENTS = [
-    *("token", "PassWord", "api_key", "APIKEY", "paſſword", "=", ": ", '"', " ", " ", "\n", "abc", "é😀", "0123456789ab"),
-    *(ACCESS_KEY, ACCESS_KEY[:-1], "ghp_" + "x" * 36, "xoxb-" + "0" * 10, "ftp://name:madeup@"),
+    *("token", "PassWord", "api_key", "APIKEY", "paſſword", "=", ": ", '"', " ", " ", "\n", "abc", "é😀"),
+    *("0123456789ab", ACCESS_KEY, ACCESS_KEY[:-1], "ghp_" + "x" * 36, "xoxb-" + "0" * 10, "ftp://name:madeup@"),
     *("-----BEGIN MADE UP PRIVATE KEY-----", ".".join(["eyJxxxxxxxx"] * 3)),
 ]
 

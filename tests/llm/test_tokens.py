@@ -118,7 +118,7 @@ def test_null_and_unknown_ids_are_skipped_in_decoding(spark):
     assert [row.decoded for row in result] == ["", "", "ab"] and clashes_survive(result)
 
 
-def test_the_record_job_matches_the_library_and_its_files_can_be_read_without_the_index(spark, data_dir, texts, out_dir):
+def test_the_record_job_matches_the_library_and_its_files_need_no_index_to_be_read(spark, data_dir, texts, out_dir):
     library = Tokenizer.from_file(BYTE_FILE)
     sequences = [[*ids_of(library, text), 2] for _, text in texts]
     starts = accumulate(map(len, sequences), initial=0)
