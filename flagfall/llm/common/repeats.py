@@ -47,7 +47,8 @@ def find_repeats(
     """What ``report(key, position, hash)`` makes of each bucket's occurrences whose hash is not unique.
 
     Batches are counted before the shuffle. Two occurrences prove a repeat, so any further ones are marked as settled
-    and dealt out by document. A very frequent hash thus does not overfill its bucket.
+    and dealt out by document. A very frequent hash thus does not overfill its bucket. Each task sorts its ``rows`` by
+    their ``key`` first, so that it marks the same occurrences if it is run again after a lost executor.
     """
 
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -68,7 +69,8 @@ def find_repeats(
         repeated[order[same]] = repeated[order[same + 1]] = True
         return pa.Table.from_batches([report(key[repeated], position[repeated], hashes[repeated])])
 
-    return by_bucket(rows.mapInArrow(scatter, PACKET_SCHEMA), buckets).applyInArrow(count, schema)
+    packets = rows.sortWithinPartitions("key").mapInArrow(scatter, PACKET_SCHEMA)
+    return by_bucket(packets, buckets).applyInArrow(count, schema)
 
 
 def by_bucket(packets: DataFrame, buckets: int) -> GroupedData:

@@ -159,14 +159,14 @@ def _shared_buckets(nodes: DataFrame, layout: SignatureLayout) -> DataFrame:
             for start in range(0, len(batch), _SIGNATURES_AT_ONCE):
                 some = batch.slice(start, _SIGNATURES_AT_ONCE)
                 keys = layout.index_keys(layout.matrix(some["signature"])).ravel()
-                owners = np.repeat(some["node"].to_numpy(), layout.symbols)
+                owners = np.repeat(some["key"].to_numpy(), layout.symbols)
                 yield Occurrences(key=owners, position=np.zeros(len(keys), np.int8), hash=keys, route=keys)
 
     def as_rows(node: np.ndarray, _: np.ndarray, index_key: np.ndarray) -> pa.RecordBatch:
         return pa.record_batch({"node": node, "index_key": index_key.view(np.int64)})
 
     count = bucket_count(nodes.sparkSession, nodes.count() * layout.symbols)
-    shared = find_repeats(nodes, count, keys_in, as_rows, "node long, index_key long")
+    shared = find_repeats(nodes.withColumnRenamed("node", "key"), count, keys_in, as_rows, "node long, index_key long")
     hubs = SaltedGroups(shared, "index_key", spread_by="node").with_summary("min(node) AS hub")
     return hubs.select("node", "hub").distinct()
 
