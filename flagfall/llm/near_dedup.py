@@ -29,6 +29,7 @@ from flagfall.storage import materialize, scratch_table, scratch_tables
 
 _SIGNED_SCHEMA = "key long, doc_id long, n_shingles long, digest binary, signature binary"
 _NEIGHBORHOOD_HOPS = 2
+_LARGE_BUCKET_SHARE = 0.1
 _SIGNATURES_AT_ONCE = 512
 # A text counts as at least so many bytes, which bounds the number of nodes in a tile as well.
 _LEAST_WEIGHT = 2048
@@ -134,7 +135,7 @@ def _link(
     bodies = save(weighed.dropDuplicates(["node"]))
 
     sized = SaltedGroups(bodies.select("node", "home", "weight"), "home", spread_by="node")
-    placed = sized.with_summary(f"ceil(sum(weight) / {similarity.block_bytes}) AS blocks")
+    placed = sized.with_summary("sum(weight) AS home_weight", f"ceil(sum(weight) / {similarity.block_bytes}) AS blocks")
     placed = materialize(placed.withColumn("block", F.expr("pmod(xxhash64(node), blocks)")))
     # Each tile holds two consecutive blocks, so a component can run through the whole neighborhood.
     steps = "explode(sequence(greatest(block - 1, 0), greatest(least(block, blocks - 2), 0))) AS step"
@@ -142,9 +143,7 @@ def _link(
     roots = connected_components(_confirm(chained, bodies, similarity))
 
     members = placed.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")).join(buckets, "node")
-    by_hub = SaltedGroups(members, "hub", spread_by="node")
-    was_split = "min(home) != max(home) OR max(block) - min(block) > 1"
-    undecided = materialize(by_hub.with_summary(f"({was_split}) AND min(root) != max(root) AS open", having="open"))
+    undecided = materialize(_undecided(members))
     if undecided.count() == 0:
         return roots
     remaining = _confirm(_block_pairs(undecided, similarity.block_bytes), bodies, similarity)
@@ -180,13 +179,27 @@ def _neighborhoods(buckets: DataFrame) -> DataFrame:
     return homes
 
 
+def _undecided(members: DataFrame) -> DataFrame:
+    """The members of the buckets that no tile has held whole and that still span several components.
+
+    The buckets that each fill much of one neighborhood mostly hold the same nodes, so they are pooled under its name.
+    """
+    was_split = "min(home) != max(home) OR max(block) - min(block) > 1"
+    is_large = f"sum(weight) >= {_LARGE_BUCKET_SHARE} * max(home_weight)"
+    buckets = SaltedGroups(members, "hub", spread_by="node").with_summary(
+        f"({was_split}) AND min(root) != max(root) AS open",
+        f"IF({is_large}, max(struct(home_weight, home)).home, hub) AS pool",
+        having="open",
+    )
+    return buckets.selectExpr("pool AS hub", "node", "root", "weight").distinct()
+
+
 def _block_pairs(members: DataFrame, block_bytes: int) -> DataFrame:
     """Tiles in which any two members of a bucket meet, unless they are already known to be connected.
 
     The members of a bucket's heaviest component are its core, in blocks with negative numbers. Each of the other blocks
     is paired with itself, with its likes and with the core's.
     """
-    members = members.select("hub", "node", "root", "weight")
     shares = SaltedGroups(members, "hub", "root", spread_by="node").with_summary("sum(weight) AS share")
     sized = SaltedGroups(shares, "hub", spread_by="node").with_summary(
         "max(struct(share, root)).root AS core",
