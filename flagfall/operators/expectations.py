@@ -4,7 +4,7 @@ A report has ``check_name``, ``column_name``, ``success``, ``element_count``, ``
 ``unexpected_percent``. The last three are null for checks on the table as a whole.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Row
@@ -73,14 +73,22 @@ def check_table(table: DataFrame, checks: Sequence[Check]) -> DataFrame:
     return counts.selectExpr(_results(checks)).drop("check_no")
 
 
-def check_files(files: DataFrame, rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
+def check_files(
+    files: DataFrame, rows: DataFrame, checks: Sequence[Check], unreadable: Mapping[str, Sequence[str]]
+) -> DataFrame:
     """The report of ``checks`` on each of ``files`` (``file_name``, ``footer``), also on those without ``rows``.
 
+    ``unreadable`` names the columns that could not be read from a file; their checks fail there, without a count.
     ``check_no`` is the check's position in ``checks``.
     """
     counts = rows.groupBy(F.expr("source_file AS file_name")).agg(*_counters(rows, checks))
-    known = [f"violating_{number}" for number, check in _row_checks(checks) if _applies(check, rows)]
-    per_file = files.join(counts, "file_name", "left").fillna(0, ["row_count", *known])
+    violations = {}
+    for number, check in _row_checks(checks):
+        if _applies(check, rows):
+            unchecked = [name for name, columns in unreadable.items() if set(columns) & set(check.operands)]
+            count = F.coalesce(f"violating_{number}", F.lit(0))
+            violations[f"violating_{number}"] = F.when(~F.col("file_name").isin(unchecked), count)
+    per_file = files.join(counts, "file_name", "left").fillna(0, ["row_count"]).withColumns(violations)
     return per_file.selectExpr("file_name", _results(checks))
 
 

@@ -85,9 +85,9 @@ def schema_changes(files: DataFrame) -> DataFrame:
 
 
 def _check(inputs: Inputs, checks: Sequence[Check], file_name: str | None = None) -> DataFrame:
-    files, rows = trip_files(inputs.listing()), inputs.readable_trips()
+    files, (rows, unreadable) = trip_files(inputs.listing()), inputs.readable_trips()
     if file_name is not None:
         files, rows = files.where(F.col("file_name") == file_name), rows.where(F.col("source_file") == file_name)
         if files.isEmpty():
             raise FileNotFoundError(f"There is no trip file named {file_name}")
-    return check_files(files, rows, checks)
+    return check_files(files, rows, checks, unreadable)

@@ -1,17 +1,19 @@
 """The two forms in which a folder can hold the inputs: as Parquet tables, or as the files that were downloaded."""
 
+import re
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from flagfall import storage
 from flagfall.functions.geometry import CITY_PLANE, Plane
 from flagfall.schemas import TRIP_TYPES, ddl, harmonize
 from flagfall.sources import geojson, monthly_files, shapefile, weather, zone_csv
-from flagfall.sources.listing import LISTING_SCHEMA, trip_files
+from flagfall.sources.listing import LISTING_SCHEMA, TRIP_FILE_PATTERN, trip_files
 
 _BEFORE_TOLL = {name: kind for name, kind in TRIP_TYPES.items() if name != "cbd_congestion_fee"}
 _RETYPED = {
@@ -27,6 +29,9 @@ LAYOUTS = {"trips_v1": _BEFORE_TOLL, "trips_v2": _BEFORE_TOLL | _RETYPED, "trips
 FIRST_LAYOUT = "trips_v1"
 CURRENT_LAYOUT = "trips_v3"
 
+_REISSUED = "trips_reissued.parquet"
+_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
 _SCHEMAS = {
     "trip_files": LISTING_SCHEMA,
     "zone_files": "file_name string, file_bytes binary",
@@ -55,9 +60,17 @@ class Inputs(ABC):
     def raw_trips(self, files: Sequence[str] | None = None) -> DataFrame:
         """``source_file`` and the trip columns in the common layout, from the named files or from all."""
 
-    def readable_trips(self) -> DataFrame:
-        """Like ``raw_trips``, but a broken file gives no rows instead of an error. For diagnosis only."""
-        return self.raw_trips()
+    def readable_trips(self) -> tuple[DataFrame, dict[str, list[str]]]:
+        """For diagnosis: all that can be read of ``raw_trips``, and by file the columns that cannot."""
+        return self.raw_trips(), {}
+
+    @abstractmethod
+    def trip_parts(self) -> DataFrame:
+        """The ``path``, ``length`` and ``modificationTime`` of each Parquet file of raw trips. No file is opened."""
+
+    @abstractmethod
+    def trips_in_parts(self, paths: Sequence[str]) -> DataFrame:
+        """Like ``raw_trips``, from one or more of the ``trip_parts``."""
 
     @abstractmethod
     def zone_files(self) -> DataFrame:
@@ -90,6 +103,9 @@ class Inputs(ABC):
     def holidays(self) -> DataFrame:
         """``holiday_date`` and ``holiday_name``. A date can come more than once."""
 
+    def _parts(self, pattern: str) -> DataFrame:
+        return self.spark.read.load(f"{self.folder}/{pattern}", "binaryFile").drop("content")
+
 
 class TableFolder(Inputs):
     """A folder of Parquet tables named ``<table>.parquet``, each a file or a folder of parts."""
@@ -104,23 +120,28 @@ class TableFolder(Inputs):
         trips = reduce(DataFrame.union, (harmonize(table, "source_file") for table in tables))
         return trips if files is None else trips.where(F.col("source_file").isin(*files))
 
+    def trip_parts(self) -> DataFrame:
+        return self._parts(f"{{{','.join(LAYOUTS)}}}.parquet")
+
+    def trips_in_parts(self, paths: Sequence[str]) -> DataFrame:
+        by_layout = {name: [path for path in paths if f"{name}.parquet" in path.split("/")[-2:]] for name in LAYOUTS}
+        tables = [self.spark.read.schema(_raw_schema(name)).parquet(*some) for name, some in by_layout.items() if some]
+        return reduce(DataFrame.union, (harmonize(table, "source_file") for table in tables))
+
     def raw_trip_stream(self, layouts: Sequence[str], max_files_per_batch: int) -> DataFrame:
         """The named raw tables as one stream in the common layout, each read with its own schema."""
-        streams = [
-            self.spark.readStream.schema(_raw_schema(name))
-            .option("maxFilesPerTrigger", max_files_per_batch)
-            # Files keep their old modification time when they are copied in, and must not be skipped for it.
-            .option("maxFileAge", "36500d")
-            # The file source refuses the plain path of a single file, but takes a pattern that matches it.
-            .parquet(f"{self.folder}/{{{name}.parquet}}")
-            for name in layouts
-        ]
+        # The file source refuses the plain path of a single file, but takes a pattern that matches it.
+        readers = {name: _file_stream(self.spark, _raw_schema(name), max_files_per_batch) for name in layouts}
+        streams = [reader.parquet(f"{self.folder}/{{{name}.parquet}}") for name, reader in readers.items()]
         return reduce(DataFrame.union, (harmonize(stream, "source_file") for stream in streams))
 
-    def reissued_trips(self) -> DataFrame:
-        """Corrected editions of whole files: ``source_file``, ``edition`` and the trip columns."""
-        table = self._read(f"edition int, {_raw_schema(CURRENT_LAYOUT)}", "trips_reissued")
-        return harmonize(table, "source_file", "edition")
+    def reissued_parts(self) -> DataFrame:
+        return self._parts(_REISSUED)
+
+    def reissued_trips(self, paths: Sequence[str] = ()) -> DataFrame:
+        """Corrected editions of whole files, from all or some parts: ``source_file``, ``edition`` and trip columns."""
+        reader = self.spark.read.schema(f"edition int, {_raw_schema(CURRENT_LAYOUT)}")
+        return harmonize(reader.parquet(*paths or [f"{self.folder}/{_REISSUED}"]), "source_file", "edition")
 
     def zone_files(self) -> DataFrame:
         return self._table("zone_files")
@@ -173,8 +194,20 @@ class DownloadFolder(Inputs):
         chosen = months if files is None else months.where(F.col("file_name").isin(*files))
         return monthly_files.read_months(chosen, self.folder)
 
-    def readable_trips(self) -> DataFrame:
-        return monthly_files.read_months(trip_files(self._listing), self.folder, skip_unreadable=True)
+    def readable_trips(self) -> tuple[DataFrame, dict[str, list[str]]]:
+        return monthly_files.read_what_is_readable(trip_files(self._listing), self.folder)
+
+    def trip_parts(self) -> DataFrame:
+        return self._parts(self.TRIPS).where(monthly_files.month_name("path").isNotNull())
+
+    def trip_part_stream(self, max_files_per_batch: int) -> DataFrame:
+        """The ``path`` of each file that looks like trips, as it arrives."""
+        arrivals = _file_stream(self.spark, _BINARY_FILE_SCHEMA, max_files_per_batch)
+        return arrivals.load(f"{self.folder}/{self.TRIPS}", "binaryFile").select("path")
+
+    def trips_in_parts(self, paths: Sequence[str]) -> DataFrame:
+        names = [re.search(rf"{TRIP_FILE_PATTERN}(/[^/]+)?\Z", path)[0] for path in paths]
+        return monthly_files.read_months(monthly_files.describe_files(self.spark, self.folder, names), self.folder)
 
     def zone_files(self) -> DataFrame:
         return self._files(f"{{{self.LOOKUP},{self.SHAPEFILE}.*}}")
@@ -227,3 +260,8 @@ def open_inputs(spark: SparkSession, folder: str) -> Inputs:
 
 def _raw_schema(layout: str) -> str:
     return f"source_file string, {ddl(LAYOUTS[layout])}"
+
+
+def _file_stream(spark: SparkSession, schema: str, max_files_per_batch: int) -> DataStreamReader:
+    # Files keep their old modification time when they are copied in, and must not be skipped for it.
+    return spark.readStream.schema(schema).options(maxFilesPerTrigger=max_files_per_batch, maxFileAge="36500d")

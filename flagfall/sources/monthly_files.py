@@ -5,68 +5,88 @@ So tasks read the footers, and all files with the same footer share one scan: th
 layouts, not with the number of months. A month may be a single file or a folder of parts with one layout.
 """
 
-import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from functools import reduce
+from urllib.parse import quote
 
-import pyarrow as pa
-from pyarrow import dataset, fs
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from flagfall import storage
 from flagfall.frames import literal_table
 from flagfall.schemas import TRIP_TYPES, ddl, harmonize
-from flagfall.sources.listing import LISTING_SCHEMA, TRIP_FILE_PATTERN
+from flagfall.sources.footers import footer_of
+from flagfall.sources.listing import file_month
 
 # How Spark scans each published type. It has no nanosecond timestamps, so those are scanned as plain longs.
 _SCAN_TYPES = {
+    "boolean": "boolean",
     "int8": "tinyint",
     "int16": "smallint",
     "int32": "int",
     "int64": "bigint",
+    "uint8": "smallint",
+    "uint16": "int",
+    "uint32": "bigint",
+    "uint64": "decimal(20,0)",
     "float": "float",
     "double": "double",
     "string": "string",
+    "binary": "string",
+    "int96": "timestamp_ntz",
     "timestamp[ms]": "timestamp_ntz",
     "timestamp[us]": "timestamp_ntz",
     "timestamp[ns]": "bigint",
 }
+_TIME_TYPES = ("int96", "timestamp[ms]", "timestamp[us]", "timestamp[ns]")
 
 
 def list_folder(spark: SparkSession, folder: str) -> DataFrame:
     """One row per entry of ``folder``: its ``file_name`` and, for a readable trip file, its columns as ``footer``."""
+    return describe_files(spark, folder, storage.list_names(spark, folder))
 
-    def read_footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        footer_type = pa.list_(pa.struct([("column_name", pa.string()), ("column_type", pa.string())]))
-        for batch in batches:
-            footers = [
-                _footer(f"{location}/{name}") if re.fullmatch(TRIP_FILE_PATTERN, name) else None
-                for name in batch["file_name"].to_pylist()
-            ]
-            yield batch.append_column("footer", pa.array(footers, footer_type))
 
-    location = storage.qualified(spark, folder)
-    names = literal_table(spark, [(name,) for name in storage.list_names(spark, folder)], "file_name string")
-    return names.mapInArrow(read_footers, LISTING_SCHEMA)
+def describe_files(spark: SparkSession, folder: str, names: Sequence[str]) -> DataFrame:
+    """Like ``list_folder`` for some entries. A name may also be one part of a month, as ``<month's name>/<part>``."""
+    root = storage.uri(spark, folder)
+    files = literal_table(spark, [(name, f"{root}/{quote(name)}") for name in names], "file_name string, uri string")
+    is_trip_file = file_month("substring_index(file_name, '/', 1)").isNotNull()
+    return files.select("file_name", footer_of(F.when(is_trip_file, F.col("uri"))).alias("footer"))
 
 
-def read_months(files: DataFrame, folder: str, skip_unreadable: bool = False) -> DataFrame:
+def month_name(path: str) -> Column:
+    """The name of the trip file that the column ``path`` ends with or is a part of, and null for any other path."""
+    own, parent = f"substring_index({path}, '/', -1)", f"substring_index(substring_index({path}, '/', -2), '/', 1)"
+    return F.coalesce(*(F.when(file_month(name).isNotNull(), F.expr(name)) for name in (parent, own)))
+
+
+def read_months(files: DataFrame, folder: str) -> DataFrame:
     """The trips of the listed ``files`` in the common layout, each with its ``source_file``.
 
-    A file without a footer, or with a type that has no safe conversion, is skipped or raises ``ValueError``.
+    A file without a footer, or with a trip column whose type has no safe conversion, raises ``ValueError``.
     """
-    spark = files.sparkSession
-    scans = []
+    trips, unreadable = read_what_is_readable(files, folder)
+    if unreadable:
+        problems = (f"{name} ({', '.join(columns)})" for name, columns in sorted(unreadable.items()))
+        raise ValueError(f"Cannot read {'; '.join(problems)}")
+    return trips
+
+
+def read_what_is_readable(files: DataFrame, folder: str) -> tuple[DataFrame, dict[str, list[str]]]:
+    """The trips with unreadable columns as null, and those columns by file. Without a footer, that is all of them."""
+    spark, scans, unreadable = files.sparkSession, [], {}
     for footer, names in files.groupBy("footer").agg(F.sort_array(F.collect_list("file_name"))).collect():
-        if problem := _problem(footer):
-            if skip_unreadable:
-                continue
-            raise ValueError(f"Cannot read {', '.join(names)}: {problem}")
-        scans.append(_scan(spark, folder, names, _trip_columns(footer)))
+        if footer is None:
+            unreadable |= dict.fromkeys(names, list(TRIP_TYPES))
+            continue
+        columns = _trip_columns(footer)
+        readable = {name: kind for name, kind in columns.items() if _converts(kind, TRIP_TYPES[name.lower()])}
+        scans.append(_scan(spark, folder, names, readable))
+        if lost := [name.lower() for name in columns if name not in readable]:
+            unreadable |= dict.fromkeys(names, lost)
     if not scans:
-        return literal_table(spark, [], f"source_file string, {ddl(TRIP_TYPES)}")
-    return reduce(DataFrame.unionByName, scans)
+        scans = [literal_table(spark, [], f"source_file string, {ddl(TRIP_TYPES)}")]
+    return reduce(DataFrame.unionByName, scans), unreadable
 
 
 def _trip_columns(footer: Sequence[Row]) -> dict[str, str]:
@@ -74,15 +94,16 @@ def _trip_columns(footer: Sequence[Row]) -> dict[str, str]:
     return {name: kind for name, kind in footer if name.lower() in TRIP_TYPES and kind != "null"}
 
 
-def _problem(footer: Sequence[Row] | None) -> str | None:
-    if footer is None:
-        return "no Parquet footer"
-    unknown = [f"{name} is {kind}" for name, kind in _trip_columns(footer).items() if kind not in _SCAN_TYPES]
-    return ", ".join(unknown) or None
+def _converts(published: str, wanted: str) -> bool:
+    """Text can become anything and anything text, but times and numbers do not turn into each other."""
+    if published not in _SCAN_TYPES and not published.startswith("decimal"):
+        return False
+    return "string" in (published, wanted) or (published in _TIME_TYPES) == (wanted == "timestamp_ntz")
 
 
 def _scan(spark: SparkSession, folder: str, names: list[str], columns: dict[str, str]) -> DataFrame:
-    schema = ddl({name: _SCAN_TYPES[kind] for name, kind in columns.items()})
+    # A schema needs a column, even if a file has none of the trip columns.
+    schema = ddl({name: _SCAN_TYPES.get(kind, kind) for name, kind in columns.items()} or {"_absent": "int"})
     rows = spark.read.schema(schema).parquet(*(f"{folder}/{name}" for name in names))
     derived = {
         name: F.expr(f"TIMESTAMP_NTZ '1970-01-01' + INTERVAL '0.000001' SECOND * (`{name}` div 1000)")
@@ -94,15 +115,3 @@ def _scan(spark: SparkSession, folder: str, names: list[str], columns: dict[str,
     parent_name = F.expr("substring_index(substring_index(_metadata.file_path, '/', -2), '/', 1)")
     derived["source_file"] = F.when(own_name.isin(names), own_name).otherwise(parent_name)
     return harmonize(rows.withColumns(derived), "source_file")
-
-
-def _footer(uri: str) -> list[tuple[str, str]] | None:
-    if uri.startswith("file:"):
-        file_system, path = fs.LocalFileSystem(), uri.removeprefix("file:")
-    else:
-        file_system, path = fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
-    try:
-        schema = dataset.dataset(path, format="parquet", filesystem=file_system).schema
-    except (pa.ArrowInvalid, OSError):
-        return None
-    return [(field.name, str(field.type).removeprefix("large_")) for field in schema] or None

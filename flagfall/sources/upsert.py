@@ -6,7 +6,7 @@ journal beside them, and whatever an earlier run left unapplied there is applied
 A table has one writer at a time.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +21,29 @@ def upsert(changes: DataFrame, path: str, keys: Sequence[str], precedence: Seque
     The outcome does not depend on the order of calls, and repeating a call changes nothing. ``partition`` must follow
     from the keys and have few values, such as the month of an hour.
     """
+
+    def newest(stored: DataFrame, changed: DataFrame) -> DataFrame:
+        return best_per_key(stored.unionByName(changed), keys, precedence)
+
+    _merge(changes, path, partition, newest)
+
+
+def accumulate(increments: DataFrame, path: str, keys: Sequence[str], batch_id: int, partition: str) -> None:
+    """Add one row of increments per key to the stored totals. Batches must come in the order of their ids.
+
+    Each total remembers the last batch that it includes, so repeating a call changes nothing.
+    """
+    measures = [name for name in increments.columns if name not in (*keys, partition)]
+
+    def summed(stored: DataFrame, added: DataFrame) -> DataFrame:
+        missing = added.join(stored.where(f"batch_id >= {batch_id}"), list(keys), "anti")
+        totals = [F.sum(name).alias(name) for name in measures]
+        return stored.unionByName(missing).groupBy(*keys, partition).agg(*totals, F.max("batch_id").alias("batch_id"))
+
+    _merge(increments.withColumn("batch_id", F.lit(batch_id).cast("long")), path, partition, summed)
+
+
+def _merge(changes: DataFrame, path: str, partition: str, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
     spark, schema, journal = changes.sparkSession, changes.schema.toNullable().toDDL(), f"{path}/_journal"
     for leftover in storage.list_names(spark, journal):
         if storage.list_names(spark, f"{journal}/{leftover}") == ["ready", "rows"]:
@@ -31,7 +54,7 @@ def upsert(changes: DataFrame, path: str, keys: Sequence[str], precedence: Seque
     if not touched:
         return
     stored = storage.read_or_empty(spark, path, schema).where(F.col(partition).isin(touched))
-    merged = best_per_key(stored.unionByName(changes), keys, precedence)
+    merged = combine(stored, changes)
 
     entry = storage.OwnedFolder(spark, journal)
     merged.write.parquet(f"{entry.path}/rows")

@@ -29,6 +29,13 @@ def read_response_files(spark: SparkSession, folder: str) -> DataFrame:
     return files.withColumn("hourly", _hourly()).withColumns(days).drop("hourly")
 
 
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """A stored table of ``hourly_readings``."""
+    measures = ", ".join(f"{name} double" for name in MEASURES)
+    schema = f"weather_datetime timestamp_ntz, {measures}, fetched_at timestamp_ntz, response_id bigint, position int"
+    return spark.read.schema(schema).parquet(path).select("weather_datetime", *MEASURES, *RECENCY)
+
+
 def is_usable() -> Column:
     """Whether ``response_json`` is complete, valid JSON with an array of hours. Failed calls are not."""
     return _hourly()["time"].isNotNull()

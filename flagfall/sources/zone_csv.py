@@ -1,16 +1,16 @@
 """Zone lookup CSV files."""
 
-import csv
-import io
-from collections.abc import Iterator
-
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The lookup's columns and the header names under which they are published.
 _HEADERS = {"locationid": "LocationID", "borough": "Borough", "zone_name": "Zone"}
 
+# A field may start with a quoted part, in which commas, line breaks and doubled quotes are text.
+_QUOTED = r'"((?:[^"]++|"")*+)"'
+_FIELD = rf"(?:{_QUOTED})?+[^,\r\n]*+"
+_RECORD = rf"(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
+
 
 def lookup_records(files: DataFrame) -> DataFrame:
     """One typed row per record of the ``.csv`` files among ``files`` (``file_name``, ``file_bytes``).
@@ -18,8 +18,16 @@ def lookup_records(files: DataFrame) -> DataFrame:
     Each file is decoded by its own header, since Spark's CSV reader would apply one column order to all of them.
     An empty field is null, and so is an id that is not an integer.
     """
-    texts = files.where("endswith(file_name, '.csv')").select("file_name", "file_bytes")
-    fields = texts.mapInArrow(_decode, "file_name string, locationid string, borough string, zone_name string")
+    text = F.regexp_replace(F.make_valid_utf8(F.col("file_bytes").cast("string")), r"\A\uFEFF", "")
+    tables = files.where("endswith(file_name, '.csv')").select(
+        "file_name", F.regexp_extract_all(text, F.lit(_RECORD), 0).alias("records")
+    )
+    records = (
+        tables.withColumn("header", _fields(F.get("records", 0)))
+        .selectExpr("file_name", "header", "explode(slice(records, 2, size(records))) AS record")
+        .withColumn("fields", _fields(F.col("record")))
+    )
+    fields = records.select("file_name", *(_field_under(header).alias(name) for name, header in _HEADERS.items()))
     return fields.withColumn("locationid", F.expr("try_cast(locationid AS bigint)"))
 
 
@@ -38,14 +46,13 @@ def unique_lookup(records: DataFrame) -> DataFrame:
     return versions.groupBy("locationid").agg(zone).select("locationid", "zone.*")
 
 
-def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    schema = pa.schema([(name, pa.string()) for name in ("file_name", *_HEADERS)])
-    for batch in batches:
-        for file in batch.to_pylist():
-            text = file["file_bytes"].decode("utf-8-sig", errors="replace")
-            csv.field_size_limit(max(len(text), csv.field_size_limit()))
-            records = [
-                {"file_name": file["file_name"]} | {name: row.get(header) or None for name, header in _HEADERS.items()}
-                for row in csv.DictReader(io.StringIO(text, newline=""))
-            ]
-            yield pa.RecordBatch.from_pylist(records, schema)
+def _fields(record: Column) -> Column:
+    def unquoted(field: Column) -> Column:
+        inner = F.replace(F.regexp_replace(field, rf"\A{_QUOTED}", "$1"), F.lit('""'), F.lit('"'))
+        return F.when(field.startswith('"'), inner).otherwise(field)
+
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1), unquoted)
+
+
+def _field_under(header: str) -> Column:
+    return F.nullif(F.get("fields", F.array_position("header", header).cast("int") - 1), F.lit(""))

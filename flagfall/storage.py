@@ -115,14 +115,8 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
-def qualified(spark: SparkSession, path: str) -> str:
-    """The path with its scheme, as it is meant in this session, for readers other than Spark's."""
-    file_system, location = _locate(spark, path)
-    return file_system.makeQualified(location).toString()
-
-
 def uri(spark: SparkSession, path: str) -> str:
-    """Like ``qualified``, with the characters escaped that a URI may not hold."""
+    """The path as an escaped URI with its scheme, as it is meant in this session, for readers other than Spark's."""
     file_system, location = _locate(spark, path)
     return file_system.makeQualified(location).toUri().toASCIIString()
 

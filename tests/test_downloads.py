@@ -3,21 +3,23 @@
 import json
 import struct
 from datetime import datetime
+from decimal import Decimal
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import SparkRuntimeException
+from pyspark.errors import PythonException, SparkRuntimeException
 
 from flagfall.functions.geometry import LongitudeLatitude
 from flagfall.plans.etl.processed import build_processed_trips
 from flagfall.plans.etl.raw import load_raw_trips, raw_file_profile
 from flagfall.plans.exploration.places import borough_revenue
 from flagfall.plans.features.zone_hours import zone_hour_context_features
-from flagfall.plans.quality.raw_files import schema_drift_report, validate_raw_months
+from flagfall.plans.quality.raw_files import raw_validity_suite, schema_drift_report, validate_raw_months
 from flagfall.plans.zones.files import read_boundary_geojson, read_zone_lookup_csv, read_zone_shapefile
 from flagfall.schemas import DROPOFF, PICKUP
+from flagfall.sources.monthly_files import describe_files
 from flagfall.sources.shapefile import parse_plane
 from tests import town
 from tests.compare import rows
@@ -169,7 +171,34 @@ def test_a_broken_month_stops_a_load_but_not_the_diagnosis(spark, downloads):
     with pytest.raises(ValueError, match="2025-04"):
         load_raw_trips(spark, str(downloads))
     hopeless = validate_raw_months(spark, str(downloads)).where("checks_passed = 0")
-    assert rows(hopeless, "file_name", "suite") == [(file_of("2025-04"), "raw_trip_schema")]
+    suites = ("raw_trip_schema", "raw_trip_validity")
+    assert rows(hopeless, "file_name", "suite") == [(file_of("2025-04"), suite) for suite in suites]
+
+
+def test_a_month_is_read_by_its_parquet_types_whatever_its_writer_called_them(spark, downloads):
+    trips = [trip("2025-04-01 08:00", fare_amount=-1.0, store_and_fwd_flag="N", extra=Decimal("1.50"))] * 3
+    types = {"store_and_fwd_flag": pa.dictionary(pa.int8(), pa.string()), "extra": pa.decimal128(6, 2)}
+    write_month(downloads / file_of("2025-04"), "trips_v3", trips, dolocationid=pa.uint16(), **types)
+    april = f"'{file_of('2025-04')}'"
+    loaded = load_raw_trips(spark, str(downloads)).where(f"source_file = {april}")
+    assert rows(loaded, "store_and_fwd_flag", "extra", "dolocationid") == [("N", 1.5, 3)] * 3
+    failed = raw_validity_suite(spark, str(downloads)).where("NOT success")
+    assert rows(failed) == [(file_of("2025-04"), "between", "fare_amount", False, 3, 3, 100.0)]
+
+
+def test_an_unreadable_column_fails_its_own_check_while_the_others_are_checked(spark, downloads):
+    trips = [trip("2025-04-01 08:00", fare_amount=[1.0], trip_distance=-1.0)]
+    write_month(downloads / file_of("2025-04"), "trips_v3", trips, fare_amount=pa.list_(pa.float64()))
+    with pytest.raises(ValueError, match="2025-04.*fare_amount"):
+        load_raw_trips(spark, str(downloads))
+    failed = raw_validity_suite(spark, str(downloads)).where("NOT success")
+    counts = rows(failed, "column_name", "element_count", "unexpected_count")
+    assert counts == [("fare_amount", 1, None), ("trip_distance", 1, 1)]
+
+
+def test_an_error_of_the_storage_is_not_taken_for_a_broken_file(spark, downloads):
+    with pytest.raises(PythonException, match="FileNotFoundError"):
+        describe_files(spark, str(downloads), [file_of("2030-01")]).collect()
 
 
 def test_a_lookup_that_would_multiply_trips_is_rejected(spark, downloads):

@@ -1,4 +1,6 @@
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
@@ -19,9 +21,18 @@ def test_scratch_output_goes_to_the_clusters_shared_folder():
     assert storage.output_folder(session_with("yarn", "hdfs:///scratch"), None).startswith("hdfs:///scratch/")
 
 
-def test_a_cluster_never_falls_back_on_a_local_folder():
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_never_falls_back_on_a_local_folder(master):
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        storage.shared_folder(session_with("yarn", None))
+        storage.shared_folder(session_with(master, None))
+
+
+def test_a_jobs_scratch_tables_are_removed_even_if_it_fails(spark):
+    with pytest.raises(town.Stop), storage.scratch_tables(spark) as save:
+        files = [Path(urlparse(uri).path) for uri in save(spark.range(3)).inputFiles()]
+        assert files and all(file.exists() for file in files)
+        town.stop()
+    assert not any(file.parent.exists() for file in files)
 
 
 def test_the_command_line_follows_new_files_and_saves_the_result(spark, tmp_path, out_dir):

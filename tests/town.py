@@ -100,6 +100,12 @@ def deliver(data_dir: str, trips: Iterable[dict], layout: str = CURRENT_LAYOUT)
     (table / "_arriving").rename(table / f"part-{len(list(table.glob('part-*')))}.parquet")
 
 
+def publish(folder: Path, month: str, trips: Iterable[dict], layout: str = CURRENT_LAYOUT) -> None:
+    """Write or overwrite one monthly file in a folder of downloads."""
+    folder.mkdir(parents=True, exist_ok=True)
+    pq.write_table(pa.Table.from_pylist(list(trips), pa.schema(trip_schema(layout))), folder / file_of(month))
+
+
 def build(folder: Path, trips: Iterable[dict] = (), **tables: Iterable[dict | tuple]) -> str:
     """Write the town with ``trips`` into a new input folder. Keyword arguments replace whole tables."""
     trips, folder = list(trips), folder / "tables"
