@@ -54,7 +54,8 @@ def _run(job: Job, spark: SparkSession, options: dict) -> tuple[DataFrame, bool]
 
 def _settings(spark: SparkSession, args: argparse.Namespace) -> Settings:
     end = add_months(args.start, 1) if args.to_latest_file else args.end
-    settings = Settings(start=args.start, end=end, toll_start=args.toll_start, trips_path=args.trips)
+    stored = {"trips_path": args.trips, "zone_flags_path": args.zone_flags, "weather_path": args.weather}
+    settings = Settings(start=args.start, end=end, toll_start=args.toll_start, **stored)
     if args.to_latest_file:
         return study_files(open_inputs(spark, args.data_dir).listing(), settings).settings
     return settings
@@ -82,11 +83,19 @@ def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
     if "settings" in accepted:
         day = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
         command.add_argument("--trips", metavar="PATH", help="the processed table for analyses and checks to read")
+        command.add_argument("--zone-flags", metavar="PATH", help="the zone flags that a build has saved")
+        command.add_argument("--weather", metavar="PATH", help="a stored weather table")
         command.add_argument("--start", default=DEFAULTS.start, help="first day of the study window", **day)
         end = command.add_mutually_exclusive_group()
         end.add_argument("--end", default=DEFAULTS.end, help="first day after the study window", **day)
         end.add_argument("--to-latest-file", action="store_true", help="end the window with the latest trip file")
         command.add_argument("--toll-start", default=DEFAULTS.toll_start, help="first day of the toll", **day)
+    if "zones_dir" in accepted:
+        command.add_argument("--zones", dest="zones_dir", help="folder of the zone inputs (default: that of --data)")
+    if "lineage" in accepted:
+        command.add_argument("--lineage", action="store_true", help="admit the incremental table's further columns")
+    if "origins" in accepted:
+        command.add_argument("--origins", type=date.fromisoformat, nargs="+", help="first days of the months to score")
     if "file_name" in accepted:
         command.add_argument("--file", dest="file_name", help="check only this monthly file")
     if "sql" in accepted:

@@ -6,12 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flagfall.operators import cleaning, context, enrichment, volumes, zones
-from flagfall.schemas import PICKUP, PROCESSED_TYPES, ddl
+from flagfall.schemas import PICKUP, PROCESSED_TYPES, ZONE_NAMES, ddl
 from flagfall.settings import DEFAULTS, Settings
 from flagfall.sources import geojson, weather
-from flagfall.sources.inputs import open_inputs
+from flagfall.sources.inputs import Inputs, open_inputs
 from flagfall.storage import materialize
 
+_FLAGS_SCHEMA = "pulocationid bigint, crz_overlap_fraction double, is_crz_zone boolean"
+
 
 class Dataset:
     """The inputs in ``data_dir`` under one set of settings. Attributes are query plans; no rows are cached."""
@@ -19,11 +21,16 @@ class Dataset:
     def __init__(self, spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS):
         self.spark = spark
         self.settings = settings
-        self.inputs = open_inputs(spark, data_dir)
+        self._data_dir = data_dir
+
+    @cached_property
+    def inputs(self) -> Inputs:
+        """The raw inputs. A job that finds all it needs in stored tables never looks at their folder."""
+        return open_inputs(self.spark, self._data_dir)
 
     def with_settings(self, settings: Settings) -> "Dataset":
         """The same inputs under other settings."""
-        other = Dataset(self.spark, self.inputs.folder, settings)
+        other = Dataset(self.spark, self._data_dir, settings)
         other.inputs = self.inputs
         return other
 
@@ -53,12 +60,13 @@ class Dataset:
 
     @cached_property
     def trips(self) -> DataFrame:
-        """Clean trips with calendar and timing columns. Zone attributes are left to be joined after aggregation."""
+        """Clean trips with calendar and timing columns.
+
+        Stored trips bring their pickup zone's attributes along. For raw ones they are joined after aggregation.
+        """
         if self.settings.trips_path is None:
-            trips = enrichment.with_calendar(self.clean_trips, self.settings)
-        else:
-            trips = self.processed_trips.drop("pickup_borough", "pickup_zone_name", "pickup_is_crz_zone")
-        return enrichment.with_timing(trips)
+            return enrichment.with_timing(enrichment.with_calendar(self.clean_trips, self.settings))
+        return enrichment.with_timing(self.processed_trips)
 
     @cached_property
     def zone_lookup(self) -> DataFrame:
@@ -73,6 +81,8 @@ class Dataset:
     @cached_property
     def zone_flags(self) -> DataFrame:
         """``pulocationid``, ``crz_overlap_fraction`` and ``is_crz_zone`` of every zone on the map."""
+        if self.settings.zone_flags_path is not None:
+            return self.spark.read.schema(_FLAGS_SCHEMA).parquet(self.settings.zone_flags_path)
         return zones.toll_area_flags(self.inputs.zone_rings(), self.boundary_rings, self.inputs.plane())
 
     @cached_property
@@ -83,6 +93,8 @@ class Dataset:
     @cached_property
     def weather(self) -> DataFrame:
         """Every hourly reading of every usable response, also where responses overlap."""
+        if self.settings.weather_path is not None:
+            return weather.read_table(self.spark, self.settings.weather_path)
         return weather.hourly_readings(self.inputs.weather_responses())
 
     @cached_property
@@ -94,15 +106,28 @@ class Dataset:
         """The trips' count and additive totals by ``keys``."""
         return volumes.tally(self.trips, *keys)
 
+    def stored(self, *columns: str) -> list[str]:
+        """Those of the pickup zone's attributes that the trips bring along, for use as further grouping keys."""
+        return [] if self.settings.trips_path is None else list(columns)
+
     def named_volumes(self, *keys: str) -> DataFrame:
         """Volumes by pickup zone and ``keys``, with the zone's borough and name."""
-        return enrichment.with_zone_names(self.volumes("pulocationid", *keys), self.zone_lookup, self.settings)
+        return self.with_zone_names(self.volumes("pulocationid", *keys, *self.stored(*ZONE_NAMES)))
 
     def flagged_volumes(self, *keys: str) -> DataFrame:
         """Volumes by pickup zone and ``keys``, with ``pickup_is_crz_zone``."""
-        return self.with_toll_flag(self.volumes("pulocationid", *keys))
+        return self.with_toll_flag(self.volumes("pulocationid", *keys, *self.stored("pickup_is_crz_zone")))
+
+    def with_zone_names(self, rows: DataFrame) -> DataFrame:
+        """Add the pickup zone's borough and name, unless the rows have the stored ones."""
+        if set(ZONE_NAMES) <= set(rows.columns):
+            return rows
+        return enrichment.with_zone_names(rows, self.zone_lookup, self.settings)
 
     def with_toll_flag(self, rows: DataFrame, end: str = "pickup") -> DataFrame:
+        """Add the toll-area flag of one end of a trip, unless the rows have the stored one."""
+        if f"{end}_is_crz_zone" in rows.columns:
+            return rows
         return enrichment.with_toll_flag(rows, self.zone_flags, self.settings, end)
 
     def with_both_toll_flags(self, rows: DataFrame) -> DataFrame:

@@ -43,19 +43,21 @@ def build_processed_trips(
     """Rebuild the table ``trips`` from all of the study's files, and return it as read back.
 
     The window ends with the latest file, whatever ``settings.end`` says, so a new month needs no change of settings.
+    The flags that the trips were given are saved beside them as ``zone_flags``.
     """
-    path = f"{storage.output_folder(spark, out_dir)}/trips"
-    return write_processed(Dataset(spark, data_dir, settings), path).processed_trips
+    return write_processed(Dataset(spark, data_dir, settings), storage.output_folder(spark, out_dir)).processed_trips
 
 
-def write_processed(data: Dataset, path: str) -> Dataset:
-    """Replace the processed table at ``path``, and return a dataset that reads it over the window of its files.
+def write_processed(data: Dataset, folder: str) -> Dataset:
+    """Replace ``trips`` and ``zone_flags`` in ``folder``, and return a dataset that reads them over the files' window.
 
     The cleaning report is counted during the write, so the raw trips are read once. Tasks that are run again after a
     lost executor count their rows twice; if the report does not match the written table, it is counted afresh.
     """
+    path, flags_path = f"{folder}/trips", f"{folder}/zone_flags"
     files = study_files(data.inputs.listing(), data.settings)
-    written = data.with_settings(replace(files.settings, trips_path=path))
+    storage.replace_table(data.with_settings(replace(data.settings, zone_flags_path=None)).zone_flags, flags_path)
+    written = data.with_settings(replace(files.settings, trips_path=path, zone_flags_path=flags_path))
     raw, counters, observation = data.inputs.raw_trips(files.names), outcome_counts(files.settings), Observation()
     table = storage.replace_table(written.process_for_writing(raw.observe(observation, *counters)), path, MONTH)
     stored_rows = table.count()
@@ -68,7 +70,7 @@ def write_processed(data: Dataset, path: str) -> Dataset:
 def existing_or_built(data: Dataset, out_dir: str | None) -> Dataset:
     """A dataset that reads the processed table which the settings name, or one that is built now if they name none."""
     if data.settings.trips_path is None:
-        return write_processed(data, f"{storage.output_folder(data.spark, out_dir)}/trips")
+        return write_processed(data, storage.output_folder(data.spark, out_dir))
     return data.with_settings(study_files(data.inputs.listing(), data.settings).settings)
 
 
@@ -76,7 +78,10 @@ def trips_sql_preview(
     spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS, sql: str = _PREVIEW
 ) -> DataFrame:
     """Leave the processed trips in the session as the view ``trips``, and query it: by default for a preview."""
-    Dataset(spark, data_dir, settings).materialize_zone_flags().processed_trips.createOrReplaceTempView("trips")
+    data = Dataset(spark, data_dir, settings)
+    if settings.trips_path is None:
+        data.materialize_zone_flags()
+    data.processed_trips.createOrReplaceTempView("trips")
     return spark.sql(sql)
 
 

@@ -50,7 +50,7 @@ def release_trips(
     numbers = [int(name.partition("-")[0]) for name in _release_names(spark, out_dir)]
     folder = f"{out_dir}/releases/{max(numbers, default=0) + 1:06d}-{uuid.uuid4().hex[:8]}"
 
-    candidate = write_processed(Dataset(spark, data_dir, settings), f"{folder}/trips")
+    candidate = write_processed(Dataset(spark, data_dir, settings), folder)
     gate, spot_check = storage.side_by_side(
         spark,
         lambda: storage.replace_table(run_gate(candidate), f"{folder}/gate_report"),

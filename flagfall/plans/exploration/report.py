@@ -1,5 +1,7 @@
 """The whole descriptive study in one run and one scan of the trips."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,12 +9,12 @@ from flagfall import storage
 from flagfall.dataset import Dataset
 from flagfall.frames import literal_table, union_all
 from flagfall.operators.context import with_clock
-from flagfall.operators.enrichment import with_zone_names
+from flagfall.operators.joins import broadcast_within
 from flagfall.operators.volumes import totals
 from flagfall.plans.exploration import demand, places, toll
 from flagfall.plans.weather import demand as weather
-from flagfall.schemas import MONTH
-from flagfall.settings import DEFAULTS, Settings
+from flagfall.schemas import MONTH, ZONE_NAMES
+from flagfall.settings import DEFAULTS, Settings, add_months
 
 
 def exploration_report(
@@ -30,6 +32,47 @@ def exploration_report(
     )
 
 
+def analyze_stored_tables(
+    spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS, out_dir: str | None = None
+) -> DataFrame:
+    """Save the descriptive study and a ``daily_summary`` of demand, revenue and weather, from stored tables alone.
+
+    ``data_dir`` holds ``trips``, ``zone_flags`` and ``weather`` as their jobs wrote them, unless the settings name
+    other places. No raw input is read, and every stored month counts, whatever the settings' window.
+    """
+    stored = replace(
+        settings,
+        trips_path=settings.trips_path or f"{data_dir}/trips",
+        zone_flags_path=settings.zone_flags_path or f"{data_dir}/zone_flags",
+        weather_path=settings.weather_path or f"{data_dir}/weather",
+    )
+    data, folder = Dataset(spark, data_dir, _covering_all_months(spark, stored)), storage.output_folder(spark, out_dir)
+    summary, _ = storage.side_by_side(
+        spark,
+        lambda: storage.replace_table(daily_summary(data), f"{folder}/daily_summary"),
+        lambda: storage.replace_tables(exploration_tables(data), f"{folder}/exploration"),
+    )
+    return summary
+
+
+def daily_summary(data: Dataset) -> DataFrame:
+    """Trips and revenue by day, pickup borough and the flags of both ends, beside that day's weather."""
+    settings = data.settings
+    days = data.weather.groupBy(F.expr("date(weather_datetime) AS pickup_date")).agg(
+        F.expr("min(temperature_2m) AS min_temperature"),
+        F.expr("max(temperature_2m) AS max_temperature"),
+        F.expr("avg(precipitation) AS avg_precipitation"),
+        F.expr("avg(snowfall) AS avg_snowfall"),
+    )
+    in_window = days.where(f"pickup_date >= DATE '{settings.start}' AND pickup_date < DATE '{settings.end}'")
+    return (
+        data.with_zone_names(data.with_both_toll_flags(data.trips))
+        .groupBy("pickup_date", "pickup_borough", "pickup_is_crz_zone", "dropoff_is_crz_zone")
+        .agg(F.expr("count(*) AS trips"), F.expr("round(sum(total_amount), 2) AS revenue"))
+        .join(broadcast_within(in_window, settings.days), "pickup_date", "left")
+    )
+
+
 def exploration_tables(data: Dataset) -> dict[str, DataFrame]:
     """The study's tables by name."""
     settings = data.settings
@@ -52,6 +95,13 @@ def exploration_tables(data: Dataset) -> dict[str, DataFrame]:
     }
 
 
+def _covering_all_months(spark: SparkSession, settings: Settings) -> Settings:
+    partitions = spark.read.schema("pickup_year int, pickup_month int").parquet(settings.trips_path)
+    month = "make_date(pickup_year, pickup_month, 1)"
+    first, last = partitions.distinct().selectExpr(f"min({month})", f"max({month})").first()
+    return settings if first is None else replace(settings, start=first, end=add_months(last, 1))
+
+
 def _rows_to_count(name: str, table: DataFrame) -> DataFrame:
     trips = "trips" if "trips" in table.columns else "bigint(NULL) AS trips"
     return table.selectExpr(f"'{name}' AS table_name", "true AS is_row", trips)
@@ -61,7 +111,8 @@ def _volumes_at_two_grains(data: Dataset) -> tuple[DataFrame, DataFrame]:
     """Volumes by hour and by zone and month, from one scan. Both are far smaller than volumes by zone and hour."""
     hour_keys = ["hour_no", "pickup_is_crz_zone"]
     zone_keys = ["pulocationid", *MONTH, "post_congestion_pricing", "pickup_is_crz_zone", "dropoff_is_crz_zone"]
+    zone_keys += data.stored(*ZONE_NAMES)
     grains = data.with_both_toll_flags(data.trips).groupingSets([hour_keys, zone_keys], "hour_no", *zone_keys)
-    volumes = storage.materialize(with_zone_names(grains.agg(*totals()), data.zone_lookup, data.settings))
+    volumes = storage.materialize(data.with_zone_names(grains.agg(*totals())))
     by_hour = with_clock(volumes.where("hour_no IS NOT NULL")).withColumnRenamed("hour_of_day", "pickup_hour")
     return by_hour, volumes.where("hour_no IS NULL")

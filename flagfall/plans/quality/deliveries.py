@@ -11,7 +11,7 @@ from flagfall.schemas import MONTH, TRIP_TYPES
 from flagfall.settings import DEFAULTS, Settings
 from flagfall.sources.inputs import TableFolder
 from flagfall.sources.listing import file_month
-from flagfall.storage import materialize
+from flagfall.storage import scratch_table
 
 
 def late_arrival_profile(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
@@ -32,13 +32,12 @@ def late_arrival_profile(spark: SparkSession, data_dir: str, *, settings: Settin
 def reissue_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the rows that each corrected edition keeps, adds and removes, compared with the edition before it.
 
-    Trips have no key, so a changed row counts as one removed and one added. Copies of a row are counted, not joined,
-    and only the reissued files are read from the raw tables.
+    Trips have no key, so a changed row counts as one removed and one added. Copies of a row are counted, not joined.
     """
     tables = TableFolder(spark, data_dir)
     reissued = tables.reissued_trips()
-    files = materialize(reissued.groupBy("source_file").agg(F.expr("sort_array(collect_set(edition)) AS editions")))
-    originals = tables.raw_trips([row.source_file for row in files.collect()]).withColumn("edition", F.lit(1))
+    files = scratch_table(reissued.groupBy("source_file").agg(F.expr("sort_array(collect_set(edition)) AS editions")))
+    originals = tables.raw_trips().join(files, "source_file", "semi").withColumn("edition", F.lit(1))
     patterns = (
         originals.unionByName(reissued)
         .groupBy("source_file", "edition", *TRIP_TYPES)

@@ -5,24 +5,35 @@ from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flagfall.dataset import Dataset
+from flagfall.frames import literal_table
 from flagfall.operators.enrichment import with_calendar
 from flagfall.operators.expectations import Check, check_table, describe_failure
 from flagfall.plans.etl.processed import existing_or_built
 from flagfall.plans.quality.suites import gate_checks, repair_checks
-from flagfall.schemas import LINEAGE_TYPES
+from flagfall.schemas import LINEAGE_TYPES, MONTH, PROCESSED_TYPES
 from flagfall.settings import DEFAULTS, Settings
+from flagfall.sources.footers import footer_of
 from flagfall.storage import materialize
 
 log = logging.getLogger(__name__)
 
 
 def validate_processed_trips(
-    spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    settings: Settings = DEFAULTS,
+    out_dir: str | None = None,
+    lineage: bool = False,
 ) -> DataFrame:
-    """Run the twenty checks that the written trip table must pass. It is built first unless the settings name it."""
-    return run_gate(existing_or_built(Dataset(spark, data_dir, settings), out_dir))
+    """Run the twenty checks that the written trip table must pass. It is built first unless the settings name it.
+
+    ``lineage`` admits the four further columns of the incremental table.
+    """
+    return run_gate(existing_or_built(Dataset(spark, data_dir, settings), out_dir), lineage)
 
 
 def gate_dry_run(
@@ -33,9 +44,10 @@ def gate_dry_run(
     return check_table(trips, repair_checks(settings) if checks is None else checks)
 
 
-def run_gate(data: Dataset) -> DataFrame:
+def run_gate(data: Dataset, lineage: bool = False) -> DataFrame:
     """Check the dataset's stored table in one scan, log the outcome and return the report."""
-    report = materialize(check_table(_as_stored(data), gate_checks(data.settings)))
+    table = _as_stored(data).drop(*LINEAGE_TYPES) if lineage else _as_stored(data)
+    report = materialize(check_table(table, gate_checks(data.settings)))
     results = report.collect()
     failures = [result for result in results if not result.success]
     for failure in failures:
@@ -51,7 +63,10 @@ def all_passed(report: DataFrame) -> bool:
 
 
 def _as_stored(data: Dataset) -> DataFrame:
-    """The table with the columns that its files really have, since a declared schema would hide a missing one."""
+    """The table with each extra column that any of its files has, and without each required one that any lacks.
+
+    A declared or a merged schema alone would read a missing column as null, which most checks skip.
+    """
     try:
         stored = data.spark.read.parquet(data.settings.trips_path, mergeSchema=True)
     except AnalysisException as error:
@@ -59,5 +74,8 @@ def _as_stored(data: Dataset) -> DataFrame:
             raise
         # A partitioned table without rows has no files, and so no columns of its own.
         return data.processed_trips
-    is_incremental = LINEAGE_TYPES.keys() <= set(stored.columns)
-    return stored.drop(*LINEAGE_TYPES) if is_incremental else stored
+    files = literal_table(data.spark, [(uri,) for uri in stored.inputFiles()], "uri string")
+    layouts = files.select(footer_of(F.col("uri"))["column_name"]).distinct().collect()
+    required = PROCESSED_TYPES.keys() - set(MONTH)
+    lacking = {name for (columns,) in layouts for name in required - set(columns or ())}
+    return stored.drop(*lacking)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from flagfall import storage
+from flagfall.dataset import Dataset
 from flagfall.operators.context import hourly_weather
 from flagfall.settings import DEFAULTS, Settings
 from flagfall.sources.inputs import open_inputs
@@ -17,19 +18,26 @@ log = logging.getLogger(__name__)
 
 
 def ingest_weather(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
-    """Replace the table ``weather`` with the hours of all usable responses. Overlapping responses repeat an hour."""
-    responses = open_inputs(spark, data_dir).weather_responses()
-    for failed in responses.where(~is_usable()).drop("response_json").toLocalIterator():
-        log.warning("A weather response is not usable: %s", _in_words(failed))
-    readings = hourly_readings(responses).drop(*RECENCY)
-    table = storage.replace_table(readings, f"{storage.output_folder(spark, out_dir)}/weather")
+    """Replace the table ``weather`` with the hours of all usable responses. Overlapping responses repeat an hour.
+
+    The stored rows also say how recent they are. The other responses are listed in ``unusable_weather_responses``.
+    """
+    responses, folder = open_inputs(spark, data_dir).weather_responses(), storage.output_folder(spark, out_dir)
+    tables = {
+        "weather": hourly_readings(responses),
+        "unusable_weather_responses": responses.where(~is_usable()).drop("response_json"),
+    }
+    readings, failures = storage.replace_tables(tables, folder).values()
+    if failed := failures.count():
+        log.warning("%d weather responses are not usable; see %s/unusable_weather_responses", failed, folder)
+    table = readings.drop(*RECENCY)
     log.info("The weather table has %s", _in_words(profile(table).first()))
     return table
 
 
-def weather_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def weather_profile(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Show the weather's size, time range and missing values before it is joined to trips."""
-    return profile(hourly_readings(open_inputs(spark, data_dir).weather_responses()))
+    return profile(Dataset(spark, data_dir, settings).weather)
 
 
 def profile(weather: DataFrame) -> DataFrame:
@@ -94,9 +102,8 @@ def weather_gap_report(spark: SparkSession, data_dir: str, *, settings: Settings
     Within a run, an hour's number minus its rank among the missing hours is constant. Runs are found in each year
     separately, as requests do not cross the turn of a year either.
     """
-    readings = hourly_readings(open_inputs(spark, data_dir).weather_responses())
     return (
-        hourly_weather(readings, settings)
+        hourly_weather(Dataset(spark, data_dir, settings).weather, settings)
         .where(" OR ".join(f"{name} IS NULL" for name in MEASURES))
         .selectExpr("*", "hour_no - row_number() OVER (PARTITION BY year(hr) ORDER BY hour_no) AS run")
         .groupBy(F.year("hr").alias("year"), "run")

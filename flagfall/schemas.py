@@ -62,6 +62,7 @@ PROCESSED_TYPES = TRIP_TYPES | {
 LINEAGE_TYPES = {"source_file": "string", "edition": "int", "run_no": "int", "file_key": "string"}
 
 MONTH = ("pickup_year", "pickup_month")
+ZONE_NAMES = ("pickup_borough", "pickup_zone_name")
 
 # Trip times are nearly all different, so Parquet would build a dictionary for each of them only to discard it.
 PARQUET_OPTIONS = {

@@ -30,6 +30,9 @@ class Settings:
         time_zone: The zone of the clock that the meters and the weather service show.
         last_zone: Real zones have the ids 1 to ``last_zone``. The next two stand for "unknown" and "out of town".
         trips_path: A processed trip table for analyses and checks to read. Without one they start from raw trips.
+            Its boroughs, zone names and pickup flags are trusted as stored.
+        zone_flags_path: The zone flags that a build has saved. Without them the zone map is measured anew.
+        weather_path: A stored weather table. Without one the saved responses are parsed anew.
     """
 
     start: date = date(2023, 1, 1)
@@ -39,6 +42,8 @@ class Settings:
     time_zone: str = "America/New_York"
     last_zone: int = 263
     trips_path: str | None = None
+    zone_flags_path: str | None = None
+    weather_path: str | None = None
 
     def __post_init__(self) -> None:
         if self.start.day != 1 or self.end.day != 1 or self.start >= self.end:

@@ -12,9 +12,13 @@ from flagfall.plans.etl import publishing
 from flagfall.plans.etl.processed import build_processed_trips
 from flagfall.plans.etl.raw import load_raw_trips, study_window_files
 from flagfall.plans.exploration.demand import monthly_trend
+from flagfall.plans.exploration.places import borough_revenue
+from flagfall.plans.exploration.report import analyze_stored_tables
+from flagfall.plans.exploration.toll import crz_monthly
 from flagfall.plans.quality.gate import validate_processed_trips
 from flagfall.plans.quality.spot_check import KNOWN_INSIDE, KNOWN_OUTSIDE, known_zone_check, spot_check_processed
-from flagfall.schemas import MONTH
+from flagfall.plans.weather.table import ingest_weather
+from flagfall.schemas import LINEAGE_TYPES, MONTH
 from flagfall.settings import Settings
 from tests import town
 from tests.compare import rows
@@ -69,6 +73,29 @@ def test_analyses_can_read_the_stored_table_and_skip_months_outside_their_window
     assert rows(monthly_trend(spark, town.build(tmp_path), settings=settings)) == [(2025, 3, "2025-03", 1)]
 
 
+def test_analyses_of_pickups_need_nothing_but_the_stored_table(spark, tmp_path, built):
+    nowhere, settings = str(tmp_path / "nowhere"), Settings(trips_path=str(built[1]))
+    assert rows(borough_revenue(spark, nowhere, settings=settings)) == [("Manhattan", 25.0, 2)]
+    assert rows(crz_monthly(spark, nowhere, settings=settings), "pickup_is_crz_zone", "trips") == [(True, 1)] * 2
+
+
+def test_the_stored_tables_are_analyzed_as_stored_without_any_raw_input(spark, tmp_path, out_dir):
+    hours = ["2027-02-01T08:00", "2027-02-01T08:00", "2027-02-01T09:00"]
+    weather = [town.response(1, hours, temperature_2m=[1, 5, None], precipitation=[0, 0, 3])]
+    trips = [trip("2027-02-01 08:00")] * 2 + [trip(pulocationid=9, dolocationid=9, total_amount=None)]
+    data_dir, warehouse = town.build(tmp_path, trips, weather_responses=weather), str(tmp_path / "warehouse")
+    build_processed_trips(spark, data_dir, out_dir=warehouse)
+    ingest_weather(spark, data_dir, out_dir=warehouse)
+    stored_files = set(Path(warehouse).rglob("*"))
+    assert rows(analyze_stored_tables(spark, warehouse, out_dir=out_dir)) == [
+        (date(2025, 3, 10), None, None, None, 1, None, None, None, None, None),
+        (date(2027, 2, 1), "Manhattan", True, False, 2, 25.0, 1.0, 5.0, 1.0, None),
+    ]
+    assert len(list(Path(out_dir, "exploration").iterdir())) == 13
+    assert rows(spark.read.parquet(f"{out_dir}/exploration/borough_revenue")) == [(None, None, 1), ("Manhattan", 25, 2)]
+    assert set(Path(warehouse).rglob("*")) == stored_files
+
+
 def test_only_exact_names_are_trip_files(spark, tmp_path):
     strays = [*map(file_of, ("2026-13", "2026-1", "２０２６-01")), file_of("2026-01") + "\n", file_of("2026-01").title()]
     listing = [(name, None) for name in (file_of("2022-12"), file_of("2024-12"), *strays)]
@@ -97,6 +124,7 @@ def test_the_gate_passes_a_sound_table(spark, built):
         (lambda trips: trips.withColumn("pickup_hour", F.lit(24)), [("between", "pickup_hour")]),
         (lambda trips: trips.withColumn("pickup_year", F.lit(2026)), [("between", "pickup_year")]),
         (lambda trips: trips.drop("fare_amount"), [("between", "fare_amount"), ("columns_match", "*")]),
+        (lambda trips: trips.withColumns(dict.fromkeys(LINEAGE_TYPES, F.lit("x"))), [("columns_match", "*")]),
         (lambda trips: trips.limit(0), [("row_count", "*")]),
     ],
 )
@@ -107,6 +135,16 @@ def test_the_gate_fails_exactly_the_checks_that_damage_breaks(spark, built, out_
     assert main(["validate_processed_trips", "--data", data_dir, "--trips", out_dir]) == 1
 
 
+def test_the_gate_fails_if_a_single_month_lacks_a_column(spark, built, out_dir):
+    data_dir, table = built
+    trips = spark.read.parquet(str(table))
+    trips.where("pickup_year = 2024").write.partitionBy(*MONTH).parquet(out_dir)
+    trips.where("pickup_year = 2025").drop("fare_amount").write.partitionBy(*MONTH).parquet(out_dir, "append")
+    report = validate_processed_trips(spark, data_dir, settings=Settings(trips_path=out_dir))
+    assert failed_checks(report) == [("between", "fare_amount"), ("columns_match", "*")]
+    assert main(["validate_processed_trips", "--data", data_dir, "--trips", out_dir]) == 1
+
+
 def test_the_spot_check_counts_all_raw_rows_and_misses_absent_months(spark, built):
     data_dir, table = built
     verdict = spot_check_processed(spark, data_dir, settings=Settings(trips_path=str(table)))

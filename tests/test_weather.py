@@ -24,7 +24,9 @@ def test_only_complete_responses_give_rows(spark, tmp_path, out_dir, caplog):
     with caplog.at_level(logging.INFO, "flagfall"):
         weather = ingest_weather(spark, town.build(tmp_path, weather_responses=[good, *failed]), out_dir=out_dir)
     assert rows(weather) == [(None, None, None, None), (None, 3.0, None, None), (datetime(2025, 3, 9, 2), 1.5, None, 0)]
-    assert caplog.text.count("is not usable") == len(failures)
+    assert f"{len(failures)} weather responses are not usable" in caplog.text
+    listed = rows(spark.read.parquet(f"{out_dir}/unusable_weather_responses"), "response_id")
+    assert listed == [(failure["response_id"],) for failure in failed]
 
 
 def test_a_measure_that_is_not_an_array_is_missing_and_spoils_nothing_else(spark, tmp_path, out_dir):
