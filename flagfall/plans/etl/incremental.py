@@ -4,12 +4,18 @@ A file's late rows reach into many older months. To keep a load from rewriting t
 divided once more, by source file. Loading a file then replaces exactly its own divisions, which makes every load safe
 to repeat. A ledger records which edition of each file is stored. It is written last, so after a stop the next run
 loads the unrecorded files again, over whatever part of them had arrived. A table has one writer at a time.
+
+What is new is told from listings, so a run reads the rows of new or changed files only.
 """
 
+import hashlib
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Collection, Mapping
+from datetime import date
+from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flagfall import storage
@@ -18,24 +24,37 @@ from flagfall.frames import literal_table
 from flagfall.functions.clock import midnight
 from flagfall.schemas import LINEAGE_TYPES, MONTH, PICKUP, PROCESSED_TYPES, ddl
 from flagfall.settings import DEFAULTS, Settings
-from flagfall.sources.inputs import TableFolder
+from flagfall.sources.inputs import DownloadFolder, TableFolder
+from flagfall.sources.listing import study_files
+from flagfall.sources.monthly_files import month_name
 
 log = logging.getLogger(__name__)
 
-_LOAD_SCHEMA = "source_file string, edition int, window_end date"
+_LOAD_SCHEMA = "source_file string, edition int, window_end date, fingerprint bigint"
+_SEEN_SCHEMA = "path string, window_end date"
 _PARTITIONS = (*MONTH, "file_key")
 
 
+class Load(NamedTuple):
+    """A stored file: its edition, the end of the window under which it was cleaned, and how it looked if synced."""
+
+    edition: int
+    window_end: date
+    fingerprint: int | None = None
+
+
 class IncrementalTrips:
     """The processed table ``trips_by_file`` and its ``file_ledger`` in one folder.
 
     Besides the processed columns, each trip has its ``source_file``, the file's ``edition`` and the ``run_no`` of the
-    load that stored it. ``data`` supplies the zone tables and the settings.
+    load that stored it. ``data`` supplies the zone tables and the settings. When their window has grown, the stored
+    files' trips in its new months are added, so the table stays equal to a full rebuild.
     """
 
     def __init__(self, data: Dataset, folder: str):
         self._data = data
         self._spark = data.spark
+        self._folder = folder
         self.path = f"{folder}/trips_by_file"
         self._ledger_path = f"{folder}/file_ledger"
 
@@ -43,7 +62,7 @@ class IncrementalTrips:
         return storage.read_or_empty(self._spark, self.path, ddl(PROCESSED_TYPES | LINEAGE_TYPES))
 
     def ledger(self) -> DataFrame:
-        """One row for each load of each file, with the end of the study window under which it was cleaned."""
+        """One row for each load of each file."""
         return storage.read_or_empty(self._spark, self._ledger_path, f"{_LOAD_SCHEMA}, run_no int")
 
     def append(self, offered: DataFrame) -> None:
@@ -51,53 +70,84 @@ class IncrementalTrips:
         self.merge(offered.withColumn("edition", F.lit(1)))
 
     def merge(self, offered: DataFrame) -> None:
-        """Store the highest ``edition`` of each offered file, unless that or a higher one is stored already.
-
-        When the study window has grown, the files that have trips in its new part are loaded again as well, so the
-        table stays equal to a full rebuild.
-        """
-        due = self._due_editions(offered)
-        run_no = len(storage.list_names(self._spark, self._ledger_path, "run_no=*")) + 1
+        """Store the highest ``edition`` of each offered file, unless that or a higher one is stored already."""
+        highest, stored = storage.side_by_side(
+            self._spark, offered.groupBy("source_file").agg(F.max("edition")).collect, self._stored
+        )
+        loads = {name: Load(edition, self._data.settings.end) for name, edition in highest}
+        due = {name: load for name, load in loads.items() if name not in stored or load[:2] > stored[name][:2]}
+        self._write(offered, due, stored)
+        if reissued := {name: load for name, load in due.items() if load.edition > 1}:
+            self._empty_outdated(_is_of_files(reissued) & ~_has_edition(reissued))
+        self._record(due)
+
+    def take_unseen(self, parts: DataFrame, load: Callable[[list[str]], None]) -> None:
+        """Call ``load`` with each ``path`` among ``parts`` that no finished run has seen under the present window."""
+        seen_path, end = f"{self._folder}/seen_parts", self._data.settings.end
+        seen = storage.read_or_empty(self._spark, seen_path, _SEEN_SCHEMA).where(F.col("window_end") >= end)
+        if unseen := [part.path for part in parts.join(seen, "path", "anti").select("path").collect()]:
+            load(unseen)
+            now_seen = literal_table(self._spark, [(path, end) for path in unseen], _SEEN_SCHEMA)
+            now_seen.write.parquet(seen_path, "append")
+        else:
+            log.info("Nothing new has arrived")
+
+    def sync(self, fingerprints: Mapping[str, int], read: Callable[[list[str]], DataFrame]) -> None:
+        """Make the table hold exactly the files with these fingerprints, whose raw trips ``read`` gives by name."""
+        stored, end = self._stored(), self._data.settings.end
+        # Each attempt is an edition of its own, so that what a stopped run has left is never taken for current.
+        attempt = len(storage.list_names(self._spark, f"{self._folder}/sync_attempts")) + 1
+        edition = max((load.edition for load in stored.values()), default=0) + attempt
+        loads = {name: Load(edition, end, fingerprints.get(name)) for name in fingerprints.keys() | stored.keys()}
+        unchanged = {name for name, load in stored.items() if load.fingerprint == fingerprints.get(name)}
+        loads |= {name: stored[name]._replace(window_end=end) for name in unchanged}
+        due = {name: load for name, load in loads.items() if load != stored.get(name)}
+        if present := {name: load for name, load in due.items() if name in fingerprints}:
+            storage.mark(self._spark, f"{self._folder}/sync_attempts/{attempt}")
+            self._write(read(list(present)).withColumn("edition", _edition_of(present)), present, stored)
+        current = {name: loads[name] for name in fingerprints}
+        beyond_window = F.make_date("pickup_year", "pickup_month", F.lit(1)) >= end
+        self._empty_outdated(beyond_window | ~_is_of_files(unchanged & current.keys()) & ~_has_edition(current))
         if due:
-            trips = self._data.process_for_writing(offered.where(_is_one_of(due)), "source_file", "edition")
-            keyed = trips.selectExpr("*", f"{run_no} AS run_no", "md5(source_file) AS file_key")
+            self._record(due)
+
+    def _stored(self) -> dict[str, Load]:
+        """The latest load of each file. There is about one file for each month."""
+        latest = self.ledger().groupBy("source_file").agg(F.max_by(F.struct(*Load._fields), "run_no"))
+        return {name: Load(*load) for name, load in latest.collect()}
+
+    def _write(self, offered: DataFrame, due: Mapping[str, Load], stored: Mapping[str, Load]) -> None:
+        """Write the due editions. Of one that is stored already, only the months that the window has gained."""
+        wanted, groups = F.lit(False), {}
+        for name, load in due.items():
+            is_stored = name in stored and stored[name].edition == load.edition
+            since = stored[name].window_end if is_stored else self._data.settings.start
+            groups.setdefault((load.edition, since), []).append(name)
+        # Plain comparisons let Parquet skip the row groups of other files and months.
+        for (edition, since), names in groups.items():
+            of_edition = F.col("source_file").isin(names) & (F.col("edition") == edition)
+            wanted |= of_edition & F.expr(f"{PICKUP} >= {midnight(since)}")
+        if due:
+            trips = self._data.process_for_writing(offered.where(wanted), "source_file", "edition")
+            keyed = trips.selectExpr("*", f"{self._next_run()} AS run_no", "md5(source_file) AS file_key")
             storage.replace_partitions(keyed, self.path, _PARTITIONS)
-        if reissued := {name: edition for name, edition in due.items() if edition > 1}:
-            self._empty_outdated(reissued)
-        loads = [(name, edition, self._data.settings.end) for name, edition in due.items()]
-        storage.replace_table(literal_table(self._spark, loads, _LOAD_SCHEMA), f"{self._ledger_path}/run_no={run_no}")
-        log.info("Run %d loaded %d files", run_no, len(due))
-
-    def _due_editions(self, offered: DataFrame) -> dict[str, int]:
-        """The edition to load of each file that needs it. Only one row per file is collected, never its trips."""
-        loads, highest = storage.side_by_side(
-            self._spark, self.ledger().collect, offered.groupBy("source_file").agg(F.max("edition")).collect
-        )
-        stored = {load.source_file: load for load in sorted(loads, key=lambda load: load.run_no)}
-        newer = {name: edition for name, edition in highest if name not in stored or edition > stored[name].edition}
-        return self._cut_short(offered, stored) | newer
-
-    def _cut_short(self, offered: DataFrame, stored: Mapping[str, Row]) -> dict[str, int]:
-        """Stored editions with trips that lay beyond the study window when they were loaded, and lie inside it now."""
-        end = self._data.settings.end
-        earliest_end = min((load.window_end for load in stored.values()), default=end)
-        if earliest_end >= end:
-            return {}
-        gained = offered.where(f"{PICKUP} >= {midnight(earliest_end)} AND {PICKUP} < {midnight(end)}")
-        last_days = gained.groupBy("source_file", "edition").agg(F.expr(f"date(max({PICKUP}))"))
-        return {
-            name: edition
-            for name, edition, last_day in last_days.collect()
-            if name in stored and edition == stored[name].edition and last_day >= stored[name].window_end
-        }
-
-    def _empty_outdated(self, editions: Mapping[str, int]) -> None:
-        """Empty the divisions in which only an earlier edition had rows, since no new rows have replaced those."""
-        of_files = self.read().where(F.col("file_key").isin([F.md5(F.lit(name)) for name in editions]))
-        no_rows = of_files.drop(*_PARTITIONS).limit(0)
-        for division in of_files.where(~_is_one_of(editions)).select(*_PARTITIONS).distinct().collect():
-            folder = "/".join(f"{column}={value}" for column, value in zip(_PARTITIONS, division))
-            storage.replace_table(no_rows, f"{self.path}/{folder}")
+
+    def _empty_outdated(self, is_outdated: Column) -> None:
+        """Empty the divisions with such rows. A single write could replace only those that get new rows."""
+        table = self.read()
+        no_rows = table.drop(*_PARTITIONS).limit(0)
+        divisions = table.where(is_outdated).select(*_PARTITIONS).distinct().collect()
+        folders = ("/".join(f"{name}={value}" for name, value in division.asDict().items()) for division in divisions)
+        writes = [partial(storage.replace_table, no_rows, f"{self.path}/{folder}") for folder in folders]
+        storage.side_by_side(self._spark, *writes)
+
+    def _record(self, loads: Mapping[str, Load]) -> None:
+        run_no, entries = self._next_run(), [(name, *load) for name, load in loads.items()]
+        storage.replace_table(literal_table(self._spark, entries, _LOAD_SCHEMA), f"{self._ledger_path}/run_no={run_no}")
+        log.info("Run %d loaded %d files", run_no, len(loads))
+
+    def _next_run(self) -> int:
+        return len(storage.list_names(self._spark, self._ledger_path, "run_no=*")) + 1
 
 
 def append_new_months(
@@ -105,9 +155,7 @@ def append_new_months(
 ) -> DataFrame:
     """Add newly arrived files to the incremental table, and show what each run has added to each month."""
     data = Dataset(spark, data_dir, settings)
-    table = IncrementalTrips(data, storage.output_folder(spark, out_dir))
-    table.append(data.raw_trips)
-    return additions_by_run(table.read())
+    return additions_by_run(_appended(data, out_dir).read())
 
 
 def additions_by_run(stored: DataFrame) -> DataFrame:
@@ -122,25 +170,61 @@ def additions_by_run(stored: DataFrame) -> DataFrame:
 def replace_reissued_files(
     spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS, out_dir: str | None = None
 ) -> DataFrame:
-    """Merge corrected editions into the incremental table, and show what each file now holds in each month.
+    """Merge the table of corrected editions into the incremental table, and show what each file holds in each month.
 
     Files that the table lacks are added first, so the job also works on an empty table.
     """
-    data = Dataset(spark, data_dir, settings).materialize_zone_flags()
-    table = IncrementalTrips(data, storage.output_folder(spark, out_dir))
-    table.append(data.raw_trips)
-    table.merge(TableFolder(spark, data_dir).reissued_trips())
-    return (
-        table.read()
-        .groupBy("source_file", *MONTH, "edition")
-        .agg(F.expr("count(*) AS trips"), F.expr("round(sum(total_amount), 2) AS revenue"))
+    table = _appended(Dataset(spark, data_dir, settings).materialize_zone_flags(), out_dir)
+    tables = TableFolder(spark, data_dir)
+    table.take_unseen(tables.reissued_parts(), lambda paths: table.merge(tables.reissued_trips(paths)))
+    return _trips_and_revenue(table.read(), "source_file", *MONTH, "edition")
+
+
+def sync_monthly_folder(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    settings: Settings = DEFAULTS,
+    out_dir: str | None = None,
+    zones_dir: str | None = None,
+) -> DataFrame:
+    """Keep the incremental table equal to a full rebuild from a folder of monthly files, and show it by month.
+
+    New, overwritten and removed files are told by their sizes and modification times. As in a rebuild, the window ends
+    with the latest file. ``zones_dir`` holds the zone inputs, if they do not lie beside the monthly files.
+    """
+    folder = DownloadFolder(spark, data_dir)
+    files = storage.materialize(
+        folder.trip_parts()
+        .groupBy(month_name("path").alias("file_name"))
+        .agg(F.expr("bit_xor(xxhash64(substring_index(path, '/', -1), length, modificationTime)) AS fingerprint"))
     )
+    study = study_files(files, settings)
+    zones = Dataset(spark, zones_dir or data_dir, study.settings)
+    table = IncrementalTrips(zones, storage.output_folder(spark, out_dir))
+    table.sync(dict(files.where(F.col("file_name").isin(study.names)).collect()), folder.raw_trips)
+    return _trips_and_revenue(table.read(), *MONTH)
+
+
+def _appended(data: Dataset, out_dir: str | None) -> IncrementalTrips:
+    table = IncrementalTrips(data, storage.output_folder(data.spark, out_dir))
+    table.take_unseen(data.inputs.trip_parts(), lambda paths: table.append(data.inputs.trips_in_parts(paths)))
+    return table
+
+
+def _trips_and_revenue(stored: DataFrame, *keys: str) -> DataFrame:
+    return stored.groupBy(*keys).agg(F.expr("count(*) AS trips"), F.expr("round(sum(total_amount), 2) AS revenue"))
+
+
+def _is_of_files(names: Collection[str]) -> Column:
+    """A filter on the partitions alone."""
+    return F.col("file_key").isin([hashlib.md5(name.encode(), usedforsecurity=False).hexdigest() for name in names])
+
+
+def _edition_of(loads: Mapping[str, Load]) -> Column:
+    pairs = (F.lit(value) for name, load in loads.items() for value in (name, load.edition))
+    return F.create_map(*pairs)[F.col("source_file")]
 
 
-def _is_one_of(editions: Mapping[str, int]) -> Column:
-    """Whether a row is of one of these editions, as a filter that lets Parquet skip the row groups of other files."""
-    matches = F.lit(False)
-    for number in set(editions.values()):
-        names = [name for name, edition in editions.items() if edition == number]
-        matches |= (F.col("edition") == number) & F.col("source_file").isin(names)
-    return matches
+def _has_edition(loads: Mapping[str, Load]) -> Column:
+    return F.col("edition").eqNullSafe(_edition_of(loads))

@@ -1 +1 @@
-"""Structured Streaming jobs that follow the raw trip tables as files arrive."""
+"""Structured Streaming jobs that follow the raw trips as files arrive."""

@@ -36,14 +36,7 @@ def stream_zone_hour_demand(
 ) -> DataFrame:
     """Keep the pickups and fares of every zone and hour up to date in ``live_demand``, as trips arrive."""
     raw = TableFolder(spark, data_dir).raw_trip_stream([CURRENT_LAYOUT], pace.max_files_per_batch)
-    totals = (
-        keep_clean(raw, settings)
-        .groupBy("pulocationid", hour_number(PICKUP).alias("hour_no"))
-        .agg(F.expr("count(*) AS trips"), F.expr("sum(fare_amount) AS fare_total"))
-        .select("pulocationid", hour_start().alias("hr"), "trips", "fare_total")
-        .withColumn("period", year_month("year(hr)", "month(hr)"))
-    )
-    return _maintain(totals, ("pulocationid", "hr"), "trips", out_dir, "live_demand", pace)
+    return _maintain(zone_hour_totals(raw, settings), ("pulocationid", "hr"), "trips", out_dir, "live_demand", pace)
 
 
 def stream_violation_monitor(
@@ -56,13 +49,28 @@ def stream_violation_monitor(
 ) -> DataFrame:
     """Keep each file's running count of broken cleaning rules up to date in ``live_violations``, as trips arrive."""
     raw = TableFolder(spark, data_dir).raw_trip_stream([CURRENT_LAYOUT], pace.max_files_per_batch)
-    totals = (
+    return _maintain(violation_totals(raw, settings), ["source_file"], "row_count", out_dir, "live_violations", pace)
+
+
+def zone_hour_totals(raw: DataFrame, settings: Settings) -> DataFrame:
+    """The clean pickups and their fares per zone and hour, with the month as ``period``."""
+    return (
+        keep_clean(raw, settings)
+        .groupBy("pulocationid", hour_number(PICKUP).alias("hour_no"))
+        .agg(F.expr("count(*) AS trips"), F.expr("sum(fare_amount) AS fare_total"))
+        .select("pulocationid", hour_start().alias("hr"), "trips", "fare_total")
+        .withColumn("period", year_month("year(hr)", "month(hr)"))
+    )
+
+
+def violation_totals(raw: DataFrame, settings: Settings) -> DataFrame:
+    """Each file's rows in all, per broken rule and kept, with the file's year as ``period``."""
+    return (
         raw.groupBy("source_file")
         .agg(*outcome_counts(settings))
         .selectExpr("source_file", "total AS row_count", *rules(settings), "kept")
         .withColumn("period", F.coalesce(F.year(file_month("source_file")), F.lit(0)))
     )
-    return _maintain(totals, ["source_file"], "row_count", out_dir, "live_violations", pace)
 
 
 def _maintain(

@@ -1,3 +1,4 @@
+import os
 from datetime import date
 from pathlib import Path
 
@@ -6,7 +7,12 @@ import pytest
 from flagfall import storage
 from flagfall.cli import main
 from flagfall.dataset import Dataset
-from flagfall.plans.etl.incremental import IncrementalTrips, append_new_months, replace_reissued_files
+from flagfall.plans.etl.incremental import (
+    IncrementalTrips,
+    append_new_months,
+    replace_reissued_files,
+    sync_monthly_folder,
+)
 from flagfall.schemas import MONTH
 from flagfall.settings import Settings
 from tests import town
@@ -25,7 +31,7 @@ def test_a_new_file_adds_late_rows_to_older_months_and_is_added_once(spark, tmp_
     assert rows(append_new_months(spark, data_dir, out_dir=out_dir)) == expected
     table = IncrementalTrips(Dataset(spark, data_dir), out_dir)
     assert rows(table.ledger(), "source_file", "edition", "run_no") == [(FEBRUARY, 1, 1), (MARCH, 1, 2)]
-    assert main(["validate_processed_trips", "--data", data_dir, "--trips", table.path]) == 0
+    assert main(["validate_processed_trips", "--data", data_dir, "--trips", table.path, "--lineage"]) == 0
 
 
 def test_a_longer_window_brings_back_the_trips_that_lay_beyond_the_old_one(spark, tmp_path, out_dir):
@@ -34,7 +40,7 @@ def test_a_longer_window_brings_back_the_trips_that_lay_beyond_the_old_one(spark
     append_new_months(spark, data_dir, settings=Settings(end=date(2025, 4, 1)), out_dir=out_dir)
     for _ in range(2):
         additions = rows(append_new_months(spark, data_dir, out_dir=out_dir), "pickup_month", "run_no", "trips")
-        assert additions == [(2, 1, 1), (3, 2, 1), (4, 2, 2)]
+        assert additions == [(2, 1, 1), (3, 1, 1), (4, 2, 2)]
 
 
 def test_a_stop_before_the_ledger_is_written_neither_loses_nor_doubles_rows(spark, tmp_path, out_dir, monkeypatch):
@@ -91,3 +97,62 @@ def test_a_stop_in_mid_merge_is_repaired_by_the_next_run(spark, reissued, out_di
         patch.setattr(IncrementalTrips, "_empty_outdated", town.stop)
         replace_reissued_files(spark, reissued, out_dir=out_dir)
     assert rows(replace_reissued_files(spark, reissued, out_dir=out_dir)) == MERGED
+
+
+def spoil_unnoticed(files: list[Path]) -> None:
+    """Made-up damage that leaves sizes and times as they were, so that any attempt to read the files fails."""
+    for file in files:
+        before = file.stat()
+        file.write_bytes(bytes(before.st_size))
+        os.utime(file, ns=(before.st_atime_ns, before.st_mtime_ns))
+
+
+def test_a_run_reads_none_of_the_parts_that_earlier_runs_have_seen(spark, reissued, out_dir):
+    replace_reissued_files(spark, reissued, out_dir=out_dir)
+    spoil_unnoticed([*Path(reissued).glob("trips_v*/*"), Path(reissued, "trips_reissued.parquet")])
+    town.deliver(reissued, [trip("2025-06-01 08:00")])
+    june = (file_of("2025-06"), 2025, 6, 1, 1, 12.5)
+    assert rows(replace_reissued_files(spark, reissued, out_dir=out_dir)) == [*MERGED, june]
+
+
+@pytest.fixture
+def downloads(tmp_path) -> Path:
+    """March has a late row for January and an early one for April."""
+    folder = tmp_path / "raw files"
+    town.publish(folder, "2022-12", [trip("2023-01-01 08:00")], "trips_v1")
+    town.publish(folder, "2025-02", [trip("2025-02-01 08:00")], "trips_v1")
+    town.publish(folder, "2025-03", [trip(), trip("2025-01-20 08:00"), trip("2025-04-01 00:01")])
+    town.publish(folder, "2025-03 (1)", [trip()])
+    return folder
+
+
+@pytest.fixture
+def sync(spark, tmp_path, downloads, out_dir):
+    """Runs the job once, and gives the trips by month."""
+    options = {"out_dir": out_dir, "zones_dir": town.build(tmp_path)}
+    return lambda: dict(rows(sync_monthly_folder(spark, str(downloads), **options), "pickup_month", "trips"))
+
+
+def test_the_table_follows_new_overwritten_and_removed_files(sync, downloads, out_dir):
+    assert sync() == {1: 1, 2: 1, 3: 1}
+    first_files = set(Path(out_dir).rglob("*"))
+    town.publish(downloads, "2025-04", [trip("2025-04-02 08:00")])
+    assert sync() == {1: 1, 2: 1, 3: 1, 4: 2}
+    assert first_files < set(Path(out_dir).rglob("*"))
+
+    town.publish(downloads, "2025-03", [trip(), trip(), trip("2025-04-01 00:01")])
+    assert sync() == {2: 1, 3: 2, 4: 2}
+    (downloads / APRIL).unlink()
+    assert sync() == {2: 1, 3: 2}
+
+    everything = set(Path(out_dir).rglob("*"))
+    spoil_unnoticed(list(downloads.iterdir()))
+    assert sync() == {2: 1, 3: 2} and set(Path(out_dir).rglob("*")) == everything
+
+
+def test_what_a_stopped_sync_left_is_cleared_although_the_file_has_changed_since(sync, downloads, monkeypatch):
+    with monkeypatch.context() as patch, pytest.raises(town.Stop):
+        patch.setattr(IncrementalTrips, "_record", town.stop)
+        sync()
+    town.publish(downloads, "2025-03", [trip()] * 3)
+    assert sync() == {2: 1, 3: 3}

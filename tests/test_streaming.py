@@ -6,8 +6,10 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from flagfall.schemas import MONTH
+from flagfall.plans.etl.processed import enrich_trips
+from flagfall.schemas import MONTH, PROCESSED_TYPES
 from flagfall.streaming import totals
+from flagfall.streaming.monthly_folder import stream_monthly_folder
 from flagfall.streaming.runner import Pace
 from flagfall.streaming.totals import stream_violation_monitor, stream_zone_hour_demand
 from flagfall.streaming.trips import stream_processed_trips
@@ -72,3 +74,23 @@ def test_a_running_stream_keeps_its_table_readable_between_batches(spark, tmp_pa
         finally:
             stream.stop()
         assert rows(job.result(), "row_count") == [(3,)]
+
+
+def test_monthly_files_of_any_layout_count_once_even_if_a_batch_is_replayed(spark, tmp_path, out_dir):
+    january = [trip("2023-01-02 08:00", airport_fee=1.25), trip("2023-01-02 08:30", fare_amount=-1.0)]
+    march = [trip(pulocationid=3), trip("2023-01-02 08:45")]
+    downloads, tables = tmp_path / "raw files", town.build(tmp_path, january + march)
+    town.publish(downloads, "2023-01", january, "trips_v1")
+    for skipped in ("2022-12", "2023-01 (1)"):
+        town.publish(downloads, skipped, january)
+    stream_monthly_folder(spark, str(downloads), out_dir=out_dir, zones_dir=tables)
+    for record in Path(out_dir).glob("checkpoints/followed/commits/*"):
+        record.unlink()
+    town.publish(downloads, "2025-03", march)
+
+    months = stream_monthly_folder(spark, str(downloads), out_dir=out_dir, zones_dir=tables)
+    assert [row for row in rows(months) if any(row[1:])] == [
+        ("2023-01", 2, 1, 2, 2, 1.25, 1, 20.0),
+        ("2025-03", 2, 2, 1, 0, 0.0, 1, 10.0),
+    ]
+    assert rows(spark.read.parquet(f"{out_dir}/followed/trips"), *PROCESSED_TYPES) == rows(enrich_trips(spark, tables))
