@@ -10,8 +10,19 @@ from flagfall.operators.joins import broadcast_within
 _BUCKETS_PER_E_FOLD = 16
 
 
+def bucket_of(value: str) -> str:
+    """SQL for the logarithmic bucket of a value."""
+    return f"floor(signum({value}) * log1p(abs({value})) * {_BUCKETS_PER_E_FOLD})"
+
+
 def middle_values(
-    rows: DataFrame, keys: Sequence[str], value: str, max_groups: int, sums: Sequence[str] = (), min_rows: int = 1
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    max_groups: int,
+    sums: Sequence[str] = (),
+    min_rows: int = 1,
+    buckets: DataFrame | None = None,
 ) -> DataFrame:
     """Per group of at least ``min_rows``: its size ``n``, its two middle values and the totals of ``sums``.
 
@@ -19,17 +30,17 @@ def middle_values(
 
     The built-in ``median`` gathers all values of a group in one task. This selects by counting instead. A first scan
     counts each group's rows in a few hundred logarithmic buckets and finds the bucket that holds the middle. A second
-    scan counts the distinct values of only that bucket. Both shuffle counts, never rows.
+    scan counts the distinct values of only that bucket. Both shuffle counts, never rows. A caller that has counted the
+    ``size`` and ``sums`` of each group's ``bucket`` already can pass them as ``buckets`` and save the first scan.
     """
     group = ", ".join(keys)
     lower_rank, upper_rank = "(n + 1) div 2", "n div 2 + 1"
-    bucketed = rows.selectExpr(
-        *keys, value, *sums, f"floor(signum({value}) * log1p(abs({value})) * {_BUCKETS_PER_E_FOLD}) AS bucket"
-    )
+    bucketed = rows.selectExpr(*keys, value, *sums, f"{bucket_of(value)} AS bucket")
+    if buckets is None:
+        totals = [F.expr(f"sum({name}) AS {name}") for name in sums]
+        buckets = bucketed.groupBy(*keys, "bucket").agg(F.expr("count(*) AS size"), *totals)
     middle_buckets = (
-        bucketed.groupBy(*keys, "bucket")
-        .agg(F.expr("count(*) AS size"), *(F.expr(f"sum({name}) AS {name}") for name in sums))
-        .selectExpr(
+        buckets.selectExpr(
             *keys,
             "bucket",
             "size",

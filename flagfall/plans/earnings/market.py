@@ -6,14 +6,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flagfall.dataset import Dataset
-from flagfall.operators.cleaning import MAX_RIDE_DOLLARS, is_plausible
-from flagfall.operators.enrichment import trip_ends
+from flagfall.functions.clock import midnight
+from flagfall.functions.numeric import finite
 from flagfall.operators.grids import repeat_for, zone_ids
+from flagfall.operators.medians import bucket_of
+from flagfall.plans.earnings.reposition import LEG_SECONDS, travel_times
 from flagfall.plans.forecast.history import History, day_part
+from flagfall.schemas import DROPOFF, PICKUP
 
 # A zone's typical ride starts from this many rides at the city's mean for the same part of the day.
 _PRIOR_RIDES = 10
 
+# Measures of one ride whose means no meter fault can move far: logarithms, and a share between 0 and 1.
+_RIDE_MEASURES = {
+    "log_minutes": "log1p(trip_minutes)",
+    "log_miles": "log1p(trip_distance)",
+    "tip_share": "try_divide(greatest(tip_amount, 0), fare_amount + greatest(tip_amount, 0))",
+}
+
 
 @dataclass(frozen=True)
 class Economics:
@@ -23,7 +33,6 @@ class Economics:
         cost_per_mile: Fuel and wear in dollars, with or without a rider.
         empty_speed_mph: Converts the minutes of an empty drive into miles.
         toll_entry_cost: What the cab itself pays to enter the toll area empty. Riders pay the toll on their trips.
-        reach_minutes: How far beyond the bordering zones a cab is willing to drive empty.
         border_minutes: The drive into a bordering zone, where no chain of observed routes gives a time.
         caution: The weight, from 0 to 1, of the pessimistic valuation in the ranking.
     """
@@ -31,21 +40,53 @@ class Economics:
     cost_per_mile: float = 0.6
     empty_speed_mph: float = 12.0
     toll_entry_cost: float = 0.0
-    reach_minutes: float = 15.0
     border_minutes: float = 10.0
     caution: float = 0.3
 
 
-def possible_moves(data: Dataset, travel_times: DataFrame, economics: Economics) -> DataFrame:
-    """From each zone: staying, crossing into a bordering zone, and driving to any other zone within reach."""
+def market_totals(data: Dataset) -> DataFrame:
+    """Totals at four grains from one scan, each split into the ``earlier`` months and the last.
+
+    The grains are pickups by hour (rows with an ``hour_no``), pickups and dropoffs by part of the day (``hired_in``,
+    ``freed_in``), and routes by their durations' ``bucket``.
+    """
+    trips = data.trips.withColumns(
+        {
+            "earlier": F.expr(f"{PICKUP} < {midnight(data.settings.last_month)}"),
+            "hired_in": day_part(PICKUP),
+            "freed_in": day_part(DROPOFF),
+            "bucket": F.expr(bucket_of(LEG_SECONDS)),
+            **{name: finite(measure) for name, measure in _RIDE_MEASURES.items()},
+        }
+    )
+    grains = [
+        ["earlier", "pulocationid", "hour_no"],
+        ["earlier", "pulocationid", "hired_in"],
+        ["earlier", "dolocationid", "freed_in"],
+        ["earlier", "pulocationid", "dolocationid", "bucket"],
+    ]
+    return trips.groupingSets(grains, *dict.fromkeys(key for grain in grains for key in grain)).agg(
+        F.expr("count(*) AS trips"),
+        F.expr("sum(fare_amount) AS fares"),
+        *(F.expr(f"count(*) * avg({name}) AS {name}") for name in _RIDE_MEASURES),
+    )
+
+
+def possible_moves(data: Dataset, totals: DataFrame) -> DataFrame:
+    """From each zone: staying, crossing into a bordering zone, and driving to any zone that routes lead to.
+
+    ``route_minutes`` comes from the trips before the last month. It is null for a border that no route crosses.
+    """
     settings, pair = data.settings, ["current_zone", "target_zone"]
-    borders = data.adjacency.selectExpr("locationid AS current_zone", "neighbor_id AS target_zone", "true AS borders")
+    buckets = totals.where("earlier AND bucket IS NOT NULL").selectExpr(
+        "pulocationid AS source", "dolocationid AS target", "bucket", "trips AS size"
+    )
+    borders = data.adjacency.selectExpr("locationid AS current_zone", "neighbor_id AS target_zone")
     both_real = " AND ".join(f"{zone} BETWEEN 1 AND {settings.last_zone}" for zone in pair)
     drives = (
-        travel_times.selectExpr("from_zone AS current_zone", "to_zone AS target_zone", "travel_seconds / 60 AS minutes")
+        travel_times(data.trips.where(f"{PICKUP} < {midnight(settings.last_month)}"), settings, buckets)
+        .selectExpr("from_zone AS current_zone", "to_zone AS target_zone", "travel_seconds / 60 AS route_minutes")
         .join(borders.where(both_real), pair, "full")
-        .where(f"borders OR minutes <= {economics.reach_minutes}")
-        .selectExpr(*pair, f"coalesce(minutes, {economics.border_minutes}) AS drive_minutes")
     )
     staying = zone_ids(data.spark, settings).selectExpr("pulocationid", "pulocationid", "0D")
     routes = drives.union(staying).selectExpr("*", "current_zone AS pulocationid", "target_zone AS dolocationid")
@@ -54,38 +95,38 @@ def possible_moves(data: Dataset, travel_times: DataFrame, economics: Economics)
     )
 
 
-def typical_rides(trips: DataFrame, history: History) -> DataFrame:
-    """Per zone and part of the day: a ride's ``ride_minutes``, ``ride_miles`` and ``tip_rate``, and the ``rivals``.
+def typical_rides(totals: DataFrame, history: History) -> DataFrame:
+    """Per zone and part of the day: a ride's ``ride_minutes``, ``ride_miles`` and ``tip_rate``, and two hourly rates.
 
-    Rivals are the cabs per hour that become free in the zone beyond those that are hired there.
+    ``rivals`` are the cabs that become free in the zone beyond those that are hired there, and ``usual_pickups`` is
+    never zero.
     """
-    totals = {"minutes": "trip_minutes", "miles": "trip_distance", "fares": "fare_amount", "tips": "tip"}
-    sums = (
-        trip_ends(trips.where(is_plausible()))
-        .withColumn("tip", F.expr(f"IF(tip_amount BETWEEN 0 AND {MAX_RIDE_DOLLARS}, tip_amount, 0)"))
-        .groupBy(F.expr("zone AS pulocationid"), day_part("time"))
-        .agg(
-            F.expr("count_if(is_pickup) AS hired"),
-            F.expr("count_if(NOT is_pickup) AS freed"),
-            *(F.expr(f"sum({column}) FILTER (WHERE is_pickup) AS {name}") for name, column in totals.items()),
-        )
+    hired = totals.where("earlier AND hired_in IS NOT NULL").selectExpr(
+        "pulocationid", "hired_in AS day_part", "trips AS hired", *_RIDE_MEASURES
+    )
+    freed = totals.where("earlier AND freed_in IS NOT NULL").selectExpr(
+        "dolocationid AS pulocationid", "freed_in AS day_part", "trips AS freed"
     )
-    slots = history.hours.groupBy("day_part").agg(F.expr("count(*) AS occurrences"))
+    slot, slots = ["pulocationid", "day_part"], history.hours.groupBy("day_part").agg(F.expr("count(*) AS occurrences"))
+    city_rhythm = "city_hired / sum(city_hired) OVER (PARTITION BY pulocationid)"
     return (
         repeat_for(slots, "pulocationid", range(1, history.settings.last_zone + 1))
-        .join(sums, ["pulocationid", "day_part"], "left")
+        .join(hired, slot, "left")
+        .join(freed, slot, "left")
         .fillna(0)
+        .selectExpr("*", "greatest(sum(hired) OVER (PARTITION BY day_part), 1) AS city_hired")
+        .withColumns({name: F.expr(_per_ride(name)) for name in _RIDE_MEASURES})
         .selectExpr(
-            "pulocationid",
-            "day_part",
-            f"{_per_ride('minutes')} AS ride_minutes",
-            f"{_per_ride('miles')} AS ride_miles",
-            f"coalesce(try_divide({_per_ride('tips')}, {_per_ride('fares')}), 0) AS tip_rate",
+            *slot,
+            "expm1(log_minutes) AS ride_minutes",
+            "expm1(log_miles) AS ride_miles",
+            "coalesce(try_divide(tip_share, 1 - tip_share), 0) AS tip_rate",
             "greatest(freed - hired, 0) / occurrences AS rivals",
+            f"(hired + {_PRIOR_RIDES} * {city_rhythm}) / occurrences AS usual_pickups",
         )
     )
 
 
 def _per_ride(total: str) -> str:
-    city_mean = f"sum({total}) OVER (PARTITION BY day_part) / greatest(sum(hired) OVER (PARTITION BY day_part), 1)"
+    city_mean = f"sum({total}) OVER (PARTITION BY day_part) / city_hired"
     return f"({total} + {_PRIOR_RIDES} * {city_mean}) / (hired + {_PRIOR_RIDES})"

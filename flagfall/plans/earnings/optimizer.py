@@ -1,38 +1,26 @@
-"""Where an empty cab should go next, from forecasts of demand and fares.
-
-A move is valued by the cycle that it starts: drive there empty, wait for a rider, and complete a typical ride. Its
-worth is the fare and tip, less the cost of all miles, per hour of that cycle. The wait follows from the forecast
-pickups and from the cabs that usually become free in the zone beyond those that are hired there.
-
-Every move is valued three times: at the forecasts, and at the lower and the upper ends of their intervals. Moves are
-ranked by a blend of the first two, so of two equally promising zones the more dependable one wins.
-"""
+"""Where an empty cab should go next: every zone that it can reach, ranked by forecasts of demand and fares."""
 
 import logging
+from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flagfall import storage
 from flagfall.dataset import Dataset
 from flagfall.frames import union_all
-from flagfall.functions.clock import first_hour, midnight
+from flagfall.functions.clock import first_hour
 from flagfall.functions.numeric import finite
-from flagfall.operators.joins import broadcast_within, join_zones, spread
-from flagfall.operators.ranking import top_per_group
-from flagfall.plans.earnings.market import Economics, possible_moves, typical_rides
-from flagfall.plans.earnings.reposition import travel_times
-from flagfall.plans.earnings.zones import RECOMMENDED_ZONES
+from flagfall.operators.joins import join_zones
+from flagfall.plans.earnings.market import Economics, market_totals, possible_moves, typical_rides
+from flagfall.plans.earnings.valuation import CASES, Valuation
 from flagfall.plans.forecast import demand, fares
-from flagfall.plans.forecast.history import DAY_PARTS, History, day_part
-from flagfall.schemas import PICKUP
+from flagfall.plans.forecast.history import History
+from flagfall.plans.forecast.next_hour import number_of, recent_history
 from flagfall.settings import DEFAULTS, Settings
 
 log = logging.getLogger(__name__)
 
-# The pickups and fares at which a move is valued. The actual ones serve only the backtest.
-_CASES = ("predicted", "lower", "upper", "actual")
-
 
 def driver_earnings_optimizer(
     spark: SparkSession,
@@ -44,87 +32,90 @@ def driver_earnings_optimizer(
 ) -> DataFrame:
     """For every zone and hour of the last month, rank the three moves with the best cautious net earnings per hour.
 
-    All that is learned comes from earlier months, and each hour's forecasts use only the trips before it. The advice is
-    saved as ``advice``. ``advice_backtest`` values its first choices, and staying put, at what then really happened.
+    All that is learned comes from earlier months and is saved in ``models``, and each hour's forecasts use only the
+    trips before it. The advice is saved as ``advice``. ``advice_backtest`` values its first choices, and staying put,
+    at what really happened in the hour of arrival.
     """
     data, folder = Dataset(spark, data_dir, settings), storage.output_folder(spark, out_dir)
-    earlier_trips = data.trips.where(f"{PICKUP} < {midnight(settings.last_month)}")
-    offers, moves = storage.side_by_side(
-        spark,
-        lambda: storage.scratch_table(forecast_offers(History.of(data), earlier_trips, folder)),
-        lambda: storage.materialize(possible_moves(data, travel_times(earlier_trips, settings), economics)),
-    )
-    valued = value_moves(offers, broadcast_within(moves, settings.last_zone**2), economics)
-    best = storage.scratch_table(rank_moves(valued))
-
-    names = data.zone_lookup.toDF("target_zone", "target_borough", "target_zone_name")
-    named = join_zones(best, names, settings, on="target_zone").drop("hour_no", "actual_net_per_hour")
-    advice = named.selectExpr("current_zone", "hr", "zone_rank", "* EXCEPT (current_zone, hr, zone_rank)")
-    saved = storage.replace_tables({"advice": advice, "advice_backtest": _backtest(valued, best)}, folder)
+    model_dir = f"{folder}/models"
+    history = train_advisor(data, model_dir)
+    valuation = Valuation(spark, model_dir, settings, economics)
+    with storage.scratch_tables(spark) as save:
+        forecasts = save(_forecasts(history, model_dir, settings.last_month))
+        best = save(valuation.best_moves(forecasts))
+        tables = {"advice": _as_advice(best, data), "advice_backtest": _backtest(valuation, forecasts, best)}
+        saved = storage.replace_tables(tables, folder)
     for row in saved["advice_backtest"].collect():
         log.info("The policy '%s' would have netted $%.2f per hour", row.policy, row.realized_net_per_hour)
     return saved["advice"]
 
 
-def forecast_offers(history: History, earlier_trips: DataFrame, out_dir: str) -> DataFrame:
-    """What each zone offers in each hour of the last month: pickups and fares in every case, and the typical ride."""
-    settings = history.settings
-    pickups, mean_fares, rides = storage.side_by_side(
-        earlier_trips.sparkSession,
-        lambda: demand.forecast_with_intervals(history, out_dir),
-        lambda: fares.forecast_with_intervals(history.with_empty_cells(first_hour(settings.last_month)), out_dir),
-        lambda: storage.materialize(typical_rides(earlier_trips, history.before(settings.last_month))),
-    )
-    cell = ["pulocationid", "hour_no"]
-    return (
-        pickups.join(mean_fares.select(*cell, *(f"{case}_fare" for case in _CASES)), cell)
-        .select("*", day_part("hr"))
-        .join(broadcast_within(rides, DAY_PARTS * settings.last_zone), ["pulocationid", "day_part"])
-    )
+def advise_next_hour(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    model_dir: str,
+    hour: datetime,
+    settings: Settings = DEFAULTS,
+    economics: Economics = Economics(),
+) -> DataFrame:
+    """Give the optimizer's advice for every zone in one local ``hour``, from the ``models`` that it saved earlier.
+
+    Nothing is fitted, and only the last weeks' trips are read. The economics need not be those of the training run.
+    """
+    history = recent_history(spark, data_dir, hour, settings)
+    forecasts = storage.materialize(_forecasts(history, model_dir, hour.date()).where(f"hour_no = {number_of(hour)}"))
+    best = Valuation(spark, model_dir, settings, economics).best_moves(forecasts)
+    return _as_advice(best, Dataset(spark, data_dir, settings))
 
 
-def value_moves(offers: DataFrame, moves: DataFrame, economics: Economics) -> DataFrame:
-    """Each move in each hour, with its net earnings per hour in every case and their ``cautious`` blend."""
-    # Sharing out the hours first lets the ranking run without a shuffle of the many more rows that the join makes.
-    by_hour = spread(offers, "hour_no", 31 * 24).withColumnRenamed("pulocationid", "target_zone")
-    rates = by_hour.join(moves, "target_zone").withColumns({case: _net_per_hour(case, economics) for case in _CASES})
-    # A ride that loses money loses it faster when riders are plenty, so the lower forecast is not always the worse.
-    worst, best = (f"{end}(predicted, lower, upper)" for end in ("least", "greatest"))
-    return rates.selectExpr(
-        "hour_no",
-        "hr",
-        *moves.columns,
-        "predicted_trips",
-        "predicted_fare",
-        "predicted AS predicted_net_per_hour",
-        f"{worst} AS lower_net_per_hour",
-        f"{best} AS upper_net_per_hour",
-        f"{worst} + {1 - economics.caution} * (predicted - {worst}) AS cautious_net_per_hour",
-        "actual AS actual_net_per_hour",
+def train_advisor(data: Dataset, model_dir: str) -> History:
+    """Save all that advice needs, learned from all but the last month, and return the whole window's history.
+
+    The trips are scanned twice: once for all totals, and once more for the exact median times of routes.
+    """
+    totals = storage.scratch_table(market_totals(data))
+    history = History.from_volumes(totals.where("hour_no IS NOT NULL"), data)
+    earlier = history.before(data.settings.last_month)
+    storage.side_by_side(
+        data.spark,
+        lambda: demand.train_intervals(earlier, model_dir),
+        lambda: fares.train_intervals(earlier, model_dir),
+        lambda: storage.replace_table(typical_rides(totals, earlier), f"{model_dir}/rides"),
+        lambda: storage.replace_table(possible_moves(data, totals), f"{model_dir}/moves"),
     )
+    return history
 
 
-def rank_moves(valued: DataFrame) -> DataFrame:
-    """The best moves from each zone in each hour. Ties go to the shorter drive."""
-    preference = "cautious_net_per_hour DESC, drive_minutes, target_zone"
-    return top_per_group(valued, ("hour_no", "current_zone"), preference, RECOMMENDED_ZONES, "zone_rank")
+def _forecasts(history: History, model_dir: str, since: date) -> DataFrame:
+    """The pickups and mean fare of every zone and hour: forecast, at both ends of their intervals, and actual."""
+    pickups, mean_fares = storage.side_by_side(
+        history.cells.sparkSession,
+        lambda: demand.predict_intervals(history, model_dir, since),
+        lambda: fares.predict_intervals(history.with_empty_cells(first_hour(since)), model_dir, since),
+    )
+    cell = ["pulocationid", "hour_no", "hr"]
+    measures = [f"{case}_{measure}" for case in (*CASES, "actual") for measure in ("trips", "fare")]
+    return pickups.join(mean_fares, cell).select(*cell, *measures)
 
 
-def _net_per_hour(case: str, economics: Economics) -> Column:
-    """Where no rider comes, the wait is endless and the rate is 0."""
-    miles = f"(ride_miles + drive_minutes * {economics.empty_speed_mph} / 60)"
-    costs = f"{economics.cost_per_mile} * {miles} + IF(enters_toll_area, {economics.toll_entry_cost}, 0)"
-    wait_minutes = f"try_divide(60 * (1 + rivals), {case}_trips)"
-    net, minutes = f"{case}_fare * (1 + tip_rate) - ({costs})", f"drive_minutes + {wait_minutes} + ride_minutes"
-    return F.expr(f"coalesce(60 * ({net}) / ({minutes}), 0)")
+def _as_advice(best: DataFrame, data: Dataset) -> DataFrame:
+    names = data.zone_lookup.toDF("target_zone", "target_borough", "target_zone_name")
+    named = join_zones(best, names, data.settings, on="target_zone").drop("hour_no")
+    return named.selectExpr("current_zone", "hr", "zone_rank", "* EXCEPT (current_zone, hr, zone_rank)")
 
 
-def _backtest(valued: DataFrame, best: DataFrame) -> DataFrame:
+def _backtest(valuation: Valuation, forecasts: DataFrame, best: DataFrame) -> DataFrame:
     policies = union_all(
         best.where("zone_rank = 1").withColumn("policy", F.lit("follow the advice")),
-        valued.where("target_zone = current_zone").withColumn("policy", F.lit("stay put")),
+        valuation.all_moves(forecasts).where("target_zone = current_zone").withColumn("policy", F.lit("stay put")),
     )
-    return policies.groupBy("policy").agg(
-        F.avg("predicted_net_per_hour").alias("predicted_net_per_hour"),
-        F.avg(finite("actual_net_per_hour")).alias("realized_net_per_hour"),
+    return (
+        valuation.realized(policies, forecasts)
+        .groupBy("policy")
+        .agg(
+            F.count("*").alias("moves"),
+            F.avg("predicted_net_per_hour").alias("predicted_net_per_hour"),
+            F.avg(finite("realized_net_per_hour")).alias("realized_net_per_hour"),
+        )
     )

@@ -11,19 +11,23 @@ from flagfall.storage import materialize
 
 MIN_TRIPS_PER_LEG = 3
 
+# The whole seconds of a trip that leads to another zone and takes any, and otherwise null.
+LEG_SECONDS = f"IF(pulocationid != dolocationid, nullif(trip_micros div {MICROS_PER_SECOND}, 0), NULL)"
+
 
 def fastest_reposition_times(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Estimate the driving time between any two zones as the fastest chain of observed routes."""
     return travel_times(Dataset(spark, data_dir, settings).trips, settings)
 
 
-def travel_times(trips: DataFrame, settings: Settings) -> DataFrame:
-    """One row per ordered pair of connected zones. A leg is a route with enough trips, at their lower median time."""
-    durations = trips.selectExpr(
-        "pulocationid AS source", "dolocationid AS target", f"trip_micros div {MICROS_PER_SECOND} AS seconds"
-    ).where("source != target AND seconds > 0")
-    pair = ["source", "target"]
-    medians = middle_values(durations, pair, "seconds", settings.last_zone**2, min_rows=MIN_TRIPS_PER_LEG)
+def travel_times(trips: DataFrame, settings: Settings, buckets: DataFrame | None = None) -> DataFrame:
+    """One row per ordered pair of connected zones. A leg is a route with enough trips, at their lower median time.
+
+    ``buckets`` are the counts for ``middle_values``, if the caller has them.
+    """
+    durations = trips.selectExpr("pulocationid AS source", "dolocationid AS target", f"{LEG_SECONDS} AS seconds")
+    pair, timed = ["source", "target"], durations.where("seconds IS NOT NULL")
+    medians = middle_values(timed, pair, "seconds", settings.last_zone**2, min_rows=MIN_TRIPS_PER_LEG, buckets=buckets)
     legs = materialize(medians.selectExpr(*pair, "lower_middle AS cost"))
     return (
         cheapest_paths(legs, settings.last_zone)

@@ -1,34 +1,33 @@
 """Forecasts of next hour's pickups in every zone, scored on the window's last month."""
 
 import logging
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flagfall import storage
 from flagfall.dataset import Dataset
-from flagfall.functions.clock import first_hour
 from flagfall.plans.forecast.demand_model import predict, train
 from flagfall.plans.forecast.history import History
-from flagfall.plans.forecast.intervals import NORMAL_BOUNDS, error_bounds, log_coverage
+from flagfall.plans.forecast.intervals import error_bounds, error_percentiles, log_coverage
 from flagfall.settings import DEFAULTS, Settings, add_months
 
 log = logging.getLogger(__name__)
 
+# Counts near zero are skewed and large ones are not, so forecasts of similar size are calibrated together.
+_SIZE_CLASS = "floor(2 * log2(predicted_trips))"
+
+# The median of a squared standard normal variable.
+_MEDIAN_SQUARE = 0.455
+
 
 def forecast_zone_demand(
     spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS, out_dir: str | None = None
 ) -> DataFrame:
     """Train the demand model on all but the last month, save it, and forecast that month one hour ahead."""
     history = History.of(Dataset(spark, data_dir, settings))
-    folder = storage.output_folder(spark, out_dir)
-    model = f"{folder}/models/demand"
-    train(history.before(settings.last_month), model)
-    forecasts = storage.replace_table(predict(history, model, settings.last_month), f"{folder}/forecasts/demand")
-    errors = forecasts.selectExpr(
-        *(f"sqrt(avg(pow({forecast}_trips - actual_trips, 2)))" for forecast in ("predicted", "baseline"))
-    )
-    log.info("Root mean squared error of demand: %.4f, against %.4f for the hour-of-day mean", *errors.first())
+    forecasts, _ = score_last_month(history, storage.output_folder(spark, out_dir))
     return forecasts.select("pulocationid", "hr", "actual_trips", "predicted_trips")
 
 
@@ -37,34 +36,56 @@ def forecast_demand_intervals(
 ) -> DataFrame:
     """Give each zone and hour of the last month a 90% prediction interval for its pickups."""
     history = History.of(Dataset(spark, data_dir, settings))
-    intervals = forecast_with_intervals(history, storage.output_folder(spark, out_dir))
+    model_dir = f"{storage.output_folder(spark, out_dir)}/models"
+    train_intervals(history.before(settings.last_month), model_dir)
+    intervals = storage.scratch_table(predict_intervals(history, model_dir, settings.last_month))
     log_coverage(intervals, "trips")
     return intervals.select("pulocationid", "hr", "actual_trips", "lower_trips", "upper_trips")
 
 
-def forecast_with_intervals(history: History, out_dir: str) -> DataFrame:
-    """The last month's forecasts with ``lower_trips`` and ``upper_trips``, calibrated on the month before it.
+def score_last_month(history: History, folder: str) -> tuple[DataFrame, float]:
+    """Train on the earlier months, and return the last month's saved forecasts with their root mean squared error."""
+    month, model = history.settings.last_month, f"{folder}/models/demand"
+    train(history.before(month), model)
+    forecasts = storage.replace_table(predict(history, model, month), f"{folder}/forecasts/demand")
+    errors = forecasts.selectExpr(
+        *(f"sqrt(avg(pow({forecast}_trips - actual_trips, 2)))" for forecast in ("predicted", "baseline"))
+    ).first()
+    log.info("Root mean squared error of demand from %s: %.4f, against %.4f for the hour-of-day mean", month, *errors)
+    return forecasts, errors[0]
 
-    Counts near zero are skewed and large ones are not, so forecasts of similar size are calibrated together.
-    """
-    scored_from = history.settings.last_month
-    calibrated_from, path = add_months(scored_from, -1), f"{out_dir}/models/demand_intervals"
-    train(history.before(calibrated_from), path)
-    forecasts = storage.scratch_table(predict(history, path, calibrated_from)).withColumn(
-        "size_class", F.expr("floor(2 * log2(predicted_trips))")
-    )
-    held_out = forecasts.where(f"hour_no < {first_hour(scored_from)}")
 
-    # Real demand varies more than a Poisson count would, by a share of its size that the held-out month reveals.
-    excess = "sum(pow(actual_trips - predicted_trips, 2) - actual_trips) / sum(pow(predicted_trips, 2))"
-    dispersion = max(held_out.where("NOT is_freak").selectExpr(excess).first()[0], 0.0)
-    spread = f"sqrt(predicted_trips + {dispersion}D * pow(predicted_trips, 2))"
-    bounds = held_out.groupBy("size_class").agg(error_bounds(f"(actual_trips - predicted_trips) / {spread}"))
-    calibration = storage.replace_table(bounds.withColumn("dispersion", F.lit(dispersion)), f"{path}/calibration")
+def train_intervals(history: History, model_dir: str) -> None:
+    """Save a model that is fitted without the history's last month, and the calibration of its errors in that month."""
+    held_back, path = add_months(history.settings.end, -1), f"{model_dir}/demand_intervals"
+    train(history.before(held_back), path)
+    with storage.scratch_tables(history.cells.sparkSession) as save:
+        forecasts = save(predict(history, path, held_back))
+        dispersion = _dispersion(forecasts)
+        scaled_error = f"(actual_trips - predicted_trips) / {_spread(dispersion)}"
+        classes = forecasts.groupBy(F.expr(f"{_SIZE_CLASS} AS size_class")).agg(*error_percentiles(scaled_error))
+        storage.replace_table(classes.withColumn("dispersion", F.lit(dispersion)), f"{path}/calibration")
 
+
+def predict_intervals(history: History, model_dir: str, since: date) -> DataFrame:
+    """That model's forecasts from ``since``, with ``lower_trips`` and ``upper_trips``."""
+    path = f"{model_dir}/demand_intervals"
+    calibration = history.cells.sparkSession.read.parquet(f"{path}/calibration")
+    spread = _spread(calibration.first().dispersion)
     ends = {
-        name: F.expr(f"greatest(floor(predicted_trips + {spread} * nvl(bounds, {NORMAL_BOUNDS})[{end}] + 0.5), 0D)")
-        for end, name in enumerate(("lower_trips", "upper_trips"))
+        f"{end}_trips": F.expr(f"greatest(floor(predicted_trips + {spread} * {bound} + 0.5), 0D)")
+        for end, bound in error_bounds().items()
     }
-    scored = forecasts.where(f"hour_no >= {first_hour(scored_from)}").join(calibration, "size_class", "left")
-    return scored.withColumns(ends).drop(*calibration.columns)
+    forecasts = predict(history, path, since).withColumn("size_class", F.expr(_SIZE_CLASS))
+    return forecasts.join(calibration, "size_class", "left").withColumns(ends).drop(*calibration.columns)
+
+
+def _dispersion(forecasts: DataFrame) -> float:
+    """By what share of its squared size real demand varies more than a Poisson count, as a median over busy hours."""
+    variance = f"pow(actual_trips - predicted_trips, 2) / {_MEDIAN_SQUARE}"
+    excess = f"rint(1e4 * ({variance} - predicted_trips) / pow(predicted_trips, 2)) / 1e4"
+    return forecasts.selectExpr(f"greatest(percentile({excess}, 0.5, floor(pow(predicted_trips, 2))), 0)").first()[0]
+
+
+def _spread(dispersion: float) -> str:
+    return f"sqrt(predicted_trips + {dispersion}D * pow(predicted_trips, 2))"

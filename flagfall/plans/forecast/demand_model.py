@@ -1,18 +1,20 @@
 """The model of next hour's pickups in every zone.
 
 Most zone-hours are empty, so a single zone says little about rain or holidays. The forecast is therefore made from the
-top down, as the product of three factors:
+top down, as the product of four factors:
 
-1. The city's pickups, from a Poisson regression on the calendar, the weather and how the last hours, day, week and four
-   weeks compared with the usual.
-2. The zone's usual share of them at that hour of the week, shrunk towards its broader share where trips are few.
-3. The zone's drift: how its last four weeks compared with that share, scaled so that the zones add up to the city.
+1. The city's usual pickups at that hour of the week, at the level of the last seven days.
+2. A correction from a regression on the calendar, the weather and how the last hours departed from that.
+3. The zone's usual share of the city at that hour of the week, shrunk towards its broader share where trips are few.
+4. The zone's drift: how its last four weeks compared with that share, scaled so that the zones add up to the city.
 
-A freak hour, such as a meter repeating one record a million times, would distort all three for weeks. It is left out
-of what counts as usual, and enters the recent past only up to a multiple of the usual.
+Every trip counts in all of them. A burst, such as a meter repeating one record a million times, still moves them
+little, because they are medians, means of logarithms, or means of hourly shares. A lasting change of any size is
+followed within four days.
 """
 
 from datetime import date
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,37 +31,49 @@ from flagfall.plans.forecast.regression import fit_and_save, saved_predictor
 # Every ratio of observed to expected trips starts from this many trips on both sides, which pulls it towards 1.
 _PRIOR_TRIPS = 20
 
-# An hour counts for at most this multiple of its usual trips plus one.
-_FREAK_FACTOR = 5
+# Weeks are dealt into this many groups, and the usual count is the median of the groups' means.
+_WEEK_GROUPS = 11
 
-_LAG_HOURS = (1, 6, 24, WEEK_HOURS, LOOKBACK_HOURS)
+_DAY_SPANS = tuple(range(24, WEEK_HOURS + 1, 24))
+
+# The last three, six and 24 hours each enter the regression as the median of their three thirds.
+_THIRDS = ((1, 2, 3), (2, 4, 6), (8, 16, 24))
+
+_USUAL_SCHEMA = "week_hour int, usual_city double"
+_SHARES_SCHEMA = "pulocationid bigint, week_hour int, share double, baseline_trips double"
 
 
 def train(history: History, path: str) -> None:
     """Fit the model to all of ``history`` and save it under ``path``."""
+    hours = storage.materialize(_city_hours(history))
+    usual_week = storage.replace_table(_usual_week(hours), f"{path}/usual_week")
+    examples = _with_recent_past(hours, usual_week)
     storage.side_by_side(
-        history.cells.sparkSession,
-        lambda: _train_city(history, path),
-        lambda: storage.replace_table(_zone_shares(history), f"{path}/zone_shares"),
+        hours.sparkSession,
+        lambda: fit_and_save(examples, "departure / evidence", _city_terms(), f"{path}/regression", weight="evidence"),
+        lambda: storage.replace_table(_zone_shares(history, hours, usual_week), f"{path}/zone_shares"),
     )
 
 
 def predict(history: History, path: str, since: date) -> DataFrame:
     """Forecast every zone and hour from ``since`` with the saved model, each from the trips of earlier hours only."""
     spark, settings, recent = history.cells.sparkSession, history.settings, history.leading_up_to(since)
-    usual_week, shares, log_lift = storage.side_by_side(
-        spark,
-        lambda: spark.read.parquet(f"{path}/usual_week"),
-        lambda: spark.read.parquet(f"{path}/zone_shares"),
-        lambda: saved_predictor(f"{path}/regression", _city_terms()),
-    )
-    city = _with_city_lags(_city_hours(recent), usual_week).select(
-        "hour_no", "hr", "week_hour", "city_trips", (F.col("usual_city") * F.exp(log_lift)).alias("predicted_city")
+    usual_week = spark.read.schema(_USUAL_SCHEMA).parquet(f"{path}/usual_week")
+    shares = spark.read.schema(_SHARES_SCHEMA).parquet(f"{path}/zone_shares")
+    predicted_city = F.col("expected_city") * F.exp(saved_predictor(f"{path}/regression", _city_terms()))
+    city = _with_recent_past(_city_hours(recent), usual_week).select(
+        "hour_no",
+        "hr",
+        "week_hour",
+        "city_trips",
+        # An hour's shares weigh as much as the trips that such an hour usually has, if it has any.
+        F.expr("IF(city_trips > 0, usual_city / -expm1(-usual_city), 0) AS hour_weight"),
+        predicted_city.alias("predicted_city"),
     )
     cells = (
         join_hours(recent.with_empty_cells(first_hour(since) - LOOKBACK_HOURS).cells, city, settings)
         .join(broadcast_within(shares, WEEK_HOURS * settings.last_zone), ["pulocationid", "week_hour"])
-        .selectExpr("*", "share * city_trips AS expected", f"{_limited('trips', 'share * city_trips')} AS observed")
+        .selectExpr("*", "hour_weight * share AS expected", "hour_weight * trips / greatest(city_trips, 1) AS observed")
     )
     drift = _ratio(f"observed_{LOOKBACK_HOURS}h", f"expected_{LOOKBACK_HOURS}h")
     return (
@@ -71,50 +85,74 @@ def predict(history: History, path: str, since: date) -> DataFrame:
             "hour_no",
             "hr",
             "trips AS actual_trips",
-            "trips > observed AS is_freak",
             "predicted_city * weight / sum(weight) OVER (PARTITION BY hour_no) AS predicted_trips",
             "baseline_trips",
         )
     )
 
 
-def _train_city(history: History, path: str) -> None:
-    hours = storage.materialize(_city_hours(history))
-    total = _total_without_freak("sum(city_trips)", "max(city_trips)", "count(*)")
-    week = hours.groupBy("week_hour").agg(F.expr(f"({total} + 1) / count(*) AS usual_city"))
-    examples = _with_city_lags(hours, storage.replace_table(week, f"{path}/usual_week"))
-    fit_and_save(examples, "city_trips", _city_terms(), "poisson", f"{path}/regression", offset="ln(usual_city)")
-
-
 def _city_hours(history: History) -> DataFrame:
     totals = history.cells.groupBy("hour_no").agg(F.expr("sum(trips) AS city_trips"))
     return history.hours.join(totals, "hour_no", "left").fillna({"city_trips": 0})
 
 
-def _with_city_lags(hours: DataFrame, usual_week: DataFrame) -> DataFrame:
+def _usual_week(hours: DataFrame) -> DataFrame:
+    """Counts are taken relative to their week's median day, so that growth does not set the groups apart."""
+    weeks = (
+        hours.selectExpr("week_hour", "city_trips", f"hour_no div {WEEK_HOURS} AS week", "hour_no div 24 AS day")
+        .repartition("week")
+        .selectExpr("*", "sum(city_trips) OVER (PARTITION BY week, day) AS day_trips")
+        .selectExpr("*", "1 + median(day_trips) OVER (PARTITION BY week) AS level")
+    )
+    # A Poisson count's median lies about a sixth below its mean.
+    groups = weeks.groupBy("week_hour", F.expr(f"week % {_WEEK_GROUPS}")).agg(
+        F.expr("(sum(city_trips) + 1 / 6) / sum(level) AS rate"), F.expr("avg(level) AS level")
+    )
+    return groups.groupBy("week_hour").agg(F.expr("median(rate) * avg(level) AS usual_city"))
+
+
+def _with_recent_past(hours: DataFrame, usual_week: DataFrame) -> DataFrame:
+    """Add ``expected_city``, the usual count at the last week's level, and the hour's log ``departure`` from it.
+
+    The prior damps a departure by the factor ``evidence``, which is near 0 in a quiet hour and near 1 in a busy one.
+    """
     series = hours.join(broadcast_within(usual_week, WEEK_HOURS), "week_hour")
-    limited = series.withColumn("city_trips", F.expr(_limited("city_trips", "usual_city")))
-    return with_trailing_sums(limited, [], ["city_trips", "usual_city"], _LAG_HOURS)
+    days = zip(_periods("city_trips", _DAY_SPANS), _periods("usual_city", _DAY_SPANS))
+    level = _median([f"({observed} + 1) / ({usual} + 1)" for observed, usual in days])
+    departures = (
+        with_trailing_sums(series, [], ["city_trips", "usual_city"], _DAY_SPANS)
+        .selectExpr(*series.columns, f"usual_city * {level} AS expected_city")
+        .selectExpr(
+            "*",
+            f"ln({_ratio('city_trips', 'expected_city')}) AS departure",
+            f"expected_city / (expected_city + {_PRIOR_TRIPS}) AS evidence",
+        )
+    )
+    return with_trailing_sums(departures, [], ["departure"], sorted(set().union(*_THIRDS)))
 
 
 def _city_terms() -> list[str]:
-    return [*CONTEXT_TERMS, *(f"ln({_ratio(f'city_trips_{span}h', f'usual_city_{span}h')})" for span in _LAG_HOURS)]
+    return [*CONTEXT_TERMS, *(f"{_median(_periods('departure', spans))} / {spans[0]}" for spans in _THIRDS)]
 
 
-def _zone_shares(history: History) -> DataFrame:
+def _zone_shares(history: History, hours: DataFrame, usual_week: DataFrame) -> DataFrame:
     """Per zone and hour of the week: its ``share`` of the city, and its plain hour-of-day mean as the baseline."""
-    slots = history.hours.groupBy("week_hour", "day_part", "hour_of_day").agg(F.expr("count(*) AS occurrences"))
+    slots = hours.groupBy("week_hour", "day_part", "hour_of_day").agg(
+        F.expr("count(*) AS occurrences"), F.expr("sum(log1p(city_trips)) AS slot_weight")
+    )
     counts = (
-        history.cells_in_context()
+        join_hours(history.cells, hours, history.settings)
         .groupBy("pulocationid", "week_hour")
-        .agg(F.expr("sum(trips) AS trips"), F.expr("max(trips) AS peak"))
+        .agg(F.expr("sum(trips) AS trips"), F.expr("sum(log1p(city_trips) * trips / city_trips) AS weight"))
     )
+    usual_trips = "coalesce(try_divide(weight, slot_weight), 0) * usual_city * occurrences"
     # Half a trip per zone, spread over the week, keeps a zone without trips from being forecast as impossible.
     grid = (
         repeat_for(slots, "pulocationid", range(1, history.settings.last_zone + 1))
+        .join(broadcast_within(usual_week, WEEK_HOURS), "week_hour")
         .join(counts, ["pulocationid", "week_hour"], "left")
         .fillna(0)
-        .selectExpr("*", f"{_total_without_freak('trips', 'peak', 'occurrences')} + 0.5D / {WEEK_HOURS} AS n")
+        .selectExpr("*", f"{usual_trips} + 0.5D / {WEEK_HOURS} AS n")
         .selectExpr("*", "sum(n) OVER (PARTITION BY week_hour) AS city")
     )
     zone, part, hour = (f"OVER (PARTITION BY pulocationid{keys})" for keys in ("", ", day_part", ", hour_of_day"))
@@ -134,11 +172,10 @@ def _ratio(observed: str, expected: str) -> str:
     return f"({observed} + {_PRIOR_TRIPS}) / ({expected} + {_PRIOR_TRIPS})"
 
 
-def _limited(trips: str, usual: str) -> str:
-    return f"least({trips}, {_FREAK_FACTOR} * ({usual} + 1))"
+def _periods(column: str, spans: tuple[int, ...]) -> list[str]:
+    """The column's sums over consecutive periods, from its trailing sums over growing ``spans``."""
+    return [f"({longer} - {shorter})" for shorter, longer in pairwise(["0", *(f"{column}_{span}h" for span in spans)])]
 
 
-def _total_without_freak(total: str, peak: str, occurrences: str) -> str:
-    """A total over several hours. If the busiest exceeds the limit that the others set, it counts as their mean."""
-    others = f"({total} - {peak}) / ({occurrences} - 1)"
-    return f"IF({peak} > {_limited(peak, others)}, {occurrences} * {others}, {total})"
+def _median(values: list[str]) -> str:
+    return f"sort_array(array({', '.join(values)}))[{len(values) // 2}]"

@@ -36,7 +36,7 @@ def train(history: History, path: str) -> None:
     """Fit the model to all of ``history`` and save it under ``path``."""
     profile = storage.replace_table(_daily_profile(history), f"{path}/profile")
     examples = _departures(history, profile).where("departure IS NOT NULL")
-    fit_and_save(examples, "departure", _TERMS, "gaussian", f"{path}/regression")
+    fit_and_save(examples, "departure", _TERMS, f"{path}/regression")
 
 
 def predict(history: History, path: str, since: date) -> DataFrame:

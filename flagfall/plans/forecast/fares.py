@@ -1,15 +1,15 @@
 """Forecasts of the mean fare of next hour's pickups in a zone, scored on the window's last month."""
 
 import logging
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from flagfall import storage
 from flagfall.dataset import Dataset
-from flagfall.functions.clock import first_hour
 from flagfall.plans.forecast.fare_model import predict, train
 from flagfall.plans.forecast.history import History
-from flagfall.plans.forecast.intervals import error_bounds, log_coverage
+from flagfall.plans.forecast.intervals import error_bounds, error_percentiles, log_coverage
 from flagfall.settings import DEFAULTS, Settings, add_months
 
 log = logging.getLogger(__name__)
@@ -23,14 +23,7 @@ def forecast_zone_fares(
 ) -> DataFrame:
     """Train the fare model on all but the last month, save it, and forecast that month's zone-hours that have trips."""
     history = History.of(Dataset(spark, data_dir, settings))
-    folder = storage.output_folder(spark, out_dir)
-    model = f"{folder}/models/fares"
-    train(history.before(settings.last_month), model)
-    forecasts = storage.replace_table(predict(history, model, settings.last_month), f"{folder}/forecasts/fares")
-    errors = forecasts.selectExpr(
-        *(f"round(avg(abs({forecast}_fare - actual_fare)), 3)" for forecast in ("predicted", "baseline"))
-    )
-    log.info("Mean absolute error of fares: %s, against %s for the overall mean", *errors.first())
+    forecasts, _ = score_last_month(history, storage.output_folder(spark, out_dir))
     return forecasts.select("pulocationid", "hr", "trips", "actual_fare", "predicted_fare")
 
 
@@ -39,21 +32,39 @@ def forecast_fare_intervals(
 ) -> DataFrame:
     """Give each zone-hour of the last month that has trips a 90% prediction interval for its mean fare."""
     history = History.of(Dataset(spark, data_dir, settings))
-    intervals = forecast_with_intervals(history, storage.output_folder(spark, out_dir))
+    model_dir = f"{storage.output_folder(spark, out_dir)}/models"
+    train_intervals(history.before(settings.last_month), model_dir)
+    intervals = storage.materialize(predict_intervals(history, model_dir, settings.last_month))
     log_coverage(intervals, "fare")
     return intervals.select("pulocationid", "hr", "actual_fare", "lower_fare", "upper_fare")
 
 
-def forecast_with_intervals(history: History, out_dir: str) -> DataFrame:
-    """The last month's forecasts with ``lower_fare`` and ``upper_fare``, calibrated on the months before it."""
-    scored_from = history.settings.last_month
-    calibrated_from, path = add_months(scored_from, -_CALIBRATION_MONTHS), f"{out_dir}/models/fare_intervals"
-    train(history.before(calibrated_from), path)
-    forecasts = storage.materialize(predict(history, path, calibrated_from))
-    held_out = forecasts.where(f"hour_no < {first_hour(scored_from)}")
-    bounds = held_out.agg(error_bounds("(level - predicted_level) / spread"))
-    low, high = storage.replace_table(bounds, f"{path}/calibration").first().bounds
-    return forecasts.where(f"hour_no >= {first_hour(scored_from)}").selectExpr(
+def score_last_month(history: History, folder: str) -> tuple[DataFrame, float | None]:
+    """Train on the earlier months, and return the last month's saved forecasts with their mean absolute error."""
+    month, model = history.settings.last_month, f"{folder}/models/fares"
+    train(history.before(month), model)
+    forecasts = storage.replace_table(predict(history, model, month), f"{folder}/forecasts/fares")
+    errors = forecasts.selectExpr(
+        *(f"avg(abs({forecast}_fare - actual_fare))" for forecast in ("predicted", "baseline"))
+    ).first()
+    log.info("Mean absolute error of fares from %s: %s, against %s for the overall mean", month, *errors)
+    return forecasts, errors[0]
+
+
+def train_intervals(history: History, model_dir: str) -> None:
+    """Save a model that is fitted without the history's last months, and the calibration of its errors in those."""
+    held_back, path = add_months(history.settings.end, -_CALIBRATION_MONTHS), f"{model_dir}/fare_intervals"
+    train(history.before(held_back), path)
+    errors = predict(history, path, held_back).agg(*error_percentiles("(level - predicted_level) / spread"))
+    storage.replace_table(errors, f"{path}/calibration")
+
+
+def predict_intervals(history: History, model_dir: str, since: date) -> DataFrame:
+    """That model's forecasts of the history's cells from ``since``, with ``lower_fare`` and ``upper_fare``."""
+    path = f"{model_dir}/fare_intervals"
+    calibration = history.cells.sparkSession.read.parquet(f"{path}/calibration")
+    low, high = calibration.selectExpr(*error_bounds().values()).first()
+    return predict(history, path, since).selectExpr(
         "*",
         f"greatest(expm1(predicted_level + spread * ({low}D)), 0) AS lower_fare",
         f"greatest(expm1(predicted_level + spread * ({high}D)), 0) AS upper_fare",

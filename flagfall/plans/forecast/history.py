@@ -57,15 +57,15 @@ class History:
 
     @classmethod
     def of(cls, data: Dataset) -> "History":
-        cells = data.volumes("pulocationid", "hour_no").selectExpr(
-            "pulocationid", "hour_no", "trips", "fares / trips AS mean_fare"
-        )
-        hours = data.hours.withColumns({name: finite(name) for name in MEASURES}).select(
-            "*", F.expr("24 * (pickup_weekday - 1) + hour_of_day AS week_hour"), day_part("hr")
-        )
-        stored = storage.side_by_side(data.spark, *(partial(storage.scratch_table, rows) for rows in (cells, hours)))
+        tables = (_cells(data.volumes("pulocationid", "hour_no")), _hours(data))
+        stored = storage.side_by_side(data.spark, *(partial(storage.scratch_table, rows) for rows in tables))
         return cls(*stored, data.settings)
 
+    @classmethod
+    def from_volumes(cls, volumes: DataFrame, data: Dataset) -> "History":
+        """For a job that has already stored the volumes by zone and hour."""
+        return cls(_cells(volumes), storage.scratch_table(_hours(data)), data.settings)
+
     def before(self, day: date) -> "History":
         """The part that a model may be trained on if it is to be tested from ``day``."""
         if day <= self.settings.start:
@@ -86,3 +86,12 @@ class History:
 
     def cells_in_context(self) -> DataFrame:
         return join_hours(self.cells, self.hours, self.settings)
+
+
+def _cells(volumes: DataFrame) -> DataFrame:
+    return volumes.selectExpr("pulocationid", "hour_no", "trips", "fares / trips AS mean_fare")
+
+
+def _hours(data: Dataset) -> DataFrame:
+    hours = data.hours.withColumns({name: finite(name) for name in MEASURES})
+    return hours.select("*", F.expr("24 * (pickup_weekday - 1) + hour_of_day AS week_hour"), day_part("hr"))

@@ -11,19 +11,28 @@ from pyspark.sql import functions as F
 
 log = logging.getLogger(__name__)
 
-# The 5th and 95th percentile of the standard normal distribution, for use where there are too few errors to learn from.
-NORMAL_BOUNDS = "array(-1.645D, 1.645D)"
+# The 5th and 95th percentile of the standard normal distribution.
+_NORMAL_PERCENTILES = {"lower": -1.645, "upper": 1.645}
 
-_MIN_ERRORS = 100
+# Those percentiles weigh as much as this many observed errors.
+_PRIOR_ERRORS = 20
 
 
-def error_bounds(scaled_error: str) -> Column:
-    """Aggregate: ``bounds``, the two percentiles of a SQL expression.
+def error_percentiles(scaled_error: str) -> list[Column]:
+    """Aggregates: the number of ``errors`` and the two ``percentiles`` of a SQL expression.
 
     Errors are rounded first, so the exact percentile only has to count a few thousand distinct values.
     """
-    learned = f"percentile(rint(1000 * ({scaled_error})) / 1000, array(0.05, 0.95))"
-    return F.expr(f"IF(count({scaled_error}) >= {_MIN_ERRORS}, {learned}, {NORMAL_BOUNDS}) AS bounds")
+    percentiles = f"percentile(rint(1000 * ({scaled_error})) / 1000, array(0.05, 0.95))"
+    return [F.expr(f"count({scaled_error}) AS errors"), F.expr(f"{percentiles} AS percentiles")]
+
+
+def error_bounds() -> dict[str, str]:
+    """SQL for the ``lower`` and ``upper`` bound: the observed percentile, shrunk towards the normal distribution's."""
+    return {
+        end: f"(nvl(errors * percentiles[{place}], 0) + {_PRIOR_ERRORS * normal}D) / (nvl(errors, 0) + {_PRIOR_ERRORS})"
+        for place, (end, normal) in enumerate(_NORMAL_PERCENTILES.items())
+    }
 
 
 def log_coverage(intervals: DataFrame, measure: str) -> None:

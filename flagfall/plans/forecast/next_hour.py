@@ -1,32 +1,68 @@
-"""Live use of the saved models: train once a month, forecast every hour."""
+"""Live use of saved models: train once a month, forecast every hour."""
 
 from dataclasses import replace
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from flagfall import storage
 from flagfall.dataset import Dataset
+from flagfall.frames import literal_table
 from flagfall.functions.clock import first_hour
-from flagfall.plans.forecast import demand_model, fare_model
+from flagfall.plans.forecast import demand, demand_model, fare_model, fares
+from flagfall.plans.forecast.backtest import BASELINES
 from flagfall.plans.forecast.history import LOOKBACK_HOURS, History
 from flagfall.settings import DEFAULTS, Settings, add_months
 
 
+def train_forecast_models(
+    spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS, out_dir: str | None = None
+) -> DataFrame:
+    """Fit the demand and fare models and their intervals to the whole window, and save them in ``models``."""
+    history, folder = History.of(Dataset(spark, data_dir, settings)), f"{storage.output_folder(spark, out_dir)}/models"
+    storage.side_by_side(
+        spark,
+        lambda: demand_model.train(history, f"{folder}/demand"),
+        lambda: fare_model.train(history, f"{folder}/fares"),
+        lambda: demand.train_intervals(history, folder),
+        lambda: fares.train_intervals(history, folder),
+    )
+    return literal_table(spark, [(folder, settings.end)], "model_dir string, trained_until date")
+
+
 def forecast_next_hour(
     spark: SparkSession, data_dir: str, *, model_dir: str, hour: datetime, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Forecast the pickups and mean fare of every zone in one local ``hour``, with models that were saved earlier.
+    """Forecast every zone's pickups and mean fare in one local ``hour``, with 90% intervals, from saved models.
 
-    ``model_dir`` is the ``models`` folder that ``forecast_zone_demand`` and ``forecast_zone_fares`` wrote. Whatever the
-    study window is, only the months that the lagged features reach into are read.
+    ``model_dir`` comes from ``train_forecast_models``; nothing is fitted here, and nothing in it changes. For
+    comparison, ``baseline_trips`` is the zone's mean count at the same hour of the last four weeks.
     """
+    history, day, hour_no = recent_history(spark, data_dir, hour, settings), hour.date(), number_of(hour)
+    all_zones = history.with_empty_cells(hour_no)
+    forecasts = storage.side_by_side(
+        spark,
+        lambda: (demand_model.predict(history, f"{model_dir}/demand", day), "hr", "predicted_trips"),
+        lambda: (demand.predict_intervals(history, model_dir, day), "lower_trips", "upper_trips"),
+        lambda: (fare_model.predict(all_zones, f"{model_dir}/fares", day), "predicted_fare"),
+        lambda: (fares.predict_intervals(all_zones, model_dir, day), "lower_fare", "upper_fare"),
+    )
+    lags = BASELINES["four_week_mean"]
+    same_hours = history.cells.where(F.col("hour_no").isin([hour_no - lag for lag in lags]))
+    zones = same_hours.groupBy("pulocationid").agg(F.expr(f"sum(trips) / {len(lags)} AS baseline_trips"))
+    for forecast, *columns in forecasts:
+        this_hour = forecast.where(f"hour_no = {hour_no}").select("pulocationid", *columns)
+        zones = zones.join(this_hour, "pulocationid", "right")
+    return zones.fillna({"baseline_trips": 0}).selectExpr("pulocationid", "hr", "* EXCEPT (pulocationid, hr)")
+
+
+def recent_history(spark: SparkSession, data_dir: str, hour: datetime, settings: Settings) -> History:
+    """The months that a forecast of ``hour`` looks back into, whatever the study window is."""
     day = hour.date()
     window = replace(settings, start=add_months(day - timedelta(hours=LOOKBACK_HOURS), 0), end=add_months(day, 1))
-    history = History.of(Dataset(spark, data_dir, window))
-    pickups = demand_model.predict(history, f"{model_dir}/demand", day)
-    fares = fare_model.predict(history.with_empty_cells(first_hour(day)), f"{model_dir}/fares", day)
-    return (
-        pickups.join(fares, ["pulocationid", "hour_no", "hr"])
-        .where(f"hour_no = {first_hour(day) + hour.hour}")
-        .select("pulocationid", "hr", "predicted_trips", "predicted_fare")
-    )
+    return History.of(Dataset(spark, data_dir, window))
+
+
+def number_of(hour: datetime) -> int:
+    return first_hour(hour.date()) + hour.hour

@@ -1,4 +1,4 @@
-"""Fitting, saving and applying the generalized linear model inside each forecast."""
+"""Fitting, saving and applying the linear regression inside each forecast."""
 
 from collections.abc import Sequence
 
@@ -12,28 +12,24 @@ from flagfall.storage import materialize
 # A slight ridge penalty keeps rare terms, such as snow on a holiday, from taking wild coefficients.
 _RIDGE = 1e-4
 
-# The label that a linear predictor of 0 stands for in each family.
-_NEUTRAL_LABELS = {"gaussian": 0, "poisson": 1}
 
-
-def fit_and_save(rows: DataFrame, label: str, terms: Sequence[str], family: str, path: str, offset: str = "0") -> None:
-    """Regress the SQL expression ``label`` on SQL ``terms`` and replace the model at ``path``.
+def fit_and_save(rows: DataFrame, label: str, terms: Sequence[str], path: str, weight: str = "1") -> None:
+    """Regress ``label`` on ``terms`` with a ``weight``, all SQL expressions, and replace the model at ``path``.
 
     One neutral example is added as a prior, so that with nothing else to learn from, the model corrects nothing.
     """
     design = rows.selectExpr(
         f"double({label}) AS label",
-        f"double({offset}) AS offset",
+        f"double({weight}) AS weight",
         f"array({', '.join(f'double({term})' for term in terms)}) AS features",
     )
-    neutral = rows.sparkSession.sql(f"SELECT {_NEUTRAL_LABELS[family]}D, 0D, array_repeat(0D, {len(terms)})")
+    neutral = rows.sparkSession.sql(f"SELECT 0D, 1D, array_repeat(0D, {len(terms)})")
     examples = materialize(design.union(neutral)).withColumn("features", array_to_vector("features"))
-    estimator = GeneralizedLinearRegression(family=family, offsetCol="offset", regParam=_RIDGE, tol=1e-4)
-    estimator.fit(examples).write().overwrite().save(path)
+    GeneralizedLinearRegression(weightCol="weight", regParam=_RIDGE).fit(examples).write().overwrite().save(path)
 
 
 def saved_predictor(path: str, terms: Sequence[str]) -> Column:
-    """The linear predictor of the saved model, without its offset, as a native expression instead of a vector UDF."""
+    """The prediction of the saved model, as a native expression instead of a vector UDF."""
     model = GeneralizedLinearRegressionModel.load(path)
     products = (f"({weight}D) * double({term})" for weight, term in zip(model.coefficients, terms, strict=True))
     return F.expr(f"{model.intercept}D + {' + '.join(products)}")

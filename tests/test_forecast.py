@@ -1,21 +1,30 @@
 """Held-out accuracy and freedom from leaks of the forecasts, and the advice that is built on them."""
 
 import math
+from dataclasses import replace
 from datetime import date, datetime, timedelta
+from functools import partial
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from numpy.linalg import norm
 
-from flagfall.plans.earnings.optimizer import Economics, driver_earnings_optimizer
+from flagfall import storage
+from flagfall.frames import literal_table
+from flagfall.operators.ranking import top_per_group
+from flagfall.plans.earnings.optimizer import Economics, advise_next_hour, driver_earnings_optimizer
+from flagfall.plans.earnings.valuation import Valuation
 from flagfall.plans.forecast.demand import forecast_demand_intervals, forecast_zone_demand
 from flagfall.plans.forecast.fares import forecast_fare_intervals, forecast_zone_fares
-from flagfall.plans.forecast.next_hour import forecast_next_hour
-from flagfall.schemas import PICKUP
+from flagfall.plans.forecast.next_hour import forecast_next_hour, train_forecast_models
+from flagfall.plans.forecast.rolling import forecast_rolling_backtest
+from flagfall.schemas import DROPOFF, PICKUP
 from flagfall.settings import Settings
 from tests import town
-from tests.compare import query, rows
+from tests.compare import assert_same, query, rows
 from tests.town import trip
 
 SETTINGS = Settings(start=date(2025, 1, 1), end=date(2025, 7, 1), last_zone=5)
@@ -70,6 +79,52 @@ def test_a_burst_of_copies_hardly_moves_the_forecasts(spark, busy_trips, busy_to
     assert [row[-1] for row in after] == pytest.approx([row[-1] for row in before], rel=0.25)
 
 
+@pytest.mark.parametrize("since", [datetime(2025, 4, 1), datetime(2025, 6, 1)], ids=["in training", "after it"])
+def test_a_lasting_twentyfold_rise_is_followed(spark, busy_trips, tmp_path, since):
+    thinned = [record for number, record in enumerate(busy_trips) if record[PICKUP] >= since or number % 20 == 0]
+    found = forecast_zone_demand(spark, town.build(tmp_path, thinned, weather_responses=WEATHER), settings=SETTINGS)
+    predicted, actual = found.selectExpr("sum(predicted_trips)", "sum(actual_trips)").first()
+    assert predicted == pytest.approx(actual, rel=0.25)
+
+
+def test_all_four_forecasts_beat_their_baselines_with_100_000_trips_a_month(spark, tmp_path):
+    """Independent draws in 263 zones of very different size, with a daily and a weekly rhythm, growth and rain."""
+    dice, hours, settings = np.random.default_rng(9), pd.DatetimeIndex(HOURS), replace(SETTINGS, last_zone=263)
+    rhythm = (1.2 + np.sin(hours.hour / 4)) * np.where(hours.weekday >= 5, 0.7, 1.1) * (1 + 0.3 * RAIN)
+    sizes, usual_fares = 16 / np.arange(1, 264), dice.uniform(10, 50, 263)
+    counts = dice.poisson(np.outer(rhythm * np.linspace(0.9, 1.2, len(hours)), sizes))
+    hour, zone = np.divmod(np.repeat(np.arange(counts.size), counts.ravel()), 263)
+    paid, times = dice.lognormal(np.log(usual_fares[zone]), 0.5), hours.to_numpy("datetime64[us]")[hour]
+    zones = dict.fromkeys(("pulocationid", "dolocationid"), zone.astype(np.int32) + 1)
+    data_dir = town.build(tmp_path, weather_responses=WEATHER)
+    trips = pa.table({PICKUP: times, DROPOFF: times, "fare_amount": paid, "trip_distance": paid / 5, **zones})
+    pq.write_table(trips, f"{data_dir}/trips_v3.parquet/many.parquet")
+
+    jobs = (forecast_zone_demand, forecast_demand_intervals, forecast_zone_fares, forecast_fare_intervals)
+    results = storage.side_by_side(spark, *(partial(job, spark, data_dir, settings=settings) for job in jobs))
+    demand, demand_bounds, fares, fare_bounds = (result.toArrow().to_pandas() for result in results)
+    is_training = hours < "2025-06-01"
+    past_counts = counts[is_training]
+    past_fares = pd.Series(paid)[is_training[hour]].groupby((263 * hour + zone)[is_training[hour]]).mean()
+
+    actual, usual = demand.actual_trips, past_counts.reshape(-1, 24, 263).mean(axis=0)
+    assert actual.sum() >= 100_000 and demand.predicted_trips.sum() == pytest.approx(actual.sum(), rel=0.05)
+    baseline = usual[demand.hr.dt.hour, demand.pulocationid - 1]
+    assert norm(demand.predicted_trips - actual) < 0.97 * norm(baseline - actual)
+
+    actual, lower, upper = demand_bounds.actual_trips, demand_bounds.lower_trips, demand_bounds.upper_trips
+    baseline = np.quantile(past_counts, [0.05, 0.95], axis=0, method="inverted_cdf")[:, demand_bounds.pulocationid - 1]
+    assert actual.between(lower, upper).mean() >= 0.87
+    assert interval_score(actual, lower, upper) < interval_score(actual, *baseline)
+
+    actual = fares.actual_fare
+    assert (fares.predicted_fare - actual).abs().mean() < 0.9 * (past_fares.mean() - actual).abs().mean()
+
+    actual, lower, upper = fare_bounds.actual_fare, fare_bounds.lower_fare, fare_bounds.upper_fare
+    assert 0.85 <= actual.between(lower, upper).mean() <= 0.95
+    assert interval_score(actual, lower, upper) < interval_score(actual, *np.quantile(past_fares, [0.05, 0.95]))
+
+
 def test_the_demand_model_does_no_harm_where_trips_are_very_few(spark, sample_tables):
     data_dir = sample_tables / "sf0.001"
     found = forecast_zone_demand(spark, str(data_dir)).toArrow().to_pandas()
@@ -135,21 +190,88 @@ def test_trips_from_an_hour_on_do_not_affect_its_forecast(spark, busy_trips, bus
 
 
 def test_saved_models_give_the_same_forecast_before_the_hour_has_happened(spark, busy_trips, busy_town, tmp_path):
-    hour, out_dir = datetime(2025, 6, 1, 8), str(tmp_path / "out")
-    demand, fares = (
-        job(spark, busy_town, settings=SETTINGS, out_dir=out_dir).where(f"hr = TIMESTAMP_NTZ '{hour}'")
-        for job in (forecast_zone_demand, forecast_zone_fares)
-    )
+    hour = datetime(2025, 6, 1, 8)
+    saved = train_forecast_models(spark, busy_town, settings=replace(SETTINGS, end=date(2025, 6, 1))).first()
+    so_far = town.build(tmp_path, [record for record in busy_trips if record[PICKUP] < hour], weather_responses=WEATHER)
+    live = forecast_next_hour(spark, so_far, model_dir=saved.model_dir, hour=hour, settings=SETTINGS)
+    live = live.toArrow().to_pandas().set_index("pulocationid").sort_index()
+    same_hours = training_counts(busy_trips).loc[[hour - timedelta(weeks=back) for back in range(1, 5)]]
+    assert live.baseline_trips.tolist() == same_hours.mean().tolist()
+
+    jobs = (forecast_zone_demand, forecast_demand_intervals, forecast_zone_fares, forecast_fare_intervals)
+    for result in storage.side_by_side(spark, *(partial(job, spark, busy_town, settings=SETTINGS) for job in jobs)):
+        scored = result.where(f"hr = TIMESTAMP_NTZ '{hour}'").drop("hr").toArrow().to_pandas().set_index("pulocationid")
+        shared = scored.columns.intersection(live.columns)
+        assert len(scored) and len(shared)
+        np.testing.assert_allclose(live.loc[scored.index, shared], scored[shared], atol=1e-6)
+
+
+def test_each_origin_of_the_backtest_is_scored_like_a_last_month(spark, busy_town):
+    origins = [date(2025, 4, 1), date(2025, 6, 1)]
+    found = forecast_rolling_backtest(spark, busy_town, settings=SETTINGS, origins=origins)
+    april = forecast_zone_demand(spark, busy_town, settings=replace(SETTINGS, end=date(2025, 5, 1)))
+    assert_same(found.where("month(origin) = 4").select(april.columns).toArrow(), april.toArrow())
+    for origin, month in found.toArrow().to_pandas().groupby("origin"):
+        assert len(month) == 5 * 720 and set(month.hr.dt.month) == {origin.month}
+        assert month.predicted_fare.isna().equals(month.actual_trips == 0)
+        assert month.demand_rmse.unique() == pytest.approx([norm(month.predicted_trips - month.actual_trips) / 60])
+        assert month.fare_mae.unique() == pytest.approx([(month.predicted_fare - month.actual_fare).abs().mean()])
+
+
+@pytest.fixture(scope="module")
+def optimized(spark, busy_town, tmp_path_factory):
+    """The optimizer's advice and its output folder."""
+    out_dir = str(tmp_path_factory.mktemp("optimized"))
+    return driver_earnings_optimizer(spark, busy_town, settings=SETTINGS, out_dir=out_dir), out_dir
+
+
+def test_saved_models_give_the_same_advice_before_the_hour_has_happened(spark, busy_trips, optimized, tmp_path):
+    (advice, out_dir), hour = optimized, datetime(2025, 6, 20, 17)
     so_far = town.build(tmp_path, [record for record in busy_trips if record[PICKUP] < hour], weather_responses=WEATHER)
-    live = forecast_next_hour(spark, so_far, model_dir=f"{out_dir}/models", hour=hour, settings=SETTINGS).collect()
-    trips_by_zone, fares_by_zone = ({row.pulocationid: row[column] for row in live} for column in (-2, -1))
-    assert trips_by_zone == pytest.approx(dict(rows(demand, "pulocationid", "predicted_trips")))
-    scored_fares = dict(rows(fares, "pulocationid", "predicted_fare"))
-    assert scored_fares and {zone: fares_by_zone[zone] for zone in scored_fares} == pytest.approx(scored_fares)
+    live = advise_next_hour(spark, so_far, model_dir=f"{out_dir}/models", hour=hour, settings=SETTINGS)
+    assert_same(live.toArrow(), advice.where(f"hr = TIMESTAMP_NTZ '{hour}'").toArrow())
+
+
+def test_a_distant_zone_without_a_common_border_is_advised_if_it_pays(spark, tmp_path):
+    """The island, zone 5, is 25 minutes from zone 1 and 95 from zone 4, and its fares are ten times theirs."""
+    routes = [(1, 5, 25, 12.0), (5, 1, 25, 120.0), (4, 1, 70, 12.0)]
+    trips = [
+        trip(str(hour), minutes, pulocationid=start, dolocationid=end, fare_amount=fare)
+        for hour in HOURS
+        for start, end, minutes, fare in routes * 3
+    ]
+    first = driver_earnings_optimizer(spark, town.build(tmp_path, trips), settings=SETTINGS).where("zone_rank = 1")
+    choices = first.select("current_zone", "target_zone", "drive_minutes", "hours_ahead").distinct()
+    assert rows(choices.where("current_zone IN (1, 4)")) == [(1, 5, 25.0, 0), (4, 5, 95.0, 2)]
+
+
+def test_pruning_by_the_bar_changes_no_rank_and_a_move_is_realized_on_arrival(spark, out_dir):
+    dice, zones = np.random.default_rng(3), range(1, 21)
+    moves = [(a, b, float(dice.integers(9) * 10), False) for a in zones for b in zones if dice.random() < a / 20]
+    schema = "current_zone long, target_zone long, route_minutes double, enters_toll_area boolean"
+    literal_table(spark, moves, schema).write.parquet(f"{out_dir}/moves")
+    ride = ["10D AS ride_minutes", "0D AS ride_miles", "0D AS tip_rate", "0D AS rivals", "1D + id % 5 AS usual_pickups"]
+    rides = spark.range(20 * 48).selectExpr("id div 48 + 1 AS pulocationid", "id % 48 AS day_part", *ride)
+    rides.write.parquet(f"{out_dir}/rides")
+    forecasts = spark.range(20 * 4).selectExpr(
+        "id div 4 + 1 AS pulocationid",
+        "id % 4 AS hour_no",
+        "TIMESTAMP_NTZ '1970-01-01' + INTERVAL 1 HOUR * (id % 4) AS hr",
+        *(f"double(id % 3) AS {case}_trips" for case in ("predicted", "lower", "upper")),
+        *(f"double(id % 7 * 5) AS {case}_fare" for case in ("predicted", "lower", "upper")),
+        "6D AS actual_trips",
+        "100D * (id % 4) AS actual_fare",
+    )
+    valuation = Valuation(spark, out_dir, Settings(last_zone=20), Economics(cost_per_mile=0.5))
+    preference = "cautious_net_per_hour DESC, drive_minutes, target_zone"
+    unpruned = top_per_group(valuation.all_moves(forecasts), ["hour_no", "current_zone"], preference, 3, "zone_rank")
+    assert rows(valuation.best_moves(forecasts), *unpruned.columns) == rows(unpruned)
+    hour_long = valuation.realized(valuation.all_moves(forecasts).where("drive_minutes = 60"), forecasts)
+    assert rows(hour_long.select("hour_no", "realized_net_per_hour").distinct()) == [(0, 70.5), (1, 145.5), (2, 220.5)]
 
 
-def test_the_advice_leads_to_the_zone_that_pays_and_beats_staying_put(spark, busy_town, out_dir):
-    advice = driver_earnings_optimizer(spark, busy_town, settings=SETTINGS, out_dir=out_dir).toArrow().to_pandas()
+def test_the_advice_leads_to_the_zone_that_pays_and_beats_staying_put(spark, optimized):
+    advice, out_dir = optimized[0].toArrow().to_pandas(), optimized[1]
     first = advice[advice.zone_rank == 1]
     assert len(first) == 5 * 720
     assert set(first[first.current_zone <= 4].target_zone) == {3}
