@@ -17,11 +17,6 @@ from flagfall.settings import Settings
 
 log = logging.getLogger(__name__)
 
-# A record beyond any of these is taken for a meter fault.
-MAX_RIDE_DOLLARS = 1_000
-_MAX_RIDE_MILES = 200
-_MAX_RIDE_HOURS = 6
-
 
 def rules(settings: Settings) -> dict[str, str]:
     """Each rule's name and the SQL condition under which a trip breaks it."""
@@ -52,12 +47,6 @@ def keep_rejected(trips: DataFrame, settings: Settings) -> DataFrame:
     return trips.where(~is_clean(settings)).selectExpr("*", *flags)
 
 
-def is_plausible() -> Column:
-    """Whether a clean trip could be a real ride and not a meter fault. Only estimates of a typical ride use this."""
-    in_time = f"{DROPOFF} - {PICKUP} <= INTERVAL {_MAX_RIDE_HOURS} HOURS"
-    return F.expr(f"fare_amount <= {MAX_RIDE_DOLLARS} AND trip_distance <= {_MAX_RIDE_MILES} AND {in_time}")
-
-
 def outcome_counts(settings: Settings) -> list[Column]:
     """Aggregates: the trips breaking each rule, and ``any_rule + undecided + kept = total``."""
     breaks_any = _breaks_any(settings)

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flagfall.dataset import Dataset
+from flagfall.frames import literal_table, union_all
 from flagfall.functions.clock import year_month
 from flagfall.functions.numeric import money_sum, percent
-from flagfall.operators.cleaning import is_plausible
 from flagfall.operators.graphs import hops_from_seeds
 from flagfall.operators.joins import join_zones
 from flagfall.operators.volumes import add_up
@@ -63,8 +63,42 @@ def crz_related_trips(spark: SparkSession, data_dir: str, *, settings: Settings
 def crz_substitution(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Compare the distance and duration of trips that touch the toll area, before and after the toll."""
     data = Dataset(spark, data_dir, settings)
-    routes = data.volumes("pulocationid", "dolocationid", "post_congestion_pricing")
-    return compare_related_trips(data.with_both_toll_flags(routes))
+    routes = data.flagged_volumes("dolocationid", "post_congestion_pricing")
+    return compare_related_trips(data.with_toll_flag(routes, "dropoff"))
+
+
+def crz_route_mix(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
+    """Split the change in trips that touch the toll area into a shift between routes and a change within them.
+
+    If short hops vanished, the mean grows through ``mix_change`` although no route got longer. This is Kitagawa's
+    decomposition (1955). A route that one period lacks has no share there and keeps its mean from the other.
+    """
+    data = Dataset(spark, data_dir, settings)
+    routes = data.with_toll_flag(data.flagged_volumes("dolocationid", "post_congestion_pricing"), "dropoff")
+    outcomes = routes.where(_TOUCHES_TOLL_AREA).selectExpr(
+        "*", "stack(3, 'distance', miles, 'minutes', minutes, 'fare', fares) AS (outcome, total)"
+    )
+    sides = outcomes.groupBy("outcome", "pulocationid", "dolocationid").agg(
+        F.expr("sum(IF(post_congestion_pricing, 0, trips)) AS n0"),
+        F.expr("sum(IF(post_congestion_pricing, trips, 0)) AS n1"),
+        F.expr("min_by(total / trips, post_congestion_pricing) AS m0"),
+        F.expr("max_by(total / trips, post_congestion_pricing) AS m1"),
+    )
+
+    def weighted(count: str, value: str) -> str:
+        return f"try_divide(sum({count} * ({value})) FILTER (WHERE {count} > 0), sum({count}))"
+
+    every_outcome = literal_table(spark, [("distance",), ("minutes",), ("fare",)], "outcome string")
+    return (
+        union_all(sides, every_outcome)
+        .groupBy("outcome")
+        .agg(
+            F.expr(f"{weighted('n0', 'm0')} AS mean_before"),
+            F.expr(f"{weighted('n1', 'm1')} AS mean_after"),
+            F.expr(f"({weighted('n1', 'm0 + m1')} - {weighted('n0', 'm0 + m1')}) / 2 AS mix_change"),
+            F.expr(f"({weighted('n1', 'm1 - m0')} + {weighted('n0', 'm1 - m0')}) / 2 AS within_change"),
+        )
+    )
 
 
 def crz_flow_monthly(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
@@ -91,18 +125,28 @@ def crz_flow_monthly(spark: SparkSession, data_dir: str, *, settings: Settings =
 
 
 def toll_area_speed(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
-    """Show whether the toll sped traffic up: miles per hour wholly inside and wholly outside, by hour of day."""
+    """Show whether the toll sped traffic up: miles per hour wholly inside and wholly outside, by hour of day.
+
+    Every clean trip that takes any time counts. ``mph`` is all miles over all hours, which one absurd record can sway.
+    ``typical_mph`` comes from the mean of ln(1 + speed), which it cannot, and ``change_percent`` compares that.
+    """
     data = Dataset(spark, data_dir, settings)
-    rides = data.with_both_toll_flags(data.trips.where(is_plausible()).where("trip_micros > 0"))
-    speeds = [
-        F.expr(f"60 * sum(trip_distance) FILTER (WHERE {period}) / sum(trip_minutes) FILTER (WHERE {period}) AS {name}")
-        for name, period in (("mph_before", "NOT post_congestion_pricing"), ("mph_after", "post_congestion_pricing"))
+    speeds = {
+        "mph": "60 * sum(trip_distance) {period} / sum(trip_minutes) {period}",
+        "typical_mph": "expm1(avg(log1p(60 * trip_distance / trip_minutes)) {period})",
+    }
+    periods = {"before": "NOT post_congestion_pricing", "after": "post_congestion_pricing"}
+    measures = [
+        F.expr(speed.format(period=f"FILTER (WHERE {period})")).alias(f"{name}_{when}")
+        for name, speed in speeds.items()
+        for when, period in periods.items()
     ]
     return (
-        rides.where("pickup_is_crz_zone = dropoff_is_crz_zone")
+        data.with_both_toll_flags(data.trips.where("trip_micros > 0"))
+        .where("pickup_is_crz_zone = dropoff_is_crz_zone")
         .groupBy(F.expr("pickup_is_crz_zone AS in_toll_area"), "pickup_hour")
-        .agg(F.expr("count(*) AS trips"), *speeds)
-        .withColumn("change_percent", percent("mph_after - mph_before", "mph_before"))
+        .agg(F.expr("count(*) AS trips"), *measures)
+        .withColumn("change_percent", percent("typical_mph_after - typical_mph_before", "typical_mph_before"))
     )
 
 

@@ -4,7 +4,7 @@ Every estimator starts from volumes by zone and day. That table has the same siz
 trillion, so the scan is the only step that grows with the data.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flagfall.dataset import Dataset
@@ -26,6 +26,18 @@ def zone_groups(data: Dataset) -> DataFrame:
     return zones.withColumnRenamed("is_crz_zone", "treated")
 
 
+def whole_weeks(settings: Settings) -> range:
+    """The window's whole weeks. Week 0 starts with the toll."""
+    if min(settings.days_before_toll, settings.days_after_toll) < 7:
+        raise ValueError("The study window needs a whole week on each side of the toll's start")
+    return range(-(settings.days_before_toll // 7), settings.days_after_toll // 7)
+
+
+def toll_week(settings: Settings) -> Column:
+    """The ``week`` of ``pickup_date`` in that numbering."""
+    return F.expr(f"floor(datediff(pickup_date, DATE '{settings.toll_start}') / 7) AS week")
+
+
 def contrast(changes: DataFrame, *keys: str) -> DataFrame:
     """The treated zones' mean ``change`` minus the controls', with a standard error that takes zones as the sample."""
     groups = {"treated": "FILTER (WHERE treated)", "control": "FILTER (WHERE NOT treated)"}

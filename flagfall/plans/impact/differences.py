@@ -13,7 +13,7 @@ from flagfall.operators.enrichment import with_zone_names
 from flagfall.operators.grids import repeat_for
 from flagfall.operators.joins import spread
 from flagfall.operators.volumes import add_up
-from flagfall.plans.impact.design import contrast, zone_days, zone_groups
+from flagfall.plans.impact.design import contrast, toll_week, whole_weeks, zone_days, zone_groups
 from flagfall.settings import DEFAULTS, Settings
 
 PLACEBO_SPACING_WEEKS = 13
@@ -43,7 +43,7 @@ def estimate_effects(days: DataFrame, zones: DataFrame, settings: Settings) -> D
     """One row per outcome and control group. ``zones`` needs ``pickup_borough``."""
     in_borough = F.when(F.col("treated") | (F.col("pickup_borough") == settings.toll_borough), F.col("treated"))
     designs = F.stack(F.lit(2), F.lit("all"), F.col("treated"), F.lit(settings.toll_borough.lower()), in_borough)
-    changes = _changes(days, zones, _whole_weeks(settings), range(1), settings)
+    changes = _changes(days, zones, whole_weeks(settings), range(1), settings)
     return contrast(
         changes.select("outcome", "change", designs.alias("control_group", "treated")), "outcome", "control_group"
     )
@@ -51,8 +51,7 @@ def estimate_effects(days: DataFrame, zones: DataFrame, settings: Settings) -> D
 
 def estimate_placebos(days: DataFrame, zones: DataFrame, settings: Settings) -> DataFrame:
     """One row per outcome and false date, from the weeks before the toll only."""
-    weeks, spacing = range(_whole_weeks(settings).start, 0), PLACEBO_SPACING_WEEKS
-    changes = _changes(days, zones, weeks, range(weeks.start + spacing, 1 - spacing, spacing), settings)
+    changes = _changes(days, zones, range(whole_weeks(settings).start, 0), placebo_weeks(settings), settings)
     return contrast(changes, "outcome", "start_week").selectExpr(
         "outcome", f"date_add(DATE '{settings.toll_start}', 7 * start_week) AS placebo_date", "effect", "std_error"
     )
@@ -65,7 +64,7 @@ def bootstrap_effect(days: DataFrame, zones: DataFrame, settings: Settings) -> D
     therefore the same for any order of the input, and after any retry of a task.
     """
     groups = (
-        _changes(days, zones, _whole_weeks(settings), range(1), settings)
+        _changes(days, zones, whole_weeks(settings), range(1), settings)
         .where("outcome = 'trips' AND treated IS NOT NULL")
         .groupBy("treated")
         .agg(
@@ -95,11 +94,10 @@ def bootstrap_effect(days: DataFrame, zones: DataFrame, settings: Settings) -> D
     )
 
 
-def _whole_weeks(settings: Settings) -> range:
-    """The window's whole weeks. Week 0 starts with the toll."""
-    if min(settings.days_before_toll, settings.days_after_toll) < 7:
-        raise ValueError("The study window needs a whole week on each side of the toll's start")
-    return range(-(settings.days_before_toll // 7), settings.days_after_toll // 7)
+def placebo_weeks(settings: Settings) -> range:
+    """The weeks of the false start dates. Each leaves a whole spacing of untolled weeks on both sides."""
+    spacing = PLACEBO_SPACING_WEEKS
+    return range(whole_weeks(settings).start + spacing, 1 - spacing, spacing)
 
 
 def _changes(days: DataFrame, zones: DataFrame, weeks: range, start_weeks: range, settings: Settings) -> DataFrame:
@@ -107,8 +105,7 @@ def _changes(days: DataFrame, zones: DataFrame, weeks: range, start_weeks: range
 
     A week without trips has the level 0 and adds nothing to either sum, so the empty weeks are never built.
     """
-    week = F.expr(f"floor(datediff(pickup_date, DATE '{settings.toll_start}') / 7) AS week")
-    volumes = add_up(days, "pulocationid", week).where(f"week >= {weeks.start} AND week < {weeks.stop}")
+    volumes = add_up(days, "pulocationid", toll_week(settings)).where(f"week >= {weeks.start} AND week < {weeks.stop}")
     weight = f"1 / IF(week >= start_week, {weeks.stop} - start_week, {weeks.start} - start_week)"
     keys, outcomes = [*zones.columns, "start_week"], ["trips", "fares"]
     return (

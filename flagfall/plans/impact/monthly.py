@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from flagfall.dataset import Dataset
 from flagfall.functions.clock import year_month
+from flagfall.operators.joins import broadcast_within
+from flagfall.operators.ranking import top_per_group
 from flagfall.plans.impact.design import contrast, monthly_levels, zone_days, zone_groups
 from flagfall.settings import DEFAULTS, Settings
 from flagfall.storage import materialize
@@ -24,45 +26,32 @@ def toll_event_study(spark: SparkSession, data_dir: str, *, settings: Settings =
 def matched_control_zones(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Match each tolled zone with the three untouched zones that were most like it, and compare their later change."""
     data = Dataset(spark, data_dir, settings)
-    return match_controls(monthly_levels(zone_days(data), zone_groups(data), settings))
+    return match_controls(materialize(monthly_levels(zone_days(data), zone_groups(data), settings)), settings)
 
 
-def trace_effect(levels: DataFrame) -> DataFrame:
-    base = "max(IF(months_from_toll = -1, level, NULL)) OVER (PARTITION BY pulocationid)"
-    changes = levels.select(year_month(), "months_from_toll", "treated", F.expr(f"level - {base} AS change"))
-    effects = contrast(changes, "year_month", "months_from_toll")
-    return effects.drop("treated_zones", "control_zones").orderBy("months_from_toll")
+def trace_effect(levels: DataFrame, *keys: str) -> DataFrame:
+    """The event study of monthly levels, separately for each value of ``keys``."""
+    base = f"max(IF(months_from_toll = -1, level, NULL)) OVER (PARTITION BY {', '.join(['pulocationid', *keys])})"
+    changes = levels.select(*keys, year_month(), "months_from_toll", "treated", F.expr(f"level - {base} AS change"))
+    effects = contrast(changes, *keys, "year_month", "months_from_toll")
+    return effects.drop("treated_zones", "control_zones").orderBy(*keys, "months_from_toll")
 
 
-def match_controls(levels: DataFrame) -> DataFrame:
-    """The nearest candidates by Euclidean distance between monthly levels before the toll; ties go to the lower id.
-
-    The search is exact. There is at most one candidate per real zone, so their profiles reach every treated zone as
-    one array, and only the best matches become rows.
-    """
-    before = "FILTER (WHERE months_from_toll < 0)"
-    profiles = materialize(
-        levels.groupBy("pulocationid", "treated", "crz_overlap_fraction").agg(
-            F.expr(f"sort_array(collect_list(struct(months_from_toll, level)) {before}).level AS profile"),
-            F.expr(f"avg(level) FILTER (WHERE months_from_toll >= 0) - avg(level) {before} AS change"),
-        )
-    )
-    candidates = profiles.where("crz_overlap_fraction = 0").selectExpr(
-        "collect_list(struct(pulocationid, profile, change))"
+def match_controls(levels: DataFrame, settings: Settings) -> DataFrame:
+    """The nearest candidates by Euclidean distance between monthly levels before the toll; ties go to the lower id."""
+    candidates = levels.where("crz_overlap_fraction = 0").selectExpr(
+        "months_from_toll", "pulocationid AS control_zone", "level AS control_level"
     )
-    distance = "sqrt(aggregate(zip_with(profile, c.profile, (a, b) -> (a - b) * (a - b)), 0D, (total, x) -> total + x))"
-    match = f"struct({distance} AS distance, c.pulocationid AS zone, change - c.change AS effect)"
-    compared = f"transform(candidates, c -> {match})"
-    ranked = f"sort_array(transform({compared}, m -> struct(round(m.distance, 9), m.zone, m AS match))).match"
-    return (
-        profiles.where("treated")
-        .withColumn("candidates", candidates.scalar())
-        .selectExpr("pulocationid", f"posexplode(slice({ranked}, 1, {MATCHES_PER_ZONE})) AS (position, match)")
-        .selectExpr(
-            "pulocationid AS treated_zone",
-            "position + 1 AS match_rank",
-            "match.zone AS control_zone",
-            "match.distance",
-            "match.effect",
+    before, after = "FILTER (WHERE months_from_toll < 0)", "FILTER (WHERE months_from_toll >= 0)"
+    pairs = (
+        levels.where("treated")
+        .join(broadcast_within(candidates, settings.last_zone * settings.months), "months_from_toll")
+        .withColumn("gap", F.expr("level - control_level"))
+        .groupBy(F.expr("pulocationid AS treated_zone"), "control_zone")
+        .agg(
+            F.expr(f"sqrt(coalesce(sum(gap * gap) {before}, 0)) AS distance"),
+            F.expr(f"avg(gap) {after} - avg(gap) {before} AS effect"),
         )
     )
+    nearest = top_per_group(pairs, ["treated_zone"], "round(distance, 9), control_zone", MATCHES_PER_ZONE, "match_rank")
+    return nearest.select("treated_zone", "match_rank", "control_zone", "distance", "effect")

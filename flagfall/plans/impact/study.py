@@ -1,41 +1,26 @@
-"""The whole impact study: all estimators from one scan of the trips, and a verdict per outcome.
-
-An effect is only reported if two designs with different weaknesses agree on it. Difference in differences assumes that
-tolled and other zones would have moved in parallel. The controlled time series drops that assumption, and assumes
-instead that any drift between them would have continued in a straight line. A placebo date in the middle of the
-untolled period shows how far the first assumption holds.
-"""
+"""The whole impact study: all estimators from one scan of all clean trips, and a verdict per outcome."""
 
 import logging
 from collections.abc import Mapping
-from datetime import date, timedelta
+from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flagfall import storage
 from flagfall.dataset import Dataset
-from flagfall.frames import literal_table, union_all
-from flagfall.operators.cleaning import is_plausible
+from flagfall.frames import union_all
 from flagfall.operators.enrichment import with_zone_names
-from flagfall.operators.ranking import best_per_key
+from flagfall.operators.volumes import totals
 from flagfall.plans.impact import differences, monthly, time_series
 from flagfall.plans.impact.design import monthly_levels, zone_groups
-from flagfall.plans.impact.trip_patterns import pattern_effects
+from flagfall.plans.impact.trip_patterns import PATTERNS, pattern_effects
+from flagfall.plans.impact.verdicts import weigh_evidence
 from flagfall.settings import DEFAULTS, Settings
 
 log = logging.getLogger(__name__)
 
-_Z_95 = 1.96
-
-_OUTCOMES = (
-    ("trips", "demand", "log points"),
-    ("fares", "revenue", "log points"),
-    ("distance", "trip pattern", "miles per trip"),
-    ("minutes", "trip pattern", "minutes per trip"),
-    ("fare", "trip pattern", "dollars per trip"),
-)
-
 
 def toll_impact_study(
     spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS, out_dir: str | None = None
@@ -43,107 +28,76 @@ def toll_impact_study(
     """Assess the toll's effect on demand, revenue and trip patterns, and save verdict and evidence in ``impact``."""
     folder = f"{storage.output_folder(spark, out_dir)}/impact"
     evidence = storage.replace_tables(gather_evidence(Dataset(spark, data_dir, settings)), folder)
-    verdicts = storage.replace_table(weigh_evidence(_headline_estimates(evidence, settings)), f"{folder}/verdicts")
+    estimates = _estimates_by_role(evidence)
+    verdicts = storage.replace_table(weigh_evidence(estimates, settings.months), f"{folder}/verdicts")
     for row in verdicts.collect():
         log.info("Toll effect on %s: %s (%s %s)", row.outcome, row.verdict, row.effect, row.unit)
     return verdicts
 
 
 def gather_evidence(data: Dataset) -> dict[str, DataFrame]:
-    """Every estimate and diagnostic by name.
+    """Every estimate and diagnostic by name. Those that are also single jobs equal their results.
 
-    Records of meter faults count as trips but stay out of the other outcomes, since a single ride of 20,000 miles would
-    move a day's mean more than any toll.
+    One recorded ride of 20,000 miles can move a mean more than any toll. ``log_trip_patterns`` therefore repeats the
+    regression of single trips on ln(1 + x), as a cross-check that such rides hardly affect.
     """
     settings = data.settings
+    logs = {"miles": "trip_distance", "minutes": "trip_minutes", "fares": "fare_amount"}
+    log_totals = [F.expr(f"sum(log1p({column})) AS log_{name}") for name, column in logs.items()]
     days, zones = storage.side_by_side(
         data.spark,
-        lambda: storage.materialize(data.volumes("pulocationid", "pickup_date", is_plausible().alias("plausible"))),
+        lambda: storage.materialize(data.trips.groupBy("pulocationid", "pickup_date").agg(*totals(), *log_totals)),
         lambda: storage.materialize(with_zone_names(zone_groups(data), data.zone_lookup, settings)),
     )
-    rides = days.where("plausible")
-    days = days.withColumn("fares", F.expr("IF(plausible, fares, 0)"))
-    untolled = rides.where(f"pickup_date < DATE '{settings.toll_start}'")
-    patterns, pattern_placebos, matches = storage.side_by_side(
+    log_days = days.withColumns({name: F.col(f"log_{name}") for name in logs})
+    patterns, log_patterns, pattern_placebos = storage.side_by_side(
         data.spark,
-        lambda: pattern_effects(rides, zones, settings.toll_start, settings),
-        lambda: pattern_effects(untolled, zones, _placebo_date(settings), settings),
-        lambda: monthly.match_controls(monthly_levels(days, zones, settings)),
+        partial(pattern_effects, days, zones, settings.toll_start, settings),
+        partial(pattern_effects, log_days, zones, settings.toll_start, settings),
+        partial(_pattern_placebos, days, zones, settings),
     )
+    months = storage.materialize(monthly_levels(days, zones, settings))
     return {
         "difference_in_differences": differences.estimate_effects(days, zones, settings),
-        "placebo_dates": differences.estimate_placebos(days, zones, settings),
+        "placebo_dates": union_all(differences.estimate_placebos(days, zones, settings), *pattern_placebos),
         "bootstrap": differences.bootstrap_effect(days, zones, settings),
-        "event_study": monthly.trace_effect(monthly_levels(days, zones, settings)),
-        "matched_controls": matches,
+        "event_study": monthly.trace_effect(_levels_of_all_outcomes(months), "outcome"),
+        "matched_controls": monthly.match_controls(months, settings),
         "borough_breaks": time_series.borough_breaks(with_zone_names(days, data.zone_lookup, settings), settings),
-        "controlled_breaks": time_series.controlled_breaks(rides, zones, data.hours, settings),
+        "controlled_breaks": time_series.controlled_breaks(days, zones, data.hours, settings),
         "trip_patterns": patterns,
-        "trip_pattern_placebos": pattern_placebos,
+        "log_trip_patterns": log_patterns,
     }
 
 
-def weigh_evidence(estimates: DataFrame) -> DataFrame:
-    """One verdict per outcome, from rows of ``outcome``, ``role``, ``effect`` and ``std_error``.
-
-    The roles are ``main``, ``placebo``, ``adjusted`` (for trend, weather and holidays) and any number of
-    ``cross_check``. The main estimate stands if its placebo finds nothing; otherwise the adjusted one takes its place,
-    as ``basis`` says. A finding needs that estimate to be significant, and all but the placebo to share its sign.
-    """
-    figures = [
-        F.expr(f"max({name}) FILTER (WHERE role = '{role}') AS {role}_{name}")
-        for role in ("main", "placebo", "adjusted")
-        for name in ("effect", "std_error")
-    ]
-    signs = "(signum(effect)) FILTER (WHERE role != 'placebo')"
-    outcomes = literal_table(estimates.sparkSession, _OUTCOMES, "outcome string, topic string, unit string")
-    summary = (
-        outcomes.join(estimates, "outcome", "left")
-        .groupBy(*outcomes.columns)
-        .agg(*figures, F.expr(f"min{signs} = max{signs} AS estimators_agree"))
-        .selectExpr("*", f"{_significant('placebo_')} IS FALSE AS placebo_passed")
-    )
-    chosen = summary.selectExpr(
-        "*", *(f"IF(placebo_passed, main_{name}, adjusted_{name}) AS {name}" for name in ("effect", "std_error"))
-    )
-    return chosen.selectExpr(
-        *outcomes.columns,
-        f"""CASE WHEN std_error IS NULL THEN 'not estimable'
-                 WHEN {_significant("main_")} AND NOT {_significant()} THEN 'confounded by an earlier trend'
-                 WHEN NOT {_significant()} THEN 'no detectable effect'
-                 WHEN NOT estimators_agree THEN 'estimators disagree'
-                 WHEN effect < 0 THEN 'decrease'
-                 ELSE 'increase'
-            END AS verdict""",
-        "IF(placebo_passed, 'difference in differences', 'controlled time series') AS basis",
-        "effect",
-        f"effect - {_Z_95} * std_error AS ci_low",
-        f"effect + {_Z_95} * std_error AS ci_high",
-        "IF(unit = 'log points', 100 * expm1(effect), NULL) AS percent_change",
-        *summary.drop(*outcomes.columns).columns,
-    )
-
-
-def _significant(prefix: str = "") -> str:
-    return f"(abs({prefix}effect) > {_Z_95} * {prefix}std_error)"
+def _pattern_placebos(days: DataFrame, zones: DataFrame, settings: Settings) -> list[DataFrame]:
+    untolled = days.where(f"pickup_date < DATE '{settings.toll_start}'")
+    dates = [settings.toll_start + timedelta(weeks=week) for week in differences.placebo_weeks(settings)]
+    fits = [partial(pattern_effects, untolled, zones, day, settings) for day in dates]
+    effects = storage.side_by_side(days.sparkSession, *fits)
+    return [table.withColumn("placebo_date", F.lit(day)) for day, table in zip(dates, effects)]
 
 
-def _placebo_date(settings: Settings) -> date:
-    return settings.start + timedelta(settings.days_before_toll // 2)
+def _levels_of_all_outcomes(months: DataFrame) -> DataFrame:
+    """A trip pattern's level is the zone's mean per trip, which a month without trips does not have."""
+    levels = {"trips": "level", "fares": "log1p(nvl(fares, 0))"}
+    levels |= {outcome: f"{total} / trips" for outcome, total in PATTERNS.items()}
+    pairs = ", ".join(f"'{outcome}', {level}" for outcome, level in levels.items())
+    return months.selectExpr("* EXCEPT (level)", f"stack({len(levels)}, {pairs}) AS (outcome, level)")
 
 
-def _headline_estimates(evidence: Mapping[str, DataFrame], settings: Settings) -> DataFrame:
+def _estimates_by_role(evidence: Mapping[str, DataFrame]) -> DataFrame:
     main = evidence["difference_in_differences"]
-    closeness = f"-abs(datediff(placebo_date, DATE '{_placebo_date(settings)}')) AS closeness"
-    placebos = evidence["placebo_dates"].selectExpr("*", closeness)
-    middle_placebo = best_per_key(placebos, ["outcome"], ["closeness", "placebo_date"])
     by_role = {
         "main": [main.where("control_group = 'all'"), evidence["trip_patterns"]],
-        "placebo": [middle_placebo, evidence["trip_pattern_placebos"]],
         "adjusted": [evidence["controlled_breaks"]],
+        "placebo": [evidence["placebo_dates"]],
+        "pre_trend": [evidence["event_study"].where("months_from_toll < -1")],
         "cross_check": [
             main.where("control_group != 'all'"),
+            evidence["log_trip_patterns"],
             evidence["matched_controls"].selectExpr("'trips' AS outcome", "avg(effect) AS effect"),
+            evidence["bootstrap"].selectExpr("'trips' AS outcome", "explode(array(ci_low, ci_high)) AS effect"),
         ],
     }
     return union_all(*(table.withColumn("role", F.lit(role)) for role, tables in by_role.items() for table in tables))

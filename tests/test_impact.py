@@ -6,13 +6,15 @@ import numpy as np
 import pytest
 
 from flagfall.frames import literal_table
-from flagfall.plans.impact.differences import toll_effect_bootstrap
-from flagfall.plans.impact.study import toll_impact_study, weigh_evidence
+from flagfall.plans.impact.differences import toll_difference_in_differences, toll_effect_bootstrap
+from flagfall.plans.impact.study import toll_impact_study
+from flagfall.plans.impact.synthetic_control import toll_synthetic_control
 from flagfall.plans.impact.time_series import toll_interrupted_series
 from flagfall.plans.impact.trip_patterns import toll_trip_pattern_effect
+from flagfall.plans.impact.verdicts import weigh_evidence
 from flagfall.settings import Settings
 from tests import town
-from tests.compare import query, rows
+from tests.compare import assert_same, query, rows
 from tests.town import trip
 
 
@@ -68,7 +70,7 @@ def test_the_bootstrap_is_repeatable_and_agrees_with_a_much_larger_one(spark, sa
 def test_the_study_finds_planted_effects_and_is_not_fooled_by_a_trend(spark, tmp_path, out_dir):
     """The toll cuts trips by 30% and adds a mile to each; tolled zones' trips were getting slower all along."""
     settings, dice = Settings(start=date(2024, 5, 1), end=date(2025, 9, 1)), np.random.default_rng(6)
-    trips = [trip(trip_distance=20_000.0), trip(fare_amount=float("nan"))]
+    trips = []
     for zone in range(1, 25):
         for day in range(settings.days):
             tolled = zone <= 12
@@ -94,12 +96,55 @@ def test_the_study_finds_planted_effects_and_is_not_fooled_by_a_trend(spark, tmp
     }
     assert found["trips"].percent_change == pytest.approx(-30, abs=3)
     assert found["distance"].effect == pytest.approx(1, abs=0.05)
-    assert spark.read.parquet(f"{out_dir}/impact/event_study").count() == settings.months
+    assert (found["minutes"].pre_trend_passed, found["minutes"].pre_trend_tests) == (False, 7)
+    assert spark.read.parquet(f"{out_dir}/impact/event_study").count() == 5 * settings.months
 
 
-def test_estimators_that_point_in_opposite_directions_give_no_finding(spark):
-    effects = {"main": -1.0, "placebo": 0.0, "adjusted": -1.0, "cross_check": 0.5}
-    estimates = [("trips", role, effect, 0.1) for role, effect in effects.items()]
-    table = literal_table(spark, estimates, "outcome string, role string, effect double, std_error double")
-    verdicts = dict(rows(weigh_evidence(table), "outcome", "verdict"))
-    assert (verdicts["trips"], verdicts["fares"]) == ("estimators disagree", "not estimable")
+def test_the_study_uses_all_clean_trips_and_all_placebo_dates(spark, sample_tables, out_dir):
+    data_dir = str(sample_tables / "sf0.1")
+    assert query(data_dir, "FROM $clean_trips WHERE trip_distance > 200 OR fare_amount > 1000").num_rows
+    verdicts = toll_impact_study(spark, data_dir, out_dir=out_dir)
+    assert rows(verdicts, "placebo_tests", "pre_trend_tests") == [(7, 23)] * 5
+    saved = spark.read.parquet(f"{out_dir}/impact/difference_in_differences")
+    assert_same(saved.toArrow(), toll_difference_in_differences(spark, data_dir).toArrow())
+    patterns = dict(rows(spark.read.parquet(f"{out_dir}/impact/trip_patterns"), "outcome", "effect"))
+    assert patterns == pytest.approx(dict(rows(toll_trip_pattern_effect(spark, data_dir), "outcome", "effect")))
+
+
+@pytest.mark.parametrize(
+    "estimates, verdict",
+    [
+        ([("adjusted", -0.9, 0.1)], "decrease"),
+        ([("adjusted", -1.0, 0.1), ("cross_check", 0.5, 0.1)], "estimators disagree"),
+        ([("adjusted", -0.3, 0.1)], "estimators disagree"),
+        ([("adjusted", -0.7, 0.5)], "not confirmed by both designs"),
+        ([("adjusted", -0.1, 0.1), ("placebo", 0.3, 0.1)], "confounded by an earlier trend"),
+        ([("adjusted", -0.1, 0.1), ("pre_trend", 0.21, 0.1)], "confounded by an earlier trend"),
+        ([("adjusted", -0.7, 0.5), *[("pre_trend", 0.21, 0.1)] * 3], "not confirmed by both designs"),
+        ([("adjusted", float("nan"), 0.1), ("pre_trend", 0.3, 0.1)], "not estimable"),
+    ],
+)
+def test_a_clear_main_estimate_is_a_finding_only_if_the_other_evidence_bears_it_out(spark, estimates, verdict):
+    evidence = [("trips", *estimate) for estimate in (("main", -1.0, 0.1), ("placebo", 0.0, 0.1), *estimates)]
+    table = literal_table(spark, evidence, "outcome string, role string, effect double, std_error double")
+    verdicts = dict(rows(weigh_evidence(table, max_tests=3), "outcome", "verdict"))
+    assert (verdicts["trips"], verdicts["fares"]) == (verdict, "not estimable")
+
+
+def test_the_synthetic_controls_weights_meet_the_conditions_of_the_optimum(spark, sample_tables, out_dir):
+    data_dir = sample_tables / "sf0.01"
+    series = toll_synthetic_control(spark, str(data_dir), out_dir=out_dir).toArrow().sort_by("week_start").to_pandas()
+    saved = spark.read.parquet(f"{out_dir}/synthetic_control_weights").toArrow().sort_by("pulocationid").to_pandas()
+    panel = query(data_dir, "FROM $zone_weeks JOIN $crz_zone_flags USING (pulocationid)").to_pandas()
+    actual = panel[panel.treated].groupby("week").trips.mean().to_numpy()
+    donors = panel[panel.crz_overlap_fraction == 0].pivot(index="week", columns="pulocationid", values="trips")
+    donors, weights = donors.loc[:, donors[:105].sum() > 0], saved.weight.to_numpy()
+
+    assert saved.pulocationid.tolist() == donors.columns.tolist()
+    assert weights.min() >= 0 and weights.sum() == pytest.approx(1)
+    gap = actual - saved.constant[0] - donors.to_numpy() @ weights
+    np.testing.assert_allclose(series.gap, gap, atol=1e-9)
+    assert (series.week_start[0], series.effect[0]) == (date(2023, 1, 1), pytest.approx(gap[105:].mean()))
+    gradient = 0.01 * weights - donors.to_numpy()[:105].T @ gap[:105] / 105
+    assert gap[:105].mean() == pytest.approx(0, abs=1e-9)
+    np.testing.assert_allclose(gradient[weights > 0], gradient.min(), atol=1e-9)
