@@ -5,10 +5,12 @@ import sys
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flagfall import storage
 from flagfall.dataset import Dataset
 from flagfall.functions.clock import MICROS_PER_MINUTE, year_month
 from flagfall.operators.medians import middle_values
 from flagfall.schemas import MONTH
+from flagfall.session import session_with
 from flagfall.settings import DEFAULTS, Settings
 
 # Quantiles are off by at most one part in this many of their group's ranks.
@@ -53,13 +55,18 @@ def approx_trip_quantiles(spark: SparkSession, data_dir: str, *, settings: Setti
         """)
         for name, column in measures.items()
     ]
-    return (
-        Dataset(spark, data_dir, settings)
+    # Beyond this many groups in a task, 128 by default, Spark would sort the trips instead of sketching them directly.
+    all_groups = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": str(2 * settings.last_zone + 1)}
+    quantiles = (
+        Dataset(session_with(spark, all_groups), data_dir, settings)
         .trips.groupBy(*keys)
         .agg(F.expr("count(*) AS trips"), *sketches)
         .unpivot([*keys, "trips"], list(measures), "measure", "q")
         .selectExpr(*keys, "measure", "trips", "q[0] AS p50", "q[1] AS p90", "q[2] AS p99")
     )
+    path = f"{storage.scratch_folder(spark)}/quantiles"
+    quantiles.write.parquet(path)
+    return spark.read.schema(quantiles.schema).parquet(path)
 
 
 def approx_service_coverage(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:

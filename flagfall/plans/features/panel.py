@@ -28,7 +28,7 @@ def zone_hour_panel(
 
 
 def dense_panel(cells: DataFrame, settings: Settings) -> DataFrame:
-    """Complete volumes by zone and hour with the hours that have no trips. Each month ends up in one task.
+    """Complete volumes by zone and hour with the hours that have no trips. Tasks get even ranges of months and zones.
 
     The empty hours are never shuffled: one placeholder per zone and day travels with the occupied hours, and is
     expanded to 24 rows only afterwards.
@@ -40,7 +40,7 @@ def dense_panel(cells: DataFrame, settings: Settings) -> DataFrame:
         union_all(occupied, placeholders)
         .withColumn("hr", hour_start())
         .selectExpr("*", "year(hr) AS pickup_year", "month(hr) AS pickup_month", "hour_no div 24 AS day_no")
-        .repartition(settings.months, *MONTH)
+        .repartitionByRange(settings.months, *MONTH, "pulocationid")
         .groupBy(*MONTH, "pulocationid", "day_no")
         .agg(F.expr("map_from_entries(collect_list(entry)) AS occupied"))
         .sortWithinPartitions(*MONTH, "pulocationid", "day_no")

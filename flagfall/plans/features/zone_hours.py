@@ -1,4 +1,4 @@
-"""Features of every zone-hour that has trips.
+"""Features of zone-hours: three families for the hours that have trips, and one table of all for every hour.
 
 Trips are reduced to one row per zone and hour before any window or join. A zone's window then holds at most one row
 per hour of the study, however many of the trips start there.
@@ -7,91 +7,152 @@ per hour of the study, however many of the trips start there.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flagfall import storage
 from flagfall.dataset import Dataset
-from flagfall.functions.clock import first_hour, hour_number, hour_start
+from flagfall.functions.clock import first_hour, hour_number, hour_start, year_month
 from flagfall.operators.context import join_hours
-from flagfall.operators.enrichment import trip_ends
+from flagfall.operators.enrichment import trip_ends, with_zone_names
+from flagfall.operators.grids import repeat_for, zone_ids
 from flagfall.operators.joins import join_zones, spread
 from flagfall.operators.trailing import trailing_sum
 from flagfall.settings import DEFAULTS, Settings
 from flagfall.sources.weather import MEASURES
 
+# Each lag feature, and how many hours it reaches back.
+_LAGS = {"lag_1h": 1, "lag_24h": 24, "lag_168h": 168, "mean_24h": 24, "mean_168h": 168, "avg_fare_168h": 168}
+_CONTEXT = (
+    "avg_fare",
+    "hour_of_day",
+    "pickup_weekday",
+    "post_congestion_pricing",
+    "is_holiday",
+    "pickup_borough",
+    "crz_overlap_fraction",
+    *MEASURES,
+)
+_NEARBY = ("neighbor_trips_1h", "neighbor_peak_1h", "dropoffs_1h")
+_ZONE_SERIES = "PARTITION BY pulocationid ORDER BY hour_no"
+
 
 def zone_hour_lag_features(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Add each zone's earlier demand and fares. A feature that would reach back before the window is null."""
-    zone = "PARTITION BY pulocationid ORDER BY hour_no"
-
-    def feature(name: str, hours_back: int, value: str) -> str:
-        return f"IF(hour_no >= {first_hour(settings.start) + hours_back}, {value}, NULL) AS {name}"
-
-    def hours_ago(hours: int) -> str:
-        return f"coalesce(sum(trips) OVER ({zone} RANGE BETWEEN {hours} PRECEDING AND {hours} PRECEDING), 0)"
-
-    # Fares are summed afresh for each row, so that one absurd or NaN fare affects only the week that follows it.
-    weeks_fares = f"sum(fares) OVER ({zone} RANGE BETWEEN 168 PRECEDING AND 1 PRECEDING)"
     cells = Dataset(spark, data_dir, settings).volumes("pulocationid", "hour_no")
-    by_zone = spread(cells, "pulocationid", settings.last_zone)
-    return by_zone.withColumn("hr", hour_start()).selectExpr(
-        "pulocationid",
-        "hr",
-        "trips",
-        *(feature(f"lag_{hours}h", hours, hours_ago(hours)) for hours in (1, 24, 168)),
-        *(feature(f"mean_{hours}h", hours, f"{trailing_sum('trips', zone, hours)} / {hours}") for hours in (24, 168)),
-        feature("avg_fare_168h", 168, f"try_divide({weeks_fares}, {trailing_sum('trips', zone, 168)})"),
-    )
+    # Fares are summed afresh for each row, so that one absurd or NaN fare affects only the week that follows it.
+    weeks_fares = f"sum(fares) OVER ({_ZONE_SERIES} RANGE BETWEEN 168 PRECEDING AND 1 PRECEDING)"
+    lagged = _with_lags(spread(cells, "pulocationid", settings.last_zone), weeks_fares, settings)
+    return lagged.select("pulocationid", hour_start().alias("hr"), "trips", *_LAGS)
 
 
 def zone_hour_context_features(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Add the calendar, holiday, toll, zone and weather attributes of each zone-hour."""
     data = Dataset(spark, data_dir, settings)
-    cells = join_zones(data.named_volumes("hour_no"), data.zone_flags, settings)
-    return join_hours(cells, data.hours, settings).selectExpr(
-        "pulocationid",
-        "hr",
-        "trips",
-        "fares / trips AS avg_fare",
-        "hour_of_day",
-        "pickup_weekday",
-        "post_congestion_pricing",
-        "is_holiday",
-        "pickup_borough",
-        "crz_overlap_fraction",
-        *MEASURES,
-    )
+    return _with_context(data.named_volumes("hour_no"), data).select("pulocationid", "hr", "trips", *_CONTEXT)
 
 
 def zone_hour_spatial_features(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
-    """Add the previous hour's pickups in bordering zones, and the cabs that became free in the zone itself.
+    """Add the previous hour's pickups in bordering zones, and the cabs that became free in the zone itself."""
+    data = Dataset(spark, data_dir, settings)
+    borders = _borders(data)
+    cells = _with_neighbor_count(_activity(data, borders).where("trips > 0"), borders, settings)
+    return cells.select("pulocationid", hour_start().alias("hr"), "trips", "neighbor_count", *_NEARBY)
+
+
+def build_feature_table(
+    spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS, out_dir: str | None = None
+) -> DataFrame:
+    """Replace ``features``, with all three families for every zone and hour, and profile it by month as read back."""
+    data = Dataset(spark, data_dir, settings)
+    borders = storage.materialize(_borders(data))
+    hours = range(first_hour(settings.start), first_hour(settings.end))
+    grid = repeat_for(spread(zone_ids(spark, settings), "pulocationid", settings.last_zone), "hour_no", hours)
+    filled = grid.join(_activity(data, borders), ["pulocationid", "hour_no"], "left").fillna(0, ["trips", *_NEARBY])
+    cells = spread(filled, "pulocationid", settings.last_zone)
+    # Without gaps, a week's fares are fourteen half days, which is far less to add up for each row than 168 hours.
+    halves = cells.withColumn("half", F.expr(f"sum(fares) OVER ({_ZONE_SERIES} ROWS 11 PRECEDING)"))
+    weeks_fares = " + ".join(f"nvl(lag(half, {back}) OVER ({_ZONE_SERIES}), 0)" for back in range(1, 168, 12))
+    features = (
+        _with_lags(halves, weeks_fares, settings)
+        .transform(with_zone_names, data.zone_lookup, settings)
+        .transform(_with_context, data)
+        .transform(_with_neighbor_count, borders, settings)
+        .select("pulocationid", "hr", "trips", *_LAGS, *_CONTEXT, "neighbor_count", *_NEARBY)
+    )
+    return profile_features(storage.replace_table(features, f"{storage.output_folder(spark, out_dir)}/features"))
+
+
+def profile_features(features: DataFrame) -> DataFrame:
+    """Per month and numeric feature: its rows, its nulls, its mean, and its mean weighted by trips."""
+    profiles = [
+        f"""struct(
+            '{name}' AS feature_name,
+            count(*) AS row_count,
+            count(*) - count({name}) AS null_count,
+            try_divide(sum(double({name})), count({name})) AS mean_value,
+            try_divide(sum(trips * double({name})), sum(nvl2({name}, trips, 0))) AS trip_weighted_mean)"""
+        for name in features.drop("pulocationid", "hr", "pickup_borough").columns
+    ]
+    months = features.groupBy(F.year("hr").alias("pickup_year"), F.month("hr").alias("pickup_month"))
+    return months.agg(F.expr(f"array({', '.join(profiles)}) AS profiles")).select(year_month(), F.inline("profiles"))
+
+
+def _with_lags(cells: DataFrame, weeks_fares: str, settings: Settings) -> DataFrame:
+    """``weeks_fares`` is SQL for the fares of the 168 hours before a row."""
+    values = {"avg_fare_168h": f"try_divide({weeks_fares}, {trailing_sum('trips', _ZONE_SERIES, 168)})"}
+    for hours in (1, 24, 168):
+        that_hour = f"{_ZONE_SERIES} RANGE BETWEEN {hours} PRECEDING AND {hours} PRECEDING"
+        values[f"lag_{hours}h"] = f"coalesce(sum(trips) OVER ({that_hour}), 0)"
+        values[f"mean_{hours}h"] = f"{trailing_sum('trips', _ZONE_SERIES, hours)} / {hours}"
+    start = first_hour(settings.start)
+    return cells.withColumns(
+        {name: F.expr(f"IF(hour_no >= {start + reach}, {values[name]}, NULL)") for name, reach in _LAGS.items()}
+    )
+
+
+def _with_context(cells: DataFrame, data: Dataset) -> DataFrame:
+    placed = join_hours(join_zones(cells, data.zone_flags, data.settings), data.hours, data.settings)
+    return placed.withColumn("avg_fare", F.expr("try_divide(fares, trips)"))
+
+
+def _borders(data: Dataset) -> DataFrame:
+    real = f"neighbor_id BETWEEN 1 AND {data.settings.last_zone}"
+    return data.adjacency.groupBy(F.expr("locationid AS zone")).agg(
+        F.expr("count(*) AS neighbor_count"), F.expr(f"collect_list(neighbor_id) FILTER (WHERE {real}) AS neighbors")
+    )
+
+
+def _with_neighbor_count(cells: DataFrame, borders: DataFrame, settings: Settings) -> DataFrame:
+    counts = borders.selectExpr("zone AS pulocationid", "neighbor_count")
+    return join_zones(cells, counts, settings).fillna({"neighbor_count": 0})
+
+
+def _activity(data: Dataset, borders: DataFrame) -> DataFrame:
+    """The zone-hours that have pickups, or had anything nearby in the hour before, with ``trips`` and ``fares``.
 
     One scan counts both ends of the trips. Each zone-hour then sends its counts to the rows that need them: to itself,
     to its own next hour, and to its neighbors' next hour. So the large table is never joined to itself.
     """
-    data = Dataset(spark, data_dir, settings)
-    borders = data.adjacency.groupBy(F.expr("locationid AS zone")).agg(
-        F.expr("count(*) AS neighbor_count"),
-        F.expr(f"collect_list(neighbor_id) FILTER (WHERE neighbor_id BETWEEN 1 AND {settings.last_zone}) AS neighbors"),
-    )
     cells = (
         trip_ends(data.trips)
         .groupBy("zone", hour_number("time").alias("hour_no"))
-        .agg(F.expr("count_if(is_pickup) AS pickups"), F.expr("count_if(NOT is_pickup) AS dropoffs"))
+        .agg(
+            F.expr("count_if(is_pickup) AS pickups"),
+            F.expr("count_if(NOT is_pickup) AS dropoffs"),
+            F.expr("sum(fare_amount) FILTER (WHERE is_pickup) AS fares"),
+        )
     )
     messages = (
-        join_zones(cells, borders, settings, on="zone")
+        join_zones(cells, borders, data.settings, on="zone")
         .selectExpr("*", "posexplode(array(zone, zone) || coalesce(neighbors, array())) AS (place, pulocationid)")
         .selectExpr("*", "place = 0 AS to_self", "place = 1 AS to_next_hour", "place > 1 AS to_neighbor")
         .where("IF(to_next_hour, dropoffs, pickups) > 0")
     )
     features = {
         "trips": "sum(IF(to_self, pickups, 0))",
-        "neighbor_count": "max(IF(to_self, coalesce(neighbor_count, 0), 0))",
+        "fares": "sum(IF(to_self, fares, NULL))",
         "neighbor_trips_1h": "sum(IF(to_neighbor, pickups, 0))",
         "neighbor_peak_1h": "max(IF(to_neighbor, pickups, 0))",
         "dropoffs_1h": "sum(IF(to_next_hour, dropoffs, 0))",
     }
-    return (
-        messages.groupBy("pulocationid", F.expr("IF(to_self, hour_no, hour_no + 1) AS hour_no"))
-        .agg(*(F.expr(f"{value} AS {name}") for name, value in features.items()))
-        .where("trips > 0")
-        .select("pulocationid", hour_start().alias("hr"), *features)
+    return messages.groupBy("pulocationid", F.expr("IF(to_self, hour_no, hour_no + 1) AS hour_no")).agg(
+        *(F.expr(f"{value} AS {name}") for name, value in features.items())
     )

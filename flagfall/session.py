@@ -1,4 +1,6 @@
-"""The Spark session that the command line uses."""
+"""The Spark session that the command line uses, and sessions for jobs that need options of their own."""
+
+from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
@@ -14,10 +16,17 @@ def session_builder(app_name: str) -> SparkSession.Builder:
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.sql.parquet.compression.codec", "zstd")
-        # Quantile sketches per zone need a few hundred groups; above this threshold Spark sorts every input row.
-        .config("spark.sql.objectHashAggregate.sortBased.fallbackThreshold", "4096")
         # The composite jobs run many stages with the same generated code, and replan after each of them.
         .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.sql.ui.explainMode", "simple")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
     )
+
+
+def session_with(spark: SparkSession, options: Mapping[str, str]) -> SparkSession:
+    """A session like ``spark`` but for some SQL options. That session, which others may share, is unchanged."""
+    session = spark.newSession()
+    inherited = {key: value for key, value in spark.conf.getAll.items() if session.conf.isModifiable(key)}
+    for key, value in (inherited | dict(options)).items():
+        session.conf.set(key, value)
+    return session

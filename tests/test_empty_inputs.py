@@ -1,6 +1,7 @@
 """With no trips and no zones, jobs return their fixed rows or none, and do not fail."""
 
 from datetime import datetime
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
@@ -10,18 +11,29 @@ from tests import town
 
 JOBS = jobs()
 
+RUN_FIRST = {
+    "advise_next_hour": ["driver_earnings_optimizer"],
+    "analyze_stored_tables": ["build_processed_trips", "ingest_weather"],
+    "forecast_next_hour": ["train_forecast_models"],
+}
+
 FIXED_ROWS = {
+    "advise_next_hour": 263,
     "average_distance": 1,
+    "build_feature_table": 41 * 20,
+    "crz_route_mix": 3,
     "driver_earnings_optimizer": 263 * 744,
     "exploration_report": 13,
     "fill_value_profile": 6,
     "forecast_baseline_backtest": 3 * 40,
     "forecast_demand_intervals": 263 * 744,
     "forecast_next_hour": 263,
+    "forecast_rolling_backtest": 263 * 24 * (31 + 30 + 28 + 31),
     "forecast_zone_demand": 263 * 744,
     "gate_dry_run": 12,
     "join_coverage": 2,
     "known_zone_check": 13,
+    "occupied_cabs_by_hour": 29_928,
     "partition_audit": 41,
     "raw_file_profile": 1,
     "raw_schema_suite": 40,
@@ -29,13 +41,16 @@ FIXED_ROWS = {
     "recommend_next_zones": 263 * 48,
     "reconcile_monthly_counts": 41,
     "spot_check_processed": 1,
+    "stream_monthly_folder": 41,
     "study_window_files": 1,
     "toll_difference_in_differences": 4,
     "toll_effect_bootstrap": 1,
     "toll_event_study": 41,
     "toll_impact_study": 5,
     "toll_placebo_dates": 7,
+    "toll_synthetic_control": 178,
     "toll_trip_pattern_effect": 3,
+    "train_forecast_models": 1,
     "validate_processed_trips": 20,
     "validate_raw_months": 2,
     "violation_report": 9,
@@ -56,12 +71,17 @@ def nothing(tmp_path_factory):
 @pytest.fixture(scope="module")
 def results(spark, nothing, ahead):
     def run(name: str) -> pa.Table:
-        options = {}
-        if name == "forecast_next_hour":
-            for training in ("forecast_zone_demand", "forecast_zone_fares"):
-                JOBS[training](spark, nothing, out_dir=f"{nothing}/out")
-            options = {"model_dir": f"{nothing}/out/models", "hour": datetime(2026, 6, 1)}
-        return JOBS[name](spark, nothing, **options).toArrow()
+        folder, options = f"{nothing}/{name}", {"data_dir": nothing}
+        for earlier in RUN_FIRST.get(name, ()):
+            JOBS[earlier](spark, nothing, out_dir=folder)
+        if name.endswith("_next_hour"):
+            options |= {"model_dir": f"{folder}/models", "hour": datetime(2026, 6, 1)}
+        if name.endswith("_monthly_folder"):
+            town.publish(Path(folder), "2026-05", [])
+            options |= {"data_dir": folder, "zones_dir": nothing}
+        if name == "analyze_stored_tables":
+            options |= {"data_dir": folder}
+        return JOBS[name](spark, **options).toArrow()
 
     return ahead(run)
 

@@ -10,6 +10,7 @@ from flagfall.catalog import jobs
 from flagfall.dataset import Dataset
 from flagfall.operators.joins import BROADCAST_ROW_LIMIT
 from flagfall.plans.etl.processed import build_processed_trips
+from flagfall.session import session_with
 from flagfall.settings import Settings
 from tests import town
 
@@ -50,10 +51,12 @@ def operators(plan: str) -> list[str]:
         "average_distance",
         "boundary_index",
         "crz_baseline_index",
+        "crz_route_mix",
         "fill_value_profile",
         "forecast_baseline_backtest",
         "gate_dry_run",
         "join_coverage",
+        "occupied_cabs_by_hour",
         "partition_audit",
         "raw_validity_suite",
         "recommend_next_zones",
@@ -96,3 +99,14 @@ def test_a_narrow_window_prunes_the_stored_tables_partitions(large, data_dir, pl
     build_processed_trips(large, data_dir, out_dir=out_dir)
     settings = Settings(start=date(2025, 3, 1), end=date(2025, 4, 1), trips_path=f"{out_dir}/trips")
     assert re.search(r"PartitionFilters: .*pickup_month", plan_of(Dataset(large, data_dir, settings).trips))
+
+
+def test_zone_csv_files_are_parsed_without_python(large, data_dir, plan_of):
+    assert not re.search("Python|Arrow|Pandas", plan_of(jobs()["read_zone_lookup_csv"](large, data_dir)))
+
+
+def test_a_jobs_own_session_inherits_options_and_changes_none_of_the_callers(large):
+    threshold = "spark.sql.objectHashAggregate.sortBased.fallbackThreshold"
+    own = session_with(large, {threshold: "527"})
+    assert (own.conf.get(threshold), large.conf.get(threshold)) == ("527", "128")
+    assert own.conf.get("spark.sql.autoBroadcastJoinThreshold") == "-1"
