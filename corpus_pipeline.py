@@ -59,9 +59,13 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per input row: ``doc_id``, its token ``ids`` and ``n_tokens``. A null or empty text has no tokens."""
-    encoded = encode_texts(docs, tokenizer_path(WORD_TOKENIZER))
-    return encoded.withColumn("n_tokens", F.size("ids").cast("long"))
+    """One row per input row: ``doc_id``, its token ``ids``, ``n_tokens`` and ``decoded_sha256``.
+
+    The digest is of the text that the ids decode to, so that a reader can verify that it has the same vocabulary. A
+    null or empty text has no tokens, and ids may be null or repeated.
+    """
+    encoded = encode_texts(docs, tokenizer_path(WORD_TOKENIZER), with_decoded=True)
+    return encoded.selectExpr("doc_id", "ids", "bigint(size(ids)) AS n_tokens", "sha2(decoded, 256) AS decoded_sha256")
 
 
 STAGES = [
