@@ -75,13 +75,15 @@ class LanguageModel:
         names, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
         lettered = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
         if self.languages and lettered.any():
-            outputs = np.concatenate([rows.astype(np.float32) @ self.weights for rows in self.spectrum.presence(texts)])
-            # A text's own norm scales all its outputs alike, so it cancels from both the winner and its share.
-            support = np.maximum(outputs[lettered], 0, dtype=float)
-            names[lettered] = np.array(self.languages, object)[outputs[lettered].argmax(axis=1)]
-            scores[lettered] = support.max(axis=1) / np.maximum(support.sum(axis=1), np.finfo(float).tiny)
+            outputs = np.concatenate([self._regress(rows) for rows in self.spectrum.presence(texts)])[lettered]
+            names[lettered] = np.array(self.languages, object)[outputs.argmax(axis=1)]
+            scores[lettered] = outputs.max(axis=1).clip(0, 1)
         return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores)], ["lang_pred", "score"])
 
+    def _regress(self, presence: np.ndarray) -> np.ndarray:
+        rows = presence.astype(np.float32)
+        return rows @ self.weights / np.sqrt(rows.sum(axis=1, keepdims=True))
+
 
 def fit_language_model(
     labelled: DataFrame,
@@ -115,7 +117,7 @@ def fit_language_model(
 
 
 def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add ``lang_pred`` and ``score``, the winner's share of the positive regression outputs, from 0 to 1.
+    """Add ``lang_pred``, the language whose regression gives the most, and as ``score`` that output within 0 to 1.
 
     Only ``text`` is read, whole and at any length, so repeated rows and null ids need no care. A text that is null or
     has no letter is ``und`` with score 0, as is every text if the model knows no language. A tie goes to the language
@@ -126,12 +128,13 @@ def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_languages(
-    docs: DataFrame, model: LanguageModel, languages: Collection[str] | None = None, min_score: float = 0.4
+    docs: DataFrame, model: LanguageModel, languages: Collection[str] | None = None, min_score: float = 0.25
 ) -> DataFrame:
     """The unchanged rows that ``with_language`` puts in one of ``languages`` (by default any) with ``min_score``.
 
-    The default lets a text pass that is written half in each of two known languages. If any language will do but the
-    model knows none, there are no grounds to reject more than the texts without a letter.
+    A paragraph in a known language scores near 1, and one that is half in each of two near 0.5. Text in an unknown
+    language stays below the default, as may a single word. If any language will do but the model knows none, there are
+    no grounds to reject more than the texts without a letter.
     """
     if languages is None and not model.languages:
         return docs.where(text_or_empty().rlike(r"\p{L}"))

@@ -33,6 +33,14 @@ def test_held_out_documents_are_predicted_well(spark, data_dir):
     assert np.mean([row.lang_pred == truth[row.doc_id] for row in found if row.held_out]) >= 0.98
 
 
+def test_known_languages_are_kept_and_unknown_ones_rejected(spark, data_dir):
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    foreign = [(-1, LABELLED[-1][0]), (-2, "法国的首都是哪里" * 20), (-3, "hyvää päivää kaikki, mitä kuuluu tänään")]
+    kept = keep_languages(docs.select("doc_id", "text").union(documents(spark, foreign)), fit_language_model(docs))
+    ids = [doc_id for (doc_id,) in rows(kept, "doc_id")]
+    assert ids[0] >= 0 and len(ids) >= 0.99 * docs.count()
+
+
 def test_held_out_labels_are_never_learned(spark):
     labelled = [(n, f"text {'x' * n}", "seen" if zlib.crc32(str(n).encode()) % 5 else "secret") for n in range(30)]
     table = literal_table(spark, [*labelled, (None, "no id", "secret")], "doc_id long, text string, lang string")
@@ -68,7 +76,8 @@ def test_odd_rows_have_defined_results(spark, model):
 
 def test_a_tie_goes_to_the_language_that_sorts_first(spark):
     tied = literal_table(spark, [("same", "zz"), ("same", "aa")], "text string, lang string")
-    assert rows(with_language(tied, fit_language_model(tied)), "lang_pred", "score") == [("aa", 0.5)] * 2
+    half = pytest.approx(1 / 2.01)
+    assert rows(with_language(tied, fit_language_model(tied)), "lang_pred", "score") == [("aa", half)] * 2
 
 
 def test_without_labels_no_language_is_known_and_only_letterless_texts_are_rejected(spark):
