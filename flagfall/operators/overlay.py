@@ -3,9 +3,10 @@
 Shapes come as one row per ring: ``polygon_id``, ``is_hole`` and ``points``. A polygon covers the places that lie in
 more of its outlines than of its holes, and a shape is the union of its polygons.
 
-Spark cuts the plane into vertical strips, gathers the distinct rings of each shape in each strip, and joins the rings
-of the cover that can reach them. A large shape is thus spread over many tasks, and copies of a polygon collapse before
-the shuffle. Each piece is then measured by a short numpy sweep, and Spark adds the pieces up.
+Spark cuts the plane into vertical strips and gathers the distinct rings of each shape in each strip. The rings of the
+cover meet those pieces in the square cells of a grid, so a piece gets only the rings near it. A large shape is thus
+spread over many tasks, and copies of a polygon collapse before the shuffle. Each piece is then measured by a short
+numpy sweep, and Spark adds the pieces up.
 """
 
 from collections.abc import Sequence
@@ -13,7 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Edges that overtake each other by less than this share of the piece's height count as touching, not as crossing.
@@ -22,38 +23,30 @@ _CROSSING_TOLERANCE = 1e-13
 
 def union_areas(rings: DataFrame, key: str, strip_width: float) -> DataFrame:
     """One row per ``key`` with the ``area`` of its shape, 0 if it has no points."""
-    pieces = _rings_by_strip(rings, [key], strip_width, is_cover=False)
-    return _measure(pieces, key, strip_width).drop("covered_area")
+    return _measure(_in_strips(rings, [key], strip_width, is_cover=False), key, strip_width).drop("covered_area")
 
 
 def covered_areas(rings: DataFrame, key: str, cover: DataFrame, strip_width: float) -> DataFrame:
     """One row per ``key`` with its ``area`` and the ``covered_area`` that lies in the union of ``cover``."""
-    shape_strips = _rings_by_strip(rings, [key], strip_width, is_cover=False).alias("shape")
-    cover_strips = _rings_by_strip(cover, [], strip_width, is_cover=True).alias("cover")
-    may_meet = F.expr("shape.strip = cover.strip AND shape.south < cover.north AND cover.south < shape.north")
-    pieces = shape_strips.join(cover_strips, may_meet, "left").selectExpr(
-        key, "shape.strip", "concat(shape.rings, coalesce(cover.rings, array())) AS rings"
-    )
-    return _measure(pieces, key, strip_width)
+    shapes = _in_strips(rings, [key], strip_width, is_cover=False)
+    bands = F.explode(_cells_of("ring.y", strip_width)).alias("band")
+    cover_cells = _in_strips(cover, [], strip_width, is_cover=True).select("*", bands)
+    nearby = shapes.select(key, "strip", bands).distinct().join(cover_cells, ["strip", "band"]).drop("band")
+    return _measure(shapes.unionByName(nearby), key, strip_width)
 
 
-def _rings_by_strip(rings: DataFrame, keys: list[str], width: float, is_cover: bool) -> DataFrame:
-    """The rings that reach into each strip, and how far north and south. A shape without points gets a null strip."""
-    usable_points = F.expr("filter(points, p -> abs(p.x + p.y) < double('Infinity'))")
-    first_strip, last_strip = (f"floor({extreme}(points.x) / {width}D)" for extreme in ("array_min", "array_max"))
-    placed = rings.withColumn("points", usable_points).selectExpr(
-        *keys,
-        f"struct({is_cover} AS is_cover, polygon_id, is_hole, points.x AS x, points.y AS y) AS ring",
-        f"explode_outer(sequence({first_strip}, {last_strip})) AS strip",
-    )
-    return placed.groupBy(*keys, "strip").agg(
-        F.expr("collect_set(ring) FILTER (WHERE strip IS NOT NULL) AS rings"),
-        F.expr("min(array_min(ring.y)) AS south"),
-        F.expr("max(array_max(ring.y)) AS north"),
-    )
+def _in_strips(rings: DataFrame, keys: list[str], width: float, is_cover: bool) -> DataFrame:
+    """Each ``ring`` once for every ``strip`` that it reaches into. One without points gets a null strip."""
+    usable = rings.withColumn("points", F.expr("filter(points, p -> abs(p.x + p.y) < double('Infinity'))"))
+    ring = F.expr(f"struct({is_cover} AS is_cover, polygon_id, is_hole, points.x AS x, points.y AS y) AS ring")
+    return usable.select(*keys, ring, F.explode_outer(_cells_of("points.x", width)).alias("strip"))
+
+
+def _cells_of(coordinates: str, width: float) -> Column:
+    return F.expr(f"sequence(floor(array_min({coordinates}) / {width}D), floor(array_max({coordinates}) / {width}D))")
 
 
-def _measure(pieces: DataFrame, key: str, width: float) -> DataFrame:
+def _measure(placed: DataFrame, key: str, width: float) -> DataFrame:
     @F.arrow_udf("array<double>")
     def areas(rings: pa.Array, strips: pa.Array) -> pa.Array:
         measured = [
@@ -63,7 +56,9 @@ def _measure(pieces: DataFrame, key: str, width: float) -> DataFrame:
         return pa.array(measured, pa.list_(pa.float64()))
 
     return (
-        pieces.withColumn("areas", areas("rings", "strip"))
+        placed.groupBy(key, "strip")
+        .agg(F.expr("collect_set(ring) FILTER (WHERE strip IS NOT NULL) AS rings"))
+        .withColumn("areas", areas("rings", "strip"))
         .groupBy(key)
         .agg(F.expr("sum(areas[0]) AS area"), F.expr("sum(areas[1]) AS covered_area"))
     )
