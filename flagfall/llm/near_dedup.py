@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from flagfall.llm.common.arrays import offsets
 from flagfall.llm.common.components import connected_components
-from flagfall.llm.common.corpus import Corpus
+from flagfall.llm.common.corpus import Corpus, broadcast_if_few
 from flagfall.llm.common.groups import SaltedGroups
 from flagfall.llm.common.repeats import Occurrences, bucket_count, find_repeats
 from flagfall.llm.common.tasks import text_blocks
@@ -130,9 +130,10 @@ def _link(
 ) -> DataFrame:
     """The ``root`` of each ``node`` that is linked, directly or not, with a smaller one."""
     buckets = materialize(_shared_buckets(nodes, similarity.layout()))
-    bodies = _neighborhoods(buckets).join(nodes, "node").join(texts.selectExpr("key AS node", "text"), "node")
-    weighed = bodies.withColumn("weight", F.expr(f"greatest(octet_length(text), {_LEAST_WEIGHT})"))
-    bodies = save(weighed.dropDuplicates(["node"]))
+    homes = materialize(_neighborhoods(buckets).join(nodes, "node"))
+    candidates = texts.selectExpr("key AS node", "text").join(broadcast_if_few(homes.select("node")), "node", "semi")
+    weighed = candidates.withColumn("weight", F.expr(f"greatest(octet_length(text), {_LEAST_WEIGHT})"))
+    bodies = save(weighed.join(homes, "node").dropDuplicates(["node"]))
 
     sized = SaltedGroups(bodies.select("node", "home", "weight"), "home", spread_by="node")
     placed = sized.with_summary("sum(weight) AS home_weight", f"ceil(sum(weight) / {similarity.block_bytes}) AS blocks")
