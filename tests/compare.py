@@ -1,5 +1,6 @@
 """Comparing a job's result with SQL on DuckDB."""
 
+from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
@@ -12,10 +13,10 @@ from flagfall.statements import expand
 from tests.town import SCHEMAS
 
 
-def query(data_dir: str | Path, sql: str) -> pa.Table:
+def query(data_dir: str | Path, sql: str, tables: Iterable[str] = tuple(SCHEMAS)) -> pa.Table:
     """Run ``sql``, in which ``$name`` stands for one of the library's statements, over a folder of tables."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
+        for name in tables:
             path = Path(data_dir) / f"{name}.parquet"
             # Loaded and not viewed, or DuckDB would trust Parquet statistics, which ignore NaN.
             connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create(name)
