@@ -1,6 +1,8 @@
 """Where an empty cab should go next: every zone that it can reach, ranked by forecasts of demand and fares."""
 
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,8 +17,8 @@ from flagfall.operators.joins import join_zones
 from flagfall.plans.earnings.market import Economics, market_totals, possible_moves, typical_rides
 from flagfall.plans.earnings.valuation import CASES, Valuation
 from flagfall.plans.forecast import demand, fares
-from flagfall.plans.forecast.history import History
-from flagfall.plans.forecast.next_hour import number_of, recent_history
+from flagfall.plans.forecast.history import History, stored_history
+from flagfall.plans.forecast.next_hour import number_of, recent_months
 from flagfall.settings import DEFAULTS, Settings
 
 log = logging.getLogger(__name__)
@@ -38,9 +40,9 @@ def driver_earnings_optimizer(
     """
     data, folder = Dataset(spark, data_dir, settings), storage.output_folder(spark, out_dir)
     model_dir = f"{folder}/models"
-    history = train_advisor(data, model_dir)
-    valuation = Valuation(spark, model_dir, settings, economics)
-    with storage.scratch_tables(spark) as save:
+    with _market_history(data) as (totals, history), storage.scratch_tables(spark) as save:
+        _train(data, totals, history, model_dir)
+        valuation = Valuation(spark, model_dir, settings, economics)
         forecasts = save(_forecasts(history, model_dir, settings.last_month))
         best = save(valuation.best_moves(forecasts))
         tables = {"advice": _as_advice(best, data), "advice_backtest": _backtest(valuation, forecasts, best)}
@@ -63,19 +65,29 @@ def advise_next_hour(
 
     Nothing is fitted, and only the last weeks' trips are read. The economics need not be those of the training run.
     """
-    history = recent_history(spark, data_dir, hour, settings)
-    forecasts = storage.materialize(_forecasts(history, model_dir, hour.date()).where(f"hour_no = {number_of(hour)}"))
-    best = Valuation(spark, model_dir, settings, economics).best_moves(forecasts)
-    return _as_advice(best, Dataset(spark, data_dir, settings))
+    data = Dataset(spark, data_dir, recent_months(hour, settings))
+    with stored_history(data) as history:
+        this_hour = _forecasts(history, model_dir, hour.date()).where(f"hour_no = {number_of(hour)}")
+        forecasts = storage.materialize(this_hour)
+    return _as_advice(Valuation(spark, model_dir, settings, economics).best_moves(forecasts), data)
 
 
-def train_advisor(data: Dataset, model_dir: str) -> History:
-    """Save all that advice needs, learned from all but the last month, and return the whole window's history.
+def train_advisor(data: Dataset, model_dir: str) -> None:
+    """Save the optimizer's models without replaying the last month."""
+    with _market_history(data) as (totals, history):
+        _train(data, totals, history, model_dir)
 
-    The trips are scanned twice: once for all totals, and once more for the exact median times of routes.
-    """
-    totals = storage.scratch_table(market_totals(data))
-    history = History.from_volumes(totals.where("hour_no IS NOT NULL"), data)
+
+@contextmanager
+def _market_history(data: Dataset) -> Iterator[tuple[DataFrame, History]]:
+    with storage.scratch_tables(data.spark) as save:
+        totals = save(market_totals(data))
+        with stored_history(data, totals.where("hour_no IS NOT NULL")) as history:
+            yield totals, history
+
+
+def _train(data: Dataset, totals: DataFrame, history: History, model_dir: str) -> None:
+    """Learn from all but the last month. Only the exact median times of routes need a second scan of the trips."""
     earlier = history.before(data.settings.last_month)
     storage.side_by_side(
         data.spark,
@@ -84,7 +96,6 @@ def train_advisor(data: Dataset, model_dir: str) -> History:
         lambda: storage.replace_table(typical_rides(totals, earlier), f"{model_dir}/rides"),
         lambda: storage.replace_table(possible_moves(data, totals), f"{model_dir}/moves"),
     )
-    return history
 
 
 def _forecasts(history: History, model_dir: str, since: date) -> DataFrame:

@@ -1,5 +1,7 @@
 """Splitting the raw trips into the clean and the rejected."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from flagfall import storage
@@ -7,11 +9,14 @@ from flagfall.dataset import Dataset
 from flagfall.operators.cleaning import keep_rejected, log_outcomes, outcome_counts
 from flagfall.settings import DEFAULTS, Settings
 
+log = logging.getLogger(__name__)
+
 
 def clean_trips(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Drop trips with an invalid zone, a negative fare or distance, reversed times or a pickup outside the window."""
     data = Dataset(spark, data_dir, settings)
-    log_outcomes(data.raw_trips.agg(*outcome_counts(settings)).first().asDict())
+    if log.isEnabledFor(logging.INFO):
+        log_outcomes(data.raw_trips.agg(*outcome_counts(settings)).first().asDict())
     return data.clean_trips.drop("source_file")
 
 

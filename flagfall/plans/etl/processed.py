@@ -28,12 +28,13 @@ _PREVIEW = """
 
 def enrich_trips(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Fill defaults and add the calendar, UTC, toll-period, zone-name and toll-area columns to the clean trips."""
-    data = Dataset(spark, data_dir, settings).materialize_zone_flags()
-    unmatched = data.with_toll_flag(data.named_volumes()).selectExpr(
-        "coalesce(sum(trips) FILTER (WHERE pickup_borough IS NULL), 0)",
-        "coalesce(sum(trips) FILTER (WHERE pickup_is_crz_zone IS NULL), 0)",
-    )
-    log.info("%d trips get no borough, and %d no toll-area flag", *unmatched.first())
+    data = Dataset(spark, data_dir, settings)
+    if log.isEnabledFor(logging.INFO):
+        unmatched = data.materialize_zone_flags().with_toll_flag(data.named_volumes()).selectExpr(
+            "coalesce(sum(trips) FILTER (WHERE pickup_borough IS NULL), 0)",
+            "coalesce(sum(trips) FILTER (WHERE pickup_is_crz_zone IS NULL), 0)",
+        )
+        log.info("%d trips get no borough, and %d no toll-area flag", *unmatched.first())
     return data.processed_trips
 
 

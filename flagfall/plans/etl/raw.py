@@ -31,8 +31,9 @@ def load_raw_trips(spark: SparkSession, data_dir: str, *, settings: Settings = D
     inputs = open_inputs(spark, data_dir)
     files = study_files(inputs.listing(), settings).names
     trips = inputs.raw_trips(files)
-    count, first, last = trips.selectExpr("count(*)", f"min({PICKUP})", f"max({PICKUP})").first()
-    log.info("Loaded %d trips from %d files, picked up from %s to %s", count, len(files), first, last)
+    if log.isEnabledFor(logging.INFO):
+        count, first, last = trips.selectExpr("count(*)", f"min({PICKUP})", f"max({PICKUP})").first()
+        log.info("Loaded %d trips from %d files, picked up from %s to %s", count, len(files), first, last)
     return trips
 
 

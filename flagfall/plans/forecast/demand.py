@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from flagfall import storage
 from flagfall.dataset import Dataset
 from flagfall.plans.forecast.demand_model import predict, train
-from flagfall.plans.forecast.history import History
+from flagfall.plans.forecast.history import History, stored_history
 from flagfall.plans.forecast.intervals import error_bounds, error_percentiles, log_coverage
 from flagfall.settings import DEFAULTS, Settings, add_months
 
@@ -26,8 +26,8 @@ def forecast_zone_demand(
     spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS, out_dir: str | None = None
 ) -> DataFrame:
     """Train the demand model on all but the last month, save it, and forecast that month one hour ahead."""
-    history = History.of(Dataset(spark, data_dir, settings))
-    forecasts, _ = score_last_month(history, storage.output_folder(spark, out_dir))
+    with stored_history(Dataset(spark, data_dir, settings)) as history:
+        forecasts, _ = score_last_month(history, storage.output_folder(spark, out_dir))
     return forecasts.select("pulocationid", "hr", "actual_trips", "predicted_trips")
 
 
@@ -35,10 +35,10 @@ def forecast_demand_intervals(
     spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS, out_dir: str | None = None
 ) -> DataFrame:
     """Give each zone and hour of the last month a 90% prediction interval for its pickups."""
-    history = History.of(Dataset(spark, data_dir, settings))
     model_dir = f"{storage.output_folder(spark, out_dir)}/models"
-    train_intervals(history.before(settings.last_month), model_dir)
-    intervals = storage.scratch_table(predict_intervals(history, model_dir, settings.last_month))
+    with stored_history(Dataset(spark, data_dir, settings)) as history:
+        train_intervals(history.before(settings.last_month), model_dir)
+        intervals = storage.scratch_table(predict_intervals(history, model_dir, settings.last_month))
     log_coverage(intervals, "trips")
     return intervals.select("pulocationid", "hr", "actual_trips", "lower_trips", "upper_trips")
 

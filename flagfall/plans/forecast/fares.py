@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from flagfall import storage
 from flagfall.dataset import Dataset
 from flagfall.plans.forecast.fare_model import predict, train
-from flagfall.plans.forecast.history import History
+from flagfall.plans.forecast.history import History, stored_history
 from flagfall.plans.forecast.intervals import error_bounds, error_percentiles, log_coverage
 from flagfall.settings import DEFAULTS, Settings, add_months
 
@@ -22,8 +22,8 @@ def forecast_zone_fares(
     spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS, out_dir: str | None = None
 ) -> DataFrame:
     """Train the fare model on all but the last month, save it, and forecast that month's zone-hours that have trips."""
-    history = History.of(Dataset(spark, data_dir, settings))
-    forecasts, _ = score_last_month(history, storage.output_folder(spark, out_dir))
+    with stored_history(Dataset(spark, data_dir, settings)) as history:
+        forecasts, _ = score_last_month(history, storage.output_folder(spark, out_dir))
     return forecasts.select("pulocationid", "hr", "trips", "actual_fare", "predicted_fare")
 
 
@@ -31,10 +31,10 @@ def forecast_fare_intervals(
     spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS, out_dir: str | None = None
 ) -> DataFrame:
     """Give each zone-hour of the last month that has trips a 90% prediction interval for its mean fare."""
-    history = History.of(Dataset(spark, data_dir, settings))
     model_dir = f"{storage.output_folder(spark, out_dir)}/models"
-    train_intervals(history.before(settings.last_month), model_dir)
-    intervals = storage.materialize(predict_intervals(history, model_dir, settings.last_month))
+    with stored_history(Dataset(spark, data_dir, settings)) as history:
+        train_intervals(history.before(settings.last_month), model_dir)
+        intervals = storage.materialize(predict_intervals(history, model_dir, settings.last_month))
     log_coverage(intervals, "fare")
     return intervals.select("pulocationid", "hr", "actual_fare", "lower_fare", "upper_fare")
 

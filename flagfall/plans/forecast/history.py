@@ -1,5 +1,7 @@
 """What the forecasts learn from: trips per zone and hour, and what else is known about each hour."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from datetime import date
 from functools import partial
@@ -55,17 +57,6 @@ class History:
     hours: DataFrame
     settings: Settings
 
-    @classmethod
-    def of(cls, data: Dataset) -> "History":
-        tables = (_cells(data.volumes("pulocationid", "hour_no")), _hours(data))
-        stored = storage.side_by_side(data.spark, *(partial(storage.scratch_table, rows) for rows in tables))
-        return cls(*stored, data.settings)
-
-    @classmethod
-    def from_volumes(cls, volumes: DataFrame, data: Dataset) -> "History":
-        """For a job that has already stored the volumes by zone and hour."""
-        return cls(_cells(volumes), storage.scratch_table(_hours(data)), data.settings)
-
     def before(self, day: date) -> "History":
         """The part that a model may be trained on if it is to be tested from ``day``."""
         if day <= self.settings.start:
@@ -88,10 +79,13 @@ class History:
         return join_hours(self.cells, self.hours, self.settings)
 
 
-def _cells(volumes: DataFrame) -> DataFrame:
-    return volumes.selectExpr("pulocationid", "hour_no", "trips", "fares / trips AS mean_fare")
-
-
-def _hours(data: Dataset) -> DataFrame:
-    hours = data.hours.withColumns({name: finite(name) for name in MEASURES})
-    return hours.select("*", F.expr("24 * (pickup_weekday - 1) + hour_of_day AS week_hour"), day_part("hr"))
+@contextmanager
+def stored_history(data: Dataset, volumes: DataFrame | None = None) -> Iterator[History]:
+    """The history in scratch tables that last for the ``with`` block. A job may supply the volumes by zone and hour."""
+    volumes = data.volumes("pulocationid", "hour_no") if volumes is None else volumes
+    cells = volumes.selectExpr("pulocationid", "hour_no", "trips", "fares / trips AS mean_fare")
+    hours = data.hours.withColumns({name: finite(name) for name in MEASURES}).select(
+        "*", F.expr("24 * (pickup_weekday - 1) + hour_of_day AS week_hour"), day_part("hr")
+    )
+    with storage.scratch_tables(data.spark) as save:
+        yield History(*storage.side_by_side(data.spark, partial(save, cells), partial(save, hours)), data.settings)

@@ -12,7 +12,7 @@ from flagfall.frames import literal_table
 from flagfall.functions.clock import first_hour
 from flagfall.plans.forecast import demand, demand_model, fare_model, fares
 from flagfall.plans.forecast.backtest import BASELINES
-from flagfall.plans.forecast.history import LOOKBACK_HOURS, History
+from flagfall.plans.forecast.history import LOOKBACK_HOURS, History, stored_history
 from flagfall.settings import DEFAULTS, Settings, add_months
 
 
@@ -20,14 +20,15 @@ def train_forecast_models(
     spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS, out_dir: str | None = None
 ) -> DataFrame:
     """Fit the demand and fare models and their intervals to the whole window, and save them in ``models``."""
-    history, folder = History.of(Dataset(spark, data_dir, settings)), f"{storage.output_folder(spark, out_dir)}/models"
-    storage.side_by_side(
-        spark,
-        lambda: demand_model.train(history, f"{folder}/demand"),
-        lambda: fare_model.train(history, f"{folder}/fares"),
-        lambda: demand.train_intervals(history, folder),
-        lambda: fares.train_intervals(history, folder),
-    )
+    folder = f"{storage.output_folder(spark, out_dir)}/models"
+    with stored_history(Dataset(spark, data_dir, settings)) as history:
+        storage.side_by_side(
+            spark,
+            lambda: demand_model.train(history, f"{folder}/demand"),
+            lambda: fare_model.train(history, f"{folder}/fares"),
+            lambda: demand.train_intervals(history, folder),
+            lambda: fares.train_intervals(history, folder),
+        )
     return literal_table(spark, [(folder, settings.end)], "model_dir string, trained_until date")
 
 
@@ -39,10 +40,25 @@ def forecast_next_hour(
     ``model_dir`` comes from ``train_forecast_models``; nothing is fitted here, and nothing in it changes. For
     comparison, ``baseline_trips`` is the zone's mean count at the same hour of the last four weeks.
     """
-    history, day, hour_no = recent_history(spark, data_dir, hour, settings), hour.date(), number_of(hour)
+    with stored_history(Dataset(spark, data_dir, recent_months(hour, settings))) as history:
+        return storage.materialize(_apply_models(history, model_dir, hour))
+
+
+def recent_months(hour: datetime, settings: Settings) -> Settings:
+    """The window that a forecast of ``hour`` looks back into, whatever the study window is."""
+    day = hour.date()
+    return replace(settings, start=add_months(day - timedelta(hours=LOOKBACK_HOURS), 0), end=add_months(day, 1))
+
+
+def number_of(hour: datetime) -> int:
+    return first_hour(hour.date()) + hour.hour
+
+
+def _apply_models(history: History, model_dir: str, hour: datetime) -> DataFrame:
+    day, hour_no = hour.date(), number_of(hour)
     all_zones = history.with_empty_cells(hour_no)
     forecasts = storage.side_by_side(
-        spark,
+        history.cells.sparkSession,
         lambda: (demand_model.predict(history, f"{model_dir}/demand", day), "hr", "predicted_trips"),
         lambda: (demand.predict_intervals(history, model_dir, day), "lower_trips", "upper_trips"),
         lambda: (fare_model.predict(all_zones, f"{model_dir}/fares", day), "predicted_fare"),
@@ -55,14 +71,3 @@ def forecast_next_hour(
         this_hour = forecast.where(f"hour_no = {hour_no}").select("pulocationid", *columns)
         zones = zones.join(this_hour, "pulocationid", "right")
     return zones.fillna({"baseline_trips": 0}).selectExpr("pulocationid", "hr", "* EXCEPT (pulocationid, hr)")
-
-
-def recent_history(spark: SparkSession, data_dir: str, hour: datetime, settings: Settings) -> History:
-    """The months that a forecast of ``hour`` looks back into, whatever the study window is."""
-    day = hour.date()
-    window = replace(settings, start=add_months(day - timedelta(hours=LOOKBACK_HOURS), 0), end=add_months(day, 1))
-    return History.of(Dataset(spark, data_dir, window))
-
-
-def number_of(hour: datetime) -> int:
-    return first_hour(hour.date()) + hour.hour

@@ -11,7 +11,7 @@ from flagfall import storage
 from flagfall.dataset import Dataset
 from flagfall.frames import union_all
 from flagfall.plans.forecast import demand, fares
-from flagfall.plans.forecast.history import History
+from flagfall.plans.forecast.history import History, stored_history
 from flagfall.settings import DEFAULTS, Settings, add_months
 
 
@@ -31,9 +31,10 @@ def forecast_rolling_backtest(
     origins = sorted(set(origins)) or [add_months(settings.last_month, -back) for back in (9, 6, 3, 0)]
     if not all(origin.day == 1 and settings.start < origin < settings.end for origin in origins):
         raise ValueError("An origin must be the first day of a month of the study window, other than its first month")
-    history, folder = History.of(Dataset(spark, data_dir, settings)), storage.output_folder(spark, out_dir)
-    scorings = [partial(_score, history.before(add_months(day, 1)), f"{folder}/backtest/{day}") for day in origins]
-    return union_all(*storage.side_by_side(spark, *scorings))
+    folder = f"{storage.output_folder(spark, out_dir)}/backtest"
+    with stored_history(Dataset(spark, data_dir, settings)) as history:
+        scorings = [partial(_score, history.before(add_months(day, 1)), f"{folder}/{day}") for day in origins]
+        return union_all(*storage.side_by_side(spark, *scorings))
 
 
 def _score(history: History, folder: str) -> DataFrame:
