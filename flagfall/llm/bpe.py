@@ -24,7 +24,7 @@ from flagfall.llm.common.arrays import offsets
 from flagfall.llm.common.corpus import text_or_empty
 from flagfall.llm.common.tasks import BLOCK_BYTES, share, slices, text_blocks
 from flagfall.llm.common.tokenizer_files import works_word_by_word
-from flagfall.llm.common.word_cache import TOKEN_IDS, TOKENIZER_BLOCK_BYTES, WordCache
+from flagfall.llm.common.word_cache import TOKEN_IDS, WordCache
 
 # Scanning takes quadratic time, so a longer word finds its minimum in a heap. The merges are the same.
 SHORT_WORD = 128
@@ -45,7 +45,7 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, with_decoded: bool = Fals
     shared = share(docs.sparkSession, BytePairCodec(tokenizer_file))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches, TOKENIZER_BLOCK_BYTES):
+        for block in text_blocks(batches):
             ids = shared.value.encode(block["text"])
             decoded = {"decoded": shared.value.decode(ids)} if with_decoded else {}
             yield pa.record_batch({"doc_id": block["doc_id"], "ids": ids, **decoded})
@@ -127,7 +127,9 @@ class BytePairCodec:
         self._word_by_word = works_word_by_word(spec)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        return self._cache.encode(texts) if self._word_by_word else self._encode_all(texts.to_pylist())
+        if self._word_by_word:
+            return self._cache.encode(texts, self._encode_all)
+        return self._encode_all(texts.to_pylist())
 
     def decode(self, ids: pa.ListArray) -> pa.StringArray:
         blocks = slices(ids.value_lengths().to_numpy() + 1, BLOCK_BYTES // 4)
@@ -165,7 +167,7 @@ class BytePairCodec:
 
     @cached_property
     def _cache(self) -> WordCache:
-        return WordCache(self._encode_all)
+        return WordCache()
 
     @cached_property
     def _spellings(self) -> pa.BinaryArray:

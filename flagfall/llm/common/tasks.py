@@ -12,6 +12,9 @@ from pyspark.sql import SparkSession
 BROADCAST_BYTE_LIMIT = 256 << 20
 BLOCK_BYTES = 1 << 19
 
+_BATCH_OPTION = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 4 << 20
+
 
 class _Pickled:
     def __init__(self, payload: bytes):
@@ -21,8 +24,18 @@ class _Pickled:
         return pickle.loads, (self.payload,)
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have Spark send Python a few megabytes at a time, unless the session says how many.
+
+    By default a batch of texts may take 64 MB, and several copies of it are alive outside the executor's heap.
+    """
+    if spark.conf.get(_BATCH_OPTION, None) is None:
+        spark.conf.set(_BATCH_OPTION, _BATCH_BYTES)
+
+
 def share(spark: SparkSession, model: object) -> Broadcast:
     """Broadcast a model with its code. A Python worker loads it once and keeps it, with its caches, between tasks."""
+    limit_batches(spark)
     payload = cloudpickle.dumps(model)
     if len(payload) > BROADCAST_BYTE_LIMIT:
         raise ValueError(f"A {type(model).__name__} of {len(payload):,} bytes is too large to broadcast")

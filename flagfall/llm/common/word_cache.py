@@ -9,9 +9,9 @@ import pyarrow.compute as pc
 
 from flagfall.llm.common.arrays import offsets
 from flagfall.llm.common.tasks import text_slices
+from flagfall.llm.common.words import span_hashes
 
 TOKEN_IDS = pa.list_(pa.int32())
-TOKENIZER_BLOCK_BYTES = 4 << 20
 
 # Texts are cut before white space that follows a word, and before these marks where they follow a letter.
 WORD_END_MARKS = '!"#$%&()*,.:;?'
@@ -20,33 +20,74 @@ _NEW_WORD_BYTES = 1 << 13
 
 
 class WordCache:
-    """The token ids of the words seen so far. Past ``capacity`` words, the later and so rarer half is forgotten."""
+    """The token ids of up to ``capacity`` bytes of words. Beyond that, the later and so rarer half is forgotten.
 
-    def __init__(self, encode_words: Callable[[list[str]], pa.ListArray], capacity: int = 800_000):
-        self._encode_words = encode_words
+    A word's hash leads to one slot, which names the entry to compare it with. If two words want the same slot, one of
+    them is merely tokenized again.
+    """
+
+    def __init__(self, capacity: int = 16 << 20):
         self._capacity = capacity
-        self._words = pa.array([], pa.large_string())
-        self._ids = pa.array([], TOKEN_IDS)
-
-    def encode(self, texts: pa.Array) -> pa.ListArray:
-        """The token ids of each non-null text."""
-        if len(self._words) > self._capacity:
-            self._words, self._ids = self._words[: self._capacity // 2], self._ids[: self._capacity // 2]
-        words, bounds = _cut_after_words(texts)
-        known = len(self._words)
-        coded = pc.dictionary_encode(pa.concat_arrays([self._words, words]))
-        new = coded.dictionary[known:]
-        new_ids = [self._encode_words(new[rows].to_pylist()) for rows in text_slices(new, _NEW_WORD_BYTES)]
-        self._words, self._ids = coded.dictionary, pa.concat_arrays([self._ids, *new_ids])
-        per_word = self._ids.take(coded.indices[known:])
+        self._slots = np.zeros(1 << (capacity // 8).bit_length(), np.int32)
+        self._words, self._ids = _Lists(np.uint8), _Lists(np.int32)
+
+    def encode(self, texts: pa.Array, encode_words: Callable[[list[str]], pa.ListArray]) -> pa.ListArray:
+        """The token ids of each non-null text. Only the words that are not cached go to ``encode_words``."""
+        while self._words.total_size > self._capacity:
+            self._words.count = self._ids.count = self._words.count // 2
+            self._slots[self._slots >= self._words.count] = 0
+        words, hashes, bounds = _cut_after_words(texts)
+        slots = (hashes & (len(self._slots) - 1)).view(np.int64)
+        entries = self._slots[slots]
+        missing = np.flatnonzero(pc.not_equal(self._words.as_strings().take(entries), words))
+        new = pc.dictionary_encode(words.take(missing))
+        entries[missing] = self._words.count + new.indices.to_numpy()
+        for rows in text_slices(new.dictionary, _NEW_WORD_BYTES):
+            some = new.dictionary[rows].to_pylist()
+            ids = encode_words(some)
+            self._ids.append(ids.flatten(), ids.value_lengths())
+            self._words.append(np.frombuffer("".join(some).encode(), np.uint8), pc.binary_length(new.dictionary[rows]))
+        self._slots[slots[missing]] = entries[missing]
+        per_word = self._ids.as_lists().take(entries)
         return pa.ListArray.from_arrays(per_word.offsets.take(bounds), per_word.values)
 
 
-def _cut_after_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The texts in pieces, cut only where a word surely ends, and the piece at which each text begins."""
+class _Lists:
+    """Lists that lie end to end in arrays with room to grow, which Arrow reads without a copy. The first is empty."""
+
+    def __init__(self, dtype: type):
+        self._values, self._offsets, self.count = np.zeros(0, dtype), np.zeros(2, np.int32), 1
+
+    @property
+    def total_size(self) -> int:
+        return int(self._offsets[self.count])
+
+    def append(self, values: pa.Array | np.ndarray, sizes: pa.Array) -> None:
+        self._values = _written(self._values, self.total_size, np.asarray(values))
+        self._offsets = _written(self._offsets, self.count + 1, self.total_size + np.cumsum(sizes))
+        self.count += len(sizes)
+
+    def as_lists(self) -> pa.ListArray:
+        return pa.ListArray.from_arrays(self._offsets[: self.count + 1], self._values)
+
+    def as_strings(self) -> pa.StringArray:
+        return pa.StringArray.from_buffers(self.count, pa.py_buffer(self._offsets), pa.py_buffer(self._values))
+
+
+def _written(array: np.ndarray, start: int, values: np.ndarray) -> np.ndarray:
+    """The array with ``values`` from ``start`` on, in a larger one if they do not fit."""
+    if (end := start + len(values)) > len(array):
+        earlier, array = array[:start], np.empty(2 * end, array.dtype)
+        array[:start] = earlier
+    array[start:end] = values
+    return array
+
+
+def _cut_after_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The texts in pieces, cut only where a word surely ends; their hashes; and the piece at which each text begins."""
     encoded = texts.cast(pa.large_binary()).to_pylist()
-    padding = b"\0" * 3
-    joined = b"".join([padding, *encoded])
+    padding = bytes(8)
+    joined = b"".join([padding, *encoded, padding])
     data = np.frombuffer(joined, np.uint8)
     text_starts = offsets([len(text) for text in encoded]) + len(padding)
 
@@ -59,8 +100,8 @@ def _cut_after_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[at[ends_word]] = is_cut[text_starts] = True
     cuts = np.flatnonzero(is_cut)
-    words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
-    return words, np.searchsorted(cuts, text_starts)
+    words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts.astype(np.int32)), pa.py_buffer(data))
+    return words, span_hashes(data, cuts[:-1], np.diff(cuts)), np.searchsorted(cuts, text_starts)
 
 
 def _is_one_of(characters: str) -> np.ndarray:

@@ -27,16 +27,19 @@ class Words:
         self.counts = np.diff(self.bounds)
 
     def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each whole word, taken eight bytes at a time."""
-        lengths = self.ends - self.starts
-        hashes = self._hash_eight(self.starts, lengths)
-        longer = np.flatnonzero(lengths > 8)
-        which, step = enumerate_segments((lengths[longer] - 1) // 8)
-        word, done = longer[which], 8 * (step + 1)
-        np.add.at(hashes, word, self._hash_eight(self.starts[word] + done, lengths[word] - done))
-        return hashes
-
-    def _hash_eight(self, starts: np.ndarray, bytes_left: np.ndarray) -> np.ndarray:
-        eight_bytes_at = np.ndarray(len(self.data) - 7, "<u8", self.data, strides=(1,))
-        values = eight_bytes_at[starts] & _LOW_BYTES[np.minimum(bytes_left, 8)]
-        return mix(values + bytes_left.astype(np.uint64) * BASE)
+        return span_hashes(self.data, self.starts, self.ends - self.starts)
+
+
+def span_hashes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each whole span of bytes. They are taken eight at a time, so seven more must follow the last."""
+    eight_bytes_at = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
+
+    def hash_eight(at: np.ndarray, bytes_left: np.ndarray) -> np.ndarray:
+        return mix((eight_bytes_at[at] & _LOW_BYTES[np.minimum(bytes_left, 8)]) + bytes_left.astype(np.uint64) * BASE)
+
+    hashes = hash_eight(starts, lengths)
+    longer = np.flatnonzero(lengths > 8)
+    which, step = enumerate_segments((lengths[longer] - 1) // 8)
+    span, done = longer[which], 8 * (step + 1)
+    np.add.at(hashes, span, hash_eight(starts[span] + done, lengths[span] - done))
+    return hashes

@@ -22,7 +22,7 @@ from flagfall.llm.common.components import connected_components
 from flagfall.llm.common.corpus import Corpus, broadcast_if_few
 from flagfall.llm.common.groups import SaltedGroups
 from flagfall.llm.common.repeats import Occurrences, bucket_count, find_repeats
-from flagfall.llm.common.tasks import text_blocks
+from flagfall.llm.common.tasks import limit_batches, text_blocks
 from flagfall.llm.minhash import SignatureLayout, set_digest, shingle_sets
 from flagfall.operators.ranking import top_per_group
 from flagfall.storage import materialize, scratch_table, scratch_tables
@@ -80,6 +80,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 
 def _classify(corpus: Corpus, similarity: Similarity) -> DataFrame:
+    limit_batches(corpus.texts.sparkSession)
     with scratch_tables(corpus.texts.sparkSession) as save:
         signed = save(_sign(corpus.texts, similarity))
         copies = SaltedGroups(signed, "digest", spread_by="key")
@@ -232,9 +233,8 @@ def _merge_linked(
 ) -> np.ndarray:
     """Each node's root after joining the components of all nodes with close signatures and similar sets."""
     roots, sizes = roots.copy(), np.array([len(shingles) for shingles in sets])
-    coded = pa.array(np.concatenate(sets)).dictionary_encode()
-    sets = np.split(coded.indices.to_numpy(), offsets(sizes)[1:-1])
-    in_own_set = np.zeros(len(coded.dictionary), bool)
+    distinct, numbers = np.unique(np.concatenate(sets), return_inverse=True)
+    sets, in_own_set = np.split(numbers, offsets(sizes)[1:-1]), np.zeros(len(distinct), bool)
     for own in range(1, len(roots)):
         others = np.flatnonzero(roots[:own] != roots[own])
         others = others[np.count_nonzero(signatures[others] != signatures[own], axis=1) <= max_distance]

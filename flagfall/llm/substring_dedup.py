@@ -23,7 +23,7 @@ from flagfall.llm.common.repeats import (
     pack,
     unpack,
 )
-from flagfall.llm.common.tasks import text_blocks, text_slices
+from flagfall.llm.common.tasks import limit_batches, text_blocks, text_slices
 from flagfall.llm.common.words import Words
 from flagfall.storage import scratch_table
 
@@ -45,6 +45,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35) -> DataFrame:
     """
     if window < 1:
         raise ValueError("window must be at least 1")
+    limit_batches(docs.sparkSession)
     corpus = Corpus(docs)
     marked = corpus.joined(scratch_table(_removal_intervals(corpus.texts, window)))
     marked = marked.withColumn("removed", F.expr("coalesce(removed, array())"))

@@ -33,9 +33,9 @@ from tokenizers import Tokenizer
 from flagfall import storage
 from flagfall.llm.common.arrays import offsets
 from flagfall.llm.common.corpus import text_or_empty
-from flagfall.llm.common.tasks import share, slices, text_blocks, text_slices
+from flagfall.llm.common.tasks import share, slices, text_blocks
 from flagfall.llm.common.tokenizer_files import works_word_by_word
-from flagfall.llm.common.word_cache import TOKEN_IDS, TOKENIZER_BLOCK_BYTES, WordCache
+from flagfall.llm.common.word_cache import TOKEN_IDS, WordCache
 
 _INDEX_SCHEMA = "doc_id long, file string, offset long, size long, n_tokens long, start_in_file long"
 _FILES_SCHEMA = "file string, n_records long, n_tokens long, file_start long"
@@ -63,7 +63,7 @@ def write_token_records(docs: DataFrame, path: str, tokenizer_file: str, end_id:
     shared, root = share(spark, _SequenceEncoder(tokenizer_file, end_id)), storage.uri(spark, path)
 
     def write_file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blocks = text_blocks(batches, TOKENIZER_BLOCK_BYTES)
+        blocks = text_blocks(batches)
         if (first := next(blocks, None)) is None:
             return
         name = f"part-{TaskContext.get().partitionId():08d}-{uuid.uuid4().hex}.rec"
@@ -187,14 +187,14 @@ class _SequenceEncoder:
 
     def frames(self, doc_ids: pa.Array, texts: pa.Array) -> tuple[list[bytes], np.ndarray]:
         """Each text's frame, and the number of ids in it."""
-        encoded = self._cache.encode(texts) if self._word_by_word else self._encode_whole(texts)
+        if self._word_by_word:
+            encoded = self._cache.encode(texts, self._encode_words)
+        else:
+            encoded = self._encode_each(texts.to_pylist())
         ids, counts = encoded.flatten().to_numpy().astype(self._end.dtype), encoded.value_lengths().to_numpy()
         sequences = (np.concatenate((ids[start:end], self._end)) for start, end in pairwise(offsets(counts)))
         return list(map(encode_record, doc_ids.to_pylist(), sequences)), counts.astype(np.int64) + 1
 
-    def _encode_whole(self, texts: pa.Array) -> pa.ListArray:
-        return pa.concat_arrays([self._encode_each(texts[rows].to_pylist()) for rows in text_slices(texts)])
-
     def _encode_words(self, words: list[str]) -> pa.ListArray:
         """Many short texts in one call, which costs far less. A special token keeps them apart, unless they hold it."""
         if self._separator:
@@ -213,4 +213,4 @@ class _SequenceEncoder:
 
     @cached_property
     def _cache(self) -> WordCache:
-        return WordCache(self._encode_words)
+        return WordCache()

@@ -86,9 +86,12 @@ def test_scanning_and_the_heap_make_the_same_merges(symbols):
 
 
 def test_a_full_word_cache_forgets_words_but_changes_no_result():
-    cache = WordCache(lambda words: pa.array([list(word.encode()) for word in words], TOKEN_IDS), capacity=10)
-    for seed in range(5):
-        assert cache.encode(pa.array([prose(30, seed % 3)])).to_pylist() == [list(prose(30, seed % 3).encode())]
+    def as_bytes(words: list[str]) -> pa.ListArray:
+        return pa.array([list(word.encode()) for word in words], TOKEN_IDS)
+
+    cache = WordCache(capacity=300)
+    for text in (prose(30, seed % 3) for seed in range(9)):
+        assert cache.encode(pa.array([text]), as_bytes) == as_bytes([text])
 
 
 def test_options_that_are_not_implemented_are_refused(tmp_path):
