@@ -33,6 +33,19 @@ class Occurrences(NamedTuple):
     route: np.ndarray
 
 
+class Repeats(NamedTuple):
+    """Parallel arrays of occurrences that are not unique.
+
+    ``witness`` is the occurrence's own key if it was counted in the shuffle. If it was settled before that, it is the
+    smallest key with the same hash in its batch, whose occurrence was counted.
+    """
+
+    key: np.ndarray
+    position: np.ndarray
+    hash: np.ndarray
+    witness: np.ndarray
+
+
 def bucket_count(spark: SparkSession, expected_hashes: int) -> int:
     return max(spark.sparkContext.defaultParallelism, math.ceil(expected_hashes / HASHES_PER_BUCKET))
 
@@ -41,10 +54,10 @@ def find_repeats(
     rows: DataFrame,
     buckets: int,
     occurrences_in: Callable[[Iterator[pa.RecordBatch]], Iterable[Occurrences]],
-    report: Callable[[np.ndarray, np.ndarray, np.ndarray], pa.RecordBatch],
+    report: Callable[[Repeats], pa.RecordBatch],
     schema: str,
 ) -> DataFrame:
-    """What ``report(key, position, hash)`` makes of each bucket's occurrences whose hash is not unique.
+    """What ``report`` makes of each bucket's occurrences whose hash is not unique.
 
     Batches are counted before the shuffle. Two occurrences prove a repeat, so any further ones are marked as settled
     and dealt out by document. A very frequent hash thus does not overfill its bucket. Each task sorts its ``rows`` by
@@ -53,21 +66,19 @@ def find_repeats(
 
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for found in _gathered(occurrences_in(batches)):
-            order = np.argsort(found.hash)
-            same = (np.diff(found.hash[order]) == 0) & (np.diff(found.route[order]) == 0)
-            settled = np.zeros(len(order), bool)
-            settled[order[2:][same[1:] & same[:-1]]] = True
+            settled, witness = _settle(found)
             bucket = bucket_of(np.where(settled, found.key.view(np.uint64), found.route), buckets)
-            yield pack(bucket, (found.key, found.position, settled), found.hash)
+            yield pack(bucket, (found.key, found.position, settled, found.key - witness), found.hash)
 
     def count(packets: pa.Table) -> pa.Table:
-        key, position, settled = unpack(packets, 3)
+        key, position, settled, past_witness = unpack(packets, 4)
         hashes = np.frombuffer(b"".join(packets["hashes"].to_pylist()), np.uint64)
         order = np.argsort(hashes)
         same = np.flatnonzero(np.diff(hashes[order]) == 0)
         repeated = settled.astype(bool)
         repeated[order[same]] = repeated[order[same + 1]] = True
-        return pa.Table.from_batches([report(key[repeated], position[repeated], hashes[repeated])])
+        repeats = Repeats(*(column[repeated] for column in (key, position, hashes, key - past_witness)))
+        return pa.Table.from_batches([report(repeats)])
 
     packets = rows.sortWithinPartitions("key").mapInArrow(scatter, PACKET_SCHEMA)
     return by_bucket(packets, buckets).applyInArrow(count, schema)
@@ -113,6 +124,20 @@ def unpack(packets: pa.Table, columns: int) -> np.ndarray:
     return np.concatenate(parts, axis=1)
 
 
+def _settle(found: Occurrences) -> tuple[np.ndarray, np.ndarray]:
+    """Which occurrences lie between the first and the last with their hash, and each occurrence's witness."""
+    order = np.argsort(found.hash)
+    same = (np.diff(found.hash[order]) == 0) & (np.diff(found.route[order]) == 0)
+    follows, precedes = np.append(False, same), np.append(same, False)
+    copies, starts = order[follows | precedes], np.flatnonzero(~follows[follows | precedes])
+    sizes = np.diff(starts, append=len(copies))
+    first, last = (np.repeat(extreme.reduceat(copies, starts), sizes) for extreme in (np.minimum, np.maximum))
+    between = (copies != first) & (copies != last)
+    settled, witness = np.zeros(len(order), bool), found.key.copy()
+    settled[copies[between]], witness[copies[between]] = True, found.key[first[between]]
+    return settled, witness
+
+
 def _gathered(pieces: Iterable[Occurrences]) -> Iterator[Occurrences]:
     """Join small pieces, so that packets are well filled."""
     waiting, size = [], 0

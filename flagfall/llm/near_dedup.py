@@ -21,8 +21,8 @@ from flagfall.llm.common.arrays import offsets
 from flagfall.llm.common.components import connected_components
 from flagfall.llm.common.corpus import Corpus, broadcast_if_few
 from flagfall.llm.common.groups import SaltedGroups
-from flagfall.llm.common.repeats import Occurrences, bucket_count, find_repeats
 from flagfall.llm.common.tasks import limit_batches, text_blocks
+from flagfall.llm.hamming_join import shared_buckets
 from flagfall.llm.minhash import SignatureLayout, set_digest, shingle_sets
 from flagfall.operators.ranking import top_per_group
 from flagfall.storage import materialize, scratch_table, scratch_tables
@@ -30,7 +30,6 @@ from flagfall.storage import materialize, scratch_table, scratch_tables
 _SIGNED_SCHEMA = "key long, doc_id long, n_shingles long, digest binary, signature binary"
 _NEIGHBORHOOD_HOPS = 2
 _LARGE_BUCKET_SHARE = 0.1
-_SIGNATURES_AT_ONCE = 512
 # A text counts as at least so many bytes, which bounds the number of nodes in a tile as well.
 _LEAST_WEIGHT = 2048
 
@@ -130,7 +129,7 @@ def _link(
     nodes: DataFrame, texts: DataFrame, similarity: Similarity, save: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
     """The ``root`` of each ``node`` that is linked, directly or not, with a smaller one."""
-    buckets = materialize(_shared_buckets(nodes, similarity.layout()))
+    buckets = materialize(shared_buckets(nodes, similarity.layout()))
     homes = materialize(_neighborhoods(buckets).join(nodes, "node"))
     candidates = texts.selectExpr("key AS node", "text").join(broadcast_if_few(homes.select("node")), "node", "semi")
     weighed = candidates.withColumn("weight", F.expr(f"greatest(octet_length(text), {_LEAST_WEIGHT})"))
@@ -145,55 +144,41 @@ def _link(
     roots = connected_components(_confirm(chained, bodies, similarity))
 
     members = placed.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")).join(buckets, "node")
-    undecided = materialize(_undecided(members))
+    by_hub = SaltedGroups(members.withColumn("hub", F.explode("hubs")), "hub", spread_by="node")
+    undecided = materialize(_undecided(by_hub))
     if undecided.count() == 0:
         return roots
-    remaining = _confirm(_block_pairs(undecided, similarity.block_bytes), bodies, similarity)
+    pooled = materialize(by_hub.attach(undecided).selectExpr("pool AS hub", "node", "root", "weight").distinct())
+    remaining = _confirm(_block_pairs(pooled, similarity.block_bytes), bodies, similarity)
     return connected_components(roots.unionByName(remaining))
 
 
-def _shared_buckets(nodes: DataFrame, layout: SignatureLayout) -> DataFrame:
-    """A row for each ``node`` and the ``hub`` of each bucket that it shares with others."""
-
-    def keys_in(batches: Iterator[pa.RecordBatch]) -> Iterator[Occurrences]:
-        for batch in batches:
-            for start in range(0, len(batch), _SIGNATURES_AT_ONCE):
-                some = batch.slice(start, _SIGNATURES_AT_ONCE)
-                keys = layout.index_keys(layout.matrix(some["signature"])).ravel()
-                owners = np.repeat(some["key"].to_numpy(), layout.symbols)
-                yield Occurrences(key=owners, position=np.zeros(len(keys), np.int8), hash=keys, route=keys)
-
-    def as_rows(node: np.ndarray, _: np.ndarray, index_key: np.ndarray) -> pa.RecordBatch:
-        return pa.record_batch({"node": node, "index_key": index_key.view(np.int64)})
-
-    count = bucket_count(nodes.sparkSession, nodes.count() * layout.symbols)
-    shared = find_repeats(nodes.withColumnRenamed("node", "key"), count, keys_in, as_rows, "node long, index_key long")
-    hubs = SaltedGroups(shared, "index_key", spread_by="node").with_summary("min(node) AS hub")
-    return hubs.select("node", "hub").distinct()
-
-
 def _neighborhoods(buckets: DataFrame) -> DataFrame:
-    """Each ``node`` with its ``home``: the smallest hub within a few overlapping buckets of it."""
-    homes = buckets.groupBy("node").agg(F.expr("min(hub) AS home"))
+    """Each ``node`` with its ``home``: the smallest hub within a few overlapping buckets of it.
+
+    Nodes with the same smallest hub are a ``family`` and move together, which leaves a far smaller graph to walk.
+    """
+    families = buckets.withColumn("family", F.array_min("hubs"))
+    ties = materialize(families.select("family", F.explode("hubs").alias("hub")).distinct())
+    homes = ties.groupBy("family").agg(F.expr("min(hub) AS home"))
     for _ in range(_NEIGHBORHOOD_HOPS):
-        by_hub = SaltedGroups(buckets.join(homes, "node"), "hub", spread_by="node")
-        homes = by_hub.with_summary("min(home) AS nearby").groupBy("node").agg(F.expr("min(nearby) AS home"))
-    return homes
+        by_hub = SaltedGroups(ties.join(homes, "family"), "hub", spread_by="family")
+        homes = by_hub.with_summary("min(home) AS nearby").groupBy("family").agg(F.expr("min(nearby) AS home"))
+    by_family = SaltedGroups(families.select("node", "family"), "family", spread_by="node")
+    return by_family.attach(by_family.summarize().join(homes, "family")).select("node", "home")
 
 
-def _undecided(members: DataFrame) -> DataFrame:
-    """The members of the buckets that no tile has held whole and that still span several components.
+def _undecided(buckets: SaltedGroups) -> DataFrame:
+    """The buckets that no tile has held whole and that still span several components, each with its ``pool``.
 
     The buckets that each fill much of one neighborhood mostly hold the same nodes, so they are pooled under its name.
     """
     was_split = "min(home) != max(home) OR max(block) - min(block) > 1"
     is_large = f"sum(weight) >= {_LARGE_BUCKET_SHARE} * max(home_weight)"
-    buckets = SaltedGroups(members, "hub", spread_by="node").with_summary(
+    return buckets.summarize(
         f"({was_split}) AND min(root) != max(root) AS open",
         f"IF({is_large}, max(struct(home_weight, home)).home, hub) AS pool",
-        having="open",
-    )
-    return buckets.selectExpr("pool AS hub", "node", "root", "weight").distinct()
+    ).where("open")
 
 
 def _block_pairs(members: DataFrame, block_bytes: int) -> DataFrame:

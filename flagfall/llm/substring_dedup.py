@@ -16,6 +16,7 @@ from flagfall.llm.common.corpus import Corpus, text_or_empty, unwrap
 from flagfall.llm.common.repeats import (
     PACKET_SCHEMA,
     Occurrences,
+    Repeats,
     bucket_count,
     bucket_of,
     by_bucket,
@@ -75,8 +76,8 @@ def _removal_intervals(texts: DataFrame, window: int) -> DataFrame:
                 route=RollingHash(word_hashes, SECOND_BASE).windows(window)[first_word],
             )
 
-    def send_home(key: np.ndarray, position: np.ndarray, _: np.ndarray) -> pa.RecordBatch:
-        return pack(bucket_of(key, buckets), (key, position))
+    def send_home(windows: Repeats) -> pa.RecordBatch:
+        return pack(bucket_of(windows.key, buckets), (windows.key, windows.position))
 
     def merge(packets: pa.Table) -> pa.Table:
         return _merge_windows(*unpack(packets, 2), window)

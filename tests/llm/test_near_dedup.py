@@ -5,7 +5,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from flagfall.frames import literal_table
 from flagfall.llm import near_dedup
+from flagfall.llm.hamming_join import shared_buckets
 from flagfall.llm.minhash import SignatureLayout, shingle_sets
 from flagfall.llm.near_dedup import Similarity, drop_near_duplicates, group_near_duplicates
 from tests.compare import rows
@@ -69,6 +71,16 @@ def test_all_signatures_within_the_distance_share_a_key():
         assert len(np.intersect1d(keys, near)) == 1 and len(np.intersect1d(keys, far)) == 0
 
 
+def test_every_node_learns_the_hub_of_each_key_that_it_shares_across_tasks(spark):
+    layout = SignatureLayout(chunks=3, chunk_symbols=4)
+    signatures = np.random.default_rng(2).geometric(0.4, (400, layout.symbols)).astype(np.uint8)
+    keys = layout.index_keys(signatures)
+    hubs = [{same.argmax() - 200 for same in (keys == own).T if same.sum() > 1} for own in keys]
+    nodes = literal_table(spark, enumerate(map(bytes, signatures), -200), "node long, signature binary").repartition(3)
+    found = {node: set(some) for node, some in shared_buckets(nodes, layout).collect()}
+    assert found == {node: some for node, some in enumerate(hubs, -200) if some}
+
+
 def test_signature_distances_are_binomial_as_the_miss_rate_assumes():
     layout = SignatureLayout.for_similarity(0.8, 1e-6)
     texts = [" ".join(words(100, seed)[:length]) for seed in range(2000) for length in (100, 80)]
