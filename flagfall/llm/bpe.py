@@ -108,14 +108,30 @@ class Merges:
 
 
 class BytePairCodec:
-    """A tokenizer file's model. Options that would change the result and are not implemented are refused."""
+    """A tokenizer file's model. Options that would change the result and are not implemented are refused.
+
+    Its tables are built on first use, so only the file's text is broadcast, and only tasks hold them.
+    """
 
     def __init__(self, tokenizer_file: str):
-        source = Path(tokenizer_file).read_text(encoding="utf-8")
-        spec = json.loads(source)
-        if unsupported := _unsupported_options(spec):
+        self._source = Path(tokenizer_file).read_text(encoding="utf-8")
+        if unsupported := _unsupported_options(json.loads(self._source)):
             raise ValueError(f"{tokenizer_file} is not a plain byte-pair model: {', '.join(unsupported)}")
-        described = Tokenizer.from_str(source)
+
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        return self._tables.encode(texts)
+
+    def decode(self, ids: pa.ListArray) -> pa.StringArray:
+        return self._tables.decode(ids)
+
+    @cached_property
+    def _tables(self) -> "_Tables":
+        return _Tables(json.loads(self._source))
+
+
+class _Tables:
+    def __init__(self, spec: dict):
+        described = Tokenizer.from_str(json.dumps(spec | {"model": {"type": "BPE", "vocab": {}, "merges": []}}))
         self._normalizer, self._splitter = described.normalizer, described.pre_tokenizer
         self._vocabulary = spec["model"]["vocab"]
         self._word_end = spec["model"].get("end_of_word_suffix") or ""

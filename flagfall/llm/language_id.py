@@ -6,7 +6,6 @@ presence matrix, which turns the kernel between two batches of texts into one ma
 restricts each language's one-versus-rest regression to the span of a few landmark texts.
 """
 
-import math
 from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 
@@ -26,7 +25,7 @@ UNDETERMINED = "und"
 
 _BATCH_ROWS = 32
 _BATCH_CHARACTERS = 1 << 16
-_FIT_ROWS = 256
+_FIT_BYTES = 32
 _GRAM_MULTIPLIER = 0x9E3779B1
 
 
@@ -97,23 +96,14 @@ def fit_language_model(
     The sample is chosen by a hash of the text, so it does not depend on row order, and copies count once. Rows with a
     null ``lang`` or without a letter teach nothing. With no other rows, the model knows no language.
     """
-    sample = _sample_presence(labelled, sample_size, spectrum)
-    languages, targets = np.unique(np.array(sample["lang"].to_pylist(), object), return_inverse=True)
-    if not len(languages):
-        return LanguageModel(spectrum, (), np.zeros((1 << spectrum.bits, 0), np.float32))
 
-    packed = np.frombuffer(b"".join(sample["presence"].to_pylist()), np.uint8).reshape(len(targets), -1)
-    basis = _unit_rows(packed[:landmarks])
-    batches = np.array_split(packed, math.ceil(len(packed) / _FIT_ROWS))
-    kernel = np.concatenate([_unit_rows(batch) @ basis.T for batch in batches], dtype=float)
+    def fit(sample: pa.Table) -> pa.Table:
+        return _regress_on_landmarks(sample, landmarks, ridge, spectrum)
 
-    strengths, directions = np.linalg.eigh(kernel[: len(basis)])
-    usable = strengths > 1e-6 * strengths[-1]
-    whitening = directions[:, usable] / np.sqrt(strengths[usable])
-    features = kernel @ whitening
-    one_versus_rest = targets[:, None] == np.arange(len(languages))
-    solution = np.linalg.solve(features.T @ features + ridge * np.eye(usable.sum()), features.T @ one_versus_rest)
-    return LanguageModel(spectrum, tuple(languages), basis.T @ (whitening @ solution).astype(np.float32))
+    sample = _sample_presence(labelled, sample_size, spectrum)
+    fitted = sorted(sample.groupBy(F.lit(True)).applyInArrow(fit, "lang string, weights binary").collect())
+    weights = np.frombuffer(b"".join(row.weights for row in fitted), np.float32).reshape(-1, 1 << spectrum.bits)
+    return LanguageModel(spectrum, tuple(row.lang for row in fitted), weights.T.copy())
 
 
 def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -153,8 +143,8 @@ def _prediction(spark: SparkSession, model: LanguageModel) -> Column:
     return predict(text_or_empty())
 
 
-def _sample_presence(labelled: DataFrame, sample_size: int, spectrum: Spectrum) -> pa.Table:
-    """The sample's ``lang`` and bit-packed ``presence``. Languages take turns, so the first rows cover them evenly."""
+def _sample_presence(labelled: DataFrame, sample_size: int, spectrum: Spectrum) -> DataFrame:
+    """The sample's ``lang``, bit-packed ``presence`` and ``turn``, which numbers the rows of each language."""
     usable = labelled.select(F.col("lang").cast("string"), text_or_empty().alias("text")).where("lang IS NOT NULL")
     counts = usable.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(sample_size).collect()
     quota = sample_size // max(len(counts), 1)
@@ -174,11 +164,32 @@ def _sample_presence(labelled: DataFrame, sample_size: int, spectrum: Spectrum)
         return pa.array(packed, pa.binary())
 
     sample = top_per_group(drawn, ["lang"], "draw", quota, "turn")
-    table = sample.select("turn", "lang", packed_presence("text").alias("presence")).toArrow()
-    return table.sort_by([("turn", "ascending"), ("lang", "ascending")])
+    return sample.select("turn", "lang", packed_presence("text").alias("presence"))
+
+
+def _regress_on_landmarks(sample: pa.Table, landmarks: int, ridge: float, spectrum: Spectrum) -> pa.Table:
+    """Each ``lang`` with its ``weights``. One task does this, since the sample's size is bounded."""
+    languages, targets = np.unique(np.array(sample["lang"].to_pylist(), object), return_inverse=True)
+    packed = np.empty((len(targets), (1 << spectrum.bits) // 8), np.uint8)
+    for row, presence in zip(packed, sample["presence"]):
+        row[:] = np.frombuffer(presence.as_buffer(), np.uint8)
+    # Languages take turns, so the landmarks cover them evenly.
+    chosen = np.lexsort((targets, sample["turn"].to_numpy()))[:landmarks]
+    norms = np.sqrt(sum(columns.sum(axis=1, dtype=float) for columns in _unpacked(packed)))
+    kernel = sum(columns @ columns[chosen].T for columns in _unpacked(packed)) / np.outer(norms, norms[chosen])
+
+    strengths, directions = np.linalg.eigh(kernel[chosen])
+    usable = strengths > 1e-6 * strengths[-1]
+    whitening = directions[:, usable] / np.sqrt(strengths[usable])
+    features = kernel @ whitening
+    one_versus_rest = targets[:, None] == np.arange(len(languages))
+    solution = np.linalg.solve(features.T @ features + ridge * np.eye(usable.sum()), features.T @ one_versus_rest)
+    coefficients = (whitening @ solution / norms[chosen, None]).astype(np.float32)
+    weights = np.concatenate([columns.T @ coefficients for columns in _unpacked(packed[chosen])])
+    return pa.table({"lang": languages.tolist(), "weights": [column.tobytes() for column in weights.T]})
 
 
-def _unit_rows(packed: np.ndarray) -> np.ndarray:
-    rows = np.unpackbits(packed, axis=1).astype(np.float32)
-    rows /= np.sqrt(rows.sum(axis=1, keepdims=True))
-    return rows
+def _unpacked(packed: np.ndarray) -> Iterator[np.ndarray]:
+    """A bit-packed matrix as numbers, a few columns at a time."""
+    for start in range(0, packed.shape[1], _FIT_BYTES):
+        yield np.unpackbits(packed[:, start : start + _FIT_BYTES], axis=1).astype(np.float32)
