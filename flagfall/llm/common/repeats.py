@@ -1,23 +1,13 @@
-"""Counting very many hashes in a Spark shuffle, to find the places whose hash occurs more than once.
+"""Counting very many hashes in a Spark shuffle, to find the places whose hash occurs more than once."""
 
-A Spark row per hash would cost several times the size of the text. Hashes therefore travel in packets: one row for all
-that a task's current batch has for one bucket, at about nine bytes a hash. The number of buckets grows with the input,
-so a bucket always fits a task.
-"""
-
-import math
 from collections.abc import Callable, Iterable, Iterator
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData, SparkSession
-
-from flagfall.llm.common.arrays import mix, run_bounds
+from pyspark.sql import DataFrame
 
-PACKET_SCHEMA = "bucket int, size long, places binary, hashes binary"
-HASHES_PER_BUCKET = 1 << 20
+from flagfall.llm.common.packets import PACKET_SCHEMA, Buckets, gathered, unpack, unpack_hashes
 
 
 class Occurrences(NamedTuple):
@@ -46,13 +36,9 @@ class Repeats(NamedTuple):
     witness: np.ndarray
 
 
-def bucket_count(spark: SparkSession, expected_hashes: int) -> int:
-    return max(spark.sparkContext.defaultParallelism, math.ceil(expected_hashes / HASHES_PER_BUCKET))
-
-
 def find_repeats(
     rows: DataFrame,
-    buckets: int,
+    buckets: Buckets,
     occurrences_in: Callable[[Iterator[pa.RecordBatch]], Iterable[Occurrences]],
     report: Callable[[Repeats], pa.RecordBatch],
     schema: str,
@@ -65,14 +51,14 @@ def find_repeats(
     """
 
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for found in _gathered(occurrences_in(batches)):
+        for found in gathered(occurrences_in(batches), lambda piece: len(piece.key), _concatenate):
             settled, witness = _settle(found)
-            bucket = bucket_of(np.where(settled, found.key.view(np.uint64), found.route), buckets)
-            yield pack(bucket, (found.key, found.position, settled, found.key - witness), found.hash)
+            addresses = np.where(settled, found.key.view(np.uint64), found.route)
+            yield buckets.send(addresses, (found.key, found.position, settled, found.key - witness), found.hash)
 
     def count(packets: pa.Table) -> pa.Table:
-        key, position, settled, past_witness = unpack(packets, 4)
-        hashes = np.frombuffer(b"".join(packets["hashes"].to_pylist()), np.uint64)
+        key, position, settled, past_witness = unpack(packets)
+        hashes = unpack_hashes(packets)
         order = np.argsort(hashes)
         same = np.flatnonzero(np.diff(hashes[order]) == 0)
         repeated = settled.astype(bool)
@@ -81,47 +67,7 @@ def find_repeats(
         return pa.Table.from_batches([report(repeats)])
 
     packets = rows.sortWithinPartitions("key").mapInArrow(scatter, PACKET_SCHEMA)
-    return by_bucket(packets, buckets).applyInArrow(count, schema)
-
-
-def by_bucket(packets: DataFrame, buckets: int) -> GroupedData:
-    """Buckets are dealt to tasks in turn. By a hash, some tasks would get several times their share."""
-    tasks = min(buckets, int(packets.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    return packets.repartitionById(tasks, "bucket").groupBy("bucket")
-
-
-def bucket_of(values: np.ndarray, buckets: int) -> np.ndarray:
-    return (mix(values) % buckets).astype(np.min_scalar_type(buckets))
-
-
-def pack(bucket: np.ndarray, places: tuple[np.ndarray, ...], hashes: np.ndarray | None = None) -> pa.RecordBatch:
-    """One packet per bucket. The integer columns ``places`` are stored as compressed differences, byte by byte."""
-    order = np.argsort(bucket, kind="stable")
-    bounds = run_bounds(bucket[order])
-    codec, packed_places, packed_hashes = pa.Codec("zstd"), [], []
-    for start, end in pairwise(bounds):
-        members = order[start:end]
-        steps = np.diff(np.array([column[members] for column in places], np.int64), prepend=0)
-        planes = steps.view(np.uint8).reshape(len(places), -1, 8).transpose(0, 2, 1)
-        packed_places.append(codec.compress(planes.tobytes(), asbytes=True))
-        packed_hashes.append(None if hashes is None else hashes[members].tobytes())
-    return pa.record_batch(
-        {
-            "bucket": bucket[order[bounds[:-1]]].astype(np.int32),
-            "size": np.diff(bounds),
-            "places": pa.array(packed_places, pa.binary()),
-            "hashes": pa.array(packed_hashes, pa.binary()),
-        }
-    )
-
-
-def unpack(packets: pa.Table, columns: int) -> np.ndarray:
-    """The ``places`` of all packets, with one row per column."""
-    codec, parts = pa.Codec("zstd"), []
-    for size, places in zip(packets["size"].to_pylist(), packets["places"].to_pylist()):
-        planes = np.frombuffer(codec.decompress(places, columns * size * 8), np.uint8).reshape(columns, 8, size)
-        parts.append(planes.transpose(0, 2, 1).copy().view(np.int64).reshape(columns, size).cumsum(axis=1))
-    return np.concatenate(parts, axis=1)
+    return buckets.receive(packets).applyInArrow(count, schema)
 
 
 def _settle(found: Occurrences) -> tuple[np.ndarray, np.ndarray]:
@@ -138,14 +84,5 @@ def _settle(found: Occurrences) -> tuple[np.ndarray, np.ndarray]:
     return settled, witness
 
 
-def _gathered(pieces: Iterable[Occurrences]) -> Iterator[Occurrences]:
-    """Join small pieces, so that packets are well filled."""
-    waiting, size = [], 0
-    for piece in pieces:
-        waiting.append(piece)
-        size += len(piece.key)
-        if size >= HASHES_PER_BUCKET:
-            joined, waiting, size = Occurrences(*map(np.concatenate, zip(*waiting))), [], 0
-            yield joined
-    if size:
-        yield Occurrences(*map(np.concatenate, zip(*waiting)))
+def _concatenate(pieces: list[Occurrences]) -> Occurrences:
+    return Occurrences(*map(np.concatenate, zip(*pieces)))

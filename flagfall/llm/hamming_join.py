@@ -12,17 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flagfall.llm.common.arrays import run_bounds
-from flagfall.llm.common.repeats import (
-    PACKET_SCHEMA,
-    Occurrences,
-    Repeats,
-    bucket_count,
-    bucket_of,
-    by_bucket,
-    find_repeats,
-    pack,
-    unpack,
-)
+from flagfall.llm.common.packets import PACKET_SCHEMA, Buckets, unpack
+from flagfall.llm.common.repeats import Occurrences, Repeats, find_repeats
 from flagfall.llm.minhash import SignatureLayout
 
 _SIGNATURES_AT_ONCE = 512
@@ -30,7 +21,7 @@ _SIGNATURES_AT_ONCE = 512
 
 def shared_buckets(nodes: DataFrame, layout: SignatureLayout) -> DataFrame:
     """Each ``node`` whose ``signature`` shares a key with another, with the ``hubs`` of those buckets."""
-    parts = bucket_count(nodes.sparkSession, nodes.count() * layout.symbols)
+    parts = Buckets.for_entries(nodes.sparkSession, nodes.count() * layout.symbols)
 
     def keys_in(batches: Iterator[pa.RecordBatch]) -> Iterator[Occurrences]:
         for batch in batches:
@@ -41,11 +32,11 @@ def shared_buckets(nodes: DataFrame, layout: SignatureLayout) -> DataFrame:
                 yield Occurrences(np.repeat(some["key"].to_numpy(), layout.symbols), slots, hash=keys, route=keys)
 
     def send_to_witnesses(shared: Repeats) -> pa.RecordBatch:
-        return pack(bucket_of(shared.witness, parts), (shared.witness, shared.position, shared.key, _hubs(shared)))
+        return parts.send(shared.witness, (shared.witness, shared.position, shared.key, _hubs(shared)))
 
     signatures = nodes.selectExpr("node AS key", "signature")
     named = find_repeats(signatures, parts, keys_in, send_to_witnesses, PACKET_SCHEMA)
-    lists = by_bucket(named, parts).applyInArrow(_hubs_by_node, "node long, hubs array<long>")
+    lists = parts.receive(named).applyInArrow(_hubs_by_node, "node long, hubs array<long>")
     return lists.groupBy("node").agg(F.expr("array_distinct(flatten(collect_list(hubs))) AS hubs"))
 
 
@@ -59,7 +50,7 @@ def _hubs(shared: Repeats) -> np.ndarray:
 
 def _hubs_by_node(packets: pa.Table) -> pa.Table:
     """Each occurrence takes the hub that its witness, which sorts just before it, has in the same slot."""
-    witness, slot, node, hub = places = unpack(packets, 4)
+    witness, slot, node, hub = places = unpack(packets)
     witness, slot, node, hub = places[:, np.lexsort((node, slot, witness))]
     hub = hub[np.maximum.accumulate(np.where(node == witness, np.arange(len(node)), 0))]
     lists = pa.table({"node": node, "hub": hub}).group_by("node", use_threads=False).aggregate([("hub", "distinct")])

@@ -13,17 +13,8 @@ from pyspark.sql import functions as F
 
 from flagfall.llm.common.arrays import SECOND_BASE, RollingHash, enumerate_segments, run_bounds
 from flagfall.llm.common.corpus import Corpus, text_or_empty, unwrap
-from flagfall.llm.common.repeats import (
-    PACKET_SCHEMA,
-    Occurrences,
-    Repeats,
-    bucket_count,
-    bucket_of,
-    by_bucket,
-    find_repeats,
-    pack,
-    unpack,
-)
+from flagfall.llm.common.packets import PACKET_SCHEMA, Buckets, unpack
+from flagfall.llm.common.repeats import Occurrences, Repeats, find_repeats
 from flagfall.llm.common.tasks import limit_batches, text_blocks, text_slices
 from flagfall.llm.common.words import Words
 from flagfall.storage import scratch_table
@@ -62,7 +53,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35) -> DataFrame:
 
 def _removal_intervals(texts: DataFrame, window: int) -> DataFrame:
     text_bytes = texts.selectExpr("coalesce(sum(octet_length(text)), 0)").first()[0]
-    buckets = bucket_count(texts.sparkSession, text_bytes // _BYTES_PER_WORD)
+    buckets = Buckets.for_entries(texts.sparkSession, text_bytes // _BYTES_PER_WORD)
 
     def windows_in(batches: Iterator[pa.RecordBatch]) -> Iterator[Occurrences]:
         for block in text_blocks(batches):
@@ -77,13 +68,13 @@ def _removal_intervals(texts: DataFrame, window: int) -> DataFrame:
             )
 
     def send_home(windows: Repeats) -> pa.RecordBatch:
-        return pack(bucket_of(windows.key, buckets), (windows.key, windows.position))
+        return buckets.send(windows.key, (windows.key, windows.position))
 
     def merge(packets: pa.Table) -> pa.Table:
-        return _merge_windows(*unpack(packets, 2), window)
+        return _merge_windows(*unpack(packets), window)
 
     repeated = find_repeats(texts.select("key", "text"), buckets, windows_in, send_home, PACKET_SCHEMA)
-    return by_bucket(repeated, buckets).applyInArrow(merge, "key long, removed array<struct<start: long, end: long>>")
+    return buckets.receive(repeated).applyInArrow(merge, "key long, removed array<struct<start: long, end: long>>")
 
 
 def _merge_windows(key: np.ndarray, position: np.ndarray, window: int) -> pa.Table:

@@ -1,6 +1,16 @@
 import pytest
 
+from flagfall.llm.common import packets
+
 
 @pytest.fixture(scope="session")
 def data_dir(sample_tables) -> str:
     return str(sample_tables / "sf0.01")
+
+
+@pytest.fixture(params=["direct", "relayed"])
+def either_routing(request, monkeypatch) -> None:
+    """Runs a test twice: as it is, and with so many buckets that packets need relays, as they do on a large corpus."""
+    if request.param == "relayed":
+        monkeypatch.setattr(packets, "ENTRIES_PER_BUCKET", 20)
+        monkeypatch.setattr(packets, "PACKETS_PER_BATCH", 7)

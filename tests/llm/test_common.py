@@ -12,7 +12,7 @@ from flagfall.llm.common import tasks
 from flagfall.llm.common.arrays import RollingHash
 from flagfall.llm.common.components import connected_components
 from flagfall.llm.common.groups import SaltedGroups
-from flagfall.llm.common.repeats import pack, unpack
+from flagfall.llm.common.packets import ENTRIES_PER_BUCKET, Buckets, pack, unpack
 from flagfall.llm.common.words import Words
 from tests.compare import rows
 
@@ -39,7 +39,14 @@ def test_packets_round_trip_extreme_values():
     places = (np.array([2**63 - 1, -(2**63), 0, 5]), np.array([3, 2, 1, 0], np.int32))
     packets = pa.table(pack(np.array([1, 1, 0, 1], np.uint8), places))
     assert packets["bucket"].to_pylist() == [0, 1]
-    assert unpack(packets, 2).tolist() == [[0, 2**63 - 1, -(2**63), 5], [1, 3, 2, 0]]
+    assert unpack(packets).tolist() == [[0, 2**63 - 1, -(2**63), 5], [1, 3, 2, 0]]
+
+
+@pytest.mark.parametrize("entries", [10**8, 10**11, 2 * 10**13])
+def test_packets_are_well_filled_at_every_size(spark, entries):
+    hashes = np.random.default_rng(1).integers(0, 2**64, ENTRIES_PER_BUCKET, np.uint64)
+    packets = Buckets.for_entries(spark, entries).send(hashes, np.divmod(np.arange(len(hashes)), 400), hashes)
+    assert len(hashes) / len(packets) >= 128 and packets.nbytes / len(hashes) < 16
 
 
 def test_an_item_above_the_limit_gets_a_slice_of_its_own():

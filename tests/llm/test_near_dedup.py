@@ -71,7 +71,7 @@ def test_all_signatures_within_the_distance_share_a_key():
         assert len(np.intersect1d(keys, near)) == 1 and len(np.intersect1d(keys, far)) == 0
 
 
-def test_every_node_learns_the_hub_of_each_key_that_it_shares_across_tasks(spark):
+def test_every_node_learns_the_hub_of_each_key_that_it_shares_across_tasks(spark, either_routing):
     layout = SignatureLayout(chunks=3, chunk_symbols=4)
     signatures = np.random.default_rng(2).geometric(0.4, (400, layout.symbols)).astype(np.uint8)
     keys = layout.index_keys(signatures)

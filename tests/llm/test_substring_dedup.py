@@ -15,7 +15,7 @@ def kept_by_brute_force(texts: list[list[str]], window: int) -> list[list[str]]:
 
 
 @pytest.mark.parametrize("window, vocabulary", [(1, 3000), (6, 5)])
-def test_random_texts_agree_with_brute_force(spark, window, vocabulary):
+def test_random_texts_agree_with_brute_force(spark, either_routing, window, vocabulary):
     texts = [words(seed, seed, vocabulary) for seed in range(80)]
     cut = remove_repeated_passages(documents(spark, enumerate(map(" ".join, texts))), window)
     found = rows(cut, "doc_id", "text", "n_words", "n_removed", "removed")
