@@ -8,6 +8,7 @@ each is verified with Myers' bit-parallel edit distance (1999). The corpus is sc
 import math
 from collections import defaultdict
 from collections.abc import Hashable, Iterator, Sequence
+from functools import reduce
 from itertools import pairwise
 
 import numpy as np
@@ -18,10 +19,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from flagfall.llm.common.arrays import RollingHash
-from flagfall.llm.common.corpus import text_or_empty, unwrap
+from flagfall.llm.common.corpus import Corpus, text_or_empty, unwrap
 from flagfall.llm.common.tasks import share, text_slices
 from flagfall.llm.common.words import Words
-from flagfall.storage import materialize
+from flagfall.storage import scratch_table, scratch_tables
 
 ITEM_BYTES_PER_PASS = 16 << 20
 
@@ -46,7 +47,8 @@ def with_leaks(
     and an item's id may be null. A document is judged by its whole text alone, at any length, so its id may be null or
     repeated, and a null or empty text has no leaks. ``leaks`` replaces a column of that name, and others pass through.
 
-    About ``item_bytes_per_pass`` of items are held in memory at a time. A larger benchmark takes several passes.
+    About ``item_bytes_per_pass`` of items are held in memory at a time. A larger benchmark takes several passes,
+    each of which reads the texts and saves only its hits.
     """
     marked = _mark(docs, items, error_percent, min_words, item_bytes_per_pass)
     nearest_first = "sort_array(transform(leaks, leak -> struct(leak.distance, leak AS leak))).leak"
@@ -138,23 +140,30 @@ def _mark(docs: DataFrame, items: DataFrame, error_percent: int, min_words: int,
     items = items.select(F.col("item_id").cast("long"), text_or_empty().alias("text")).distinct()
     total_bytes = items.selectExpr("coalesce(sum(octet_length(text) + 8), 1)").first()[0]
     passes = math.ceil(total_bytes / item_bytes)
-    marked = docs.select(F.struct("*").alias("doc"), F.array().cast(from_arrow_type(_LEAKS)).alias("leaks"))
-    for number in range(passes):
+
+    def leaks_in_pass(number: int, text: Column) -> Column:
         some_items = items.where(f"pmod(xxhash64(item_id, text), {passes}) = {number}").toArrow()
-        found = _leaks_column(docs.sparkSession, PieceIndex(some_items, error_percent, min_words))
-        # Saving between passes keeps all but one index out of a task's memory.
-        marked = (materialize(marked) if number else marked).withColumn("leaks", F.concat("leaks", found))
-    return marked
+        return _leaks_column(docs.sparkSession, PieceIndex(some_items, error_percent, min_words), text).alias("leaks")
+
+    if passes == 1:
+        return docs.select(F.struct("*").alias("doc"), leaks_in_pass(0, text_or_empty()))
+    corpus = Corpus(docs)
+    with scratch_tables(docs.sparkSession) as save:
+        scans = (corpus.texts.select("key", leaks_in_pass(number, F.col("text"))) for number in range(passes))
+        hits = reduce(DataFrame.unionByName, [save(scan.where("size(leaks) > 0").distinct()) for scan in scans])
+        found = scratch_table(hits.groupBy("key").agg(F.expr("flatten(collect_list(leaks)) AS leaks")))
+    return corpus.joined(found).selectExpr("doc", "coalesce(leaks, array()) AS leaks")
 
 
-def _leaks_column(spark: SparkSession, index: PieceIndex) -> Column:
+def _leaks_column(spark: SparkSession, index: PieceIndex, text: Column) -> Column:
     shared = share(spark, index)
 
     @F.arrow_udf(from_arrow_type(_LEAKS))
     def find_leaks(texts: pa.Array) -> pa.Array:
         return pa.array([leaks for rows in text_slices(texts) for leaks in shared.value.leaks(texts[rows])], _LEAKS)
 
-    return find_leaks(text_or_empty("doc.text"))
+    # Spark would otherwise search twice where the leaks are both filtered on and returned.
+    return find_leaks.asNondeterministic()(text)
 
 
 def _plain_words(texts: pa.Array) -> Words:

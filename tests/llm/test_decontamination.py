@@ -73,6 +73,22 @@ def test_odd_rows_have_defined_results(spark):
     assert rows(drop_contaminated(docs, items), "doc_id", "leaks") == [(doc_id, "mine") for doc_id in (2, 3, 4, 6, 7)]
 
 
+def test_several_passes_give_odd_rows_the_leaks_of_one(spark):
+    items = benchmark(spark, [(seed, prose(10, seed)) for seed in range(6)])
+    every_item = " ".join(prose(10, seed) for seed in range(6))
+    odd = [*[(1, every_item)] * 2, (1, prose(10, 9)), (None, prose(10, 2)), (None, None), (2, "")]
+    docs = with_clashes(documents(spark, odd), "leaks")
+    several = with_leaks(docs, items, item_bytes_per_pass=200).collect()
+    assert sorted(several, key=str) == sorted(with_leaks(docs, items).collect(), key=str)
+    assert sorted(len(row.leaks) for row in several) == [0, 0, 0, 1, 6, 6] and clashes_survive(several)
+
+
+def test_filtering_on_the_leaks_searches_the_texts_once(spark, capsys):
+    found = with_leaks(documents(spark, [(1, prose(9, 1))]), benchmark(spark, [(1, prose(9, 1))]))
+    found.where("size(leaks) > 0").explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
 def test_empty_tables(spark):
     assert rows(drop_contaminated(documents(spark, [(1, prose(9, 1))]), benchmark(spark, [])), "doc_id") == [(1,)]
     assert with_leaks(documents(spark, []), benchmark(spark, [(1, prose(9, 1))])).collect() == []
