@@ -29,7 +29,7 @@ def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete runs of three or more lines that occurred before, and drop the documents of which that leaves nothing.
+    """Delete later copies of long lines, frequent lines and runs, and drop the documents of which that leaves nothing.
 
     ``n_chars`` follows a cut text. Documents that lose no line, null and empty ones among them, pass unchanged. A null
     id counts as the latest, and rows with the same id and text are cut alike.

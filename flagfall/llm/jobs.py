@@ -36,7 +36,7 @@ SITE_RULES = (
 
 
 def repeated_line_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the runs of three or more lines that occurred before, and the lines that it lost."""
+    """Every document without its later copies of long lines, frequent lines and runs, and the lines that it lost."""
     cut = remove_repeated_runs(read_table(spark, data_dir, "documents").select("doc_id", "text"))
     return cut.select("doc_id", "n_lines", "n_removed", _comma_joined("removed_lines").alias("removed_lines"), "text")
 

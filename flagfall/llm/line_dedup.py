@@ -6,6 +6,9 @@
 3. Matches are extended backwards and forwards over the neighboring lines. All positions of a fingerprint are extended
    at once, by grouping equal extensions, so no pairs of positions are ever formed.
 4. All occurrences of an extension but the first are deleted. Overlapping ones merge into runs of any length.
+
+Winnowing promises nothing for a repeat of fewer lines than its window, such as a copied paragraph or a footer. So every
+such run that could be deleted is also a fingerprint of its own, and enters step 4 directly.
 """
 
 from pyspark.sql import DataFrame
@@ -18,8 +21,16 @@ from flagfall.storage import scratch_table, scratch_tables
 _PADDING = r"' \t\r\u000B\u000C'"
 
 
-def remove_repeated_runs(docs: DataFrame, min_run: int = 3) -> DataFrame:
-    """Delete every run of at least ``min_run`` consecutive lines that also starts earlier in the corpus.
+def remove_repeated_runs(
+    docs: DataFrame, min_run: int = 3, long_chars: int = 20, min_copies: int = 5, min_chars: int = 3
+) -> DataFrame:
+    """Delete every line, and every run of consecutive lines, that also starts earlier in the corpus, if it
+
+    - has at least ``min_run`` lines, or
+    - has at least ``long_chars`` characters in all, or
+    - is a line of at least ``min_chars`` characters that occurs ``min_copies`` times or more, the first included.
+
+    The repeats that stay are thus both short and rare, as chance ones are, or mere marks such as a closing brace.
 
     Earlier means in a document with a smaller ``doc_id``, or further up in the same one. Lines end at a line feed and
     are compared without the ASCII white space around them. Blank lines neither count nor interrupt a run, and go with
@@ -30,13 +41,18 @@ def remove_repeated_runs(docs: DataFrame, min_run: int = 3) -> DataFrame:
     has no lines and is unchanged. A null id comes after all others. Rows with the same id and text are one document and
     are cut alike; different texts under one id are ordered by a hash. Texts of any length are read whole.
     """
-    if min_run < 1:
-        raise ValueError("min_run must be at least 1")
+    if min(min_run, long_chars, min_chars) < 1 or min_copies < 2:
+        raise ValueError("min_run, long_chars and min_chars must be at least 1, and min_copies at least 2")
     corpus = Corpus(docs)
     with scratch_tables(docs.sparkSession) as save:
-        positions = SaltedGroups(save(winnow(corpus.texts, min_run)), "fingerprint", spread_by="key")
+        hashed = _hash_lines(corpus.texts)
+        lines = save(hashed if corpus.ids_are_unique else hashed.dropDuplicates(["key"]))
+        positions = SaltedGroups(save(winnow(lines, min_run)), "fingerprint", spread_by="key")
         matches = save(positions.with_summary("count(*) AS positions", having="positions > 1"))
-        removals = scratch_table(_later_occurrences(_extend(matches, min_run)))
+        runs = _extend(matches, min_run)
+        for length in range(1, min_run):
+            runs = runs.unionByName(_short_runs(lines, length, long_chars, min_copies, min_chars))
+        removals = scratch_table(_later_occurrences(save(runs)))
 
     cut = corpus.joined(removals).selectExpr(
         "doc",
@@ -53,11 +69,15 @@ def remove_repeated_runs(docs: DataFrame, min_run: int = 3) -> DataFrame:
     )
 
 
-def winnow(texts: DataFrame, window: int) -> DataFrame:
+def _hash_lines(texts: DataFrame) -> DataFrame:
+    """Per document, the ``lines`` that are not blank, each with its ``number``, ``hash`` and length in ``chars``."""
+    trimmed = rf"transform(split(text, '\n'), line -> btrim(line, {_PADDING}))"
+    hashed = f"transform({trimmed}, (line, i) -> struct(i AS number, xxhash64(line) AS hash, length(line) AS chars))"
+    return texts.selectExpr("key", "doc_id", f"filter({hashed}, line -> line.chars > 0) AS lines")
+
+
+def winnow(lines: DataFrame, window: int) -> DataFrame:
     """One row per selected line: its hash as ``fingerprint``, and the lines within a window of it as ``context``."""
-    entry = f"struct(i AS number, xxhash64(btrim(line, {_PADDING})) AS hash)"
-    hashed = rf"transform(split(text, '\n'), (line, i) -> {entry})"
-    lines = texts.selectExpr("key", "doc_id", f"filter({hashed}, line -> line.hash != xxhash64('')) AS lines")
     hashes = f"slice(lines, start, {window}).hash"
     minimum = f"start - 1 + int(array_position({hashes}, array_min({hashes})))"
     selected = f"array_distinct(transform({_window_starts('lines', window)}, start -> {minimum}))"
@@ -71,17 +91,39 @@ def _extend(matches: DataFrame, length: int) -> DataFrame:
     extension = f"""struct(
         slice(context, start, {length}).hash AS run,
         context[start - 1].number AS first_line,
-        context[start + {length} - 2].number AS last_line
+        context[start + {length} - 2].number AS last_line,
+        2 AS min_places
     )"""
     starts = _window_starts("context", length)
     return matches.selectExpr("key", "doc_id", f"inline(transform({starts}, start -> {extension}))")
 
 
+def _short_runs(lines: DataFrame, length: int, long_chars: int, min_copies: int, min_chars: int) -> DataFrame:
+    """The runs of ``length`` lines that count as repeats once they occur in ``min_places`` places."""
+    parts = f"explode(transform({_window_starts('lines', length)}, start -> slice(lines, start, {length}))) AS part"
+    first_line, last_line = "part[0].number", f"part[{length - 1}].number"
+    is_long = f"aggregate(part.chars, 0, (total, chars) -> total + chars) >= {long_chars}"
+    if length == 1:
+        wanted = f"{is_long} OR part[0].chars >= {min_chars}"
+    else:
+        # Long lines go one by one, so a run of several matters only if it holds a short or a blank line.
+        wanted = f"{is_long} AND (array_min(part.chars) < {long_chars} OR {last_line} - {first_line} >= {length})"
+    runs = lines.selectExpr("key", "doc_id", parts).where(wanted)
+    return runs.selectExpr(
+        "key",
+        "doc_id",
+        "part.hash AS run",
+        f"{first_line} AS first_line",
+        f"{last_line} AS last_line",
+        f"IF({is_long}, 2, {min_copies}) AS min_places",
+    )
+
+
 def _later_occurrences(runs: DataFrame) -> DataFrame:
-    """Per document, the lines of the runs that also occur in an earlier place."""
+    """Per document, the lines of the runs that also occur in an earlier place, and in ``min_places`` in all."""
     placed = runs.withColumn("place", F.expr("struct(doc_id IS NULL AS unnumbered, doc_id, key, first_line)"))
     groups = SaltedGroups(placed, "run", spread_by="key")
-    repeats = groups.with_summary("min(place) AS earliest", "count(*) AS places", having="places > 1")
+    repeats = groups.with_summary("min(place) AS earliest", "count(*) >= min(min_places) AS enough", having="enough")
     covered = "array_sort(array_distinct(flatten(collect_list(sequence(first_line, last_line)))))"
     return repeats.where("place > earliest").groupBy("key").agg(F.expr(f"{covered} AS removed_lines"))
 

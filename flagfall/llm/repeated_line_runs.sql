@@ -3,13 +3,21 @@ WITH lines AS (
     FROM (SELECT doc_id, string_split(nullif(text, ''), chr(10)) AS parts FROM documents)
 ),
 windows AS (
-    SELECT doc_id, number AS first_line, max(number) OVER three AS last_line, list(content) OVER three AS run
+    SELECT doc_id, list(number) OVER three AS numbers, list(content) OVER three AS contents
     FROM (SELECT *, trim(line, ' ' || chr(9) || chr(11) || chr(12) || chr(13)) AS content FROM lines)
     WHERE content != ''
     WINDOW three AS (PARTITION BY doc_id ORDER BY number ROWS BETWEEN CURRENT ROW AND 2 FOLLOWING)
 ),
+runs AS (
+    SELECT doc_id, numbers[1] AS first_line, numbers[width] AS last_line, width, contents[1:width] AS run,
+           length(array_to_string(contents[1:width], '')) AS chars
+    FROM windows, (VALUES (1), (2), (3)) AS widths(width)
+    WHERE width <= len(contents)
+),
 later AS (
-    FROM windows WHERE len(run) = 3 QUALIFY row_number() OVER (PARTITION BY run ORDER BY doc_id, first_line) > 1
+    FROM runs
+    QUALIFY row_number() OVER (PARTITION BY run ORDER BY doc_id, first_line) > 1
+        AND (width = 3 OR chars >= 20 OR (width = 1 AND chars >= 3 AND count(*) OVER (PARTITION BY run) >= 5))
 ),
 cut AS (
     SELECT doc_id, count(*) AS n_lines, count(gone) AS n_removed,

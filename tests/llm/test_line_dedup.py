@@ -1,10 +1,12 @@
 import random
+from collections import defaultdict
 
 import pytest
 
+import corpus_pipeline
 from flagfall.llm.line_dedup import remove_repeated_runs
 from tests.compare import rows
-from tests.llm.samples import clashes_survive, documents, with_clashes
+from tests.llm.samples import clashes_survive, documents, prose, with_clashes
 
 
 def by_brute_force(texts: list[str], min_run: int) -> list[str]:
@@ -29,6 +31,49 @@ def test_random_texts_agree_with_brute_force(spark, min_run):
     assert rows(cut, "doc_id", "text") == list(enumerate(by_brute_force(texts, min_run)))
 
 
+@pytest.mark.parametrize("min_run", [2, 3, 5])
+def test_lines_of_mixed_lengths_agree_with_brute_force(spark, min_run):
+    dice = random.Random(min_run)
+    pool = [str(number).ljust(dice.choice([1, 2, 3, 9, 10, 19, 20, 60]), "é") for number in range(120)]
+    weights = [1 / rank for rank in range(1, 122)]
+    texts = [dice.choices(["", *pool], weights, k=dice.randrange(1, 14)) for _ in range(120)]
+    places, gone = defaultdict(list), [set() for _ in texts]
+    for doc_id, lines in enumerate(texts):
+        filled = [(number, line) for number, line in enumerate(lines) if line]
+        for start in range(len(filled)):
+            for end in range(start + 1, len(filled) + 1):
+                numbers, run = zip(*filled[start:end])
+                places[run].append((doc_id, range(numbers[0], numbers[-1] + 1)))
+    for run, found in places.items():
+        chars = sum(map(len, run))
+        if len(run) >= min_run or chars >= 20 or (len(run) == 1 and chars >= 3 and len(found) >= 5):
+            for doc_id, numbers in found[1:]:
+                gone[doc_id].update(numbers)
+    cut = remove_repeated_runs(documents(spark, enumerate(map("\n".join, texts))), min_run)
+    assert rows(cut, "doc_id", "removed_lines") == list(enumerate(map(sorted, gone)))
+
+
+def test_a_lone_paragraph_is_kept_only_once(spark, data_dir):
+    paragraph = prose(50, 1)
+    docs = documents(spark, enumerate([paragraph, f"top\n {paragraph}\r\nend", paragraph]))
+    assert rows(remove_repeated_runs(docs), "doc_id", "text") == [(0, paragraph), (1, "top\nend"), (2, "")]
+    assert rows(corpus_pipeline.deduplicate_lines(spark, docs, data_dir), "doc_id") == [(0,), (1,)]
+
+
+def test_a_lone_boilerplate_line_goes_but_rare_short_lines_and_marks_stay(spark):
+    # The pages are made up for the test.
+    pages = [(number, f"Share this\n{prose(9, number)}\n}}") for number in range(5)]
+    rare = [(5, "Yes."), *[(6, "Yes.")] * 5]
+    cut = [(number, text.removeprefix("Share this\n")) for number, text in pages[1:]]
+    assert rows(remove_repeated_runs(documents(spark, pages + rare)), "doc_id", "text") == [pages[0], *cut, *rare]
+
+
+def test_two_short_lines_go_if_they_are_long_together(spark):
+    pair = "first half\n\nother half"
+    docs = documents(spark, enumerate([pair, f"top\n{pair}", "first half\nend"]))
+    assert rows(remove_repeated_runs(docs), "doc_id", "text") == [(0, pair), (1, "top"), (2, "first half\nend")]
+
+
 def test_odd_rows_have_defined_results(spark):
     run, long_text = "a\nb\nc", "\n".join(map(str, range(40_000)))
     odd = [(1, run), (1, run), (1, "x\ny"), (None, f"{run}\nz"), (2, None), (3, ""), (4, "a\nb"), (5, "a\n\nb\nc\n")]
