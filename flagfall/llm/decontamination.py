@@ -2,32 +2,39 @@
 
 An item that may differ by k words is split into k + 1 pieces. An edit can spoil only one piece, so by the pigeonhole
 principle every such occurrence holds a piece unchanged. Exact hits of pieces are found by hash, and the text around
-each is verified with Myers' bit-parallel edit distance (1999). The corpus is scanned where it lies, without a shuffle.
+each is verified with Myers' bit-parallel edit distance (1999).
+
+A small benchmark is indexed and broadcast, and the corpus is scanned where it lies, without a shuffle. A large one is
+split in tasks, and the hashes of its pieces are joined with those of the documents' windows of words.
 """
 
-import math
 from collections import defaultdict
 from collections.abc import Hashable, Iterator, Sequence
-from functools import reduce
-from itertools import pairwise
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
-from flagfall.llm.common.arrays import RollingHash
-from flagfall.llm.common.corpus import Corpus, text_or_empty, unwrap
-from flagfall.llm.common.tasks import share, text_slices
+from flagfall.llm.common.arrays import RollingHash, mix
+from flagfall.llm.common.corpus import Corpus, broadcast_if_few, text_or_empty, unwrap
+from flagfall.llm.common.groups import SaltedGroups
+from flagfall.llm.common.tasks import limit_batches, share, text_blocks, text_slices
 from flagfall.llm.common.words import Words
 from flagfall.storage import scratch_table, scratch_tables
 
 ITEM_BYTES_PER_PASS = 16 << 20
 
 _FILTER_BITS = 22
+_MAX_SIEVE_CELLS = 1 << 22
+_STRETCHES_PER_BATCH = 1024
 _LEAKS = pa.list_(pa.struct({"item_id": pa.int64(), "distance": pa.int32(), "item_words": pa.int32()}))
+_PIECE = pa.struct({"hash": pa.int64(), "start": pa.int64(), "width": pa.int64()})
+_PATTERNS = pa.schema({"item": pa.int64(), "item_id": pa.int64(), "pattern": pa.binary(), "pieces": pa.list_(_PIECE)})
+_STRETCHES = pa.schema({"key": pa.int64(), "item": pa.int64(), "stretch": pa.binary()})
 
 
 def with_leaks(
@@ -47,8 +54,8 @@ def with_leaks(
     and an item's id may be null. A document is judged by its whole text alone, at any length, so its id may be null or
     repeated, and a null or empty text has no leaks. ``leaks`` replaces a column of that name, and others pass through.
 
-    About ``item_bytes_per_pass`` of items are held in memory at a time. A larger benchmark takes several passes,
-    each of which reads the texts and saves only its hits.
+    Up to ``item_bytes_per_pass`` of items are held in memory and found in one pass over the texts. A larger benchmark
+    is never collected: a join finds the same leaks, and searches the texts twice however many items there are.
     """
     marked = _mark(docs, items, error_percent, min_words, item_bytes_per_pass)
     nearest_first = "sort_array(transform(leaks, leak -> struct(leak.distance, leak AS leak))).leak"
@@ -90,14 +97,7 @@ class PieceIndex:
         self._ids, self._words, self._bounds = items["item_id"].to_pylist(), words.hashes(), words.bounds
         self._lengths = words.counts.tolist()
         self._budgets = [length * error_percent // 100 for length in self._lengths]
-        pieces = (
-            (item, start, end)
-            for item, (length, budget) in enumerate(zip(self._lengths, self._budgets))
-            if length >= min_words
-            for start, end in pairwise(length * cut // (budget + 1) for cut in range(budget + 2))
-        )
-        item, start, end = np.fromiter(pieces, np.dtype((np.int64, 3))).T
-        hashes = RollingHash(self._words).between(self._bounds[item] + start, self._bounds[item] + end)
+        item, start, end, hashes = _pieces(self._words, self._bounds, error_percent, min_words)
         order = np.argsort(hashes)
         self._piece_hashes, self._piece_places = hashes[order], np.column_stack((item, start))[order]
         self._piece_widths = np.unique(end - start).tolist()
@@ -139,22 +139,124 @@ def _mark(docs: DataFrame, items: DataFrame, error_percent: int, min_words: int,
         raise ValueError("error_percent must be from 0 to 99, and min_words at least 1")
     items = items.select(F.col("item_id").cast("long"), text_or_empty().alias("text")).distinct()
     total_bytes = items.selectExpr("coalesce(sum(octet_length(text) + 8), 1)").first()[0]
-    passes = math.ceil(total_bytes / item_bytes)
-
-    def leaks_in_pass(number: int, text: Column) -> Column:
-        some_items = items.where(f"pmod(xxhash64(item_id, text), {passes}) = {number}").toArrow()
-        return _leaks_column(docs.sparkSession, PieceIndex(some_items, error_percent, min_words), text).alias("leaks")
-
-    if passes == 1:
-        return docs.select(F.struct("*").alias("doc"), leaks_in_pass(0, text_or_empty()))
+    if total_bytes <= item_bytes:
+        index = PieceIndex(items.toArrow(), error_percent, min_words)
+        leaks = _leaks_column(docs.sparkSession, index, text_or_empty())
+        return docs.select(F.struct("*").alias("doc"), leaks.alias("leaks"))
     corpus = Corpus(docs)
-    with scratch_tables(docs.sparkSession) as save:
-        scans = (corpus.texts.select("key", leaks_in_pass(number, F.col("text"))) for number in range(passes))
-        hits = reduce(DataFrame.unionByName, [save(scan.where("size(leaks) > 0").distinct()) for scan in scans])
-        found = scratch_table(hits.groupBy("key").agg(F.expr("flatten(collect_list(leaks)) AS leaks")))
+    found = _leaks_by_join(corpus.texts.select("key", "text"), items, error_percent, min_words)
     return corpus.joined(found).selectExpr("doc", "coalesce(leaks, array()) AS leaks")
 
 
+def _leaks_by_join(texts: DataFrame, items: DataFrame, error_percent: int, min_words: int) -> DataFrame:
+    """The ``leaks`` of each ``key`` that has any. Joins are salted, as a piece or an item may be in most documents."""
+    limit_batches(texts.sparkSession)
+
+    @F.arrow_udf("int")
+    def distance(patterns: pa.Array, stretches: pa.Array) -> pa.Array:
+        pairs = zip(patterns.to_pylist(), stretches.to_pylist())
+        unpacked = ([np.frombuffer(words, np.uint64).tolist() for words in pair] for pair in pairs)
+        return pa.array([least_edit_distance(*pair) for pair in unpacked], pa.int32())
+
+    with scratch_tables(texts.sparkSession) as save:
+        patterns = save(_split_items(items, error_percent, min_words))
+        pieces = patterns.selectExpr("item", "item_words", "inline(pieces)")
+        windows = SaltedGroups(save(_likely_windows(texts, pieces)), "hash", spread_by="key")
+        hits = windows.attach(windows.summarize().join(pieces.hint("merge"), "hash"))
+        listed = F.expr("collect_set(struct(item, item_words, position - start AS origin)) AS hits")
+        suspects = texts.join(broadcast_if_few(save(hits.groupBy("key").agg(listed))), "key")
+        stretches = SaltedGroups(save(_cut_stretches(suspects, error_percent)), "item", spread_by="key")
+        pairs = stretches.attach(stretches.summarize().join(patterns.drop("pieces").hint("merge"), "item"))
+        measured = pairs.withColumn("distance", distance("pattern", "stretch"))
+        nearest = measured.groupBy("key", "item", "item_id", "item_words").agg(F.min("distance").alias("distance"))
+        leaks = nearest.where(f"distance <= bigint(item_words) * {error_percent} div 100").groupBy("key")
+        return scratch_table(leaks.agg(F.expr("collect_list(struct(item_id, distance, item_words)) AS leaks")))
+
+
+def _split_items(items: DataFrame, error_percent: int, min_words: int) -> DataFrame:
+    """Each item under the key ``item``, with its word hashes packed as ``pattern``, and with its ``pieces``."""
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in text_blocks(batches):
+            words = _plain_words(block["text"])
+            hashes = words.hashes()
+            item, start, end, piece_hashes = _pieces(hashes, words.bounds, error_percent, min_words)
+            flat = pa.StructArray.from_arrays([mix(piece_hashes).view(np.int64), start, end - start], type=_PIECE)
+            pieces = pa.ListArray.from_arrays(np.searchsorted(item, np.arange(len(block) + 1)), flat)
+            patterns = [hashes[first:last].tobytes() for first, last in pairwise(words.bounds)]
+            yield pa.record_batch([block["item"], block["item_id"], patterns, pieces], schema=_PATTERNS)
+
+    keyed = items.selectExpr("xxhash64(item_id, text) AS item", "item_id", "text")
+    patterns = keyed.mapInArrow(split, from_arrow_schema(_PATTERNS))
+    return patterns.selectExpr("*", "int(length(pattern) div 8) AS item_words")
+
+
+def _likely_windows(texts: DataFrame, pieces: DataFrame) -> DataFrame:
+    """The ``key``, ``position`` and ``hash`` of every window of words that is a piece, and of a few others.
+
+    A Bloom filter of bounded size keeps the rest out of the shuffle: each piece sets three bits of one 64-bit cell.
+    A fuller filter only lets more windows through to the join, and never loses one.
+    """
+    count, widths = pieces.selectExpr("count(*)", "collect_set(width)").first()
+    size, shifts = min(1 << count.bit_length(), _MAX_SIEVE_CELLS), (46, 52, 58)
+    bits = " | ".join(f"shiftleft(1L, int(shiftright(hash, {shift}) & 63))" for shift in shifts)
+    cells = pieces.groupBy(F.expr(f"hash & {size - 1} AS cell")).agg(F.expr(f"bit_or({bits}) AS bits")).toArrow()
+    sieve = np.zeros(size, np.int64)
+    sieve[cells["cell"].to_numpy()] = cells["bits"].to_numpy()
+    shared = share(texts.sparkSession, sieve)
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in text_blocks(batches):
+            words, keys = _plain_words(block["text"]), block["key"].to_numpy()
+            rolling = RollingHash(words.hashes())
+            for width in widths:
+                hashes = mix(rolling.windows(width)).view(np.int64)
+                wanted = np.bitwise_or.reduce([1 << ((hashes >> shift) & 63) for shift in shifts])
+                at = np.flatnonzero((shared.value[hashes & (size - 1)] & wanted) == wanted)
+                docs = np.searchsorted(words.bounds, at, "right") - 1
+                found = pa.record_batch({"key": keys[docs], "position": at - words.bounds[docs], "hash": hashes[at]})
+                yield found.filter(at + width <= words.bounds[docs + 1])
+
+    return texts.mapInArrow(scan, "key long, position long, hash long")
+
+
+def _cut_stretches(suspects: DataFrame, error_percent: int) -> DataFrame:
+    """The packed word hashes around the ``hits`` of each text, by the item that they are to be compared with."""
+
+    def stretches_in(block: pa.RecordBatch) -> Iterator[dict]:
+        words = _plain_words(block["text"])
+        texts = np.split(words.hashes(), words.bounds[1:-1])
+        for key, text, hits in zip(block["key"].to_pylist(), texts, block["hits"]):
+            by_item = defaultdict(set)
+            for hit in hits.as_py():
+                by_item[hit["item"], hit["item_words"]].add(hit["origin"])
+            for (item, length), origins in by_item.items():
+                budget = length * error_percent // 100
+                for stretch in _surroundings(origins, budget, length + budget):
+                    yield {"key": key, "item": item, "stretch": text[stretch].tobytes()}
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        stretches = (stretch for block in text_blocks(batches) for stretch in stretches_in(block))
+        while some := list(islice(stretches, _STRETCHES_PER_BATCH)):
+            yield pa.RecordBatch.from_pylist(some, _STRETCHES)
+
+    return suspects.mapInArrow(cut, from_arrow_schema(_STRETCHES))
+
+
+def _pieces(words: np.ndarray, bounds: np.ndarray, error_percent: int, min_words: int) -> tuple[np.ndarray, ...]:
+    """For every piece of the items between ``bounds``: its item, its start and end in that item, and its hash."""
+    lengths = np.diff(bounds).tolist()
+    budgets = [length * error_percent // 100 for length in lengths]
+    pieces = (
+        (item, start, end)
+        for item, (length, budget) in enumerate(zip(lengths, budgets))
+        if length >= min_words
+        for start, end in pairwise(length * cut // (budget + 1) for cut in range(budget + 2))
+    )
+    item, start, end = np.fromiter(pieces, np.dtype((np.int64, 3))).T
+    return item, start, end, RollingHash(words).between(bounds[item] + start, bounds[item] + end)
+
+
 def _leaks_column(spark: SparkSession, index: PieceIndex, text: Column) -> Column:
     shared = share(spark, index)
 

@@ -83,6 +83,20 @@ def test_several_passes_give_odd_rows_the_leaks_of_one(spark):
     assert sorted(len(row.leaks) for row in several) == [0, 0, 0, 1, 6, 6] and clashes_survive(several)
 
 
+def test_a_large_benchmark_is_never_collected(spark, monkeypatch):
+    items = benchmark(spark, [(seed, prose(10, seed)) for seed in range(8)])
+    docs = documents(spark, [(1, " ".join(["changed", *words(10, 3)[1:]])), (2, prose(10, 99))])
+    collected, to_arrow = [], type(items).toArrow
+    monkeypatch.setattr(type(items), "toArrow", lambda table: collected.extend(table.dtypes) or to_arrow(table))
+    assert rows(with_leaks(docs, items, item_bytes_per_pass=200), "doc_id", "leaks") == [(1, [(3, 1, 10)]), (2, [])]
+    assert {kind for _, kind in collected} <= {"bigint"}
+
+
+def test_a_large_benchmark_of_short_items_matches_nothing(spark):
+    items = benchmark(spark, [(1, "two words"), (2, None), (None, "")])
+    assert rows(with_leaks(documents(spark, [(1, "two words")]), items, item_bytes_per_pass=1), "leaks") == [([],)]
+
+
 def test_filtering_on_the_leaks_searches_the_texts_once(spark, capsys):
     found = with_leaks(documents(spark, [(1, prose(9, 1))]), benchmark(spark, [(1, prose(9, 1))]))
     found.where("size(leaks) > 0").explain()
