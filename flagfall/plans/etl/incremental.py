@@ -5,42 +5,61 @@ divided once more, by source file. Loading a file then replaces exactly its own
 to repeat. A ledger records which edition of each file is stored. It is written last, so after a stop the next run
 loads the unrecorded files again, over whatever part of them had arrived. A table has one writer at a time.
 
-What is new is told from listings, so a run reads the rows of new or changed files only.
+What is new is told from listings, so a run reads the rows of new or changed files only. When the window grows, a sync
+also goes back to those stored files that, by the ledger, have trips in the gained months.
 """
 
 import hashlib
 import logging
 from collections.abc import Callable, Collection, Mapping
+from dataclasses import replace
 from datetime import date
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from flagfall import storage
 from flagfall.dataset import Dataset
 from flagfall.frames import literal_table
 from flagfall.functions.clock import midnight
+from flagfall.observations import observed
+from flagfall.operators.cleaning import keep_clean
 from flagfall.schemas import LINEAGE_TYPES, MONTH, PICKUP, PROCESSED_TYPES, ddl
-from flagfall.settings import DEFAULTS, Settings
+from flagfall.settings import DEFAULTS, Settings, add_months
 from flagfall.sources.inputs import DownloadFolder, TableFolder
 from flagfall.sources.listing import study_files
 from flagfall.sources.monthly_files import month_name
 
 log = logging.getLogger(__name__)
 
-_LOAD_SCHEMA = "source_file string, edition int, window_end date, fingerprint bigint"
+_LOAD_SCHEMA = "source_file string, edition int, window_end date, fingerprint bigint, complete_until date"
 _SEEN_SCHEMA = "path string, window_end date"
 _PARTITIONS = (*MONTH, "file_key")
 
+# How far beyond the window a sync looks for a file's next trips. Once the window passes that, the file is read again.
+_LOOKAHEAD_MONTHS = 120
+
 
 class Load(NamedTuple):
-    """A stored file: its edition, the end of the window under which it was cleaned, and how it looked if synced."""
+    """A stored file: its edition, the end of the window under which it was cleaned, and how it looked if synced.
+
+    If ``complete_until`` is known, the file has no clean trips from the window's end up to that day.
+    """
 
     edition: int
     window_end: date
     fingerprint: int | None = None
+    complete_until: date | None = None
+
+    def covers(self, end: date) -> bool:
+        """Whether all of the file's clean trips before ``end`` are known to be stored."""
+        return end <= (self.complete_until or self.window_end)
+
+    def with_end(self, end: date) -> "Load":
+        """The same file under another window. A shorter one drops stored trips, so ``complete_until`` lapses."""
+        return self._replace(window_end=end, complete_until=self.complete_until if end >= self.window_end else None)
 
 
 class IncrementalTrips:
@@ -100,14 +119,18 @@ class IncrementalTrips:
         edition = max((load.edition for load in stored.values()), default=0) + attempt
         loads = {name: Load(edition, end, fingerprints.get(name)) for name in fingerprints.keys() | stored.keys()}
         unchanged = {name for name, load in stored.items() if load.fingerprint == fingerprints.get(name)}
-        loads |= {name: stored[name]._replace(window_end=end) for name in unchanged}
+        loads |= {name: stored[name].with_end(end) for name in unchanged}
         due = {name: load for name, load in loads.items() if load != stored.get(name)}
-        if present := {name: load for name, load in due.items() if name in fingerprints}:
+        complete = {name for name in unchanged if stored[name].covers(end)}
+        # Only a file that has divisions before the write can have outdated ones after it.
+        had_divisions = F.col("file_key").isin(self._file_keys())
+        if lacking := {name: loads[name] for name in fingerprints.keys() - complete}:
             storage.mark(self._spark, f"{self._folder}/sync_attempts/{attempt}")
-            self._write(read(list(present)).withColumn("edition", _edition_of(present)), present, stored)
+            due |= self._write_looking_ahead(read(list(lacking)), lacking, stored)
         current = {name: loads[name] for name in fingerprints}
         beyond_window = F.make_date("pickup_year", "pickup_month", F.lit(1)) >= end
-        self._empty_outdated(beyond_window | ~_is_of_files(unchanged & current.keys()) & ~_has_edition(current))
+        superseded = ~_is_of_files(unchanged & current.keys()) & ~_has_edition(current)
+        self._empty_outdated(had_divisions & (beyond_window | superseded))
         if due:
             self._record(due)
 
@@ -116,6 +139,28 @@ class IncrementalTrips:
         latest = self.ledger().groupBy("source_file").agg(F.max_by(F.struct(*Load._fields), "run_no"))
         return {name: Load(*load) for name, load in latest.collect()}
 
+    def _file_keys(self) -> set[str]:
+        """The keys that have divisions, also if a stopped run has left them unrecorded."""
+        folders = storage.list_names(self._spark, self.path, "/".join(f"{name}=*" for name in _PARTITIONS))
+        return {folder.removeprefix("file_key=") for folder in folders}
+
+    def _write_looking_ahead(
+        self, raw: DataFrame, due: Mapping[str, Load], stored: Mapping[str, Load]
+    ) -> dict[str, Load]:
+        """Write the due files, and return their loads with ``complete_until`` as the same scan has found it."""
+        settings, observation = self._data.settings, Observation()
+        horizon = add_months(settings.end, _LOOKAHEAD_MONTHS)
+        file_and_month = f"struct(source_file, trunc(date({PICKUP}), 'MM'))"
+        ahead = F.expr(f"collect_set(IF({PICKUP} >= {midnight(settings.end)}, {file_and_month}, NULL)) AS ahead")
+        offered = keep_clean(raw, replace(settings, end=horizon)).observe(observation, ahead)
+        self._write(offered.withColumn("edition", _edition_of(due)), due, stored)
+        until = {}
+        if seen := observed(observation):
+            until = dict.fromkeys(due, horizon)
+            for name, month in seen["ahead"]:
+                until[name] = min(month, until.get(name, horizon))
+        return {name: load._replace(complete_until=until.get(name)) for name, load in due.items()}
+
     def _write(self, offered: DataFrame, due: Mapping[str, Load], stored: Mapping[str, Load]) -> None:
         """Write the due editions. Of one that is stored already, only the months that the window has gained."""
         wanted, groups = F.lit(False), {}

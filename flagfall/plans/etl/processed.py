@@ -2,12 +2,12 @@
 
 import logging
 from dataclasses import replace
-from threading import Thread
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 
 from flagfall import storage
 from flagfall.dataset import Dataset
+from flagfall.observations import observed as _observed
 from flagfall.operators.cleaning import log_outcomes, outcome_counts
 from flagfall.schemas import MONTH
 from flagfall.settings import DEFAULTS, Settings
@@ -15,8 +15,6 @@ from flagfall.sources.listing import study_files
 
 log = logging.getLogger(__name__)
 
-_OBSERVATION_TIMEOUT_SECONDS = 60
-
 _PREVIEW = """
     SELECT pulocationid, pickup_borough, pickup_zone_name, pickup_is_crz_zone,
            pickup_hour, pickup_weekday, pickup_is_weekend, post_congestion_pricing,
@@ -84,12 +82,3 @@ def trips_sql_preview(
         data.materialize_zone_flags()
     data.processed_trips.createOrReplaceTempView("trips")
     return spark.sql(sql)
-
-
-def _observed(observation: Observation) -> dict[str, int]:
-    """The observed counts, or none. They come as a listener event, which Spark drops if it falls too far behind."""
-    counts = {}
-    waiter = Thread(target=lambda: counts.update(observation.get), daemon=True)
-    waiter.start()
-    waiter.join(_OBSERVATION_TIMEOUT_SECONDS)
-    return counts

@@ -7,6 +7,7 @@ import pytest
 from flagfall import storage
 from flagfall.cli import main
 from flagfall.dataset import Dataset
+from flagfall.plans.etl import incremental
 from flagfall.plans.etl.incremental import (
     IncrementalTrips,
     append_new_months,
@@ -156,3 +157,53 @@ def test_what_a_stopped_sync_left_is_cleared_although_the_file_has_changed_since
         sync()
     town.publish(downloads, "2025-03", [trip()] * 3)
     assert sync() == {2: 1, 3: 3}
+
+
+def test_a_longer_window_reopens_only_the_files_with_trips_in_its_new_months(sync, downloads):
+    town.publish(downloads, "2025-02", [trip("2025-02-01 08:00"), trip("2029-01-01 08:00"), trip("2098-01-01 08:00")])
+    town.publish(downloads, "2025-03", [trip(), trip("2025-04-01 00:00"), trip("2025-06-30 23:59")])
+    sync()
+    spoil_unnoticed([downloads / FEBRUARY])
+    town.publish(downloads, "2025-04", [trip("2025-04-02 08:00")])
+    assert sync() == {2: 1, 3: 1, 4: 2}
+    spoil_unnoticed([downloads / APRIL])
+    town.publish(downloads, "2025-06", [])
+    assert sync() == {2: 1, 3: 1, 4: 2, 6: 1}
+
+
+def test_a_first_load_is_not_searched_for_outdated_rows(spark, tmp_path, downloads, out_dir, monkeypatch):
+    write = storage.replace_partitions
+
+    def write_unreadable(trips, path, partition_by):
+        write(trips, path, partition_by)
+        spoil_unnoticed(list(Path(path).rglob("*.parquet")))
+
+    monkeypatch.setattr(storage, "replace_partitions", write_unreadable)
+    sync_monthly_folder(spark, str(downloads), out_dir=out_dir, zones_dir=town.build(tmp_path))
+    assert rows(spark.read.parquet(f"{out_dir}/file_ledger"), "source_file") == [(FEBRUARY,), (MARCH,)]
+
+
+def test_trips_that_a_shorter_window_dropped_return_with_a_longer_one(sync, downloads):
+    town.publish(downloads, "2025-04", [])
+    assert sync() == {1: 1, 2: 1, 3: 1, 4: 1}
+    (downloads / APRIL).unlink()
+    assert sync() == {1: 1, 2: 1, 3: 1}
+    town.publish(downloads, "2025-04", [])
+    assert sync() == {1: 1, 2: 1, 3: 1, 4: 1}
+
+
+def test_early_and_repeated_trips_come_in_although_their_file_first_gave_no_rows(sync, downloads):
+    incomplete = [trip(pulocationid=None), trip(tpep_pickup_datetime=None), trip("2025-04-01 08:00", fare_amount=None)]
+    town.publish(downloads, "2025-02", [])
+    town.publish(downloads, "2025-03", [*incomplete, *[trip("2025-04-01 08:00", total_amount=None)] * 2])
+    assert sync() == {}
+    town.publish(downloads, "2025-04", [])
+    assert sync() == {4: 2}
+
+
+def test_a_file_is_read_again_if_the_ledger_does_not_know_its_later_trips(sync, downloads, monkeypatch):
+    with monkeypatch.context() as patch:
+        patch.setattr(incremental, "observed", lambda observation: {})
+        sync()
+    town.publish(downloads, "2025-04", [])
+    assert sync() == {1: 1, 2: 1, 3: 1, 4: 1}
