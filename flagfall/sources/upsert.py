@@ -8,10 +8,11 @@ A table has one writer at a time.
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from flagfall import storage
+from flagfall.observations import observed
 from flagfall.operators.ranking import best_per_key
 
 
@@ -40,7 +41,12 @@ def accumulate(increments: DataFrame, path: str, keys: Sequence[str], batch_id:
         totals = [F.sum(name).alias(name) for name in measures]
         return stored.unionByName(missing).groupBy(*keys, partition).agg(*totals, F.max("batch_id").alias("batch_id"))
 
-    _merge(increments.withColumn("batch_id", F.lit(batch_id).cast("long")), path, partition, summed)
+    batch = increments.withColumn("batch_id", F.lit(batch_id).cast("long"))
+    if storage.exists(batch.sparkSession, path):
+        _merge(batch, path, partition, summed)
+    else:
+        # A new table needs no journal: a stop can lose no stored rows, and a replay adds the missing keys.
+        _write(summed(batch.limit(0), storage.materialize(batch)), path, partition)
 
 
 def _merge(changes: DataFrame, path: str, partition: str, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
@@ -49,8 +55,9 @@ def _merge(changes: DataFrame, path: str, partition: str, combine: Callable[[Dat
         if storage.list_names(spark, f"{journal}/{leftover}") == ["ready", "rows"]:
             _apply(spark, f"{journal}/{leftover}", path, schema, partition)
 
-    changes = storage.materialize(changes)
-    touched = [row[partition] for row in changes.select(partition).distinct().collect()]
+    observation = Observation()
+    changes = storage.materialize(changes.observe(observation, F.collect_set(partition).alias("touched")))
+    touched = observed(observation).get("touched") or [row[0] for row in changes.select(partition).distinct().collect()]
     if not touched:
         return
     stored = storage.read_or_empty(spark, path, schema).where(F.col(partition).isin(touched))
@@ -66,6 +73,9 @@ def _merge(changes: DataFrame, path: str, partition: str, combine: Callable[[Dat
 
 
 def _apply(spark: SparkSession, entry: str, path: str, schema: str, partition: str) -> None:
-    merged = spark.read.schema(schema).parquet(f"{entry}/rows")
-    storage.replace_partitions(merged.hint("rebalance", partition), path, [partition])
+    _write(spark.read.schema(schema).parquet(f"{entry}/rows"), path, partition)
     storage.mark(spark, f"{entry}/applied")
+
+
+def _write(rows: DataFrame, path: str, partition: str) -> None:
+    storage.replace_partitions(rows.hint("rebalance", partition), path, [partition])
