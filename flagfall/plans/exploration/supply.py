occupied_cabs_by_hour: shuffle bare ticks to their minutes

Symptom: Counting the cabs under way shuffled four times the size of the input.
Evidence: On 0.11 GB, 9.1 million ticks were shuffled with four derived columns (209 MB), and totalling them by second still left 8.8 million rows to shuffle (152 MB).
Fix: Send only each tick and its change to its minute, derive the other columns there, and pass on one total per minute; nothing is broadcast.
Effect: at 1 GB of input CPU 632 -> 449 s, shuffle 3.66 -> 1.49 GB, spill 0.00 -> 0.00 GB, read 0.91 -> 0.91 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 705 -> 717 MB; at 6 GB of input CPU 1412 -> 1298 s, shuffle 11.39 -> 6.26 GB, spill 0.00 -> 0.00 GB, read 5.46 -> 5.46 GB, longest task 20 -> 14 s, peak JVM execution memory of a task 604 -> 741 MB; with hot keys, at 1 GB of input CPU 549 -> 431 s, shuffle 3.66 -> 1.49 GB, spill 0.00 -> 0.00 GB, read 0.91 -> 0.91 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 705 -> 717 MB.

@@ -4,19 +4,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flagfall.dataset import Dataset
-from flagfall.functions.clock import MICROS_PER_MINUTE, MICROS_PER_SECOND, elapsed_micros, midnight
+from flagfall.functions.clock import MICROS_PER_MINUTE, elapsed_micros, midnight
 from flagfall.schemas import PICKUP
 from flagfall.settings import DEFAULTS, Settings
 
 _MICROS_PER_HOUR = 60 * MICROS_PER_MINUTE
+_TICKS_PER_MINUTE = 2 * MICROS_PER_MINUTE
 
 
 def occupied_cabs_by_hour(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Count the trips under way in every hour of the window: in all, at its busiest instant, and on average.
 
     A trip is under way from its pickup up to its dropoff, so it adds one cab at the first and takes one away at the
-    second, however many hours lie between. The running count is built in three steps: within each second, over the
-    seconds of each hour, and over the hours. The clock bounds the rows of each, whatever the number of trips.
+    second, however many hours lie between. The running count is built in three steps: within each minute, over the
+    minutes of each hour, and over the hours. The clock bounds the rows of each, whatever the number of trips.
     """
     trips = Dataset(spark, data_dir, settings).trips.where("trip_micros > 0")
     events = trips.withColumn("start", elapsed_micros(midnight(settings.start), PICKUP)).selectExpr(
@@ -24,14 +25,15 @@ def occupied_cabs_by_hour(spark: SparkSession, data_dir: str, *, settings: Setti
     )
     # Ticks are half microseconds. A trip ends one tick early, so that it meets neither a trip nor an hour that begins.
     ticks = events.groupBy(F.expr("2 * micros + least(step, 0) AS tick")).agg(F.expr("sum(step) AS change"))
-    spans = ticks.selectExpr(
+    # The ticks go to their minutes before the other columns are derived. The first running count reuses this shuffle.
+    spans = ticks.repartition(F.expr(f"tick div {_TICKS_PER_MINUTE}")).selectExpr(
         "tick",
         "change",
         "change AS rise",
         "greatest(change, 0) AS starts",
         f"double(change) * ({_MICROS_PER_HOUR} - (tick % {2 * _MICROS_PER_HOUR} + 1) div 2) AS micros_left",
     )
-    hours = _join_spans(_join_spans(spans, 2 * MICROS_PER_SECOND), 3600)
+    hours = _join_spans(_join_spans(spans, _TICKS_PER_MINUTE), 60)
     every_hour = spark.range(settings.hours, numPartitions=1).toDF("tick").join(hours, "tick", "left").fillna(0)
     return every_hour.selectExpr("*", "sum(change) OVER (ORDER BY tick) - change AS carried").selectExpr(
         f"{midnight(settings.start)} + INTERVAL 1 HOUR * tick AS hr",

@@ -225,6 +225,18 @@ def test_a_cab_is_occupied_up_to_but_not_at_its_dropoff(run):
     ]
 
 
+def test_cabs_are_counted_to_the_microsecond_with_repeats_and_without_incomplete_trips(run):
+    touching = [trip("2025-03-10 08:00", 1), trip("2025-03-10 08:01", 59)]
+    overlapping = [trip("2025-03-10 10:00:00.000001", 1), *[trip("2025-03-10 10:01", 0.25)] * 2]
+    incomplete = [trip(**{name: None}) for name in ("pulocationid", "tpep_pickup_datetime", "tpep_dropoff_datetime")]
+    hours = run("occupied_cabs_by_hour", [*touching, *overlapping, *incomplete, trip("2026-05-31 23:30", 600)])
+    assert [(hr.hour, *counts) for hr, *counts in rows(hours) if any(counts)] == [
+        (8, 2, 1, 1),
+        (10, 3, 3, approx(1.5 / 60)),
+        (23, 1, 1, 0.5),
+    ]
+
+
 DAYS = [f"2025-03-0{day}T08:00" for day in range(1, 6)]
 WEATHER = [
     response(1, DAYS[:4], precipitation=[2.5, 2.4, 9, None], snowfall=[0, 0, 1, 1]),

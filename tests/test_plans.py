@@ -90,6 +90,14 @@ def test_trips_are_not_shuffled_to_meet_their_zones(large, data_dir, plan_of):
     assert not [name for name in found if name == "Exchange" or "Python" in name]
 
 
+def test_cab_counts_are_shuffled_as_two_numbers_until_they_are_totalled(large, data_dir, plan_of):
+    plan = plan_of(jobs()["occupied_cabs_by_hour"](large, data_dir))
+    widths = re.findall(r"^\(\d+\) Exchange\nInput \[(\d+)\].*\nArguments: hashpartitioning", plan, re.MULTILINE)
+    # The grid of hours, the ticks to be summed and to be ordered, and the minutes' totals.
+    assert sorted(map(int, widths)) == [1, 2, 2, 6]
+    assert "BroadcastExchange" not in operators(plan)
+
+
 def test_a_map_with_too_many_zones_is_not_broadcast(large, data_dir, plan_of):
     data = Dataset(large, data_dir, Settings(last_zone=BROADCAST_ROW_LIMIT + 1))
     assert "BroadcastHashJoin" not in operators(plan_of(data.processed_trips))
