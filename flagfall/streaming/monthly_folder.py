@@ -69,13 +69,13 @@ def _monthly_summary(spark: SparkSession, tables: str, settings: Settings) -> Da
     counts = storage.read_or_empty(spark, f"{tables}/violations", "source_file string, row_count bigint, kept bigint")
     trips = storage.read_or_empty(spark, f"{tables}/trips", ddl(PROCESSED_TYPES))
     demand = storage.read_or_empty(spark, f"{tables}/demand", "period string, fare_total double")
-    named_months = counts.withColumn("month", file_month("source_file"))
+    pickup_month_start = F.make_date(*MONTH, F.lit(1))
     entries = union_all(
-        named_months.select(year_month("year(month)", "month(month)"), "row_count", "kept"),
-        trips.select(year_month(), "pickup_month", "pickup_is_crz_zone", "airport_fee"),
-        demand.selectExpr("period AS year_month", "fare_total"),
+        counts.select(file_month("source_file").alias("month_start"), "row_count", "kept"),
+        trips.select(pickup_month_start.alias("month_start"), "pickup_month", "pickup_is_crz_zone", "airport_fee"),
+        demand.selectExpr("date(period) AS month_start", "fare_total"),
     )
-    totals = entries.groupBy("year_month").agg(
+    totals = entries.groupBy("month_start").agg(
         F.expr("sum(row_count) AS file_rows"),
         F.expr("sum(kept) AS file_kept"),
         F.expr("count(pickup_month) AS trips"),
@@ -84,6 +84,7 @@ def _monthly_summary(spark: SparkSession, tables: str, settings: Settings) -> Da
         F.expr("count(fare_total) AS zone_hours"),
         F.expr("sum(fare_total) AS fare_total"),
     )
-    return study_months(spark, settings).select(year_month()).join(totals, "year_month", "left").selectExpr(
-        "year_month", *(f"coalesce({name}, 0) AS {name}" for name in totals.columns[1:])
+    # Formatting a label costs more than reading a trip, so only the finished months get one.
+    return study_months(spark, settings).join(totals, "month_start", "left").select(
+        year_month(), *(F.expr(f"coalesce({name}, 0) AS {name}") for name in totals.columns[1:])
     )

@@ -94,3 +94,17 @@ def test_monthly_files_of_any_layout_count_once_even_if_a_batch_is_replayed(spar
         ("2025-03", 2, 2, 1, 0, 0.0, 1, 10.0),
     ]
     assert rows(spark.read.parquet(f"{out_dir}/followed/trips"), *PROCESSED_TYPES) == rows(enrich_trips(spark, tables))
+
+
+def test_the_summary_labels_months_not_trips_and_counts_odd_rows(spark, tmp_path, out_dir, capsys):
+    downloads, incomplete = tmp_path / "raw", [trip(pulocationid=None), trip(tpep_pickup_datetime=None)]
+    town.publish(downloads, "2025-02", [])
+    town.publish(downloads, "2025-03", [trip(), trip(), *incomplete])
+    town.publish(downloads, "2026-06", [trip("2026-05-31 23:59")])
+    months = stream_monthly_folder(spark, str(downloads), out_dir=out_dir, zones_dir=town.build(tmp_path))
+    months.explain()
+    assert capsys.readouterr().out.count("format_string") == 1
+    assert [row for row in rows(months) if any(row[1:])] == [
+        ("2025-03", 4, 2, 2, 2, 0.0, 1, 20.0),
+        ("2026-05", 0, 0, 1, 1, 0.0, 1, 10.0),
+    ]
